@@ -70,15 +70,15 @@ class HotKeys:
         """Send each row of a hot key to one of its pieces, 1 and up. Other rows get salt 0."""
         if not self:
             return rows.withColumn(salt, F.lit(0))
-        piece = F.pmod(F.xxhash64(self.row_id), "_pieces") + 1
-        return self._match(rows, "left").withColumn(salt, F.coalesce(piece, F.lit(0))).drop("_pieces")
+        piece = F.coalesce(F.pmod(F.xxhash64(self.row_id), "_pieces") + 1, F.lit(0))
+        return self._match(rows, "left").select(*rows.columns, piece.alias(salt))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row of a hot key to all of its pieces. Other rows get salt 0."""
         if not self:
             return rows.withColumn(salt, F.lit(0))
         pieces = F.coalesce(F.sequence(F.lit(1), "_pieces"), F.array(F.lit(0)))
-        return self._match(rows, "left").withColumn(salt, F.explode(pieces)).drop("_pieces")
+        return self._match(rows, "left").select(*rows.columns, F.explode(pieces).alias(salt))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str, condition: Column | None = None

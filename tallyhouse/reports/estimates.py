@@ -81,7 +81,8 @@ def frequent_counterparties(payments: DataFrame, min_share: float = 0.005, toler
         F.count("*").alias("payments"),
         F.call_function("approx_top_k_accumulate", F.col("counterparty_account"), tracked).alias("sketch"),
     )
-    whole = parts.agg(
+    # Without a grouping key, a task that gets no rows would emit a blank sketch, which Spark cannot merge.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.sum("payments").alias("total_payments"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
