@@ -47,6 +47,33 @@ def interval_defects(history: DataFrame, rule: Scd2) -> DataFrame:
     )
 
 
+def churn(history: DataFrame, rule: Scd2) -> DataFrame:
+    """Per load day and tracked column, the new versions in which that column changed.
+
+    ``sole_cause_count`` counts those where nothing else did, and ``cosmetic_count`` those where text
+    changed only in case or outer spaces. Both show what untracking or cleaning a column would save.
+    """
+    tracked, types = rule.tracked(history), dict(history.dtypes)
+    in_order = Window.partitionBy(*rule.key).orderBy(VALID_FROM)
+    successors = history.withColumn("before", F.lag(F.struct(*tracked)).over(in_order)).where("before IS NOT NULL")
+
+    def change(column: str) -> Column:
+        old, new = F.col("before")[column], F.col(column)
+        cosmetic = F.lower(F.trim(old)) == F.lower(F.trim(new)) if types[column] == "string" else F.lit(False)
+        return F.when(~new.eqNullSafe(old), F.struct(F.lit(column).alias("column_name"), cosmetic.alias("cosmetic")))
+
+    return (
+        successors.withColumn("changes", F.array_compact(F.array(*map(change, tracked))))
+        .select(VALID_FROM, F.inline("changes"), (F.size("changes") == 1).alias("alone"))
+        .groupBy(VALID_FROM, "column_name")
+        .agg(
+            F.count("*").alias("version_count"),
+            F.count_if("alone").alias("sole_cause_count"),
+            F.count_if("cosmetic").alias("cosmetic_count"),
+        )
+    )
+
+
 def code_id_mismatches(customers: DataFrame) -> DataFrame:
     """Per extract and code in use, the label that its customers get by joining to the lookup.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -34,7 +35,7 @@ def key_movements(tables: Mapping[str, DataFrame]) -> DataFrame:
         table.select(F.lit(name).alias("source_table"), F.col(table.columns[0]).alias("key"), "extract_date")
         for name, table in tables.items()
     )
-    by_key = Window.partitionBy("source_table", "key").orderBy("extract_date")
+    by_key = Window.partitionBy("key", "source_table").orderBy("extract_date")
     sightings = (
         rows.groupBy("source_table", "key", "extract_date")
         .agg(F.count("*").alias("copies"))
@@ -67,38 +68,46 @@ def key_movements(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls and distinct values; for text also its untidiness and length.
 
-    Each table is scanned once. Values are counted first, so that each distinct one is measured once.
+    Each column is read once. Values are counted first, so that each distinct one is measured once.
     """
-    return union_all(_profile(table).select(F.lit(name).alias("source_table"), "*") for name, table in tables.items())
-
-
-def _profile(table: DataFrame) -> DataFrame:
-    cells = table.select(F.posexplode(F.array(*(F.col(column).cast("string") for column in table.columns))))
-    values = cells.toDF("position", "value").groupBy("position", "value").agg(F.count("*").alias("rows"))
-
-    value, rows = F.col("value"), F.col("rows")
-    measures = values.groupBy("position").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        F.sum(F.when(value == "", rows)).alias("empty_count"),
-        F.sum(F.when(value.startswith(" ") | value.endswith(" "), rows)).alias("padded_count"),
-        F.max(F.length(value)).alias("max_length"),
+    columns_by_type = defaultdict(lambda: defaultdict(list))
+    for name, table in tables.items():
+        for column, data_type in table.dtypes:
+            columns_by_type[data_type][name].append(column)
+    return union_all(_profile(tables, columns, data_type) for data_type, columns in columns_by_type.items())
+
+
+def _profile(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]], data_type: str) -> DataFrame:
+    """Profile, in one aggregation, each table's columns of one type."""
+    cells = union_all(
+        tables[name].select(F.lit(name).alias("source_table"), F.posexplode(F.array(*names)).alias("position", "value"))
+        for name, names in columns.items()
     )
-
-    described = [(position, name, kind == "string") for position, (name, kind) in enumerate(table.dtypes)]
-    columns = small_frame(table.sparkSession, described, "position int, column_name string, is_text boolean")
-    for_all, for_text = ["row_count", "null_count", "distinct_count"], ["empty_count", "padded_count"]
-    return (
-        columns.join(measures, "position", "left")
-        .fillna(0, for_all + for_text)
-        .select(
-            "column_name",
-            *for_all,
-            *(F.when(F.col("is_text"), F.col(measure)).alias(measure) for measure in (*for_text, "max_length")),
-        )
+    column, value, rows = ["source_table", "position"], F.col("value"), F.col("rows")
+    counts = {
+        "row_count": F.sum(rows),
+        "null_count": F.sum(F.when(value.isNull(), rows)),
+        "distinct_count": F.count(value),
+    }
+    text_counts = {
+        "empty_count": F.sum(F.when(value == "", rows)),
+        "padded_count": F.sum(F.when(value.startswith(" ") | value.endswith(" "), rows)),
+    }
+    if data_type == "string":
+        counts, others = counts | text_counts, {"max_length": F.max(F.length(value))}
+    else:
+        others = dict.fromkeys(text_counts, F.lit(None).cast("bigint")) | {"max_length": F.lit(None).cast("int")}
+    measures = (
+        cells.groupBy(value, *column)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(column)
+        .agg(*(measure.alias(name) for name, measure in (counts | others).items()))
     )
 
+    listed = [(table, *placed) for table, names in columns.items() for placed in enumerate(names)]
+    names = small_frame(cells.sparkSession, listed, "source_table string, position int, column_name string")
+    return names.join(measures, column, "left").fillna(0, list(counts)).drop("position")
+
 
 def orphan_references(sources: Sources) -> DataFrame:
     """For each of ``REFERENCES``: its rows, its nulls, and its values that no parent extract has."""
@@ -116,7 +125,7 @@ def orphan_references(sources: Sources) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
     is_orphan = value.isNotNull() & F.col("known").isNull()
     counts = (
-        uses.join(parent_keys.withColumn("known", F.lit(True)), ["parent", "value"], "left")
+        uses.join(parent_keys.withColumn("known", F.lit(True)), ["value", "parent"], "left")
         .groupBy("foreign_key")
         .agg(
             F.sum(rows).alias("row_count"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,33 @@ def double_bookings(payments: DataFrame, within_seconds: int = DOUBLE_BOOKING_SE
     )
 
 
+def days_off_the_calendar(facts: Mapping[str, DataFrame], calendar: DataFrame) -> DataFrame:
+    """For each date key of each fact, the rows that an inner join to the calendar would lose.
+
+    The first and last key in use show how far the calendar would have to reach.
+    """
+    keys = union_all(
+        fact.unpivot([], [column for column in fact.columns if column.endswith("date_id")], "date_column", "key")
+        .select(F.lit(name).alias("fact"), "*")
+        for name, fact in facts.items()
+    )
+    in_use = keys.groupBy("fact", "date_column", "key").agg(F.count("*").alias("rows"))
+
+    key, rows = F.col("key"), F.col("rows")
+    is_off = key.isNotNull() & F.col("date_id").isNull()
+    return (
+        in_use.join(calendar, key == F.col("date_id"), "left")
+        .groupBy("fact", "date_column")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(key.isNull(), rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_off, rows).otherwise(0)).alias("off_calendar_rows"),
+            F.min(key).alias("first_date_id"),
+            F.max(key).alias("last_date_id"),
+        )
+    )
+
+
 def balance_fan_out(accounts: DataFrame, loans: DataFrame, deposits: DataFrame) -> DataFrame:
     """The accounts that the balance fact repeats, and by how much that overstates their balance.
 

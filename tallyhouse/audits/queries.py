@@ -5,9 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.audits import dimensions, extracts, facts, runs
-from tallyhouse.plans.dimensions import ACCOUNT, ADDRESS
+from tallyhouse.functions.dates import date_key
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.calendar import calendar
+from tallyhouse.plans.dimensions import ACCOUNT, ADDRESS, CUSTOMER
+from tallyhouse.plans.facts import ACCOUNT_BALANCES, LOANS, PAYMENTS, balance_facts, booked_payments, loan_facts
 from tallyhouse.sources import Sources
 
 
@@ -40,6 +45,15 @@ def scd2_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.interval_defects(ACCOUNT.history(Sources(spark, source_dir)), ACCOUNT.rule)
 
 
+def dimension_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns make the three large histories grow, and how often for no real change."""
+    sources = Sources(spark, source_dir)
+    return union_all(
+        dimensions.churn(each.history(sources), each.rule).select(F.lit(each.name).alias("dimension"), "*")
+        for each in (ADDRESS, CUSTOMER, ACCOUNT)
+    )
+
+
 def code_id_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers get a wrong type or risk label from the ranked lookups."""
     return dimensions.code_id_mismatches(Sources(spark, source_dir)["crm_customers"])
@@ -61,6 +75,17 @@ def balance_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.balance_fan_out(sources["bank_accounts"], sources["loans"], sources["deposits"])
 
 
+def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many fact rows have a date key that the calendar dimension lacks."""
+    sources = Sources(spark, source_dir)
+    staged = {
+        PAYMENTS.name: booked_payments(sources["payments"]).select(date_key("transaction_date").alias("date_id")),
+        LOANS.name: loan_facts(*sources.read("loans", "bank_accounts")),
+        ACCOUNT_BALANCES.name: balance_facts(*sources.read("bank_accounts", "loans", "deposits", "account_types")),
+    }
+    return facts.days_off_the_calendar(staged, calendar(spark))
+
+
 def run_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each job and night, whether it loaded once, twice, failed or never ran."""
     return runs.nightly_outcomes(Sources(spark, source_dir)["etl_log"])

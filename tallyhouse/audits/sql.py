@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhouse.jobs.sql import DIM_ACCOUNT
+from tallyhouse.jobs import sql as jobs
 from tallyhouse.plans.sql import (
     ADDRESS_NAMES,
     ALIVE_ACCOUNTS,
@@ -40,11 +40,11 @@ EXTRACT_KEY_CHECK = " UNION ALL ".join(
 
 
 def _column_profile(table: str, column: str, is_text: bool) -> str:
-    empty, padded, longest = (
-        (f"count(*) FILTER ({column} = '')", f"count(*) FILTER ({column} != trim({column}, ' '))", f"max(length({column}))")
-        if is_text
-        else ("NULL", "NULL", "NULL")
-    )
+    empty = padded = longest = "NULL"
+    if is_text:
+        empty = f"count(*) FILTER ({column} = '')"
+        padded = f"count(*) FILTER ({column} != trim({column}, ' '))"
+        longest = f"max(length({column}))"
     return f"""
     SELECT '{table}' AS source_table, '{column}' AS column_name, count(*) AS row_count,
         count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
@@ -90,13 +90,13 @@ SCD2_DETECT_CHANGES = f"""
 
 SCD2_INTERVAL_AUDIT = f"""
     WITH versions AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY valid_from) AS nr FROM ({DIM_ACCOUNT})),
+        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY valid_from) AS nr FROM ({jobs.DIM_ACCOUNT})),
     judged AS (
         SELECT account_id, valid_until, valid_until < valid_from AS inverted,
             EXISTS (FROM versions h WHERE h.account_id = s.account_id AND h.nr < s.nr
                 AND greatest(h.valid_from, s.valid_from) <= least(h.valid_until, s.valid_until)) AS overlapping,
             EXISTS (FROM versions h WHERE h.account_id = s.account_id AND h.nr = s.nr - 1
-                AND NOT {differs("account_iban, opening_date, closing_date, currency_id")}) AS repeated
+                AND NOT {differs(jobs.ACCOUNT_TRACKED)}) AS repeated
         FROM versions s)
     SELECT account_id, count(*) AS version_count, count(*) FILTER (valid_until = {OPEN}) AS open_count,
         count(*) FILTER (inverted) AS inverted_count, count(*) FILTER (overlapping) AS overlapping_count,
@@ -162,3 +162,44 @@ RUN_LOG_REPORT = f"""
         CASE WHEN count(status) = 0 THEN 'MISSING' WHEN finished_count = 0 THEN 'UNFINISHED'
             WHEN finished_count = 1 THEN 'OK' ELSE 'REPEATED' END AS outcome
     FROM nights LEFT JOIN messages USING (process_name, run_date) GROUP BY process_name, run_date"""
+
+
+def _churn(name: str, versions: str, key: str, tracked: str) -> str:
+    columns = tracked.split(", ")
+    changes = " + ".join(f"{differs(column)}::INTEGER" for column in columns)
+    per_column = " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS dimension, s.valid_from, '{column}' AS column_name, count(*) AS version_count,
+            count(*) FILTER ({changes} = 1) AS sole_cause_count,
+            count(*) FILTER (lower(trim(h.{column}::TEXT, ' ')) = lower(trim(s.{column}::TEXT, ' '))) AS cosmetic_count
+        FROM versions s JOIN versions h USING ({key})
+        WHERE h.valid_from = s.previous_start AND {differs(column)} GROUP BY s.valid_from"""
+        for column in columns
+    )
+    return f"""(
+    WITH versions AS MATERIALIZED (
+        SELECT *, lag(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from) AS previous_start FROM ({versions}))
+    {per_column})"""
+
+
+DIMENSION_CHURN = " UNION ALL ".join(
+    [
+        _churn("dim_address", jobs.DIM_ADDRESS, "source_id, source_type", ADDRESS_NAMES),
+        _churn("dim_customer", jobs.DIM_CUSTOMER, "customer_id", jobs.CUSTOMER_TRACKED),
+        _churn("dim_account", jobs.DIM_ACCOUNT, "account_id", jobs.ACCOUNT_TRACKED),
+    ]
+)
+
+CALENDAR_COVERAGE = " UNION ALL ".join(
+    f"""
+    SELECT '{fact}' AS fact, '{key}' AS date_column, count(*) AS row_count, count(*) - count({key}) AS null_rows,
+        count(*) FILTER ({key} NOT BETWEEN 20200101 AND 20301231) AS off_calendar_rows,
+        min({key}) AS first_date_id, max({key}) AS last_date_id
+    FROM ({rows}) HAVING count(*) > 0"""
+    for fact, rows, keys in (
+        ("fact_payments", jobs.BACKFILL_FACT_PAYMENTS, ["date_id"]),
+        ("fact_loans", jobs.BACKFILL_FACT_LOANS, ["date_id", "initial_date_id", "next_payment_date_id"]),
+        ("fact_account_balance", jobs.BACKFILL_FACT_ACCOUNT_BALANCE, ["date_id"]),
+    )
+    for key in keys
+)

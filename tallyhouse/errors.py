@@ -22,7 +22,10 @@ class ConcurrentLoadError(LoadError):
 
 
 class MissingColumnError(LoadError):
-    """A delivered file lacks a column of the declared schema."""
+    """A delivered table lacks a column of its declared schema."""
+
+    def __init__(self, table: str, columns: list[str]) -> None:
+        super().__init__(f"{table} lacks these columns: {', '.join(columns)}")
 
 
 class UnreadableDatesError(LoadError):

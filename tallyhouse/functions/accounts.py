@@ -14,16 +14,20 @@ def is_alive_on(day: Column) -> Column:
 
 
 def has_category(account_types: DataFrame, *categories: str) -> Column:
-    """Whether the account's type is in one of the categories, as an ``IN`` subquery."""
-    type_ids = account_types.where(F.col("type_category").isin(*categories))
-    return F.col("account_type_id").isin(type_ids.select("account_type_id"))
+    """Whether the account's type is known and in one of the categories. Never null."""
+    return F.col("account_type_id").isin(_types_in(account_types, *categories)).eqNullSafe(True)
 
 
 def is_overdrawn(account_types: DataFrame) -> Column:
     """Whether an account without a closing date is in the red and is not a loan account.
 
-    An unknown type is not a loan type. A null type might be one, so it is never reported
-    as overdrawn while any loan type exists. Use this in ``where`` or ``when`` only.
+    An unknown type is not a loan type. A null type might be one, as long as any exists. That is what
+    ``NOT IN`` means, but Spark would run it as a nested loop.
     """
     in_the_red = F.col("closing_date").isNull() & (F.col("current_balance") < 0)
-    return in_the_red & ~has_category(account_types, "LOAN")
+    might_be_loan = F.col("account_type_id").isNull() & _types_in(account_types, "LOAN").exists()
+    return in_the_red & ~has_category(account_types, "LOAN") & ~might_be_loan
+
+
+def _types_in(account_types: DataFrame, *categories: str) -> DataFrame:
+    return account_types.where(F.col("type_category").isin(*categories)).select("account_type_id")

@@ -66,8 +66,9 @@ def backfill_payments(sources: Sources, warehouse: Warehouse) -> DayTable:
 
 
 def _replace_days(table: DayTable, rows: DataFrame) -> dict[date, int]:
-    counts = table.row_counts(table.replace_days(rows).date_ids)
-    return {from_date_id(date_id): count for date_id, count in counts.items()}
+    """Write the rows, and count each day from the footers of the files that were written."""
+    counts = table.read(table.replace_days(rows).date_ids).groupBy("date_id").count()
+    return {from_date_id(date_id): count for date_id, count in counts.collect()}
 
 
 def _clear_days(table: DayTable, days: Iterable[date]) -> dict[date, int]:

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import MONEY_TOTAL, total
 from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, DailyLoad
 from tallyhouse.operators.extracts import latest_extract
-from tallyhouse.operators.frames import cached, small_frame
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import facts
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.run_log import SUCCESS, LogEntry
+from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sources import Sources
 
 PAYMENT_MERGE = "fact_payments_late_merge"
@@ -80,18 +81,17 @@ def merge_missing_payments(sources: Sources, warehouse: Warehouse) -> DataFrame:
     Returns, per ``date_id`` that gained rows: ``rows_added``, ``amount_added`` and
     ``max_days_late``, the longest wait from a payment's day to its posting.
     """
-    table = warehouse.fact(facts.PAYMENTS)
-    with warehouse.run_log.recording_failure(PAYMENT_MERGE):
-        payments = sources["payments"].withColumn("days_late", facts.days_until_posted())
-        candidates = facts.payment_facts(payments, latest_extract(sources["partner_banks"]), "days_late")
-        with cached(candidates.join(table.read().select("payment_id"), "payment_id", "left_anti")) as missing:
-            per_day = missing.groupBy("date_id").agg(
-                F.count("*").alias("rows_added"),
-                total("amount").alias("amount_added"),
-                F.max("days_late").alias("max_days_late"),
-            )
-            days = per_day.collect()
-            added = table.append(missing).rows if days else 0
-    details = f"Added {added} payments to {len(days)} days"
-    warehouse.run_log.record(LogEntry(PAYMENT_MERGE, SUCCESS, added, details))
-    return small_frame(sources.spark, days, per_day.schema)
+    table, payments = warehouse.fact(facts.PAYMENTS), sources["payments"].where(facts.belongs_in_fact())
+    days = []
+    with warehouse.run_log.recording_failure(PAYMENT_MERGE), Scratch(sources.spark, "merge") as scratch:
+        # Only ids are compared; whole rows are fetched just for the few that are missing.
+        unknown = payments.select("payment_id").distinct().join(table.read(), "payment_id", "left_anti")
+        missing_ids, count = scratch.keep_counted(unknown)
+        if count:
+            late = payments.join(missing_ids, "payment_id", "left_semi").withColumn("delay", facts.days_until_posted())
+            missing = scratch.keep(facts.payment_facts(late, latest_extract(sources["partner_banks"]), "delay"))
+            days = missing.groupBy("date_id").agg(F.count("*"), total("amount"), F.max("delay")).collect()
+            table.append(missing)
+    warehouse.run_log.record(LogEntry(PAYMENT_MERGE, SUCCESS, count, f"Added {count} payments to {len(days)} days"))
+    schema = f"date_id int, rows_added bigint, amount_added {MONEY_TOTAL}, max_days_late int"
+    return small_frame(sources.spark, days, schema)

@@ -36,6 +36,7 @@ def load_dimensions(
     """
     warehouse.run_log.record(*log_entries(days, START))
     try:
+        sources.require_columns(_tables_read(dimensions))
         if strict and (bad_rows := unreadable_kyc_dates(sources.on_days(days)).count()):
             raise UnreadableDatesError(bad_rows)
         release = merge_extracts(sources, warehouse.dimensions, days, dimensions)
@@ -65,8 +66,9 @@ def merge_extracts(
     loaded again: it then starts from the history as it stood before. Earlier days are refused.
     """
     latest = store.latest()
-    if latest.tables and latest.tables.keys() != {dimension.name for dimension in dimensions}:
-        raise LoadError(f"These tables are loaded together, and only they: {sorted(latest.tables)}")
+    rules = {dimension.name: type(dimension.rule).__name__ for dimension in dimensions}
+    if latest.tables and latest.notes["rules"] != rules:
+        raise LoadError(f"{store.root} is kept with other tables or rules: {latest.notes['rules']}")
     if latest.tables and not days:
         return latest
 
@@ -74,7 +76,7 @@ def merge_extracts(
     with Draft(latest, base) as draft:
         writes = (partial(write_dimension, draft, dimension, sources, load) for dimension in dimensions)
         run_concurrently(sources.spark, writes)
-        return draft.publish(days=[day.isoformat() for day in load.days])
+        return draft.publish(days=[day.isoformat() for day in load.days], rules=rules)
 
 
 def write_dimension(draft: Draft, dimension: Dimension, sources: Sources, load: LoadDays) -> None:
@@ -92,11 +94,11 @@ def days_loaded_by(release: Release) -> list[date]:
 def pending_days(sources: Sources, store: ReleaseStore, dimensions: Sequence[Dimension]) -> list[date]:
     """The extract days after the one that the stored dimensions have reached."""
     reached = days_loaded_by(store.latest())
-    return [day for day in _extract_days(sources, dimensions) if not reached or day > reached[-1]]
+    return [day for day in sources.extract_days(_tables_read(dimensions)) if not reached or day > reached[-1]]
 
 
-def _extract_days(sources: Sources, dimensions: Sequence[Dimension]) -> list[date]:
-    return sources.extract_days(table for dimension in dimensions for table in dimension.reads)
+def _tables_read(dimensions: Sequence[Dimension]) -> set[str]:
+    return {table for dimension in dimensions for table in dimension.reads}
 
 
 def _starting_point(
@@ -111,7 +113,7 @@ def _starting_point(
 
     # Repeating a day redoes the whole load that it was part of, which needs that load's extracts.
     companions = sorted(set(loaded) - set(days))
-    if companions and _extract_days(sources.on_days(companions), dimensions) != companions:
+    if companions and sources.on_days(companions).extract_days(_tables_read(dimensions)) != companions:
         raise LoadError(f"Cannot repeat {loaded[-1]}: extracts that were loaded with it are gone")
     base = latest.store.release(latest.base_number)
     return base, LoadDays(sorted({*loaded, *days}), max(days_loaded_by(base), default=None))

@@ -27,6 +27,7 @@ class DailyLoad:
 
     process_name: str
     fact: Fact
+    reads: tuple[str, ...]
     stage: Callable[[Sources, date], DataFrame]
     error_prefix: str
     success_details: str | None = None
@@ -43,19 +44,15 @@ class DailyLoad:
         """
         table, rows = warehouse.fact(self.fact), 0
         try:
+            sources.require_columns(self.reads)
             with cached(self.stage(sources.on_days([day]), day)) as staged:
                 rows = staged.count()
                 if rows == 0 and self.empty_day_error:
                     raise EmptyDayError(_fill_in(self.empty_day_error, day, rows))
-                if append:
-                    table.append(staged)
-                elif rows:
-                    table.replace_days(staged)
-                else:
-                    table.clear_day(to_date_id(day))
+                table.write_day(to_date_id(day), staged, rows, append=append)
         except Exception as error:
             warehouse.run_log.record(self.failure(day, rows, describe(error)))
-            if isinstance(error, LoadError):
+            if isinstance(error, EmptyDayError):
                 raise
             raise LoadError(f"{self.error_prefix}: {describe(error)}") from error
         warehouse.run_log.record(self.success(day, rows))
@@ -98,6 +95,7 @@ def _stage_payments(extracts: Sources, day: date) -> DataFrame:
 BALANCE_LOAD = DailyLoad(
     process_name="fact_account_balance_daily_load",
     fact=facts.ACCOUNT_BALANCES,
+    reads=("bank_accounts", "loans", "deposits", "account_types"),
     stage=lambda extracts, day: stage_balances(extracts),
     error_prefix="Account balance load failed",
     success_details="Loaded account balances for {day} | Accounts: {rows}",
@@ -108,6 +106,7 @@ BALANCE_LOAD = DailyLoad(
 LOAN_LOAD = DailyLoad(
     process_name="fact_loans_daily_load",
     fact=facts.LOANS,
+    reads=("loans", "bank_accounts"),
     stage=lambda extracts, day: stage_loans(extracts),
     error_prefix="Loan fact load failed",
     success_details="Loaded loan facts for {eve}",
@@ -116,6 +115,7 @@ LOAN_LOAD = DailyLoad(
 PAYMENT_LOAD = DailyLoad(
     process_name="fact_payments_daily_load",
     fact=facts.PAYMENTS,
+    reads=("payments", "partner_banks"),
     stage=_stage_payments,
     error_prefix="Payment fact load failed",
     logs_rows_on_failure=False,

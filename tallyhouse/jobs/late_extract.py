@@ -45,7 +45,7 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
         with Draft(latest, base=store.release(0)) as draft:
             repaired = history.join(affected, key, "left_anti").unionByName(rebuilt)
             draft.write(dimension.name, repaired.select(history.columns), rule.is_settled())
-            draft.publish(days=[each.isoformat() for each in delivered])
+            draft.publish(days=[each.isoformat() for each in delivered], rules=latest.notes["rules"])
     return _corrections(history.join(affected, key, "left_semi"), rebuilt, key)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,12 +10,19 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.jobs.dimensions import load_dimensions
 from tallyhouse.jobs.facts import DAILY_LOADS
+from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sources import Sources
 
 
-def run_nightly(spark: SparkSession, day: date, source_dir: str, warehouse_dir: str) -> Warehouse:
+def run_nightly(
+    spark: SparkSession,
+    day: date,
+    source_dir: str,
+    warehouse_dir: str,
+    dimensions: Sequence[Dimension] = ALL_DIMENSIONS,
+) -> Warehouse:
     """Run the dimension load and the three fact loads for ``day``.
 
     Facts carry business keys and read no dimension, so the four jobs run side by side. One that
@@ -22,5 +30,5 @@ def run_nightly(spark: SparkSession, day: date, source_dir: str, warehouse_dir:
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     fact_loads = [partial(load.run, sources, warehouse, day) for load in DAILY_LOADS]
-    run_concurrently(spark, [partial(load_dimensions, sources, warehouse, [day]), *fact_loads])
+    run_concurrently(spark, [partial(load_dimensions, sources, warehouse, [day], dimensions), *fact_loads])
     return warehouse

@@ -42,6 +42,13 @@ def _stored_history(spark: SparkSession, source_dir: str, *tables: Dimension) ->
     return store.latest().read(tables[0].name)
 
 
+def _sizes_after_loading(spark: SparkSession, source_dir: str, tables: Sequence[Dimension]) -> DataFrame:
+    sources, warehouse = Sources(spark, source_dir), Warehouse.throwaway(spark)
+    for days in _archive_then_newest(dimension_load.pending_days(sources, warehouse.dimensions, tables)):
+        dimension_load.load_dimensions(sources, warehouse, days, tables)
+    return summaries.dimension_sizes(warehouse.dimensions.latest())
+
+
 def _stored_day(spark: SparkSession, source_dir: str, load: DailyLoad, day: date) -> DataFrame:
     warehouse = Warehouse.throwaway(spark)
     load.run(Sources(spark, source_dir), warehouse, day)
@@ -56,11 +63,12 @@ def nightly_warehouse_load(spark: SparkSession, source_dir: str, day: date = BUS
 
 def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every extract into the calendar and all fourteen histories, and return their sizes."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.throwaway(spark)
-    pending = dimension_load.pending_days(sources, warehouse.dimensions, dimensions.ALL_DIMENSIONS)
-    for days in _archive_then_newest(pending):
-        dimension_load.load_dimensions(sources, warehouse, days)
-    return summaries.dimension_sizes(warehouse.dimensions.latest())
+    return _sizes_after_loading(spark, source_dir, dimensions.ALL_DIMENSIONS)
+
+
+def load_dimensions_repaired(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same load with histories that never overlap and lookups that match the customers' ids."""
+    return _sizes_after_loading(spark, source_dir, alternatives.REPAIRED_DIMENSIONS)
 
 
 def dimension_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,8 +24,11 @@ from tallyhouse.plans.sql import (
     total,
 )
 
+CUSTOMER_TRACKED = (
+    "name, surname, cnp_cui, customer_type_id, risk_category_id, last_kyc_date, nationality_id, relationship_manager_id"
+)
 _ACCOUNT = "account_id, iban AS account_iban, opening_date, closing_date, currency_id"
-_ACCOUNT_TRACKED = "account_iban, opening_date, closing_date, currency_id"
+ACCOUNT_TRACKED = "account_iban, opening_date, closing_date, currency_id"
 _EMPLOYEE = """employee_id, first_name AS employee_name, last_name AS employee_surname,
     phone_number AS employee_phone, email AS employee_email, department_id AS employee_dep_id"""
 _EMPLOYEE_TRACKED = "employee_name, employee_surname, employee_phone, employee_email, employee_dep_id"
@@ -33,7 +36,8 @@ _EMPLOYEE_TRACKED = "employee_name, employee_surname, employee_phone, employee_e
 
 def _code_list(name: str, key: str, **columns: str) -> str:
     selected = ", ".join(f"{source} AS {column}" for column, source in columns.items())
-    return history(f"reference_codes WHERE code_list = '{name}'", f"code_id AS {key}, {selected}", key, ", ".join(columns))
+    source = f"reference_codes WHERE code_list = '{name}'"
+    return history(source, f"code_id AS {key}, {selected}", key, ", ".join(columns))
 
 
 def _codes_in_use(code: str, descriptions: dict[str, str], other: str) -> str:
@@ -48,34 +52,39 @@ def _codes_in_use(code: str, descriptions: dict[str, str], other: str) -> str:
     )
 
 
-DIM_ADDRESS = history(ALL_ADDRESSES, f"source_id, source_type, {ADDRESS_NAMES}", "source_id, source_type", ADDRESS_NAMES)
+DIM_ADDRESS = history(ALL_ADDRESSES, "* EXCLUDE (extract_date)", "source_id, source_type", ADDRESS_NAMES)
 DIM_CUSTOMER = history(
     "crm_customers",
     f"""customer_id, first_name AS name, last_name AS surname, cnp_cui, {TYPE_ID} AS customer_type_id,
     {RISK_ID} AS risk_category_id, {KYC_DATE} AS last_kyc_date, customer_id AS address_id,
     country_id AS nationality_id, relationship_manager_id""",
     "customer_id",
-    "name, surname, cnp_cui, customer_type_id, risk_category_id, last_kyc_date, nationality_id, "
-    "relationship_manager_id",
+    CUSTOMER_TRACKED,
 )
-DIM_ACCOUNT = history("bank_accounts", _ACCOUNT, "account_id", _ACCOUNT_TRACKED, "closing_date")
+DIM_ACCOUNT = history("bank_accounts", _ACCOUNT, "account_id", ACCOUNT_TRACKED, "closing_date")
 DIM_EMPLOYEES = history(
-    "employees", f"{_EMPLOYEE}, employee_id AS employee_address_id", "employee_id", _EMPLOYEE_TRACKED, "termination_date"
+    "employees",
+    f"{_EMPLOYEE}, employee_id AS employee_address_id",
+    "employee_id",
+    _EMPLOYEE_TRACKED,
+    "termination_date",
 )
-DIM_BRANCH = history(
+_BRANCHES = (
     "branches",
     "branch_id, branch_name, branch_id AS address_id, manager_id",
     "branch_id",
     "branch_name, manager_id",
     "CASE status WHEN 'INACTIVE' THEN extract_date END",
 )
-DIM_DEPARTMENTS = history(
+_DEPARTMENTS = (
     "bank_departments",
     "department_id AS dep_id, department_name AS dep_name, department_desc AS dep_desc",
     "dep_id",
     "dep_name, dep_desc",
     "CASE active WHEN 'N' THEN extract_date END",
 )
+DIM_BRANCH = history(*_BRANCHES)
+DIM_DEPARTMENTS = history(*_DEPARTMENTS)
 DIM_BANK = history("partner_banks", "* EXCLUDE (extract_date)", "bank_id", "bank_name, swift_code, country_id")
 DIM_CUSTOMER_TYPE = _codes_in_use("customer_type", codes.CUSTOMER_TYPE_DESCRIPTIONS, codes.OTHER_CUSTOMER_TYPE)
 DIM_RISK_CATEGORY = _codes_in_use("risk_category", codes.RISK_CATEGORY_DESCRIPTIONS, codes.OTHER_RISK_CATEGORY)
@@ -93,7 +102,7 @@ DIM_INTEREST_TYPE = _code_list(
 )
 DIM_CURRENCY = _code_list("CURRENCY", "currency_id", currency_code="code_value", currency_name="code_name")
 
-SCD2_STABLE_ACCOUNTS = stable_history("bank_accounts", _ACCOUNT, "account_id", _ACCOUNT_TRACKED, "closing_date")
+SCD2_STABLE_ACCOUNTS = stable_history("bank_accounts", _ACCOUNT, "account_id", ACCOUNT_TRACKED, "closing_date")
 SCD2_STABLE_EMPLOYEES = stable_history("employees", _EMPLOYEE, "employee_id", _EMPLOYEE_TRACKED, "termination_date")
 SCD2_MERGE_UNCHECKED_KEYS = history(
     "crm_customers", "cnp_cui, customer_id, last_name, risk_category", "cnp_cui", "last_name, risk_category"
@@ -130,30 +139,52 @@ SCD2_SURROGATE_KEYS = f"""
     FROM (SELECT *, row_number() OVER (ORDER BY valid_from, source_type, source_id) AS address_key FROM ({DIM_ADDRESS}))
     WINDOW owner AS (PARTITION BY source_id, source_type ORDER BY valid_from)"""
 
-LOAD_DIMENSIONS = """
+_HISTORIES = {
+    "dim_address": ("(source_id, source_type)", DIM_ADDRESS),
+    "dim_customer": ("customer_id", DIM_CUSTOMER),
+    "dim_account": ("account_id", DIM_ACCOUNT),
+    "dim_customer_type": ("customer_type_id", DIM_CUSTOMER_TYPE),
+    "dim_risk_category": ("risk_category_id", DIM_RISK_CATEGORY),
+    "dim_employees": ("employee_id", DIM_EMPLOYEES),
+    "dim_branch": ("branch_id", DIM_BRANCH),
+    "dim_departments": ("dep_id", DIM_DEPARTMENTS),
+    "dim_bank": ("bank_id", DIM_BANK),
+    "dim_country": ("country_id", DIM_COUNTRY),
+    "dim_pmnt_channel": ("channel_id", DIM_PMNT_CHANNEL),
+    "dim_pmnt_type": ("pmnt_type_id", DIM_PMNT_TYPE),
+    "dim_interest_type": ("intrst_type_id", DIM_INTEREST_TYPE),
+    "dim_currency": ("currency_id", DIM_CURRENCY),
+}
+
+
+def _dimension_sizes(**replacements: str) -> str:
+    calendar = """
     SELECT 'dim_date' AS dimension, count(*) AS row_count, count(*) AS key_count, NULL::BIGINT AS open_count,
         NULL::DATE AS last_valid_from
-    FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY)""" + "".join(
-    f"""
-    UNION ALL
+    FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY)"""
+    histories = (
+        f"""
     SELECT '{name}', count(*), count(DISTINCT {key}), count(*) FILTER (valid_until = {OPEN}), max(valid_from)
-    FROM ({versions})"""
-    for name, key, versions in (
-        ("dim_address", "(source_id, source_type)", DIM_ADDRESS),
-        ("dim_customer", "customer_id", DIM_CUSTOMER),
-        ("dim_account", "account_id", DIM_ACCOUNT),
-        ("dim_customer_type", "customer_type_id", DIM_CUSTOMER_TYPE),
-        ("dim_risk_category", "risk_category_id", DIM_RISK_CATEGORY),
-        ("dim_employees", "employee_id", DIM_EMPLOYEES),
-        ("dim_branch", "branch_id", DIM_BRANCH),
-        ("dim_departments", "dep_id", DIM_DEPARTMENTS),
-        ("dim_bank", "bank_id", DIM_BANK),
-        ("dim_country", "country_id", DIM_COUNTRY),
-        ("dim_pmnt_channel", "channel_id", DIM_PMNT_CHANNEL),
-        ("dim_pmnt_type", "pmnt_type_id", DIM_PMNT_TYPE),
-        ("dim_interest_type", "intrst_type_id", DIM_INTEREST_TYPE),
-        ("dim_currency", "currency_id", DIM_CURRENCY),
+    FROM ({replacements.get(name, versions)})"""
+        for name, (key, versions) in _HISTORIES.items()
     )
+    return " UNION ALL ".join([calendar, *histories])
+
+
+def _ids_in_use(code_id: str, key: str) -> str:
+    """An id's labels never change, so it has one version, from the first extract that uses it."""
+    return f"""
+    SELECT {code_id} AS {key}, min(extract_date) AS valid_from, {OPEN} AS valid_until FROM crm_customers GROUP BY 1"""
+
+
+LOAD_DIMENSIONS = _dimension_sizes()
+LOAD_DIMENSIONS_REPAIRED = _dimension_sizes(
+    dim_account=SCD2_STABLE_ACCOUNTS,
+    dim_employees=SCD2_STABLE_EMPLOYEES,
+    dim_branch=stable_history(*_BRANCHES),
+    dim_departments=stable_history(*_DEPARTMENTS),
+    dim_customer_type=_ids_in_use(TYPE_ID, "customer_type_id"),
+    dim_risk_category=_ids_in_use(RISK_ID, "risk_category_id"),
 )
 
 
@@ -204,7 +235,8 @@ def _payment_fact(bank_day: str) -> str:
         country_id, payment_type_id AS pmnt_type_id, counterparty_bank_id AS counterprty_bnk_id,
         counterparty_name AS counterprty_name, counterparty_account AS counterprty_accnt, amount, commission
     FROM {BOOKED}
-    LEFT JOIN (SELECT DISTINCT * FROM partner_banks WHERE extract_date = {bank_day}) ON bank_id = counterparty_bank_id"""
+    LEFT JOIN (SELECT DISTINCT * FROM partner_banks WHERE extract_date = {bank_day})
+        ON bank_id = counterparty_bank_id"""
 
 
 BACKFILL_FACT_PAYMENTS = _payment_fact("(SELECT max(extract_date) FROM partner_banks)")
@@ -233,7 +265,8 @@ RESUME_MISSED_SNAPSHOTS = f"""
         FROM ({BACKFILL_FACT_LOANS}))
     SELECT process_name, date_id, count(*) AS row_count, {total("amount")} AS total_amount
     FROM snapshots s
-    WHERE NOT EXISTS (FROM etl_log l WHERE l.process_name = s.process_name AND status = 'SUCCESS' AND details LIKE proof)
+    WHERE NOT EXISTS (
+        FROM etl_log l WHERE l.process_name = s.process_name AND status = 'SUCCESS' AND details LIKE proof)
     GROUP BY ALL"""
 
 PAYMENT_QUARANTINE = f"""

@@ -11,13 +11,14 @@ from tallyhouse.plans.facts import is_completed
 from tallyhouse.sinks.scratch import Scratch
 
 # Each habit, and the column that shows it.
-HABITS = {"channel": "channel_id", "payee": "counterparty_account", "country": "bank_country_id"}
+HABITS = {"channel": "channel_id", "payee": "counterparty_account", "country": "country_id"}
 
 PEER_WEIGHT = 5
 """The habits of customers of the same type count as this many of a customer's own payments."""
 
 _DEGREES_OF_FREEDOM = 6
 _MIN_VARIANCE = 0.01
+_NEGLIGIBLE = 1e-9
 
 
 def anomaly_scores(payments: DataFrame, customers: DataFrame, banks: DataFrame) -> DataFrame:
@@ -28,48 +29,74 @@ def anomaly_scores(payments: DataFrame, customers: DataFrame, banks: DataFrame)
     value is for the customer than their values typically are, so a new payee counts for nothing with
     a customer who always pays new ones. A payment without a customer is judged by its amount alone.
     """
-    observed = Scratch(payments.sparkSession, "habits").keep(_observations(payments, customers, banks))
+    scratch = Scratch(payments.sparkSession, "habits")
+    observed = scratch.keep(_observations(payments, customers, banks))
+    sightings = observed.select("customer_id", F.posexplode(F.array(*HABITS)).alias("habit", "value"))
+    uses = scratch.keep(sightings.groupBy(sightings.columns).agg(F.count("*").alias("uses")))
+
     size = F.col("size")
     peers = observed.groupBy("peer_group").agg(F.avg(size).alias("peer_mean"), F.var_pop(size).alias("peer_variance"))
-    profiles = observed.groupBy("customer_id").agg(
-        F.count(size).alias("sizes"), F.sum(size).alias("size_sum"), F.sum(size * size).alias("size_squares")
-    )
-
-    def joined(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-        return lookup_join(rows, lookup, keys, row_id="payment_id", sample_from=observed)
-
-    scored, surprises = joined(observed, peers, "peer_group"), {"amount": _amount_surprise()}
-    for habit in HABITS:
-        uses = F.col(f"{habit}_uses")
-        counts = observed.groupBy("customer_id", habit).agg(F.count("*").alias(f"{habit}_uses"))
-        typical = counts.groupBy("customer_id").agg((F.sum(uses * F.ln(uses)) / F.sum(uses)).alias(f"{habit}_typical"))
-        profiles = profiles.join(typical, "customer_id")
-        scored = joined(scored, counts, "customer_id", habit)
-        surprises[habit] = F.col(f"{habit}_typical") - F.ln(uses)
-
-    parts = {f"{name}_surprise": F.round(F.greatest(value, F.lit(0.0)), 6) for name, value in surprises.items()}
+    regular_payees = uses.where(_is_habit("payee") & (F.col("uses") > 1))
+    lookups = {
+        ("peer_group",): peers,
+        ("customer_id", "payee"): regular_payees.selectExpr("customer_id", "value AS payee", "uses AS payee_uses"),
+        ("customer_id",): _profiles(observed, uses),
+    }
+    informed = observed
+    for keys, lookup in lookups.items():
+        informed = lookup_join(informed, lookup, keys, row_id="payment_id", sample_from=observed)
+
+    surprises = {
+        "amount": _amount_surprise(),
+        "channel": F.col("channel_typical") - F.ln(F.col("channel_uses")[F.col("channel")]),
+        "payee": F.col("payee_typical") - F.ln(F.coalesce("payee_uses", F.lit(1))),
+        "country": F.col("country_typical") - F.ln(F.col("country_uses")[F.col("country")]),
+    }
+    parts = {f"{name}_surprise": F.when(nats > _NEGLIGIBLE, nats).otherwise(0.0) for name, nats in surprises.items()}
     score = sum(F.col(part) for part in parts)
     largest = F.greatest(
         *(F.struct(F.col(f"{name}_surprise").alias("nats"), F.lit(name.upper()).alias("reason")) for name in surprises)
     )
-    return (
-        joined(scored, profiles, "customer_id")
-        .withColumns(parts)
-        .select(
-            "payment_id",
-            "customer_id",
-            "amount",
-            *parts,
-            score.alias("score"),
-            F.when(score > 0, largest["reason"]).alias("main_reason"),
-        )
+    return informed.withColumns(parts).select(
+        "payment_id",
+        "customer_id",
+        "amount",
+        *parts,
+        score.alias("score"),
+        F.when(score > 0, largest["reason"]).alias("main_reason"),
+    )
+
+
+def _is_habit(name: str) -> Column:
+    return F.col("habit") == list(HABITS).index(name)
+
+
+def _profiles(observed: DataFrame, uses: DataFrame) -> DataFrame:
+    """One row per customer: the moments of their amounts, and how often they use what.
+
+    Channels and countries are short code lists and fit in a map; payees have no bound and do not.
+    """
+    count, size = F.col("uses"), F.col("size")
+
+    def typical(habit: str) -> Column:
+        own = F.when(_is_habit(habit), count)
+        return (F.sum(own * F.ln(own)) / F.sum(own)).alias(f"{habit}_typical")
+
+    def as_map(habit: str) -> Column:
+        entries = F.collect_list(F.when(_is_habit(habit), F.struct("value", count)))
+        return F.map_from_entries(entries).alias(f"{habit}_uses")
+
+    habits = uses.groupBy("customer_id").agg(*map(typical, HABITS), as_map("channel"), as_map("country"))
+    moments = observed.groupBy("customer_id").agg(
+        F.count(size).alias("sizes"), F.sum(size).alias("size_sum"), F.sum(size * size).alias("size_squares")
     )
+    return moments.join(habits, "customer_id")
 
 
 def _observations(payments: DataFrame, customers: DataFrame, banks: DataFrame) -> DataFrame:
     """Each completed payment once, reduced to what is scored. Hashing makes null a value like any."""
     completed = payments.where(is_completed()).dropDuplicates(["payment_id"])
-    countries = latest_state(banks, "bank_id").selectExpr("bank_id AS counterparty_bank_id", "country_id AS bank_country_id")
+    countries = latest_state(banks, "bank_id").selectExpr("bank_id AS counterparty_bank_id", "country_id")
     types = latest_state(customers, "customer_id").select("customer_id", "customer_type")
     located = lookup_join(completed, countries, ["counterparty_bank_id"], row_id="payment_id")
     return lookup_join(located, types, ["customer_id"], row_id="payment_id", sample_from=completed).select(

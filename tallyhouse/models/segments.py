@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.money import or_zero, share
 from tallyhouse.operators.extracts import extract_of, once
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.facts import is_completed
@@ -30,7 +30,7 @@ def customer_features(customers: DataFrame, accounts: DataFrame, payments: DataF
         payments.where(is_completed())
         .dropDuplicates(["payment_id"])
         .groupBy("customer_id")
-        .agg(F.count("*").alias("activity"), F.try_divide(F.sum(size).cast("double"), F.count(size)).alias("payment_size"))
+        .agg(F.count("*").alias("activity"), share(F.sum(size), F.count(size)).alias("payment_size"))
     )
     held = (
         once(extract_of(accounts, day).where(F.col("current_balance") > 0), "account_id")
@@ -54,15 +54,18 @@ def fit_centres(features: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     its ``scale``. Segments are numbered from the least to the most active.
     """
     spreads = features.agg(*(F.stddev_pop(name) for name in _FEATURE_NAMES)).first()
-    if None in spreads:
-        return small_frame(features.sparkSession, [], _CENTRES_SCHEMA)
-
     scales = {name: spread or 1.0 for name, spread in zip(_FEATURE_NAMES, spreads, strict=True)}
     scaled = array_to_vector(F.array(*(F.col(name) / scale for name, scale in scales.items())))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(features.select(scaled.alias("features")))
+    points = features.select(scaled.alias("features"))
+    if any(spreads):
+        centres = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points).clusterCenters()
+    else:
+        # K-means fails without two different points; the only one, if any, is its own centre.
+        centres = [point.toArray() for (point,) in points.take(1)]
+
     rows = [
         (segment, name, coordinate * scale, scale)
-        for segment, centre in enumerate(sorted(each.tolist() for each in model.clusterCenters()))
+        for segment, centre in enumerate(sorted(each.tolist() for each in centres))
         for (name, scale), coordinate in zip(scales.items(), centre, strict=True)
     ]
     return small_frame(features.sparkSession, rows, _CENTRES_SCHEMA)

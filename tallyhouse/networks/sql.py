@@ -6,7 +6,8 @@ from tallyhouse.plans.sql import latest
 
 _TRANSFERS = """
     SELECT DISTINCT account_id AS src, dst
-    FROM payments JOIN (SELECT iban, min(account_id) AS dst FROM bank_accounts GROUP BY iban) ON iban = counterparty_account
+    FROM payments
+    JOIN (SELECT iban, min(account_id) AS dst FROM bank_accounts GROUP BY iban) ON iban = counterparty_account
     WHERE status = 'COMPLETED' AND account_id IN (SELECT account_id FROM bank_accounts)"""
 
 

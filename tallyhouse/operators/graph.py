@@ -26,15 +26,12 @@ def connected_groups(members: DataFrame, node: str, links: DataFrame) -> DataFra
     component analysis", 2020).
     """
     spark = links.sparkSession
-    passes = Scratch(spark, "contraction")
-    try:
+    with Scratch(spark, "contraction") as passes:
         merges = _contract(links, passes)
         labels = merges.pop()
         while merges:
             labels = _follow(merges.pop(), labels)
         labels = Scratch(spark, "groups").keep(labels)
-    finally:
-        passes.discard()
 
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup_join(labels, groups, ["label"], row_id="node").withColumnRenamed("node", node)
@@ -87,8 +84,7 @@ def reach(origins: DataFrame, steps: DataFrame) -> DataFrame:
     are dropped after each pass, so the graph shrinks as the search goes on.
     """
     spark = steps.sparkSession
-    passes = Scratch(spark, "search")
-    try:
+    with Scratch(spark, "search") as passes:
         frontier = passes.keep(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
         steps = passes.keep(steps.select("src", "dst").distinct())
         hot_sources = HotKeys.find(steps, ["src"], row_id="dst")
@@ -106,8 +102,6 @@ def reach(origins: DataFrame, steps: DataFrame) -> DataFrame:
             if progress.get["hops"] != depth:
                 return Scratch(spark, "reach").keep(union_all(reached))
             frontier = reached[-1].where(F.col("hops") == depth)
-    finally:
-        passes.discard()
 
 
 def _walk(frontier: DataFrame, steps: DataFrame, hot_sources: HotKeys) -> DataFrame:

@@ -154,13 +154,14 @@ class UncheckedKeyScd2(Scd2):
 
 @dataclass(frozen=True)
 class SurrogateKeyScd2(Scd2):
-    """Numbers versions without gaps, by ``valid_from`` and then ``key``, in column ``surrogate``.
+    """Numbers versions without gaps, by ``valid_from`` and then ``key_order``, in column ``surrogate``.
 
     A load continues from the highest stored number and never renumbers. Also adds ``version_nr``,
     ``previous_key`` and ``is_current``.
     """
 
     surrogate: str = field(kw_only=True)
+    key_order: tuple[str, ...] = field(kw_only=True)
 
     def merge(self, live: DataFrame | None, staged: DataFrame, load: LoadDays) -> DataFrame:
         added_columns = [self.surrogate, "version_nr", "previous_key", "is_current"]
@@ -169,7 +170,7 @@ class SurrogateKeyScd2(Scd2):
 
         # The highest number belongs to a newest version, which is open and so is live.
         highest = None if live is None else live.agg(F.max(self.surrogate)).first()[0]
-        numbered = number_rows(new_versions, [VALID_FROM, *self.key], self.surrogate, (highest or 0) + 1)
+        numbered = number_rows(new_versions, [VALID_FROM, *self.key_order], self.surrogate, (highest or 0) + 1)
         unlinked = numbered.withColumns(
             {"version_nr": F.lit(1), "previous_key": F.lit(None).cast("bigint"), "is_current": is_open()}
         )

@@ -74,10 +74,11 @@ class HotKeys:
         return self._match(rows, "left").select(*rows.columns, piece.alias(salt))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Copy each row of a hot key to all of its pieces. Other rows get salt 0."""
+        """Copy each row of a hot key to all of its pieces. Other rows, and null keys, get salt 0."""
         if not self:
             return rows.withColumn(salt, F.lit(0))
-        pieces = F.coalesce(F.sequence(F.lit(1), "_pieces"), F.array(F.lit(0)))
+        can_match = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        pieces = F.coalesce(F.when(can_match, F.sequence(F.lit(1), "_pieces")), F.array(F.lit(0)))
         return self._match(rows, "left").select(*rows.columns, F.explode(pieces).alias(salt))
 
     def join(

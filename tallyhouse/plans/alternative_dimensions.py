@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.scd2 import Scd2, StableScd2
-from tallyhouse.operators.scd2_variants import (
-    DeletionAwareScd2,
-    IncrementalScd2,
-    SurrogateKeyScd2,
-    UncheckedKeyScd2,
-)
+from tallyhouse.functions import codes
+from tallyhouse.functions.text import title_case
+from tallyhouse.operators.scd2 import EndDatedScd2, Scd2, StableScd2
+from tallyhouse.operators.scd2_variants import DeletionAwareScd2, IncrementalScd2, SurrogateKeyScd2, UncheckedKeyScd2
 from tallyhouse.plans.dimensions import (
     ACCOUNT,
     ADDRESS,
     ADDRESS_COLUMNS,
+    ALL_DIMENSIONS,
+    CUSTOMER_TYPE,
     FROM_EXTRACT_DATE,
+    RISK_CATEGORY,
     Dimension,
     stage_employees,
 )
@@ -34,6 +36,43 @@ def _stage_by_tax_number(sources: Sources) -> DataFrame:
     return customers.selectExpr("cnp_cui", "customer_id", "last_name", "risk_category", FROM_EXTRACT_DATE)
 
 
+def _aligned_lookup(
+    dimension: Dimension, code: str, ids: Mapping[str, int], descriptions: Mapping[str, str], other: str
+) -> Dimension:
+    """The lookup keyed by the ids that customers carry. All codes without an id share one member."""
+
+    def stage(sources: Sources) -> DataFrame:
+        member = F.when(F.col(code).isin(*ids), F.col(code)).otherwise("OTHER").alias(code)
+        return (
+            sources["crm_customers"]
+            .select(member, "extract_date")
+            .distinct()
+            .select(
+                codes.decode(F.col(code), ids, codes.UNKNOWN_CODE_ID).cast("bigint").alias(f"{code}_id"),
+                title_case(F.col(code)).alias(f"{code}_name"),
+                codes.decode(F.col(code), descriptions, other).alias(f"{code}_description"),
+                F.expr(FROM_EXTRACT_DATE),
+            )
+        )
+
+    return replace(dimension, stage=stage)
+
+
+def _repaired(dimension: Dimension) -> Dimension:
+    if dimension is CUSTOMER_TYPE:
+        labels = codes.CUSTOMER_TYPE_DESCRIPTIONS
+        return _aligned_lookup(dimension, "customer_type", codes.CUSTOMER_TYPE_IDS, labels, codes.OTHER_CUSTOMER_TYPE)
+    if dimension is RISK_CATEGORY:
+        labels = codes.RISK_CATEGORY_DESCRIPTIONS | {"VERY_HIGH": codes.RISK_CATEGORY_DESCRIPTIONS["VERYHIGH"]}
+        return _aligned_lookup(dimension, "risk_category", codes.RISK_CATEGORY_IDS, labels, codes.OTHER_RISK_CATEGORY)
+    if isinstance(dimension.rule, EndDatedScd2):
+        return replace(dimension, rule=StableScd2(dimension.rule.key))
+    return dimension
+
+
+REPAIRED_DIMENSIONS = tuple(map(_repaired, ALL_DIMENSIONS))
+"""The standard tables, made safe to join: versions never overlap, and a customer's ids find their labels."""
+
 STABLE_ACCOUNTS = replace(ACCOUNT, name="dim_account_stable", rule=StableScd2(("account_id",)))
 STABLE_EMPLOYEES = Dimension(
     "dim_employees_stable",
@@ -44,7 +83,7 @@ STABLE_EMPLOYEES = Dimension(
 KEYED_ADDRESSES = replace(
     ADDRESS,
     name="dim_address_keyed",
-    rule=SurrogateKeyScd2(("source_type", "source_id"), surrogate="address_key"),
+    rule=SurrogateKeyScd2(ADDRESS.rule.key, surrogate="address_key", key_order=("source_type", "source_id")),
 )
 CUSTOMER_ADDRESSES = Dimension(
     "dim_customer_address",

@@ -87,7 +87,8 @@ def replayed_daily(staged: str, new_end: str, is_inserted: str) -> str:
     history AS (
         SELECT nr, staged.* FROM staged JOIN loads ON valid_from = d WHERE nr = 1
         UNION ALL (
-            WITH stored AS (SELECT history.* REPLACE (loads.nr AS nr), d FROM history JOIN loads ON loads.nr = history.nr + 1),
+            WITH stored AS (
+                SELECT history.* REPLACE (loads.nr AS nr), d FROM history JOIN loads ON loads.nr = history.nr + 1),
             ended AS (SELECT h.* EXCLUDE (d) REPLACE (coalesce({new_end}, h.valid_until) AS valid_until) FROM stored h)
             SELECT * FROM ended
             UNION ALL

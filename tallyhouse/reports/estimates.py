@@ -86,7 +86,7 @@ def frequent_counterparties(payments: DataFrame, min_share: float = 0.005, toler
         F.sum("payments").alias("total_payments"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
-    leaders = whole.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_payments")
-    return leaders.toDF("counterparty_account", "payment_count", "total_payments").where(
+    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
+    return whole.select(leaders.alias("counterparty_account", "payment_count"), "total_payments").where(
         F.col("payment_count") >= (min_share - tolerance / 2) * F.col("total_payments")
     )

@@ -18,6 +18,8 @@ from tallyhouse.plans.calendar import CALENDAR_END, CALENDAR_START
 from tallyhouse.plans.dimensions import code_list
 from tallyhouse.plans.facts import belongs_in_fact, booked_payments
 
+_CUBE_AXES = ("month_id", "channel_id", "pmnt_type_id")
+
 
 def with_states_of_their_day(booked: DataFrame, **versions_by_key: DataFrame) -> DataFrame:
     """Add to each payment, for each named id column, the version valid on its ``transaction_date``."""
@@ -82,27 +84,52 @@ def corridors(payments: DataFrame, customers: DataFrame, banks: DataFrame, refer
 def cube(payments: DataFrame) -> DataFrame:
     """Payments, exact distinct customers and money by every subset of month, channel and type.
 
-    ``total_level`` has one bit per column left out, which tells a subtotal from a null id.
+    ``total_level`` has one bit per column left out, which tells a subtotal from a null id. A distinct
+    count inside the cube would shuffle each customer's rows eight times. Instead, each is credited
+    to one cell of every group they are in, and the cube only adds up the few cells.
     """
-    axes = ["month_id", "channel_id", "pmnt_type_id"]
-    # The cube copies each input row eight times, so it gets one row per customer, not per payment.
     per_customer = (
         booked_payments(payments)
         .withColumns({"month_id": month_key("transaction_date"), "pmnt_type_id": F.col("payment_type_id")})
-        .groupBy(*axes, "customer_id")
+        .groupBy(*_CUBE_AXES, "customer_id")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"), F.sum("commission").alias("commission"))
     )
-    measures = {
-        "payment_count": F.sum("payments"),
-        "customer_count": F.count_distinct("customer_id"),
-        "amount": total("amount"),
-        "commission": total("commission"),
-    }
-    return (
-        per_customer.cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("total_level"), *(value.alias(name) for name, value in measures.items()))
-        .select("total_level", *axes, *measures)
+    credits = {f"customers_{level}": is_first for level, is_first in sorted(_first_cell_by_level().items())}
+    cells = (
+        per_customer.withColumns(credits)
+        .groupBy(*_CUBE_AXES)
+        .agg(
+            *(F.sum(measure).alias(measure) for measure in ("payments", "amount", "commission")),
+            *(F.count_if(F.col(credit) & F.col("customer_id").isNotNull()).alias(credit) for credit in credits),
+        )
+    )
+    groups = cells.cube(*_CUBE_AXES).agg(
+        F.grouping_id().cast("int").alias("total_level"),
+        F.sum("payments").alias("payment_count"),
+        F.array(*map(F.sum, credits)).alias("customers_by_level"),
+        total("amount").alias("amount"),
+        total("commission").alias("commission"),
     )
+    customer_count = F.col("customers_by_level")[F.col("total_level")].alias("customer_count")
+    return groups.select("total_level", *_CUBE_AXES, "payment_count", customer_count, "amount", "commission")
+
+
+def _first_cell_by_level() -> dict[int, Column]:
+    """For each ``total_level``, whether a row is its customer's first in the row's group at that level.
+
+    Every subset of three axes starts one of their three rotations, so three sorts serve all levels.
+    """
+    is_first = {0: F.lit(True)}
+    for start in range(3):
+        leading = [start, (start + 1) % 3]
+        in_order = Window.partitionBy("customer_id").orderBy(*(_CUBE_AXES[nr] for nr in leading))
+        level, starts_group = 0b111, F.row_number().over(in_order) == 1
+        is_first[level] = starts_group
+        for nr in leading:
+            axis = F.col(_CUBE_AXES[nr])
+            level, starts_group = level - (0b100 >> nr), starts_group | ~axis.eqNullSafe(F.lag(axis).over(in_order))
+            is_first[level] = starts_group
+    return is_first
 
 
 def branch_days(payments: DataFrame, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END) -> DataFrame:

@@ -134,7 +134,8 @@ CUSTOMER_OVERVIEW = f"""
         SELECT count(*) AS loan_count, {total("principal_past_due")} AS principal_past_due
         FROM {LOANS_WITH_ACCOUNTS} l WHERE l.customer_id = c.customer_id AND extract_date = day) borrowed,
     LATERAL (
-        SELECT count(*) AS payment_count, {total("amount")} AS payment_amount, max(transaction_date) AS last_payment_date
+        SELECT count(*) AS payment_count, {total("amount")} AS payment_amount,
+            max(transaction_date) AS last_payment_date
         FROM {BOOKED} p WHERE p.customer_id = c.customer_id AND transaction_date <= day) paid"""
 
 

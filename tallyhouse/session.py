@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One dimension load generates several hundred classes, and the next one reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

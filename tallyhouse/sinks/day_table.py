@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyhouse.operators.frames import empty_frame
 from tallyhouse.sinks import files
 
 _DAY_FOLDER = "date_id="
+_MIN_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,34 +46,40 @@ class DayTable:
             return empty_frame(self.spark, self.schema)
         folders = [self.path] if wanted == stored else map(self._folder, sorted(wanted))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> Written:
         """Add the rows to their days."""
-        return self._write(rows, "append")
+        return self._write(self._by_day(rows), "append")
 
     def replace_days(self, rows: DataFrame) -> Written:
         """Replace the days that occur in ``rows``, and leave all others."""
-        return self._write(rows, "overwrite")
+        return self._write(self._by_day(rows), "overwrite")
+
+    def write_day(self, date_id: int, rows: DataFrame, row_count: int, *, append: bool = False) -> None:
+        """Replace one day by its already counted rows, or add them to it, without a shuffle."""
+        if row_count:
+            self._write(rows.coalesce(ceil(row_count / _MIN_ROWS_PER_FILE)), "append" if append else "overwrite")
+        elif not append:
+            self.clear_day(date_id)
 
     def clear_day(self, date_id: int) -> None:
-        """Replace a day with no rows, which :meth:`replace_days` cannot express."""
+        """Replace a day with no rows, which a dynamic partition overwrite cannot express."""
         if date_id in self.days():
             no_rows = empty_frame(self.spark, self.schema).drop("date_id")
             no_rows.write.mode("overwrite").parquet(self._folder(date_id))
 
-    def row_counts(self, date_ids: Iterable[int]) -> dict[int, int]:
-        """The number of stored rows on each of these days that has any."""
-        return dict(self.read(date_ids).groupBy("date_id").count().collect())
-
     def _folder(self, date_id: int) -> str:
         return f"{self.path}/{_DAY_FOLDER}{date_id}"
 
-    def _write(self, rows: DataFrame, mode: str) -> Written:
+    def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small day one file and, unlike repartitioning, splits a large day.
-        by_day = rows.select(*self.schema.names).to(self.schema).hint("rebalance", "date_id")
+        return rows.selectExpr(*self.schema.names).hint("rebalance", "date_id")
+
+    def _write(self, rows: DataFrame, mode: str) -> Written:
         seen = Observation()
-        observed = by_day.observe(seen, F.count("*").alias("rows"), F.collect_set("date_id").alias("days"))
+        conformed = rows.selectExpr(*self.schema.names).to(self.schema)
+        observed = conformed.observe(seen, F.count("*").alias("rows"), F.collect_set("date_id").alias("days"))
         writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("date_id").parquet(self.path)
         return Written(seen.get["rows"], set(seen.get["days"]))

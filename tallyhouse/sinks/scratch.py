@@ -29,12 +29,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Scratch(OwnFolder):
-    """A new folder under the checkpoint folder, for the intermediate tables of one computation."""
+    """A new folder under the checkpoint folder, for the intermediate tables of one computation.
+
+    As a context manager, it is removed when the block ends. Otherwise it stays, as a checkpoint
+    does, because a DataFrame handed to the caller still reads from it.
+    """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         super().__init__(spark, shared_root(spark), label)
         self._tables = 0
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.discard()
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back.
 

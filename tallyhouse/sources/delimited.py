@@ -51,7 +51,7 @@ def read_extract_files(spark: SparkSession, folder: str, schema: StructType) ->
     by_header = defaultdict(list)
     for extract, header in zip(extracts, headers, strict=True):
         if missing := [name for name in schema.names if name not in (*header, "extract_date")]:
-            raise MissingColumnError(f"{extract} lacks these columns: {', '.join(missing)}")
+            raise MissingColumnError(extract, missing)
         by_header[header].append(extract)
 
     result_schema = StructType([*schema, StructField(MALFORMED_LINE, TEXT)])

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingColumnError
 from tallyhouse.operators.extracts import extract_days
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -31,7 +34,7 @@ class Sources:
         if name in self.supplied:
             table = self.supplied[name].select(*schema.names).to(schema)
         else:
-            stored = self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
+            stored = self.spark.read.schema(schema).parquet(self._path(name))
             table = stored.selectExpr(*schema.names)
         if self.days is not None and "extract_date" in schema.names:
             table = table.where(F.col("extract_date").isin(list(self.days)))
@@ -52,3 +55,18 @@ class Sources:
     def extract_days(self, names: Iterable[str]) -> list[date]:
         """The days, ascending, on which any of the named tables was extracted."""
         return extract_days(*(self[name] for name in sorted(set(names))))
+
+    def require_columns(self, names: Iterable[str]) -> None:
+        """Raise :class:`MissingColumnError` unless the named tables have every declared column.
+
+        Parquet reads a missing column as nulls, which a load would take for a change in every row.
+        """
+        stored = sorted(set(names).difference(self.supplied))
+        tables = run_concurrently(self.spark, (partial(self.spark.read.parquet, self._path(name)) for name in stored))
+        for name, table in zip(stored, tables, strict=True):
+            present = {column.lower() for column in table.columns}
+            if missing := [column for column in SOURCE_SCHEMAS[name].names if column not in present]:
+                raise MissingColumnError(name, missing)
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"

@@ -144,5 +144,7 @@ class RiskTotalsFeed(DailyTotalsFeed):
 
     def add_up(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy("date_id", "risk_category_id").agg(
-            F.count("*").alias("payment_count"), total("amount").alias("amount"), F.max("amount").alias("largest_amount")
+            F.count("*").alias("payment_count"),
+            total("amount").alias("amount"),
+            F.max("amount").alias("largest_amount"),
         )
