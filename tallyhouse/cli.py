@@ -24,6 +24,9 @@ from tallyhouse.reports import queries as reports
 from tallyhouse.session import build_session
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sources import Sources
+from tallyhouse.streaming.extracts import AddressHistoryFeed, LatestAccountsFeed, LoanFactFeed, loans_and_accounts
+from tallyhouse.streaming.feed import arrivals, start
+from tallyhouse.streaming.payments import ChannelTotalsFeed, PaymentFactFeed, RiskTotalsFeed
 
 DAILY_LOADS = {"balances": facts.BALANCE_LOAD, "loans": facts.LOAN_LOAD, "payments": facts.PAYMENT_LOAD}
 BACKFILLS = {
@@ -31,6 +34,14 @@ BACKFILLS = {
     "loans": backfill.backfill_loans,
     "payments": backfill.backfill_payments,
 }
+FEEDS = {
+    "payments": (PaymentFactFeed, ["payments"]),
+    "channel-totals": (lambda warehouse, sources: ChannelTotalsFeed(warehouse), ["payments"]),
+    "risk-totals": (lambda warehouse, sources: RiskTotalsFeed(warehouse, sources["crm_customers"]), ["payments"]),
+    "loans": (lambda warehouse, sources: LoanFactFeed(warehouse), ["loans", "bank_accounts"]),
+    "addresses": (lambda warehouse, sources: AddressHistoryFeed(warehouse), ["crm_customers"]),
+    "accounts": (lambda warehouse, sources: LatestAccountsFeed(warehouse), ["bank_accounts"]),
+}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -89,9 +100,21 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_customers(args.source, Warehouse(spark, args.warehouse))
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep a table up to date from the files that arrive in INBOX/<source table>"""
+    sources, warehouse = _ends(spark, args)
+    make_feed, tables = FEEDS[args.feed]
+    streams = [arrivals(spark, f"{args.inbox}/{table}", table, args.files_per_batch) for table in tables]
+    stream = loans_and_accounts(*streams) if args.feed == "loans" else streams[0]
+    start(make_feed(warehouse, sources), stream, args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a report, audit, model or one-off job, and show or store its result"""
-    result = named_queries()[args.name](spark, args.source, **({"day": args.day} if args.day else {}))
+    query = named_queries()[args.name]
+    if args.day and "day" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} covers all days and takes no --day")
+    result = query(spark, args.source, **({"day": args.day} if args.day else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -140,6 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up)
     command("ingest", _ingest)
 
+    feed = command("feed", _feed)
+    feed.add_argument("feed", choices=FEEDS)
+    feed.add_argument("--inbox", required=True)
+    feed.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; else stop once all files are stored")
+    feed.add_argument("--files-per-batch", type=int, metavar="N")
+
     query = command("query", _query, writes=False)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--day", help="for the queries that are about one day", **day)

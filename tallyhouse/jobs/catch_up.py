@@ -15,6 +15,7 @@ from tallyhouse.functions.money import MONEY_TOTAL, total
 from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, DailyLoad
 from tallyhouse.operators.extracts import latest_extract
 from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.skew import distinct_rows_of
 from tallyhouse.plans import facts
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
@@ -88,7 +89,7 @@ def merge_missing_payments(sources: Sources, warehouse: Warehouse) -> DataFrame:
         unknown = payments.select("payment_id").distinct().join(table.read(), "payment_id", "left_anti")
         missing_ids, count = scratch.keep_counted(unknown)
         if count:
-            late = payments.join(missing_ids, "payment_id", "left_semi").withColumn("delay", facts.days_until_posted())
+            late = distinct_rows_of(payments, missing_ids).withColumn("delay", facts.days_until_posted())
             missing = scratch.keep(facts.payment_facts(late, latest_extract(sources["partner_banks"]), "delay"))
             days = missing.groupBy("date_id").agg(F.count("*"), total("amount"), F.max("delay")).collect()
             table.append(missing)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import LoadError
 from tallyhouse.jobs.dimensions import days_loaded_by
 from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2, detect_changes
+from tallyhouse.operators.skew import distinct_rows_of
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.sinks.releases import Draft, Release, ReleaseStore
 from tallyhouse.sinks.scratch import Scratch
@@ -19,8 +20,8 @@ from tallyhouse.sources import Sources
 def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimension, day: date) -> DataFrame:
     """Make a history what it would be had the extract of ``day`` come in its turn.
 
-    Only keys whose late row differs from the version stored for that day are rebuilt, from the
-    extracts loaded so far, which must still be readable. Returns the corrections: the key,
+    Only keys whose late row differs from the version stored for that day are rebuilt, and only from
+    that day on, so the later extracts must still be readable. Returns the corrections: the key,
     ``valid_from``, ``action`` (INSERT, UPDATE or DELETE) and the version's old and new end.
     Applying an extract a second time finds none and publishes nothing.
     """
@@ -28,9 +29,10 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
     if type(rule) is not Scd2 or latest.tables.keys() != {dimension.name}:
         raise LoadError("Only a plain history in a store of its own can be repaired; reload any other")
     loaded = _all_days_loaded(latest)
-    delivered = sources.on_days([*loaded, day]).extract_days(dimension.reads)
-    if gone := sorted(loaded.difference(delivered)):
-        raise LoadError(f"Cannot repair {dimension.name}: the extract of {gone[0]} is gone")
+    later = {each for each in loaded if each > day}
+    to_replay = sources.on_days([day, *later]).extract_days(dimension.reads)
+    if gone := later.difference(to_replay):
+        raise LoadError(f"Cannot repair {dimension.name}: the extract of {min(gone)} is gone")
 
     key, scratch = [*rule.key], Scratch(sources.spark, "repair")
     history = latest.read(dimension.name)
@@ -38,15 +40,19 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
     compared = detect_changes(believed, dimension.stage(sources.on_days([day])), rule)
     affected, count = scratch.keep_counted(compared.where(F.col("change_kind") != "UNCHANGED").select(key))
 
-    their_rows = dimension.stage(sources.on_days(delivered)).join(affected, key, "left_semi")
-    rebuilt = scratch.keep(rule.merge(None, their_rows))
-    if count or len(delivered) > len(loaded):
+    as_stored = history.join(affected, key, "left_semi")
+    earlier_versions = as_stored.where(F.col(VALID_FROM) < day).drop(VALID_UNTIL)
+    replayed = distinct_rows_of(dimension.stage(sources.on_days(to_replay)), affected)
+    rebuilt = scratch.keep(rule.merge(None, replayed.unionByName(earlier_versions)))
+
+    days = loaded.union(to_replay)
+    if count or days != loaded:
         # Ended versions change too, so the repaired history builds on no earlier release.
         with Draft(latest, base=store.release(0)) as draft:
-            repaired = history.join(affected, key, "left_anti").unionByName(rebuilt)
-            draft.write(dimension.name, repaired.select(history.columns), rule.is_settled())
-            draft.publish(days=[each.isoformat() for each in delivered], rules=latest.notes["rules"])
-    return _corrections(history.join(affected, key, "left_semi"), rebuilt, key)
+            repaired = rebuilt.unionByName(history.join(affected, key, "left_anti"))
+            draft.write(dimension.name, repaired, rule.is_settled())
+            draft.publish(days=sorted(map(date.isoformat, days)), rules=latest.notes["rules"])
+    return _corrections(as_stored, rebuilt, key)
 
 
 def _all_days_loaded(release: Release) -> set[date]:

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.extracts import extract_of
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.releases import Draft, Release
@@ -58,31 +59,44 @@ class MonthAheadModel:
         give its quality. An extract of a month later, if any, only fills in the outcome column.
         """
         days = sources.extract_days([self.table])
-        known_by_then = month_pairs([each for each in days if each <= day])
-        with warehouse.run_log.recording_failure(self.name), Draft(warehouse.store(self.name).latest()) as draft:
-            draft.write(FEATURES, self.features(sources, [*known_by_then, day]))
-            rows, names = self._vectors(draft.read(FEATURES))
+        training = month_pairs([each for each in days if each <= day])
+        held_out = {start: end for start, end in month_pairs(days).items() if start == day}
 
-            model_path = draft.attachment("model")
-            examples = rows.join(self._outcomes(sources, known_by_then), [self.key, "extract_date"])
-            _fit(examples.select("features", F.col(self.outcome).alias("label")), len(names)).save(model_path)
+        with warehouse.run_log.recording_failure(self.name), Draft(warehouse.store(self.name).latest()) as draft:
+            draft.write(FEATURES, self.features(sources, [*training, day]))
+            features, model_path = draft.read(FEATURES), draft.attachment("model")
+            self._fit(features, self._outcomes(sources, training)).save(model_path)
 
-            predicted = LogisticRegressionModel.load(model_path).transform(rows.where(F.col("extract_date") == day))
-            held_out = {start: end for start, end in month_pairs(days).items() if start == day}
-            scores = predicted.select(self.key, vector_to_array("probability")[1].alias("score"))
+            scores = self.score(extract_of(features, day), model_path)
             draft.write(SCORES, scores.join(self._outcomes(sources, held_out).drop("extract_date"), self.key, "left"))
-
             quality = measure(draft.read(SCORES), self.outcome)
-            release = draft.publish(day=day.isoformat(), model=model_path, features=names, quality=asdict(quality))
+            release = draft.publish(
+                day=day.isoformat(), model=model_path, features=self._names(features), quality=asdict(quality)
+            )
         logger.info("%s for %s: %s", self.name, day, quality)
         warehouse.run_log.record(LogEntry(self.name, SUCCESS, release.row_count(SCORES), f"Scored {day}: {quality}"))
         return release
 
-    def _vectors(self, features: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows with their features as one vector, nulls as 0, and the features' names."""
-        names = features.drop(self.key, "extract_date").columns
-        values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names))
-        return features.select(self.key, "extract_date", array_to_vector(values).alias("features")), names
+    def score(self, features: DataFrame, model_path: str) -> DataFrame:
+        """The ``key`` and ``score`` of one day's features, by a model stored on that or any earlier day."""
+        predicted = LogisticRegressionModel.load(model_path).transform(self._vectors(features))
+        return predicted.select(self.key, vector_to_array("probability")[1].alias("score"))
+
+    def _fit(self, features: DataFrame, outcomes: DataFrame) -> LogisticRegressionModel:
+        examples = self._vectors(features).join(outcomes, [self.key, "extract_date"]).select("features", self.outcome)
+        # One featureless example of each outcome acts as a prior: the fit is defined without history.
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(self._names(features))))
+        prior = features.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("int"))
+        regression = LogisticRegression(labelCol=self.outcome, regParam=0.003, maxIter=50, tol=1e-4)
+        return regression.fit(examples.union(prior))
+
+    def _names(self, features: DataFrame) -> list[str]:
+        return [column for column in features.columns if column not in (self.key, "extract_date")]
+
+    def _vectors(self, features: DataFrame) -> DataFrame:
+        """The rows with their features as one vector, nulls as 0."""
+        values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self._names(features)))
+        return features.select(self.key, "extract_date", array_to_vector(values).alias("features"))
 
     def _outcomes(self, sources: Sources, pairs: dict[date, date]) -> DataFrame:
         """Per key and earlier day of a pair, 1 if the later extract shows the event and 0 if not."""

@@ -12,7 +12,8 @@ from tallyhouse.operators.extracts import extract_calendar
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, LoadDays, Scd2, ends_on, is_open
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import distinct_rows_of, lookup_join
+from tallyhouse.sinks.scratch import Scratch
 
 
 class ReplayTolerantScd2(Scd2):
@@ -78,8 +79,9 @@ class IncrementalScd2(Scd2):
 
         arrivals = staged.groupBy(*self.key).agg(F.min(VALID_FROM).alias(VALID_FROM))
         if live is not None:
-            arrivals = arrivals.join(live, [*self.key], "left_anti")
-        unedited_arrivals = marked.where(~is_edited).join(arrivals, [*self.key, VALID_FROM], "left_semi")
+            # Once stored, the few new keys are known to be few, and unedited rows need no shuffle.
+            arrivals = Scratch(staged.sparkSession, "arrivals").keep(arrivals.join(live, [*self.key], "left_anti"))
+        unedited_arrivals = distinct_rows_of(marked.where(~is_edited), arrivals)
 
         captured = marked.where(is_edited).unionByName(unedited_arrivals)
         return super().merge(live, captured.select(staged.drop(self.edited_on).columns), load)

@@ -130,6 +130,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot
     return joined.where(is_result).drop("_left_salt", "_right_salt", "_matched")
 
 
+def distinct_rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each row, once, that matches a row of ``keys`` in all the latter's columns.
+
+    Spark filters first if it can broadcast the keys. Otherwise copies are dropped first, which keeps
+    a huge group of them out of the join's shuffle.
+    """
+    return rows.distinct().join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The size that the optimizer expects, from file sizes; no job runs."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

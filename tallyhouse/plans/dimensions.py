@@ -93,6 +93,7 @@ def customer_attributes() -> list[Column]:
 
 
 def stage_customers(sources: Sources) -> DataFrame:
+    """Customers, with decoded type and risk and a parsed identity-check date."""
     return sources["crm_customers"].select("customer_id", *customer_attributes(), F.expr(FROM_EXTRACT_DATE))
 
 
@@ -114,17 +115,19 @@ def _stage_codes_in_use(sources: Sources, code: str, descriptions: Mapping[str,
 
 
 def stage_customer_types(sources: Sources) -> DataFrame:
+    """The customer types that each extract uses."""
     descriptions, other = codes.CUSTOMER_TYPE_DESCRIPTIONS, codes.OTHER_CUSTOMER_TYPE
     return _stage_codes_in_use(sources, "customer_type", descriptions, other)
 
 
 def stage_risk_categories(sources: Sources) -> DataFrame:
+    """The risk categories that each extract uses."""
     descriptions, other = codes.RISK_CATEGORY_DESCRIPTIONS, codes.OTHER_RISK_CATEGORY
     return _stage_codes_in_use(sources, "risk_category", descriptions, other)
 
 
 def stage_employees(sources: Sources) -> DataFrame:
-    """An address is known by its owner's id, so finding it needs no join."""
+    """Employees, staged until their termination. An address has its owner's id, so it needs no join."""
     employees = sources["employees"].withColumn(VALID_UNTIL, ends_on("termination_date"))
     return employees.selectExpr(
         "employee_id",
@@ -144,12 +147,14 @@ def _one_day_if(extracts: DataFrame, inactive: Column) -> DataFrame:
 
 
 def stage_branches(sources: Sources) -> DataFrame:
+    """Branches; an inactive one is staged for the extract's day only."""
     return _one_day_if(sources["branches"], F.col("status") == "INACTIVE").selectExpr(
         "branch_id", "branch_name", "branch_id AS address_id", "manager_id", FROM_EXTRACT_DATE, VALID_UNTIL
     )
 
 
 def stage_departments(sources: Sources) -> DataFrame:
+    """Departments; an inactive one is staged for the extract's day only."""
     return _one_day_if(sources["bank_departments"], F.col("active") == "N").selectExpr(
         "department_id AS dep_id",
         "department_name AS dep_name",
@@ -160,6 +165,7 @@ def stage_departments(sources: Sources) -> DataFrame:
 
 
 def stage_accounts(sources: Sources) -> DataFrame:
+    """Accounts, staged until their closing date. The balance belongs to the fact."""
     accounts = sources["bank_accounts"].withColumn(VALID_UNTIL, ends_on("closing_date"))
     return accounts.selectExpr(
         "account_id",
@@ -173,6 +179,7 @@ def stage_accounts(sources: Sources) -> DataFrame:
 
 
 def stage_banks(sources: Sources) -> DataFrame:
+    """Partner banks."""
     banks = sources["partner_banks"]
     return banks.selectExpr("bank_id", "bank_name", "swift_code", "country_id", FROM_EXTRACT_DATE)
 

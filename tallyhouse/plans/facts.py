@@ -99,7 +99,7 @@ def payment_facts(payments: DataFrame, banks: DataFrame, *further_columns: str)
     """One row per completed payment, with its counterparty's country from one extract of banks."""
     countries = banks.selectExpr("bank_id AS counterparty_bank_id", "country_id").distinct()
     # With text columns in the row, distinct() hashes where dropDuplicates() would sort.
-    booked = payments.where(belongs_in_fact()).drop("status").distinct()
+    booked = payments.where(belongs_in_fact()).drop("status", "posted_at").distinct()
     return lookup_join(booked, countries, ["counterparty_bank_id"], row_id="payment_id").select(
         "payment_id",
         date_key("transaction_date").alias("date_id"),

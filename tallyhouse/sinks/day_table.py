@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from math import ceil
@@ -81,5 +82,7 @@ class DayTable:
         conformed = rows.selectExpr(*self.schema.names).to(self.schema)
         observed = conformed.observe(seen, F.count("*").alias("rows"), F.collect_set("date_id").alias("days"))
         writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under the default attempt id, an append would also commit what a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy("date_id").parquet(self.path)
         return Written(seen.get["rows"], set(seen.get["days"]))

@@ -5,7 +5,7 @@ from datetime import date
 from tallyhouse.cli import main
 from tallyhouse.jobs.facts import DAILY_LOADS
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS
-from tests.support import rows
+from tests.support import rows, write_rows
 
 
 def test_a_nightly_run_stores_every_table_and_logs_their_sizes(spark, odd_dir, warehouse):
@@ -30,3 +30,10 @@ def test_a_query_is_stored_for_the_day_asked(spark, make_sources, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "customers_as_of", "--day", "2024-05-01", "--source", sources.root, "--output", output]) == 0
     assert rows(spark.read.parquet(output), "customer_id") == [(1,)]
+
+
+def test_a_feed_stores_what_is_in_its_inbox(make_sources, warehouse, tmp_path):
+    write_rows(tmp_path / "inbox/bank_accounts/first.parquet", "bank_accounts", [{"account_id": 4}])
+    places = ["--inbox", str(tmp_path / "inbox"), "--source", make_sources().root, "--warehouse", warehouse.root]
+    assert main(["feed", "accounts", *places]) == 0
+    assert rows(warehouse.table("latest_accounts"), "account_id") == [(4,)]

@@ -191,7 +191,8 @@ def test_a_late_extract_repairs_the_history_once(make_sources, warehouse):
     for day in (MON, WED):
         merge_extracts(sources, store, [day], [CUSTOMER_ADDRESSES])
 
-    assert rows(apply_late_extract(sources, store, CUSTOMER_ADDRESSES, TUE)) == [
+    monday_purged = sources.using(crm_customers=sources.on_days([TUE, WED, THU])["crm_customers"])
+    assert rows(apply_late_extract(monday_purged, store, CUSTOMER_ADDRESSES, TUE)) == [
         (2, MON, "UPDATE", OPEN, MON),
         (2, TUE, "INSERT", None, TUE),
         (2, WED, "INSERT", None, OPEN),

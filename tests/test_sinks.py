@@ -41,6 +41,14 @@ def test_day_table_replaces_only_the_days_given(warehouse, notes):
     assert files_in(f"{table.path}/date_id=1") == first_day
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_write(warehouse, notes):
+    table = warehouse.fact(NOTES)
+    finished_task = f"{table.path}/_temporary/0/task_202501150000_0001_m_000000"
+    notes((1, "never committed")).write.partitionBy("date_id").parquet(finished_task)
+    table.append(notes((1, "a")))
+    assert rows(table.read()) == [(1, "a")]
+
+
 def test_a_draft_is_invisible_until_published(spark, warehouse):
     store = warehouse.store("numbers")
     draft = Draft(store.latest())
