@@ -1,8 +1,12 @@
-"""Scoring completed payments by how far they depart from their customer's habits."""
+"""Scoring completed payments by how far they depart from their customer's habits.
+
+A surprise is -ln p, where p is the chance that a payment of the same customer is at least as unusual.
+So 0 is ordinary, surprises can be added up, and they compare across quiet and busy customers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.extracts import latest_state
@@ -14,32 +18,29 @@ from tallyhouse.sinks.scratch import Scratch
 HABITS = {"channel": "channel_id", "payee": "counterparty_account", "country": "country_id"}
 
 PEER_WEIGHT = 5
-"""The habits of customers of the same type count as this many of a customer's own payments."""
+"""The amounts of customers of the same type count as this many of a customer's own payments."""
 
-_DEGREES_OF_FREEDOM = 6
 _MIN_VARIANCE = 0.01
-_NEGLIGIBLE = 1e-9
 
 
 def anomaly_scores(payments: DataFrame, customers: DataFrame, banks: DataFrame) -> DataFrame:
-    """Per completed payment: a surprise for its amount and each habit, their sum, and the largest.
+    """Per completed payment: the surprise of its amount and of each habit, their sum, and the largest.
 
-    Surprises are in nats and 0 means ordinary. The amount's is a heavy-tailed likelihood of its
-    logarithm, given the customer's other payments and their peers'. A habit's is how much rarer the
-    value is for the customer than their values typically are, so a new payee counts for nothing with
-    a customer who always pays new ones. A payment without a customer is judged by its amount alone.
+    A new payee counts for nothing with a customer who always pays new ones. A payment without a
+    customer is judged by its amount alone.
     """
     scratch = Scratch(payments.sparkSession, "habits")
     observed = scratch.keep(_observations(payments, customers, banks))
     sightings = observed.select("customer_id", F.posexplode(F.array(*HABITS)).alias("habit", "value"))
-    uses = scratch.keep(sightings.groupBy(sightings.columns).agg(F.count("*").alias("uses")))
+    # A value's tier is 0 if the customer used it once, and grows by one as its uses double.
+    uses = scratch.keep(sightings.groupBy(sightings.columns).count().withColumn("tier", F.floor(F.log2("count"))))
 
     size = F.col("size")
     peers = observed.groupBy("peer_group").agg(F.avg(size).alias("peer_mean"), F.var_pop(size).alias("peer_variance"))
-    regular_payees = uses.where(_is_habit("payee") & (F.col("uses") > 1))
+    regular_payees = uses.where(_is_habit("payee") & (F.col("tier") > 0))
     lookups = {
         ("peer_group",): peers,
-        ("customer_id", "payee"): regular_payees.selectExpr("customer_id", "value AS payee", "uses AS payee_uses"),
+        ("customer_id", "payee"): regular_payees.selectExpr("customer_id", "value AS payee", "tier AS payee_tier"),
         ("customer_id",): _profiles(observed, uses),
     }
     informed = observed
@@ -48,14 +49,14 @@ def anomaly_scores(payments: DataFrame, customers: DataFrame, banks: DataFrame)
 
     surprises = {
         "amount": _amount_surprise(),
-        "channel": F.col("channel_typical") - F.ln(F.col("channel_uses")[F.col("channel")]),
-        "payee": F.col("payee_typical") - F.ln(F.coalesce("payee_uses", F.lit(1))),
-        "country": F.col("country_typical") - F.ln(F.col("country_uses")[F.col("country")]),
+        "channel": F.col("channel_by_tier")[F.col("channel_tiers")[F.col("channel")]],
+        "payee": F.col("payee_by_tier")[F.zeroifnull("payee_tier")],
+        "country": F.col("country_by_tier")[F.col("country_tiers")[F.col("country")]],
     }
-    parts = {f"{name}_surprise": F.when(nats > _NEGLIGIBLE, nats).otherwise(0.0) for name, nats in surprises.items()}
+    parts = {f"{name}_surprise": F.zeroifnull(surprise) for name, surprise in surprises.items()}
     score = sum(F.col(part) for part in parts)
     largest = F.greatest(
-        *(F.struct(F.col(f"{name}_surprise").alias("nats"), F.lit(name.upper()).alias("reason")) for name in surprises)
+        *(F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name.upper()).alias("reason")) for name in surprises)
     )
     return informed.withColumns(parts).select(
         "payment_id",
@@ -67,32 +68,6 @@ def anomaly_scores(payments: DataFrame, customers: DataFrame, banks: DataFrame)
     )
 
 
-def _is_habit(name: str) -> Column:
-    return F.col("habit") == list(HABITS).index(name)
-
-
-def _profiles(observed: DataFrame, uses: DataFrame) -> DataFrame:
-    """One row per customer: the moments of their amounts, and how often they use what.
-
-    Channels and countries are short code lists and fit in a map; payees have no bound and do not.
-    """
-    count, size = F.col("uses"), F.col("size")
-
-    def typical(habit: str) -> Column:
-        own = F.when(_is_habit(habit), count)
-        return (F.sum(own * F.ln(own)) / F.sum(own)).alias(f"{habit}_typical")
-
-    def as_map(habit: str) -> Column:
-        entries = F.collect_list(F.when(_is_habit(habit), F.struct("value", count)))
-        return F.map_from_entries(entries).alias(f"{habit}_uses")
-
-    habits = uses.groupBy("customer_id").agg(*map(typical, HABITS), as_map("channel"), as_map("country"))
-    moments = observed.groupBy("customer_id").agg(
-        F.count(size).alias("sizes"), F.sum(size).alias("size_sum"), F.sum(size * size).alias("size_squares")
-    )
-    return moments.join(habits, "customer_id")
-
-
 def _observations(payments: DataFrame, customers: DataFrame, banks: DataFrame) -> DataFrame:
     """Each completed payment once, reduced to what is scored. Hashing makes null a value like any."""
     completed = payments.where(is_completed()).dropDuplicates(["payment_id"])
@@ -109,8 +84,42 @@ def _observations(payments: DataFrame, customers: DataFrame, banks: DataFrame) -
     )
 
 
+def _profiles(observed: DataFrame, uses: DataFrame) -> DataFrame:
+    """One row per customer: the moments of their amounts, and the surprise of each tier of each habit.
+
+    Channels and countries are short code lists, so their tiers fit in the row too; payees' do not.
+    """
+
+    def as_map(habit: str, key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(_is_habit(habit), F.struct(key, value))))
+
+    size = F.col("size")
+    moments = observed.groupBy("customer_id").agg(
+        F.count(size).alias("sizes"), F.sum(size).alias("size_sum"), F.sum(size * size).alias("size_squares")
+    )
+    tiers = (
+        uses.where(~_is_habit("payee"))
+        .groupBy("customer_id")
+        .agg(*(as_map(habit, "value", "tier").alias(f"{habit}_tiers") for habit in ("channel", "country")))
+    )
+    all_tiers = Window.partitionBy("customer_id", "habit")
+    at_most_as_usual = F.sum("payments").over(all_tiers.orderBy("tier"))
+    surprises = (
+        uses.groupBy("customer_id", "habit", "tier")
+        .agg(F.sum("count").alias("payments"))
+        .withColumn("surprise", F.ln(F.sum("payments").over(all_tiers) / at_most_as_usual))
+        .groupBy("customer_id")
+        .agg(*(as_map(habit, "tier", "surprise").alias(f"{habit}_by_tier") for habit in HABITS))
+    )
+    return moments.join(tiers, "customer_id").join(surprises, "customer_id")
+
+
+def _is_habit(name: str) -> Column:
+    return F.col("habit") == list(HABITS).index(name)
+
+
 def _amount_surprise() -> Column:
-    """The payment itself is left out of its customer's moments, or an outlier would excuse itself."""
+    """Takes amounts as log-normal. The payment itself is left out, or an outlier would excuse itself."""
     size, peer_mean = F.col("size"), F.col("peer_mean")
 
     def blended(own_sum: Column, peer_value: Column) -> Column:
@@ -118,5 +127,6 @@ def _amount_surprise() -> Column:
 
     mean = blended(F.col("size_sum") - size, peer_mean)
     mean_square = blended(F.col("size_squares") - size**2, F.col("peer_variance") + peer_mean**2)
-    variance = F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))
-    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _DEGREES_OF_FREEDOM)
+    deviations = F.abs(size - mean) / F.sqrt(F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE)))
+    # Close to -ln of the normal distribution's two tails, which Spark has no function for.
+    return deviations**2 / 2 + F.log1p(deviations)
