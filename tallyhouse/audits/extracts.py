@@ -12,7 +12,7 @@ from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.sources import Sources
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 
-# For each table, its columns that refer to another table's key.
+# For each table, its columns that refer to other tables' keys, one column per parent.
 REFERENCES = {
     "payments": {
         "account_id": "bank_accounts",
@@ -80,10 +80,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _profile(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]], data_type: str) -> DataFrame:
     """Profile, in one aggregation, each table's columns of one type."""
     cells = union_all(
-        tables[name].select(F.lit(name).alias("source_table"), F.posexplode(F.array(*names)).alias("position", "value"))
-        for name, names in columns.items()
+        tables[name].select(F.lit(nr).alias("table_nr"), F.posexplode(F.array(*names)).alias("position", "value"))
+        for nr, (name, names) in enumerate(columns.items())
     )
-    column, value, rows = ["source_table", "position"], F.col("value"), F.col("rows")
+    column, value, rows = ["table_nr", "position"], F.col("value"), F.col("rows")
     counts = {
         "row_count": F.sum(rows),
         "null_count": F.sum(F.when(value.isNull(), rows)),
@@ -104,46 +104,57 @@ def _profile(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]],
         .agg(*(measure.alias(name) for name, measure in (counts | others).items()))
     )
 
-    listed = [(table, *placed) for table, names in columns.items() for placed in enumerate(names)]
-    names = small_frame(cells.sparkSession, listed, "source_table string, position int, column_name string")
-    return names.join(measures, column, "left").fillna(0, list(counts)).drop("position")
+    listed = [(nr, table, *placed) for nr, table in enumerate(columns) for placed in enumerate(columns[table])]
+    schema = "table_nr int, source_table string, position int, column_name string"
+    names = small_frame(cells.sparkSession, listed, schema)
+    return names.join(measures, column, "left").fillna(0, list(counts)).drop(*column)
 
 
 def orphan_references(sources: Sources) -> DataFrame:
-    """For each of ``REFERENCES``: its rows, its nulls, and its values that no parent extract has."""
+    """For each of ``REFERENCES``: its rows, its nulls, and its values that no parent extract has.
+
+    Keys and references to them meet in one aggregation, so a much-used key needs no join.
+    """
     parents = sorted({parent for columns in REFERENCES.values() for parent in columns.values()})
-    parent_keys = union_all(
-        sources[parent].select(F.lit(parent).alias("parent"), F.col(SOURCE_SCHEMAS[parent].names[0]).alias("value"))
-        for parent in parents
-    ).distinct()
-    uses = (
-        union_all(_references_in(sources[child], child) for child in REFERENCES)
-        .groupBy("foreign_key", "parent", "value")
-        .agg(F.count("*").alias("rows"))
+    keys = (
+        sources[parent].selectExpr("-1 AS child", f"{nr} AS parent", f"{SOURCE_SCHEMAS[parent].names[0]} AS value")
+        for nr, parent in enumerate(parents)
     )
+    mentions = (_mentions(sources[name], nr, REFERENCES[name], parents) for nr, name in enumerate(REFERENCES))
 
-    value, rows = F.col("value"), F.col("rows")
-    is_orphan = value.isNotNull() & F.col("known").isNull()
+    child, value, rows = F.col("child"), F.col("value"), F.col("rows")
+    per_value = (
+        union_all([*keys, *mentions])
+        .groupBy("parent", "value")
+        .agg(
+            F.array(*(F.count_if(child == nr) for nr in range(len(REFERENCES)))).alias("rows_by_child"),
+            (value.isNotNull() & (F.min(child) >= 0)).alias("is_orphan"),
+        )
+    )
     counts = (
-        uses.join(parent_keys.withColumn("known", F.lit(True)), ["value", "parent"], "left")
-        .groupBy("foreign_key")
+        per_value.select("*", F.posexplode("rows_by_child").alias("child", "rows"))
+        .where(rows > 0)
+        .groupBy("child", "parent")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
-            F.sum(F.when(is_orphan, rows)).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_values"),
+            F.sum(F.when(F.col("is_orphan"), rows)).alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_values"),
         )
     )
-    names = [(f"{child}.{column}",) for child, columns in REFERENCES.items() for column in columns]
-    return small_frame(sources.spark, names, "foreign_key string").join(counts, "foreign_key", "left").fillna(0)
+
+    listed = [
+        (nr, parents.index(parent), f"{name}.{column}")
+        for nr, name in enumerate(REFERENCES)
+        for column, parent in REFERENCES[name].items()
+    ]
+    names = small_frame(sources.spark, listed, "child int, parent int, foreign_key string")
+    return names.join(counts, ["child", "parent"], "left").fillna(0).drop("child", "parent")
 
 
-def _references_in(table: DataFrame, name: str) -> DataFrame:
+def _mentions(table: DataFrame, child_nr: int, references: Mapping[str, str], parents: list[str]) -> DataFrame:
+    """One row for each reference in each distinct row of the table."""
     row_key = [column for column in (table.columns[0], "extract_date") if column in table.columns]
-    references = (
-        F.struct(
-            F.lit(f"{name}.{column}").alias("foreign_key"), F.lit(parent).alias("parent"), F.col(column).alias("value")
-        )
-        for column, parent in REFERENCES[name].items()
-    )
-    return table.dropDuplicates(row_key).select(F.inline(F.array(*references)))
+    pairs = ", ".join(f"{parents.index(parent)}, {column}" for column, parent in references.items())
+    stacked = f"stack({len(references)}, {pairs}) AS (parent, value)"
+    return table.dropDuplicates(row_key).selectExpr(f"{child_nr} AS child", stacked)

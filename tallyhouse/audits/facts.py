@@ -50,7 +50,7 @@ def double_bookings(payments: DataFrame, within_seconds: int = DOUBLE_BOOKING_SE
     """Payments posted soon after another with the same account, payee, amount and business day."""
     alike = ["account_id", "counterparty_account", "amount", "transaction_date"]
     order = ["posted_at", "payment_id"]
-    booked = payments.where(belongs_in_fact()).dropna(subset=alike).select(*alike, *order).distinct()
+    booked = payments.where(belongs_in_fact()).dropna(subset=alike).select(*alike, *order)
     previous = {"previous_payment_id": "payment_id", "previously_posted": "posted_at"}
 
     gap_seconds = (F.col("posted_at") - F.col("previously_posted")).cast("decimal(20,6)")

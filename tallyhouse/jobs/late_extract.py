@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
     as_stored = history.join(affected, key, "left_semi")
     earlier_versions = as_stored.where(F.col(VALID_FROM) < day).drop(VALID_UNTIL)
     replayed = distinct_rows_of(dimension.stage(sources.on_days(to_replay)), affected)
-    rebuilt = scratch.keep(rule.merge(None, replayed.unionByName(earlier_versions)))
+    rebuilt = scratch.keep(replace(rule, has_copies=False).merge(None, replayed.unionByName(earlier_versions)))
 
     days = loaded.union(to_replay)
     if count or days != loaded:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.operators.skew import without_floods
 
 
 def once(extracts: DataFrame, key: str) -> DataFrame:
@@ -63,7 +64,7 @@ def transitions(extracts: DataFrame, key: str, state: Column) -> DataFrame:
     Gives ``from_date``, ``to_date``, ``from_state``, ``to_state`` and ``key_count``. ``state``
     must never be null: a null ``to_state`` means that the next extract lacks the key.
     """
-    states = once(extracts.select(key, "extract_date", state.alias("from_state")), key)
+    states = without_floods(extracts.select(key, "extract_date", state.alias("from_state")), [key])
     in_order = Window.partitionBy(key).orderBy("extract_date")
     steps = states.withColumns(
         {
@@ -71,10 +72,11 @@ def transitions(extracts: DataFrame, key: str, state: Column) -> DataFrame:
             "state_then": F.lead("from_state").over(in_order),
         }
     )
+    is_last_copy = ~F.col("seen_again").eqNullSafe(F.col("extract_date"))
     in_next_extract = F.col("seen_again") == F.col("next_extract_date")
     return (
         with_extract_calendar(steps, extracts)
-        .where(F.col("next_extract_date").isNotNull())
+        .where(is_last_copy & F.col("next_extract_date").isNotNull())
         .groupBy(
             F.col("extract_date").alias("from_date"),
             F.col("next_extract_date").alias("to_date"),

@@ -46,16 +46,20 @@ def scan_in_order(
 
     ``totals`` maps new columns to non-null values, summed from the key's first row through the
     current one. ``previous`` maps new columns to the column whose value they take from the row
-    before, null on the first. Ordinary keys take a plain window; only hot keys are cut in ranges.
+    before, null on the first. Rows with the same id are copies and count once. Ordinary keys take
+    one shuffle and a plain window; only hot keys are cut in ranges.
     """
     totals, previous = totals or {}, previous or {}
     columns = [*rows.columns, *totals, *previous]
-    hot = HotKeys.find(rows, keys, row_id=order[-1])
-    if not hot:
-        return _scan(rows, keys, order, totals, previous).select(columns)
-    hot_rows, other_rows = hot.split(rows)
-    plain = _scan(other_rows, keys, order, totals, previous)
-    ranged = _scan_by_range(hot_rows, keys, order, totals, previous)
+    hot = HotKeys.find(rows, keys)
+    hot_rows, other_rows = hot.split(rows) if hot else (None, rows)
+
+    id_before = F.lag(order[-1]).over(Window.partitionBy(*keys).orderBy(*order))
+    originals = other_rows.withColumn("_is_copy", id_before.eqNullSafe(F.col(order[-1]))).where("NOT _is_copy")
+    plain = _scan(originals, keys, order, totals, previous)
+    if hot_rows is None:
+        return plain.select(columns)
+    ranged = _scan_by_range(hot_rows.distinct(), keys, order, totals, previous)
     return plain.select(columns).unionByName(ranged.select(columns))
 
 

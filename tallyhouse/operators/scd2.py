@@ -4,9 +4,9 @@ Both ends are included, and only a version that ends on ``OPEN_END`` is open. St
 dimension's columns, with the extract's date as ``valid_from``. Nulls equal nulls and text compares
 exactly.
 
-A rule merges any number of extracts in one pass, with the result that loading them one day at a
+A rule merges any number of extracts in one shuffle, with the result that loading them one day at a
 time would give. It lines up each key's live version and staged rows in date order, so a window
-never holds more rows than the load has days, plus one.
+holds about one row per day of the load.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import OPEN_END
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.skew import without_floods
 
 VALID_FROM = "valid_from"
 VALID_UNTIL = "valid_until"
@@ -62,11 +63,13 @@ class Scd2:
     and those named ``untracked``, which keep the value they had when the version began.
 
     Staged days must follow the stored ones. Copies of a staged row count once; a null key, or
-    differing rows for one key and day, fail the action that evaluates the merge.
+    differing rows for one key and day, fail the action that evaluates the merge. Staging that is
+    known to give no copies can say so with ``has_copies``, and is spared the search for them.
     """
 
     key: tuple[str, ...]
     untracked: tuple[str, ...] = ()
+    has_copies: bool = True
 
     def merge(self, live: DataFrame | None, staged: DataFrame, load: LoadDays = LoadDays()) -> DataFrame:
         timeline = self._timeline(live, staged)
@@ -84,18 +87,33 @@ class Scd2:
         return Window.partitionBy(*self.key).orderBy(VALID_FROM)
 
     def _timeline(self, live: DataFrame | None, staged: DataFrame) -> DataFrame:
-        """Live and staged rows; ``_changed`` marks a key's first row and each one that differs."""
-        if VALID_UNTIL not in staged.columns:
+        """Live and staged rows, each once; ``_changed`` marks a key's first and each that differs."""
+        if self.has_copies:
+            staged = without_floods(staged, self.key)
+        riders = [column for column in (*self.untracked, VALID_UNTIL) if column in staged.columns]
+        if VALID_UNTIL not in riders:
             staged = staged.withColumn(VALID_UNTIL, F.lit(OPEN_END))
+
         in_order = self._in_order()
-        values = F.struct(*self.tracked(staged))
-        day_repeats = F.lag(VALID_FROM).over(in_order) == F.col(VALID_FROM)
-        changed = (
+
+        def differs(columns: list[str]) -> Column:
+            values = F.struct(*columns)
+            return ~values.eqNullSafe(F.lag(values).over(in_order)) if columns else F.lit(False)
+
+        compared = self._line_up(live, staged).withColumns(
+            {
+                "_changed": differs(self.tracked(staged)),
+                "_riders_differ": differs(riders),
+                "_same_day": F.lag(VALID_FROM).over(in_order).eqNullSafe(F.col(VALID_FROM)),
+            }
+        )
+        is_original = (
             F.when(self._has_null_key(), self._fail("Null business key: "))
-            .when(day_repeats, self._fail("Conflicting rows for one business key: "))
-            .otherwise(~values.eqNullSafe(F.lag(values).over(in_order)))
+            .when(~F.col("_same_day"), True)
+            .when(F.col("_changed") | F.col("_riders_differ"), self._fail("Conflicting rows for one business key: "))
+            .otherwise(False)
         )
-        return self._line_up(live, staged.distinct()).withColumn("_changed", changed)
+        return compared.where(is_original).drop("_riders_differ", "_same_day")
 
     def _line_up(self, live: DataFrame | None, staged: DataFrame) -> DataFrame:
         return union_all([staged, live])

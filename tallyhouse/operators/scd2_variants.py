@@ -12,7 +12,7 @@ from tallyhouse.operators.extracts import extract_calendar
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, LoadDays, Scd2, ends_on, is_open
-from tallyhouse.operators.skew import distinct_rows_of, lookup_join
+from tallyhouse.operators.skew import distinct_rows_of, lookup_join, without_floods
 from tallyhouse.sinks.scratch import Scratch
 
 
@@ -83,8 +83,9 @@ class IncrementalScd2(Scd2):
             arrivals = Scratch(staged.sparkSession, "arrivals").keep(arrivals.join(live, [*self.key], "left_anti"))
         unedited_arrivals = distinct_rows_of(marked.where(~is_edited), arrivals)
 
-        captured = marked.where(is_edited).unionByName(unedited_arrivals)
-        return super().merge(live, captured.select(staged.drop(self.edited_on).columns), load)
+        captured = without_floods(marked.where(is_edited), self.key).unionByName(unedited_arrivals)
+        plain = Scd2(self.key, self.untracked, has_copies=False)
+        return plain.merge(live, captured.select(staged.drop(self.edited_on).columns))
 
 
 class UncheckedKeyScd2(Scd2):
@@ -100,14 +101,15 @@ class UncheckedKeyScd2(Scd2):
 
     def merge(self, live: DataFrame | None, staged: DataFrame, load: LoadDays = LoadDays()) -> DataFrame:
         key, day = [*self.key], "_day"
-        staged = staged.distinct().withColumn(VALID_UNTIL, F.lit(OPEN_END))
+        staged = staged.withColumn(VALID_UNTIL, F.lit(OPEN_END))
         values = F.struct(*self.tracked(staged))
+        delivered = staged.withColumn(day, F.unix_date(VALID_FROM))
         # The open versions act as one more extract, on a day before all others.
         stored = None if live is None else live.withColumn(day, F.lit(-(2**31)))
-        rows = union_all([staged.withColumn(day, F.unix_date(VALID_FROM)), stored])
 
-        outlook = self._outlook(rows.dropna(subset=key).select(*key, day, values.alias("_values")))
-        judged = lookup_join(rows, outlook, [*key, day], row_id=self.untracked[0])
+        sightings = union_all([delivered, stored]).dropna(subset=key).select(*key, day, values.alias("_values"))
+        candidates = union_all([delivered.distinct(), stored])
+        judged = lookup_join(candidates, self._outlook(sightings), [*key, day], row_id=self.untracked[0])
         survives_next_day = values == F.col("_next_values")
         ended = F.when(survives_next_day, F.col("_next_break")).otherwise(F.col("_next_day"))
         return (

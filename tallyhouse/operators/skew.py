@@ -23,30 +23,32 @@ MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list of hot keys. A key left off it has under 1/10,000 of the rows."""
 
 _SAMPLED_ROWS_PER_PIECE = 50
+_TYPICAL_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too large for one task, and in how many pieces to cut each.
 
-    ``row_id`` is a column that differs between the rows of one key.
+    ``row_id`` is a column that differs between the rows of one key. Rows that may be copies of each
+    other have none; they can be ``split``, but not scattered.
     """
 
     keys: Sequence[str]
-    row_id: str
+    row_id: str | None = None
     pieces: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys:
-        """Estimate the hot keys with one narrow scan."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> HotKeys:
+        """Estimate the hot keys with one narrow scan. A table smaller than one piece is not even read."""
         spark = rows.sparkSession
         piece_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        if estimated_bytes(rows) < piece_rows:
+        if estimated_bytes(rows) < piece_rows * _TYPICAL_ROW_BYTES:
             return cls(keys, row_id)
 
-        # Unlike DataFrame.sample, a filter on the id's hash is pushed below de-duplication.
+        # Unlike a random sample, a filter on the id's hash is pushed below de-duplication.
         rate = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
-        sample = rows.where(F.hash(row_id) < (2 * rate - 1) * 2**31)
+        sample = rows.where(F.hash(row_id) < (2 * rate - 1) * 2**31) if row_id else rows.sample(rate, seed=0)
         busiest = (
             sample.groupBy(F.struct(*keys).alias("_hot_key"))
             .agg(F.ceil(F.count("*") / (rate * piece_rows)).alias("_pieces"))
@@ -130,6 +132,14 @@ def fan_out_join(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot
     return joined.where(is_result).drop("_left_salt", "_right_salt", "_matched")
 
 
+def without_floods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make rows that may be copies safe for a window over ``keys``, which then drops the copies itself.
+
+    That saves a shuffle. Only if some key is flooded with copies are they dropped beforehand.
+    """
+    return rows.distinct() if HotKeys.find(rows, keys) else rows
+
+
 def distinct_rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Each row, once, that matches a row of ``keys`` in all the latter's columns.
 

@@ -205,10 +205,10 @@ CUSTOMER = Dimension(
     "dim_customer", ("crm_customers",), stage_customers, Scd2(("customer_id",), untracked=("address_id",))
 )
 CUSTOMER_TYPE = Dimension(
-    "dim_customer_type", ("crm_customers",), stage_customer_types, Scd2(("customer_type_id",))
+    "dim_customer_type", ("crm_customers",), stage_customer_types, Scd2(("customer_type_id",), has_copies=False)
 )
 RISK_CATEGORY = Dimension(
-    "dim_risk_category", ("crm_customers",), stage_risk_categories, Scd2(("risk_category_id",))
+    "dim_risk_category", ("crm_customers",), stage_risk_categories, Scd2(("risk_category_id",), has_copies=False)
 )
 ACCOUNT = Dimension("dim_account", ("bank_accounts",), stage_accounts, EndDatedScd2(("account_id",)))
 EMPLOYEES = Dimension("dim_employees", ("employees",), stage_employees, EndDatedScd2(("employee_id",)))

@@ -160,7 +160,7 @@ def balance_facts(
     loans = once(loans.select("loan_id", *ACCOUNT_OF_THE_DAY, "interest_past_due"), "loan_id")
     deposits = once(deposits, "deposit_id")
 
-    one_each = HotKeys(ACCOUNT_OF_THE_DAY, "account_id")
+    one_each = HotKeys(ACCOUNT_OF_THE_DAY)
     many_loans, many_deposits = _crowded_accounts(loans, "loan_id"), _crowded_accounts(deposits, "deposit_id")
     with_loans = fan_out_join(alive, loans, one_each, many_loans)
     combinations = fan_out_join(with_loans, deposits, many_loans, many_deposits)
@@ -187,5 +187,5 @@ def balance_facts(
 def _crowded_accounts(products: DataFrame, row_id: str) -> HotKeys:
     """The accounts with very many of these loans or deposits; none if all fit in a broadcast."""
     if fits_broadcast(products):
-        return HotKeys(ACCOUNT_OF_THE_DAY, row_id)
+        return HotKeys(ACCOUNT_OF_THE_DAY)
     return HotKeys.find(products.dropna(subset=ACCOUNT_OF_THE_DAY), ACCOUNT_OF_THE_DAY, row_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import risk_category_id
@@ -161,11 +161,8 @@ def branch_days(payments: DataFrame, first_day: date = CALENDAR_START, last_day:
 def statement_lines(payments: DataFrame) -> DataFrame:
     """Each account's payments in order, numbered, with running amount and commission."""
     order = ["transaction_date", "posted_at", "payment_id"]
-    booked = (
-        payments.where(belongs_in_fact() & F.col("account_id").isNotNull())
-        .select("account_id", *order, "amount", "commission")
-        .distinct()
-    )
+    with_account = payments.where(belongs_in_fact() & F.col("account_id").isNotNull())
+    booked = with_account.select("account_id", *order, "amount", "commission")
     totals = {"line_nr": F.lit(1), "running_amount": or_zero("amount"), "running_commission": or_zero("commission")}
     lines = scan_in_order(booked, ["account_id"], order, totals=totals, previous={"previous_date": "transaction_date"})
     return lines.select(

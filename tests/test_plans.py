@@ -59,6 +59,7 @@ def test_the_payment_load_shuffles_payments_once(spark, odd_dir, plan_of):
 def test_a_merge_needs_no_join_and_one_sort_by_key(spark, odd_dir, plan_of, dimension):
     plan = plan_of(dimension.history(Sources(spark, odd_dir)))
     assert "Join" not in plan
+    assert operators(plan, "Exchange") == (1 if dimension.rule.has_copies else 3)
     assert len(re.findall(r"Arguments: \[[^\n(]*valid_from#\d+ ASC", plan)) == 1
 
 

@@ -75,12 +75,17 @@ def test_only_the_stable_rule_stores_an_ended_entity_once(spark):
 
 @pytest.mark.parametrize(
     ("staged", "message"),
-    [([(None, "a")], "Null business key"), ([(7, "a"), (7, None)], 'Conflicting rows.*"key":7')],
+    [
+        ([(None, "a", OPEN)], "Null business key"),
+        ([(7, "a", OPEN), (7, None, OPEN), (7, "a", OPEN)], 'Conflicting rows.*"key":7'),
+        ([(7, "a", OPEN), (7, "a", JAN_20)], "Conflicting rows"),
+    ],
 )
-def test_broken_keys_fail_the_merge(spark, staged, message):
-    staged = small_frame(spark, [(*row, JAN_1, OPEN) for row in staged], VERSIONS)
+@pytest.mark.parametrize("rule", [Scd2, EndDatedScd2, StableScd2])
+def test_broken_keys_fail_the_merge(spark, rule, staged, message):
+    staged = small_frame(spark, [(key, value, JAN_1, end) for key, value, end in staged], VERSIONS)
     with pytest.raises(SparkRuntimeException, match=message):
-        Scd2(("key",)).merge(None, staged).collect()
+        rule(("key",)).merge(None, staged).collect()
 
 
 def test_detect_changes_names_the_columns(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.ordering import number_rows, scan_in_order
-from tallyhouse.operators.skew import HotKeys, fan_out_join, lookup_join
+from tallyhouse.operators.skew import HotKeys, fan_out_join, lookup_join, without_floods
 from tests.support import rows
 
 
@@ -26,6 +26,12 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_cut_evenly(spark):
     assert largest_piece < 65_000
 
 
+def test_only_a_flood_of_copies_is_dropped_before_a_window(spark):
+    twice = spark.range(200_000).selectExpr("id DIV 2 AS key")
+    assert without_floods(twice, ["key"]) is twice
+    assert without_floods(twice.union(spark.range(100_000).selectExpr("7L")), ["key"]).count() == 100_000
+
+
 def test_even_keys_are_not_hot(spark):
     assert not HotKeys.find(spark.range(200_000).withColumn("key", F.floor(F.col("id") / 100)), ["key"], "id")
 
@@ -67,5 +73,6 @@ def test_scan_in_order_equals_a_plain_window(cluster_like_spark):
     table = small_frame(cluster_like_spark, records, "id bigint, key int, day int, value int")
 
     value, window = F.coalesce("value", F.lit(0)), Window.partitionBy("key").orderBy("day", "id")
-    scanned = scan_in_order(table, ["key"], ["day", "id"], totals={"sum": value}, previous={"before": "value"})
+    with_copies = small_frame(cluster_like_spark, records + records[::5] + records[-1:] * 50, table.schema)
+    scanned = scan_in_order(with_copies, ["key"], ["day", "id"], totals={"sum": value}, previous={"before": "value"})
     assert rows(scanned) == rows(table.select("*", F.sum(value).over(window), F.lag("value").over(window)))
