@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.errors import LoadError, OutOfOrderLoadError, UnreadableDatesError, describe
-from tallyhouse.operators.scd2 import LoadDays
+from tallyhouse.operators.scd2 import LoadDays, history_diff
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension, unreadable_kyc_dates
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
@@ -86,6 +88,12 @@ def write_dimension(draft: Draft, dimension: Dimension, sources: Sources, load:
     draft.write(dimension.name, merged, dimension.rule.is_settled())
 
 
+def changes_made_by(release: Release, dimension: Dimension) -> DataFrame:
+    """The versions that a load ended and those it inserted, for keeping a copy elsewhere in step."""
+    written, replaced = release.read_own(dimension.name), release.base().read_live(dimension.name)
+    return history_diff(written.limit(0) if replaced is None else replaced, written, dimension.rule.key)
+
+
 def days_loaded_by(release: Release) -> list[date]:
     """The days, ascending, that the load behind this release added."""
     return [date.fromisoformat(day) for day in release.notes.get("days", [])]
@@ -115,5 +123,5 @@ def _starting_point(
     companions = sorted(set(loaded) - set(days))
     if companions and sources.on_days(companions).extract_days(_tables_read(dimensions)) != companions:
         raise LoadError(f"Cannot repeat {loaded[-1]}: extracts that were loaded with it are gone")
-    base = latest.store.release(latest.base_number)
+    base = latest.base()
     return base, LoadDays(sorted({*loaded, *days}), max(days_loaded_by(base), default=None))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
 from tallyhouse.jobs.dimensions import days_loaded_by
-from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2, detect_changes
+from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2, detect_changes, history_diff
 from tallyhouse.operators.skew import distinct_rows_of
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.sinks.releases import Draft, Release, ReleaseStore
@@ -22,9 +22,8 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
     """Make a history what it would be had the extract of ``day`` come in its turn.
 
     Only keys whose late row differs from the version stored for that day are rebuilt, and only from
-    that day on, so the later extracts must still be readable. Returns the corrections: the key,
-    ``valid_from``, ``action`` (INSERT, UPDATE or DELETE) and the version's old and new end.
-    Applying an extract a second time finds none and publishes nothing.
+    that day on, so the later extracts must still be readable. Returns the corrections, as
+    :func:`history_diff` gives them. Applying an extract a second time finds none and publishes nothing.
     """
     rule, latest = dimension.rule, store.latest()
     if type(rule) is not Scd2 or latest.tables.keys() != {dimension.name}:
@@ -53,24 +52,12 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
             repaired = rebuilt.unionByName(history.join(affected, key, "left_anti"))
             draft.write(dimension.name, repaired, rule.is_settled())
             draft.publish(days=sorted(map(date.isoformat, days)), rules=latest.notes["rules"])
-    return _corrections(as_stored, rebuilt, key)
+    return history_diff(as_stored, rebuilt, key)
 
 
 def _all_days_loaded(release: Release) -> set[date]:
     days = set()
     while release.number:
         days.update(days_loaded_by(release))
-        release = release.store.release(release.base_number)
+        release = release.base()
     return days
-
-
-def _corrections(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
-    version = [*key, VALID_FROM]
-    old_end, new_end = F.col("old_valid_until"), F.col("new_valid_until")
-    action = F.when(old_end.isNull(), "INSERT").when(new_end.isNull(), "DELETE").otherwise("UPDATE")
-    return (
-        before.select(*version, F.col(VALID_UNTIL).alias("old_valid_until"))
-        .join(after.select(*version, F.col(VALID_UNTIL).alias("new_valid_until")), version, "full")
-        .where(~old_end.eqNullSafe(new_end))
-        .select(*version, action.alias("action"), old_end, new_end)
-    )

@@ -24,6 +24,7 @@ from tallyhouse.plans import alternative_dimensions as alternatives
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.sinks import Warehouse
+from tallyhouse.sinks.releases import Release
 from tallyhouse.sources import Sources
 
 BUSINESS_DAY = date(2025, 1, 15)
@@ -34,12 +35,15 @@ def _archive_then_newest(days: Sequence[date]) -> list[Sequence[date]]:
     return [days[:-1], days[-1:]] if len(days) > 1 else [days]
 
 
-def _stored_history(spark: SparkSession, source_dir: str, *tables: Dimension) -> DataFrame:
-    """Load every extract into the tables, and return the first of them."""
+def _load_all_extracts(spark: SparkSession, source_dir: str, *tables: Dimension) -> Release:
     sources, store = Sources(spark, source_dir), Warehouse.throwaway(spark).dimensions
     for days in _archive_then_newest(dimension_load.pending_days(sources, store, tables)):
         dimension_load.merge_extracts(sources, store, days, tables)
-    return store.latest().read(tables[0].name)
+    return store.latest()
+
+
+def _stored_history(spark: SparkSession, source_dir: str, dimension: Dimension, *side_tables: Dimension) -> DataFrame:
+    return _load_all_extracts(spark, source_dir, dimension, *side_tables).read(dimension.name)
 
 
 def _sizes_after_loading(spark: SparkSession, source_dir: str, tables: Sequence[Dimension]) -> DataFrame:
@@ -88,6 +92,12 @@ def dimension_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
     return small_frame(spark, attempts, schema)
 
 
+def dimension_load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer versions that the newest extract expired (UPDATE) and added (INSERT)."""
+    release = _load_all_extracts(spark, source_dir, dimensions.CUSTOMER)
+    return dimension_load.changes_made_by(release, dimensions.CUSTOMER)
+
+
 def load_fact_account_balance(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """Snapshot every account alive on the day, with accrued interest and status."""
     return _stored_day(spark, source_dir, BALANCE_LOAD, day)

@@ -208,6 +208,12 @@ DIMENSION_LOAD_ROLLBACK = f"""
         (SELECT count(*) FROM addresses WHERE valid_from <= load_date) AS address_versions
     FROM attempts"""
 
+DIMENSION_LOAD_CHANGES = f"""
+    SELECT customer_id, valid_from, if(valid_from = newest, 'INSERT', 'UPDATE') AS action,
+        if(valid_from = newest, NULL, {OPEN}) AS old_valid_until, valid_until AS new_valid_until
+    FROM (SELECT *, (SELECT max(extract_date) FROM crm_customers) AS newest FROM ({DIM_CUSTOMER}))
+    WHERE newest IN (valid_from, valid_until + 1)"""
+
 BACKFILL_FACT_ACCOUNT_BALANCE = f"""
     WITH accounts AS (
         SELECT *, type_category IS NOT DISTINCT FROM 'LOAN'

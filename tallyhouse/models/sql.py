@@ -14,7 +14,7 @@ PAYMENT_VOLUME_FORECAST = f"""
         LEFT JOIN kept USING (branch_id, t) GROUP BY ALL),
     means AS (SELECT branch_id, weekday, avg(t) AS mean_t, avg(y) AS mean_y FROM counts GROUP BY ALL),
     slopes AS (
-        SELECT branch_id, regr_slope(y - mean_y, t - mean_t) AS slope
+        SELECT branch_id, sum((t - mean_t) * y) / sum((t - mean_t) ** 2) AS slope
         FROM counts JOIN means USING (branch_id, weekday) GROUP BY ALL),
     fitted AS (
         SELECT branch_id, DATE '2025-01-01' + t::INTEGER AS day, mean_y + slope * (t - mean_t) AS y

@@ -62,9 +62,9 @@ class Scd2:
     Keys that an extract lacks stay open. Every staged column is tracked but the key, the validity
     and those named ``untracked``, which keep the value they had when the version began.
 
-    Staged days must follow the stored ones. Copies of a staged row count once; a null key, or
-    differing rows for one key and day, fail the action that evaluates the merge. Staging that is
-    known to give no copies can say so with ``has_copies``, and is spared the search for them.
+    Copies of a staged row count once. A null key, differing rows for one key and day, or a row older
+    than its key's live version fail the action that evaluates the merge. Staging that is known to give
+    no copies can say so with ``has_copies``, and is spared the search for them.
     """
 
     key: tuple[str, ...]
@@ -90,33 +90,36 @@ class Scd2:
         """Live and staged rows, each once; ``_changed`` marks a key's first and each that differs."""
         if self.has_copies:
             staged = without_floods(staged, self.key)
-        riders = [column for column in (*self.untracked, VALID_UNTIL) if column in staged.columns]
-        if VALID_UNTIL not in riders:
+        carried = [column for column in (*self.untracked, VALID_UNTIL) if column in staged.columns]
+        if VALID_UNTIL not in staged.columns:
             staged = staged.withColumn(VALID_UNTIL, F.lit(OPEN_END))
 
-        in_order = self._in_order()
-
-        def differs(columns: list[str]) -> Column:
-            values = F.struct(*columns)
-            return ~values.eqNullSafe(F.lag(values).over(in_order)) if columns else F.lit(False)
-
         compared = self._line_up(live, staged).withColumns(
             {
-                "_changed": differs(self.tracked(staged)),
-                "_riders_differ": differs(riders),
-                "_same_day": F.lag(VALID_FROM).over(in_order).eqNullSafe(F.col(VALID_FROM)),
+                "_changed": self._differs_from_previous(self.tracked(staged)),
+                "_carries_other": self._differs_from_previous(carried),
+                "_previous_day": F.lag(VALID_FROM).over(self._in_order()),
             }
         )
+        day, previous_day = F.col(VALID_FROM), F.col("_previous_day")
+        conflicts = (previous_day == day) & (F.col("_changed") | F.col("_carries_other"))
         is_original = (
             F.when(self._has_null_key(), self._fail("Null business key: "))
-            .when(~F.col("_same_day"), True)
-            .when(F.col("_changed") | F.col("_riders_differ"), self._fail("Conflicting rows for one business key: "))
-            .otherwise(False)
+            .when(conflicts, self._fail("Conflicting rows for one business key: "))
+            .when(F.col("_is_stored") & (previous_day < day), self._fail("A staged row predates the stored version "))
+            .otherwise(~previous_day.eqNullSafe(day))
         )
-        return compared.where(is_original).drop("_riders_differ", "_same_day")
+        return compared.where(is_original).drop("_is_stored", "_carries_other", "_previous_day")
 
     def _line_up(self, live: DataFrame | None, staged: DataFrame) -> DataFrame:
-        return union_all([staged, live])
+        stored = None if live is None else live.selectExpr("*", "true AS _is_stored")
+        return union_all([staged.selectExpr("*", "false AS _is_stored"), stored])
+
+    def _differs_from_previous(self, columns: list[str]) -> Column:
+        if not columns:
+            return F.lit(False)
+        values = F.struct(*columns)
+        return ~values.eqNullSafe(F.lag(values).over(self._in_order()))
 
     def _has_null_key(self) -> Column:
         return F.expr(" OR ".join(f"{column} IS NULL" for column in self.key))
@@ -208,3 +211,20 @@ def detect_changes(current: DataFrame, staged: DataFrame, rule: Scd2) -> DataFra
     return compared.withColumn("changed_columns", differing).select(
         *rule.key, kind.alias("change_kind"), "changed_columns"
     )
+
+
+def history_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that differ between two states of a history.
+
+    Gives the key, ``valid_from``, the ``action`` (INSERT, UPDATE or DELETE) that leads from one state
+    to the other, and the version's ``old_valid_until`` and ``new_valid_until``.
+    """
+    version = [*key, VALID_FROM]
+    old_end, new_end = F.col("old_valid_until"), F.col("new_valid_until")
+    action = F.when(old_end.isNull(), "INSERT").when(new_end.isNull(), "DELETE").otherwise("UPDATE")
+    return (
+        before.select(*version, F.col(VALID_UNTIL).alias("old_valid_until"))
+        .join(after.select(*version, F.col(VALID_UNTIL).alias("new_valid_until")), version, "full")
+        .where(~old_end.eqNullSafe(new_end))
+        .select(*version, action.alias("action"), old_end, new_end)
+    )

@@ -24,13 +24,10 @@ class ReplayTolerantScd2(Scd2):
     """
 
     def _line_up(self, live: DataFrame | None, staged: DataFrame) -> DataFrame:
-        if live is None:
-            return staged
-        stored = live.withColumn("_stored_from", F.col(VALID_FROM))
-        open_since = F.max("_stored_from").over(Window.partitionBy(*self.key))
-        is_replay = F.col("_stored_from").isNull() & (F.col(VALID_FROM) <= open_since)
-        rows = staged.unionByName(stored, allowMissingColumns=True).withColumn("_is_replay", is_replay)
-        return rows.where(~F.col("_is_replay").eqNullSafe(True)).select(staged.columns)
+        is_stored, day = F.col("_is_stored"), F.col(VALID_FROM)
+        open_since = F.max(F.when(is_stored, day)).over(Window.partitionBy(*self.key))
+        counts = is_stored | F.coalesce(day > open_since, F.lit(True))
+        return super()._line_up(live, staged).withColumn("_counts", counts).where("_counts").drop("_counts")
 
 
 class DeletionAwareScd2(Scd2):

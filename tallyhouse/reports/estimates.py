@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key
@@ -16,8 +16,8 @@ from tallyhouse.plans.facts import booked_payments
 CUSTOMER_SKETCH_BITS = 14
 """2**14 HyperLogLog registers: at most 16 kB, with a standard error of 0.8%."""
 
-AMOUNT_SKETCH_SIZE = 16_384
-"""The KLL parameter k; ranks are off by under 0.02% in 99 cases out of 100."""
+AMOUNT_SKETCH_SIZE = 8_192
+"""The KLL parameter k; ranks are off by under 0.04% in 99 cases out of 100."""
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -56,8 +56,13 @@ def amount_percentiles(payments: DataFrame, percentiles: Mapping[str, float] = P
     cents = (F.col("amount") * 100).cast("bigint")
     sketches = (
         booked_payments(payments.dropna(subset=["amount"]))
-        .groupBy("channel_id", F.col("payment_type_id").alias("pmnt_type_id"))
-        .agg(F.count("*").alias("payment_count"), F.kll_sketch_agg_bigint(cents, AMOUNT_SKETCH_SIZE).alias("sketch"))
+        .groupBy("channel_id", F.col("payment_type_id").alias("pmnt_type_id"), _merge_group())
+        .agg(F.count("*").alias("payments"), F.kll_sketch_agg_bigint(cents, AMOUNT_SKETCH_SIZE).alias("sketch"))
+        .groupBy("channel_id", "pmnt_type_id")
+        .agg(
+            F.sum("payments").alias("payment_count"),
+            F.kll_merge_agg_bigint("sketch", AMOUNT_SKETCH_SIZE).alias("sketch"),
+        )
     )
     amounts = {
         name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) * Decimal("0.01")).cast(MONEY)
@@ -76,8 +81,7 @@ def frequent_counterparties(payments: DataFrame, min_share: float = 0.005, toler
     reported = F.lit(ceil(1 / (min_share - tolerance)))
     named = booked_payments(payments.where(F.col("counterparty_account") != ""))
 
-    # Merging in two steps keeps the last task small however many partitions there are.
-    parts = named.groupBy(F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)).agg(
+    parts = named.groupBy(_merge_group()).agg(
         F.count("*").alias("payments"),
         F.call_function("approx_top_k_accumulate", F.col("counterparty_account"), tracked).alias("sketch"),
     )
@@ -90,3 +94,8 @@ def frequent_counterparties(payments: DataFrame, min_share: float = 0.005, toler
     return whole.select(leaders.alias("counterparty_account", "payment_count"), "total_payments").where(
         F.col("payment_count") >= (min_share - tolerance / 2) * F.col("total_payments")
     )
+
+
+def _merge_group() -> Column:
+    """Merging sketches in two steps keeps the last task small however many partitions there are."""
+    return F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)

@@ -12,7 +12,7 @@ manifest that lists the folders of each table. Readers follow the newest manifes
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -46,18 +46,30 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """Every row of the table."""
+        if name not in self.tables:
+            raise KeyError(f"No table {name} has been published in {self.store.root}")
         return self._read(name, self.tables[name].settled | self.tables[name].live)
 
     def read_live(self, name: str) -> DataFrame | None:
         """The rows that a load may still change; None if the table was never written."""
         return self._read(name, self.tables[name].live) if name in self.tables else None
 
+    def read_own(self, name: str) -> DataFrame:
+        """The rows that this load wrote in place of its base's live rows."""
+        table, earlier = self.tables[name], self.base().tables.get(name)
+        inherited = earlier.settled if earlier else {}
+        return self._read(name, [folder for folder in table.settled | table.live if folder not in inherited])
+
+    def base(self) -> Release:
+        """The release that this one was built on."""
+        return self.store.release(self.base_number)
+
     def row_count(self, name: str) -> int:
         """The table's size, as counted while it was written; 0 if it never was."""
         table = self.tables.get(name)
         return sum((table.settled | table.live).values()) if table else 0
 
-    def _read(self, name: str, folders: dict[str, int]) -> DataFrame:
+    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromJson(self.tables[name].schema)
         if not folders:
             return empty_frame(spark, schema)

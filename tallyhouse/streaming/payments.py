@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import total
 from tallyhouse.operators.as_of import join_as_of, versions_of
 from tallyhouse.operators.extracts import latest_extract
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.plans import facts
 from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sinks.run_log import SUCCESS, LogEntry
@@ -28,10 +29,13 @@ def _days_in(batch: DataFrame) -> set[int]:
     return {date_id for (date_id,) in days.collect()}
 
 
-def _append_unseen(table: DayTable, rows: DataFrame, date_ids: set[int]) -> int:
-    """Add the payments that the table lacks. Copies share their day, so no other day is read."""
-    stored = table.read(date_ids).select("payment_id")
-    return table.append(rows.join(stored, "payment_id", "left_anti")).rows
+def _append_unseen(table: DayTable, rows: DataFrame, batch: DataFrame, date_ids: set[int]) -> int:
+    """Add those of the batch's rows that the table lacks. Copies share their day, so no other is read."""
+    stored_ids, arriving_ids = table.read(date_ids).select("payment_id"), batch.select("payment_id")
+    if fits_broadcast(arriving_ids) and not fits_broadcast(stored_ids):
+        # A small batch then costs a scan of the stored ids, but no shuffle of them.
+        stored_ids = stored_ids.join(arriving_ids, "payment_id", "left_semi")
+    return table.append(rows.join(stored_ids, "payment_id", "left_anti")).rows
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class PaymentFactFeed:
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = facts.payment_facts(batch, latest_extract(self.sources["partner_banks"]))
-        added = _append_unseen(self.warehouse.fact(facts.PAYMENTS), rows, _days_in(batch))
+        added = _append_unseen(self.warehouse.fact(facts.PAYMENTS), rows, batch, _days_in(batch))
         self.warehouse.run_log.record(LogEntry(self.name, SUCCESS, added, f"Stored batch {batch_id}"))
 
     def read(self) -> DataFrame:
@@ -77,7 +81,7 @@ class DailyTotalsFeed(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         ledger, date_ids = self.warehouse.fact(self.ledger), _days_in(batch)
         entries = self.entries(facts.booked_payments(batch)).withColumn("date_id", date_key("transaction_date"))
-        _append_unseen(ledger, entries, date_ids)
+        _append_unseen(ledger, entries, batch, date_ids)
         self.warehouse.fact(self.totals).replace_days(self.add_up(ledger.read(date_ids)))
 
     def read(self) -> DataFrame:

@@ -88,6 +88,13 @@ def test_broken_keys_fail_the_merge(spark, rule, staged, message):
         rule(("key",)).merge(None, staged).collect()
 
 
+@pytest.mark.parametrize("rule", [Scd2, EndDatedScd2, StableScd2])
+def test_a_row_older_than_the_stored_version_fails_the_merge(spark, rule):
+    live, staged = (small_frame(spark, [(1, "a", day, OPEN)], VERSIONS) for day in (FEB_1, JAN_1))
+    with pytest.raises(SparkRuntimeException, match="predates the stored version"):
+        rule(("key",)).merge(live, staged).collect()
+
+
 def test_detect_changes_names_the_columns(spark):
     schema = "key int, a string, b int, note string"
     current = small_frame(spark, [(1, None, None, "x"), (2, "a", 1, "x"), (3, "a", 1, "x")], schema)

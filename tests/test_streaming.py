@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.dates import OPEN_END as OPEN
+from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.day_table import DayTable
+from tallyhouse.sources import Sources
 from tallyhouse.streaming.extracts import AddressHistoryFeed, LatestAccountsFeed, LoanFactFeed, loans_and_accounts
 from tallyhouse.streaming.feed import arrivals, drain
 from tallyhouse.streaming.payments import ChannelTotalsFeed, PaymentFactFeed, RiskTotalsFeed
@@ -65,6 +67,19 @@ def test_payment_fact(make_sources, warehouse, deliver):
     assert rows(warehouse.run_log.read(), "records_processed") == [(0,), (0,), (1,), (2,)]
 
 
+def test_a_small_batch_finds_its_repeats_in_a_large_day(spark, make_sources, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    large, small = (
+        Sources(session, make_sources(payments=[payment(number) for number in numbers]).root)
+        for numbers in (range(5000), [17, 5000])
+    )
+    feed = PaymentFactFeed(Warehouse(session, str(tmp_path / "warehouse")), large)
+    for batch_id, sources in enumerate((large, small)):
+        feed.store(sources["payments"], batch_id)
+    assert rows(feed.read(), "payment_id") == [(number,) for number in range(5001)]
+
+
 def test_channel_totals_count_late_payments_apart(warehouse, deliver):
     feed = ChannelTotalsFeed(warehouse)
     just_in_time = payment(1, posted_at=datetime(2025, 1, 9, 23, 59), commission=1)
