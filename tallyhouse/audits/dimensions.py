@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import codes
-from tallyhouse.operators.extracts import latest_state
+from tallyhouse.operators.extracts import latest_state, once
 from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2, detect_changes, is_open
 from tallyhouse.plans.dimensions import code_rank
 
@@ -92,20 +92,21 @@ def code_id_mismatches(customers: DataFrame) -> DataFrame:
     )
     lookup = ["extract_date", "code_column"]
     in_use = (
-        customers.select("customer_id", "extract_date", "customer_type", "risk_category")
-        .distinct()
+        once(customers, "customer_id")
         .select("extract_date", F.inline(uses))
         .groupBy(*lookup, "code", "fixed_id")
         .agg(F.count("*").alias("customer_count"))
         .withColumn("ranked_id", code_rank("code", *lookup))
     )
-    members = in_use.selectExpr(*lookup, "ranked_id AS fixed_id", "code AS joined_code", "true AS found")
 
+    fixed_id, ranked_id, members = F.col("fixed_id"), F.col("ranked_id"), Window.partitionBy(lookup)
+    highest_id = max(*codes.CUSTOMER_TYPE_IDS.values(), *codes.RISK_CATEGORY_IDS.values())
+    code_by_id = F.array(*(F.max(F.when(ranked_id == nr, F.col("code"))).over(members) for nr in range(highest_id + 1)))
     outcome = (
-        F.when(F.col("found").isNull(), "NO_ROW")
-        .when(F.col("fixed_id") == F.col("ranked_id"), "RIGHT")
+        F.when(~fixed_id.between(1, F.max(ranked_id).over(members)), "NO_ROW")
+        .when(fixed_id == ranked_id, "RIGHT")
         .otherwise("WRONG")
     )
-    return in_use.join(members, [*lookup, "fixed_id"], "left").select(
-        *lookup, "code", "customer_count", "ranked_id", "fixed_id", "joined_code", outcome.alias("outcome")
+    return in_use.select(*lookup, "code", "customer_count", ranked_id, fixed_id).withColumns(
+        {"joined_code": code_by_id[fixed_id], "outcome": outcome}
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import UnreadableDatesError
 from tallyhouse.functions.dates import to_date_id
 from tallyhouse.functions.money import total
-from tallyhouse.jobs import backfill, catch_up, derived_tables, quarantine, summaries
+from tallyhouse.jobs import backfill, catch_up, derived_tables, drills, quarantine, summaries
 from tallyhouse.jobs import dimensions as dimension_load
 from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, PAYMENT_LOAD, DailyLoad
 from tallyhouse.jobs.nightly import run_nightly
@@ -28,6 +28,7 @@ from tallyhouse.sinks.releases import Release
 from tallyhouse.sources import Sources
 
 BUSINESS_DAY = date(2025, 1, 15)
+DAY_WITHOUT_DATA = date(2019, 1, 1)
 
 
 def _archive_then_newest(days: Sequence[date]) -> list[Sequence[date]]:
@@ -92,6 +93,13 @@ def dimension_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
     return small_frame(spark, attempts, schema)
 
 
+def dimension_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rehearse restarting a half-finished load, and return the versions that each day then has."""
+    tables = (dimensions.ADDRESS, dimensions.CUSTOMER, dimensions.ACCOUNT)
+    release = drills.rehearse_dimension_restart(Sources(spark, source_dir), Warehouse.throwaway(spark), tables)
+    return summaries.versions_per_load(release, tables)
+
+
 def dimension_load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer versions that the newest extract expired (UPDATE) and added (INSERT)."""
     release = _load_all_extracts(spark, source_dir, dimensions.CUSTOMER)
@@ -113,6 +121,11 @@ def load_fact_payments(spark: SparkSession, source_dir: str, day: date = BUSINES
     return _stored_day(spark, source_dir, PAYMENT_LOAD, day)
 
 
+def load_failure_audit(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
+    """Rehearse the fact jobs on an empty day and a failing write, and return what they log and raise."""
+    return drills.rehearse_fact_failures(Sources(spark, source_dir), Warehouse.throwaway(spark), DAY_WITHOUT_DATA, day)
+
+
 def backfill_fact_account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the balance fact for every extract day."""
     return backfill.backfill_balances(Sources(spark, source_dir), Warehouse.throwaway(spark)).read()

@@ -260,6 +260,31 @@ NIGHTLY_WAREHOUSE_LOAD = f"""
         'Loaded loan facts for 2025-01-14' FROM ({LOAD_FACT_LOANS})
     UNION ALL SELECT 'fact_payments_daily_load', 'SUCCESS', count(*), NULL, NULL FROM ({LOAD_FACT_PAYMENTS})"""
 
+LOAD_FAILURE_AUDIT = f"""
+    FROM (VALUES
+        (1, 'FAILED', 0::BIGINT, 'Failed loading account balances for 2019-01-01',
+            'No account balance data found for date'),
+        (2, 'SUCCESS', 0, 'Loaded loan facts for 2018-12-31', NULL),
+        (3, 'SUCCESS', (SELECT count(*) FROM {BOOKED} WHERE transaction_date = '2019-01-01'), NULL, NULL),
+        (4, 'FAILED', (SELECT count(*) FROM ({LOAD_FACT_ACCOUNT_BALANCE})),
+            'Failed loading account balances for 2025-01-15', 'Account balance load failed'),
+        (5, 'FAILED', (SELECT count(*) FROM ({LOAD_FACT_LOANS})),
+            'Failed loading loan facts for 2025-01-14', 'Loan fact load failed'),
+        (6, 'FAILED', 0, NULL, 'Payment fact load failed')
+    ) attempts (attempt, status, records_processed, details, raised)"""
+
+DIMENSION_LOAD_RESTART = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dimension, valid_from, count(*) AS version_count,
+        count(*) FILTER (valid_until = {OPEN}) AS open_count
+    FROM ({versions}) GROUP BY valid_from"""
+    for name, versions in (
+        ("dim_address", DIM_ADDRESS),
+        ("dim_customer", DIM_CUSTOMER),
+        ("dim_account", DIM_ACCOUNT),
+    )
+)
+
 RESUME_MISSED_SNAPSHOTS = f"""
     WITH snapshots AS (
         SELECT 'fact_account_balance_daily_load' AS process_name, date_id, current_balance AS amount,

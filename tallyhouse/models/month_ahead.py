@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from calendar import monthrange
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -24,7 +25,6 @@ logger = logging.getLogger(__name__)
 
 FEATURES, SCORES = "features", "scores"
 
-_DAYS_IN_A_MONTH = 30
 _TOLERATED_DAYS = 7
 
 
@@ -111,7 +111,8 @@ def month_pairs(days: Sequence[date]) -> dict[date, date]:
     """Map each day to the one nearest to a month after it, if that is off by a week at most."""
     pairs = {}
     for start in days:
-        miss, end = min((abs((each - start).days - _DAYS_IN_A_MONTH), each) for each in days)
+        _, month_length = monthrange(start.year, start.month)
+        miss, end = min((abs((each - start).days - month_length), each) for each in days)
         if miss <= _TOLERATED_DAYS:
             pairs[start] = end
     return pairs

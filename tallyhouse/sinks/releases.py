@@ -97,6 +97,16 @@ class ReleaseStore:
         tables = {name: TableFolders(**entry) for name, entry in manifest["tables"].items()}
         return Release(self, number, manifest["base"], manifest["notes"], tables)
 
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The table folders that a retention job may remove.
+
+        The last ``keep`` releases stay readable without them, and the latest can still be redone.
+        """
+        latest = self.latest()
+        releases = [self.release(number) for number in range(1, latest.number + 1)]
+        kept = [latest, latest.base(), *(each for each in releases if each.number > latest.number - keep)]
+        return sorted(f"{self.root}/{folder}" for folder in _folders_of(releases) - _folders_of(kept))
+
 
 class Draft:
     """The release that will follow ``latest``, invisible to readers until it is published.
@@ -178,5 +188,9 @@ class Draft:
         ]
 
 
+def _folders_of(releases: Sequence[Release]) -> set[str]:
+    return {folder for each in releases for table in each.tables.values() for folder in table.live | table.settled}
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:08d}.json"

@@ -5,6 +5,7 @@ from datetime import date
 from tallyhouse.cli import main
 from tallyhouse.jobs.facts import DAILY_LOADS
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS
+from tallyhouse.views import create_views
 from tests.support import rows, write_rows
 
 
@@ -19,6 +20,20 @@ def test_a_nightly_run_stores_every_table_and_logs_their_sizes(spark, odd_dir, w
     assert log.dropna(subset=["execution_date", "created_at"]).count() == 5
 
 
+def test_a_repaired_warehouse_joins_in_sql_without_losing_or_repeating_rows(spark, odd_dir, warehouse):
+    places = ["--source", odd_dir, "--warehouse", warehouse.root]
+    assert main(["dimensions", "--repaired", *places]) == main(["backfill", "balances", *places]) == 0
+    assert len(create_views(warehouse)) == len(ALL_DIMENSIONS) + 5
+
+    balances = spark.sql(
+        """SELECT * FROM fact_account_balance f JOIN dim_date d USING (date_id)
+        JOIN dim_account a ON a.account_id = f.account_id AND d.date BETWEEN a.valid_from AND a.valid_until"""
+    )
+    labelled = spark.sql("SELECT * FROM dim_customer JOIN dim_risk_category USING (risk_category_id)")
+    assert balances.count() == spark.table("fact_account_balance").count() > 0
+    assert labelled.count() == spark.table("dim_customer").count() > 0
+
+
 def test_a_night_without_accounts_fails_after_the_other_jobs_have_run(make_sources, warehouse, capsys):
     assert main(["nightly", "--day", "2025-01-15", "--source", make_sources().root, "--warehouse", warehouse.root]) == 1
     assert "No account balance data found for date: 2025-01-15" in capsys.readouterr().err

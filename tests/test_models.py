@@ -52,6 +52,7 @@ def area_under_curve(scored):
 def test_month_pairs():
     days = [JAN_1, date(2025, 1, 15), date(2025, 1, 16), FEB_1, MAR_1]
     assert month_pairs(days) == {JAN_1: FEB_1, FEB_1: MAR_1}
+    assert month_pairs([MAR_1, date(2025, 3, 31), APR_1]) == {MAR_1: APR_1}
 
 
 @both_models

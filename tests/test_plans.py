@@ -13,6 +13,7 @@ from tallyhouse.jobs.facts import DAILY_LOADS, PAYMENT_LOAD
 from tallyhouse.plans.dimensions import HISTORY_DIMENSIONS
 from tallyhouse.reports import queries as reports
 from tallyhouse.sources import Sources
+from tests.support import rows
 
 DAY = date(2025, 1, 15)
 READ_ONLY_QUERIES = {
@@ -49,6 +50,14 @@ def test_a_daily_load_pushes_its_day_into_every_dated_scan(spark, odd_dir, plan_
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_a_source_partitioned_by_day_is_pruned_and_reads_the_same(spark, odd_dir, plan_of, tmp_path):
+    flat = Sources(spark, odd_dir)
+    flat["loans"].write.partitionBy("extract_date").parquet(str(tmp_path / "loans.parquet"))
+    one_day = Sources(spark, str(tmp_path)).on_days([DAY])["loans"]
+    assert re.search(r"PartitionFilters: .*= 2025-01-15", plan_of(one_day))
+    assert rows(one_day) == rows(flat.on_days([DAY])["loans"])
+
+
 def test_the_payment_load_shuffles_payments_once(spark, odd_dir, plan_of):
     plan = plan_of(PAYMENT_LOAD.stage(Sources(spark, odd_dir).on_days([DAY]), DAY))
     assert len(re.findall(r"hashpartitioning\(.*payment_id", plan)) == 1

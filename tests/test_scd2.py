@@ -201,6 +201,15 @@ def test_any_batching_equals_loading_day_by_day(spark, rule_name, batching):
     assert rows(history) == in_order([getattr(version, name) for name in history.columns] for version in expected)
 
 
+@pytest.mark.parametrize("rule_name", RULES)
+def test_a_flood_of_copies_changes_nothing(cluster_like_spark, rule_name):
+    rule, load_one_day, records, further_dates = RULES[rule_name]
+    staged = as_staged(cluster_like_spark, records + records[-1:] * (len(records) // 2), *further_dates)
+    history = load_in_batches(cluster_like_spark, rule, staged, [DAYS[:4], DAYS[4:]])
+    expected = simulate(records, load_one_day)
+    assert rows(history) == in_order([getattr(version, name) for name in history.columns] for version in expected)
+
+
 def test_a_replayed_or_overlapping_batch_adds_nothing(spark):
     staged, rule = as_staged(spark, random_extracts()), ReplayTolerantScd2(**LAYOUT)
     replayed = load_in_batches(spark, rule, staged, [DAYS[:3], DAYS[:3], DAYS[2:], DAYS[2:]])

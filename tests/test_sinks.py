@@ -73,6 +73,16 @@ def test_settled_rows_are_kept_without_being_rewritten(spark, warehouse):
     assert rows(store.release(1).read("a")) == [(0,), (1,)]
 
 
+def test_only_replaced_live_rows_are_offered_for_retention(spark, warehouse):
+    store = warehouse.store("numbers")
+    for start in (0, 10, 20):
+        with Draft(store.latest()) as draft:
+            draft.write("a", spark.range(start, start + 2), settled=F.col("id") == start)
+            draft.publish()
+    assert rows(spark.read.parquet(*store.superseded_folders())) == [(1,)]
+    assert store.superseded_folders(keep=3) == []
+
+
 def test_the_slower_of_two_concurrent_loads_is_refused_and_cleans_up(spark, warehouse):
     store = warehouse.store("numbers")
     slower = Draft(store.latest())
