@@ -19,6 +19,7 @@ from tallyhouse.operators.frames import small_frame
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.releases import Draft, Release
 from tallyhouse.sinks.run_log import SUCCESS, LogEntry
+from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sources import Sources
 
 logger = logging.getLogger(__name__)
@@ -83,20 +84,22 @@ class MonthAheadModel:
         return predicted.select(self.key, vector_to_array("probability")[1].alias("score"))
 
     def _fit(self, features: DataFrame, outcomes: DataFrame) -> LogisticRegressionModel:
-        examples = self._vectors(features).join(outcomes, [self.key, "extract_date"]).select("features", self.outcome)
+        examples = features.join(outcomes, [self.key, "extract_date"])
         # One featureless example of each outcome acts as a prior: the fit is defined without history.
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(self._names(features))))
         prior = features.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("int"))
         regression = LogisticRegression(labelCol=self.outcome, regParam=0.003, maxIter=50, tol=1e-4)
-        return regression.fit(examples.union(prior))
+        # Fitting evaluates its input several times, and would repeat the join on each.
+        with Scratch(features.sparkSession, "examples") as scratch:
+            return regression.fit(self._vectors(scratch.keep(examples)).select("features", self.outcome).union(prior))
 
     def _names(self, features: DataFrame) -> list[str]:
-        return [column for column in features.columns if column not in (self.key, "extract_date")]
+        return [column for column in features.columns if column not in (self.key, "extract_date", self.outcome)]
 
     def _vectors(self, features: DataFrame) -> DataFrame:
         """The rows with their features as one vector, nulls as 0."""
         values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self._names(features)))
-        return features.select(self.key, "extract_date", array_to_vector(values).alias("features"))
+        return features.withColumn("features", array_to_vector(values))
 
     def _outcomes(self, sources: Sources, pairs: dict[date, date]) -> DataFrame:
         """Per key and earlier day of a pair, 1 if the later extract shows the event and 0 if not."""

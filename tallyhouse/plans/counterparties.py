@@ -17,10 +17,9 @@ def counterparties(payments: DataFrame) -> DataFrame:
     and the first in byte order of those that tie.
     """
     account_number = ascii_upper(F.replace("counterparty_account", F.lit(" ")))
-    with_number = payments.withColumn("account_number", account_number).where(F.col("account_number") != "")
     spellings = (
-        booked_payments(with_number)
-        .groupBy("account_number", "counterparty_name")
+        booked_payments(payments.where(F.trim("counterparty_account") != ""))
+        .groupBy(account_number.alias("account_number"), "counterparty_name")
         .agg(
             F.count("*").alias("uses"),
             F.min("transaction_date").alias("first_date"),
