@@ -65,16 +65,17 @@ def merge_extracts(
     """Merge the extracts of ``days`` into the stored dimensions, and publish all of them or none.
 
     Several days take one pass and give what loading them one by one would. The latest day may be
-    loaded again: it then starts from the history as it stood before. Earlier days are refused.
+    loaded again: it then starts from the history as it stood before, or is left as it is if its
+    extracts have been purged. Earlier days are refused.
     """
     latest = store.latest()
     rules = {dimension.name: type(dimension.rule).__name__ for dimension in dimensions}
     if latest.tables and latest.notes["rules"] != rules:
         raise LoadError(f"{store.root} is kept with other tables or rules: {latest.notes['rules']}")
-    if latest.tables and not days:
-        return latest
 
     base, load = _starting_point(sources, latest, sorted(set(days)), dimensions)
+    if latest.tables and not load.days:
+        return latest
     with Draft(latest, base) as draft:
         writes = (partial(write_dimension, draft, dimension, sources, load) for dimension in dimensions)
         run_concurrently(sources.spark, writes)
@@ -114,14 +115,18 @@ def _starting_point(
 ) -> tuple[Release, LoadDays]:
     """The release to build on and the days to merge into it."""
     loaded = days_loaded_by(latest)
-    if not loaded or days[0] > loaded[-1]:
+    if not loaded or not days or days[0] > loaded[-1]:
         return latest, LoadDays(days, max(loaded, default=None))
-    if days[-1] < loaded[-1] or any(day < loaded[-1] and day not in loaded for day in days):
-        raise OutOfOrderLoadError(f"Cannot load {days[0]}: the history has already reached {loaded[-1]}")
-
-    # Repeating a day redoes the whole load that it was part of, which needs that load's extracts.
-    companions = sorted(set(loaded) - set(days))
-    if companions and sources.on_days(companions).extract_days(_tables_read(dimensions)) != companions:
-        raise LoadError(f"Cannot repeat {loaded[-1]}: extracts that were loaded with it are gone")
+    reached = loaded[-1]
+    if days[-1] < reached or any(day < reached and day not in loaded for day in days):
+        raise OutOfOrderLoadError(f"Cannot load {days[0]}: the history has already reached {reached}")
+
+    # Repeating a day redoes the whole load that it was part of. Without that load's extracts, this
+    # would undo it instead.
+    readable = sources.on_days(loaded).extract_days(_tables_read(dimensions))
+    if not readable:
+        return latest, LoadDays([day for day in days if day > reached], reached)
+    if readable != loaded:
+        raise LoadError(f"Cannot repeat {reached}: extracts that were loaded with it are gone")
     base = latest.base()
     return base, LoadDays(sorted({*loaded, *days}), max(days_loaded_by(base), default=None))

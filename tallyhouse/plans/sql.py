@@ -12,6 +12,7 @@ from tallyhouse.functions import codes
 
 
 def decoded(code: str, values: Mapping[str, object], default: object) -> str:
+    """The value listed for the code, or the default."""
     return f"coalesce(MAP {dict(values)!r}[{code}], {default!r})"
 
 
@@ -36,14 +37,17 @@ ALL_ADDRESSES = f"""(
 
 
 def date_id(day: str) -> str:
+    """The day as yyyyMMdd."""
     return f"CAST(strftime({day}, '%Y%m%d') AS INTEGER)"
 
 
 def month_id(day: str) -> str:
+    """The day's month as yyyyMM."""
     return f"CAST(strftime({day}, '%Y%m') AS INTEGER)"
 
 
 def total(amount: str, where: str = "true") -> str:
+    """A sum of money that is 0 without rows."""
     return f"CAST(coalesce(sum({amount}) FILTER ({where}), 0) AS DECIMAL(28, 2))"
 
 
@@ -65,10 +69,12 @@ def days_spanned(table: str, day: str) -> str:
 
 
 def same_key(key: str) -> str:
+    """Whether the version ``h`` and the staged row ``s`` agree in the comma-separated key columns."""
     return " AND ".join(f"h.{column} = s.{column}" for column in key.split(", "))
 
 
 def differs(tracked: str) -> str:
+    """Whether ``h`` and ``s`` differ in any of the comma-separated columns, nulls being equal."""
     return "(" + " OR ".join(f"h.{column} IS DISTINCT FROM s.{column}" for column in tracked.split(", ")) + ")"
 
 

@@ -113,6 +113,12 @@ def test_repeating_a_day_picks_up_its_corrected_extract(sources, make_sources, w
     assert rows(warehouse.dimension("dim_customer"), "surname", "valid_from", "valid_until") == [("A", MON, OPEN)]
 
 
+def test_repeating_a_day_whose_extract_was_purged_keeps_its_versions(sources, make_sources, warehouse):
+    for day in (MON, TUE):
+        loaded = merge_extracts(sources, warehouse.dimensions, [day], [CUSTOMER])
+    assert merge_extracts(make_sources(), warehouse.dimensions, [TUE], [CUSTOMER]) == loaded
+
+
 def test_repeating_the_last_day_of_a_catch_up_needs_its_other_extracts(sources, make_sources, warehouse):
     merge_extracts(sources, warehouse.dimensions, [MON, TUE, WED], [STABLE_ACCOUNTS])
     before = contents(warehouse)
