@@ -106,6 +106,8 @@ def reach(origins: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _walk(frontier: DataFrame, steps: DataFrame, hot_sources: HotKeys) -> DataFrame:
     """The nodes within ``STEPS_PER_PASS`` steps of the frontier, each with its best arrival."""
+    # The next step's join implies this filter. Stating it lets that join and the union share a level.
+    steps = steps.where(F.col("dst").isNotNull())
     levels = []
     for _ in range(STEPS_PER_PASS):
         frontier = (
