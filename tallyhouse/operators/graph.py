@@ -17,13 +17,13 @@ STEPS_PER_PASS = 6
 """How many steps :func:`reach` plans at once before it stores its progress."""
 
 
-def connected_groups(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
+def connected_groups(members: DataFrame, node: str, links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """For each ``node`` of ``members``: the smallest node of its group and the group's size.
 
     Links work in both directions. Each pass merges every node into a pseudo-randomly chosen one of
     its neighbourhood, which shrinks the graph by a constant factor whatever its shape, so a chain
     of n links takes about log n passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    component analysis", 2020). The result reads from ``scratch``, or from a folder of its own.
     """
     spark = links.sparkSession
     with Scratch(spark, "contraction") as passes:
@@ -31,7 +31,7 @@ def connected_groups(members: DataFrame, node: str, links: DataFrame) -> DataFra
         labels = merges.pop()
         while merges:
             labels = _follow(merges.pop(), labels)
-        labels = Scratch(spark, "groups").keep(labels)
+        labels = (scratch or Scratch(spark, "groups")).keep(labels)
 
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup_join(labels, groups, ["label"], row_id="node").withColumnRenamed("node", node)
