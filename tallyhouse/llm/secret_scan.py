@@ -53,7 +53,7 @@ CHARACTER_CLASSES = (
 
 # Strings that are varied but harmless: words, names and paths; constants; UUIDs; placeholders and counting.
 ALLOW_LIST = (
-    "^(?:[A-Z]?[a-z]{3,}+|[0-9]++|[/_+-](?:[a-z]{1,2}(?![A-Za-z0-9]))?)++$",
+    "^(?:[A-Za-z][a-z]{2,}+|[0-9]++|[/_+-](?:[a-z]{1,2}(?![A-Za-z0-9]))?)++$",
     "^[A-Z_]++$",
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "(?i:example|sample|dummy|placeholder|abcdefgh|23456789)",
