@@ -1,8 +1,8 @@
 """Learn which words and word stems mark toxic documents, in whatever language they are written.
 
 A term is a candidate if the labelled documents that use it are mostly toxic. That also holds for every
-rare word of a toxic text that was copied a few times. So each toxic document then votes for its few best
-candidates, and only terms with several votes stay.
+rare word of a toxic text that was copied a few times. So each toxic document then votes for the terms of
+its few most telling words, and only terms with several votes stay.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ def _count_uses(folds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         slots = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
         for terms in map(pc.dictionary_encode, words.terms()):
             known = len(terms.dictionary)
-            texts, codes = _distinct_uses(words, terms.indices.fill_null(known).to_numpy(), known)
+            codes = terms.indices.fill_null(known).to_numpy()[words.spelling_of]
+            texts, codes = _distinct_pairs(words.text_of[codes < known], codes[codes < known])
             uses = np.bincount(codes * 2 * folds + slots[texts], minlength=known * 2 * folds)
             yield pa.record_batch({"term": terms.dictionary, "uses": list_column(uses, np.full(known, 2 * folds))})
 
@@ -76,15 +77,17 @@ def _vote(candidates: list[dict[str, float]], batches: Iterator[pa.RecordBatch])
     lexicons = [Lexicon(weights) for weights in candidates]
     for batch in by_bytes(batches):
         words, folds = Words(batch["text"]), batch["fold"].to_numpy()
+        texts, spellings = _distinct_pairs(words.text_of, words.spelling_of)
         for left_out, lexicon in enumerate(lexicons):
-            texts, places = _distinct_uses(words, words.best_terms(lexicon), len(lexicon.terms))
-            is_best = np.arange(len(texts)) - np.searchsorted(texts, texts) < _VOTES_PER_DOCUMENT
-            terms = lexicon.terms.take(places[is_best & (folds[texts] != left_out)])
+            places = words.best_terms(lexicon)[spellings]
+            eligible = np.flatnonzero((places < len(lexicon.terms)) & (folds[texts] != left_out))
+            in_order = eligible[np.lexsort((places[eligible], texts[eligible]))]
+            ranks = np.arange(len(in_order)) - np.searchsorted(texts[in_order], texts[in_order])
+            best = in_order[ranks < _VOTES_PER_DOCUMENT]
+            terms = lexicon.terms.take(_distinct_pairs(texts[best], places[best])[1])
             yield pa.record_batch({"left_out": np.full(len(terms), left_out), "term": terms})
 
 
-def _distinct_uses(words: Words, codes: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a text and the code of one of its spellings, apart from the code ``none``."""
-    used = codes[words.spelling_of]
-    pairs = np.sort((words.text_of * (none + 1) + used)[used != none])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], none + 1)
+def _distinct_pairs(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(texts << 32 | codes)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
