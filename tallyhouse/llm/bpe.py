@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
-_MEMO_ENTRIES = 120_000
+_MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 24
 _LONG_TEXT = 1 << 20
 
@@ -117,6 +117,7 @@ class Encoder:
         self._pattern = regex.compile(pattern)
         self._pieces = _Memo(self._encode_piece)
         self._windows = _Memo(self.merge)
+        self._tokens = {token: token for token in ranks}
 
     def __enter__(self) -> Encoder:
         return self
@@ -128,7 +129,7 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if len(text) < _LONG_TEXT:
-            pieces = self._pattern.findall(text)
+            pieces = self._pattern.findall(text, concurrent=False)
         else:
             pieces = (match[0] for match in self._pattern.finditer(text))
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
@@ -152,14 +153,14 @@ class Encoder:
         A window around the seam is encoded anew, and doubles on each side whose outermost token changed.
         Once both stand, every two neighbouring tokens come from one encoding, so nothing outside can change.
         """
-        back = ahead = 1
+        back, ahead, window = 1, 1, self._windows[left[-1] + right[0]]
         while True:
-            window = self._windows[b"".join(left[-back:] + right[:ahead])]
             left_stands = back >= len(left) or window[0] == left[-back]
             right_stands = ahead >= len(right) or window[-1] == right[ahead - 1]
             if left_stands and right_stands:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back if left_stands else 2 * back, ahead if right_stands else 2 * ahead
+            window = self._windows[b"".join(left[-back:] + right[:ahead])]
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the two neighbours of lowest rank until none is left."""
@@ -177,11 +178,11 @@ class Encoder:
                 heapq.heappush(merges, (rank, starts[start], start, end))
             if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
                 heapq.heappush(merges, (rank, start, end, ends[end]))
-        return tuple([data[start:end] for start, end in enumerate(ends) if end])
+        return tuple([self._tokens[data[start:end]] for start, end in enumerate(ends) if end])
 
 
 class _Memo(dict):
-    """The results of a function for short keys. When it is full, it starts afresh."""
+    """The results of a function for short keys. When full, it forgets its newest tenth, as common keys come early."""
 
     def __init__(self, compute: Callable) -> None:
         super().__init__()
@@ -191,6 +192,7 @@ class _Memo(dict):
         value = self._compute(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range(_MEMO_ENTRIES // 10):
+                    self.popitem()
             self[key] = value
         return value
