@@ -61,6 +61,7 @@ ALLOW_LIST = (
 
 PLACEHOLDER = "[SECRET]"
 
+_STRETCH = 256
 _NO_SPANS = "CAST(array() AS array<struct<start: int, rank: int, end: int>>)"
 
 
@@ -152,7 +153,7 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
     def spans_of(kind: CharacterClass, rank: int) -> Column:
         def is_secret(run: Column) -> Column:
             is_allowed = run.rlike("|".join(allow_list)) if allow_list else F.lit(False)
-            return ~is_allowed & (peak_entropy(run, kind.alphabet, kind.window) >= kind.least_bits)
+            return ~is_allowed & _has_random_window(run, kind)
 
         return _spans(text, _run_of(kind.alphabet, kind.window), 0, rank, is_secret)
 
@@ -162,6 +163,13 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
     return F.when(text.rlike(any_run), spans).otherwise(F.expr(_NO_SPANS))
 
 
+def _has_random_window(run: Column, kind: CharacterClass) -> Column:
+    """Slides over overlapping stretches, so a huge run needs little memory and is left at its first such window."""
+    overlapping = f"(?=(.{{{kind.window},{_STRETCH + kind.window - 1}}})).{{1,{_STRETCH}}}"
+    stretches = F.array_distinct(F.regexp_extract_all(run, F.lit(overlapping), 1))
+    return F.exists(stretches, lambda stretch: peak_entropy(stretch, kind.alphabet, kind.window) >= kind.least_bits)
+
+
 def _run_of(alphabet: str, least_length: int) -> str:
     return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{least_length},}}"
 
@@ -199,11 +207,14 @@ def _without_covered(spans: Column, first_optional_rank: int) -> Column:
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with all before it. Doubling the reach takes n log n steps; appending would take n²."""
 
-    def widen(partial: Column, power: Column) -> Column:
+    def widen(so_far: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(own, partial[at - reach])))
+        return F.transform(so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(own, so_far[at - reach])))
+
+    def in_all_steps(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
 
-    return _let(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(all_) + 1).cast("int")), all_, widen))
+    return _let(values, in_all_steps)
 
 
 def _add(left: Column, right: Column) -> Column:
