@@ -5,8 +5,8 @@ URL_RULINGS = """
         VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
             ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
     addresses AS (
-        SELECT page_id, if(contains(url, '://'), split_part(split_part(url[strpos(url, '://') + 3:], '#', 1), '?', 1), '')
-            AS address
+        SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS after_scheme,
+            split_part(split_part(after_scheme, '#', 1), '?', 1) AS address
         FROM pages),
     parsed AS (
         SELECT page_id, address[length(split_part(address, '/', 1)) + 1:] AS path,
@@ -19,7 +19,8 @@ URL_RULINGS = """
 ARCHIVED_PAGES = """
     WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
     originals AS (
-        SELECT *, if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+        SELECT *, if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL)
+            AS refers_to
         FROM payloads)
     SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
         if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -40,7 +40,7 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add or replace ``score``: the probability that the whole ``text`` is toxic, from nothing but the text.
 
-        A null text scores as an empty one. Nothing is shuffled, repeated rows repeat, and no rows give none.
+        A null text scores as an empty one. Rows are scored on their own: repeats repeat, and no rows give none.
         """
         features, raw, score = (f"{name}_{uuid4().hex}" for name in ("features", "raw", "score"))
         measured = spread(documents).withColumn(features, _features(whole_text("text"), self.lexicon))
@@ -102,7 +102,8 @@ def _calibrate(trees: GBTClassificationModel, examples: DataFrame) -> IsotonicRe
 
 
 def _with_raw_score(trees: GBTClassificationModel, rows: DataFrame, features: str, raw: str) -> DataFrame:
-    names = {trees.featuresCol: features, trees.probabilityCol: raw, trees.rawPredictionCol: "", trees.predictionCol: ""}
+    unwanted = dict.fromkeys([trees.rawPredictionCol, trees.predictionCol], "")
+    names = {trees.featuresCol: features, trees.probabilityCol: raw, **unwanted}
     predicted = trees.transform(rows.withColumn(features, array_to_vector(features)), names)
     return predicted.withColumn(raw, vector_to_array(F.col(raw))[1])
 

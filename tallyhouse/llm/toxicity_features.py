@@ -55,7 +55,7 @@ class Words:
 
         bare = pc.utf8_trim(pc.utf8_lower(self.spellings), _PUNCTUATION)
         self.is_disguised = pc.match_substring_regex(bare, _DISGUISED)
-        unmasked = [re.sub(r"(.)\1\1+", r"\1", word.translate(_LOOKALIKES)) for word in bare.filter(self.is_disguised).tolist()]
+        unmasked = [_unmask(word) for word in bare.filter(self.is_disguised).to_pylist()]
         self.plain = pc.replace_with_mask(bare, self.is_disguised, pa.array(unmasked, bare.type))
 
     def terms(self) -> Iterator[pa.StringArray]:
@@ -118,6 +118,10 @@ def measure(texts: pa.StringArray, lexicon: Lexicon) -> np.ndarray:
     return np.column_stack([features[name] for name in FEATURES])
 
 
+def _unmask(word: str) -> str:
+    return re.sub(r"(.)\1\1+", r"\1", word.translate(_LOOKALIKES))
+
+
 def _proximity(words: Words, is_hit: np.ndarray, is_addressing: np.ndarray) -> np.ndarray:
     """Per text, the sum over its lexicon hits of 1 / distance to the nearest word nearby that addresses the reader."""
     hits = np.flatnonzero(is_hit[words.spelling_of])

@@ -147,7 +147,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 def _revisit_notes(index: DataFrame, least_bytes: int, scratch: Scratch) -> DataFrame:
     large = index.where((F.col("bytes") >= least_bytes) & F.col("page_id").isNotNull())
-    originals = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    first = F.min(F.struct("page_id", "url"))
+    originals = large.groupBy("digest").agg(first.alias("original"), F.count("*").alias("n"))
     repeated = lookup_join(large, scratch.keep(originals.where("n > 1")), ["digest"], row_id="page_id", how="inner")
     return repeated.where("page_id > original.page_id").select("position", "digest", "original")
 

@@ -38,7 +38,9 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, expected_ids, text)
     assert Encoder(vocabulary.ranks).encode(text).tolist() == expected_ids(text)
 
 
-@given(tokens=st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=25), text=st.text("ab", max_size=300))
+@given(
+    tokens=st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=25), text=st.text("ab", max_size=300)
+)
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_seams_are_mended_under_any_order_of_merges(tokens, text):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
@@ -54,7 +56,8 @@ def test_a_change_at_the_seam_can_run_to_the_far_end_and_joining_is_associative(
 
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, vocabulary, expected_ids):
     one_long_word = "".join(random.Random(1).choices("etaoinshrß", k=60_000))
-    values = [None, "", " ", "<|endoftext|>", "I'll  go\r\n\x00😀 ", " " + "a" * 20_001, one_long_word, "to be " * 200_000]
+    values = [None, "", " ", "<|endoftext|>", "I'll  go\r\n\x00😀 "]
+    values += [" " + "a" * 20_001, one_long_word, "to be " * 200_000]
     documents = texts(spark, values).withColumns({name: F.lit("old") for name in ("token_ids", "decoded", "other")})
     result = decode(encode(documents.union(documents), vocabulary), vocabulary)
     assert result.columns == ["doc_id", "other", "token_ids", "decoded"]
@@ -64,8 +67,9 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, vocabulary, expec
 
 
 def test_ids_that_mean_nothing_decode_to_null(spark):
-    lists = small_frame(spark, list(enumerate([[104, 105], [], None, [None], [-1], [256]])), "n int, token_ids array<long>")
-    assert [decoded for _, decoded in rows(decode(lists, Vocabulary(BYTES)), "n", "decoded")] == [b"hi", b"", *[None] * 4]
+    lists = [[104, 105], [], None, [None], [-1], [256]]
+    result = decode(small_frame(spark, list(enumerate(lists)), "n int, token_ids array<long>"), Vocabulary(BYTES))
+    assert [decoded for _, decoded in rows(result, "n", "decoded")] == [b"hi", b"", *[None] * 4]
 
 
 def test_a_vocabulary_must_cover_every_byte():

@@ -60,4 +60,4 @@ def test_odd_vectors_link_with_nothing(spark):
 def test_no_vectors_give_no_verdicts(spark):
     found = link_similar_embeddings(vectors(spark, {}))
     assert rows(found) == []
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"

@@ -13,7 +13,8 @@ from tests.support import rows
 
 
 def sizes_of(spark, documents):
-    return small_frame(spark, [(nr, *each) for nr, each in enumerate(documents)], "doc_id long, source string, size long")
+    records = [(doc_id, *each) for doc_id, each in enumerate(documents)]
+    return small_frame(spark, records, "doc_id long, source string, size long")
 
 
 def weights_of(spark, weights):
@@ -21,8 +22,8 @@ def weights_of(spark, weights):
 
 
 def test_words_are_parted_by_ascii_white_space_only(spark):
-    counted = texts(spark, [None, "", " a\tb\x0bc\r\n", "a\xa0b\x1cc", "a " * 300_000]).select("doc_id", word_count("text"))
-    assert [size for _, size in rows(counted)] == [0, 0, 3, 1, 300_000]
+    documents = texts(spark, [None, "", " a\tb\x0bc\r\n", "a\xa0b\x1cc", "a " * 300_000])
+    assert [size for _, size in rows(documents.select("doc_id", word_count("text")))] == [0, 0, 3, 1, 300_000]
 
 
 def test_sources_get_their_weights_in_code_point_order_with_null_last(spark):
@@ -64,7 +65,8 @@ def test_documents_come_floor_rate_times_and_once_more_by_chance(spark, cluster_
 
 
 def test_copies_keep_all_columns_and_repeated_rows_count(spark):
-    sizes = sizes_of(spark, [("a", 4)]).withColumns({name: F.lit("kept") for name in ("rate", "seed", "key", "document")})
+    clashing = {name: F.lit("kept") for name in ("rate", "seed", "key", "document")}
+    sizes = sizes_of(spark, [("a", 4)]).withColumns(clashing)
     sizes = sizes.union(sizes).union(sizes.withColumn("doc_id", F.lit(None)))
     mixed = mix(sizes.withColumn("copy", F.lit("old")), plan_mix(sizes, weights_of(spark, {"a": 1}), scale=2))
     assert rows(mixed.drop("copy")) == rows(sizes.union(sizes))

@@ -78,6 +78,7 @@ def test_a_stream_commits_its_batches(spark, rollup, counts, tmp_path):
     inbox, delivery = str(tmp_path / "inbox"), counts(("web", "en", "v1", 10))
     for _ in range(2):
         delivery.write.mode("append").parquet(inbox)
-        writer = inserts(spark.readStream.schema(delivery.schema).parquet(inbox)).writeStream.foreachBatch(rollup.commit)
+        changes = inserts(spark.readStream.schema(delivery.schema).parquet(inbox))
+        writer = changes.writeStream.foreachBatch(rollup.commit)
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "offsets")).awaitTermination()
     assert rows(rollup.totals()) == [("web", "en", "v1", 2, 20)]

@@ -34,7 +34,9 @@ ODD_PAGES = [
     (1007, "http://a/huge", random.Random(0).randbytes(1_500_000).hex()),
     (None, "http://a/no-id", LONG),
 ]
-PAGES = ODD_PAGES + [(nr, f"http://b/{nr}", LONG if nr % 3 else random.Random(nr).randbytes(400).hex()) for nr in range(300)]
+PAGES = ODD_PAGES + [
+    (nr, f"http://b/{nr}", LONG if nr % 3 else random.Random(nr).randbytes(400).hex()) for nr in range(300)
+]
 
 
 def archives_in(folder):
