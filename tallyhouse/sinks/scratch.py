@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from tallyhouse.sinks.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -28,16 +33,26 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every :class:`Scratch` that this thread makes in the block, whose results must be stored by its end."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
 class Scratch(OwnFolder):
     """A new folder under the checkpoint folder, for the intermediate tables of one computation.
 
-    As a context manager, it is removed when the block ends. Otherwise it stays, as a checkpoint
-    does, because a DataFrame handed to the caller still reads from it.
+    As a context manager, or inside a :func:`scratch_scope`, it is removed when the block ends.
+    Otherwise it stays, as a checkpoint does, because a DataFrame handed to the caller reads from it.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         super().__init__(spark, shared_root(spark), label)
         self._tables = 0
+        if scope := _scope.get():
+            scope.callback(self.discard)
 
     def __enter__(self) -> Scratch:
         return self
