@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, jaccard_join, mixing, queries, secret_scan, toxicity
-from tallyhouse.sinks.scratch import Scratch
+from tallyhouse.sinks.scratch import Scratch, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = Scratch(spark, name)
-        docs = folder.keep(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = folder.keep(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         previous = folder
