@@ -39,7 +39,7 @@ def anomaly_scores(payments: DataFrame, customers: DataFrame, banks: DataFrame)
     peers = observed.groupBy("peer_group").agg(F.avg(size).alias("peer_mean"), F.var_pop(size).alias("peer_variance"))
     regular_payees = uses.where(_is_habit("payee") & (F.col("tier") > 0))
     lookups = {
-        ("peer_group",): peers,
+        ("peer_group",): scratch.keep(peers),
         ("customer_id", "payee"): regular_payees.selectExpr("customer_id", "value AS payee", "tier AS payee_tier"),
         ("customer_id",): _profiles(observed, uses),
     }

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.month_ahead import MonthAheadModel
-from tallyhouse.operators.extracts import once
+from tallyhouse.operators.extracts import extract_days, once
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.facts import ACCOUNT_OF_THE_DAY, is_completed
+from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sources import Sources
 
 ACTIVITY_DAYS = 28
@@ -28,27 +29,31 @@ def recent_payments(payments: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per account and day, its completed payments posted in the ``ACTIVITY_DAYS`` before that day."""
     windows = [(day - timedelta(days=ago), day) for day in days for ago in range(1, ACTIVITY_DAYS + 1)]
     counts_towards = small_frame(payments.sparkSession, windows, "posted_on date, extract_date date")
+    posted_on = [posted for posted, _ in windows] or [date.min]
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(posted_on), max(posted_on) + timedelta(days=1)))
     return (
-        payments.where(is_completed())
-        .select("payment_id", "account_id", F.col("posted_at").cast("date").alias("posted_on"))
+        payments.where(is_completed() & (F.col("posted_at") >= start) & (F.col("posted_at") < end))
+        .where(F.col("account_id").isNotNull())
+        .groupBy("account_id", F.col("posted_at").cast("date").alias("posted_on"))
+        .agg(F.count_distinct("payment_id").alias("payments"))
         .join(F.broadcast(counts_towards), "posted_on")
         .groupBy(*ACCOUNT_OF_THE_DAY)
-        .agg(F.count_distinct("payment_id").alias("payments"))
+        .agg(F.sum("payments").alias("payments"))
     )
 
 
 def account_features(sources: Sources, days: Sequence[date]) -> DataFrame:
     """The kind, balance and recent activity of the accounts without a closing date on these days."""
     accounts = once(sources.on_days(days)["bank_accounts"].where(~has_closing_date()), "account_id")
-    payments = sources["payments"]
-    active = accounts.join(recent_payments(payments, days), [*ACCOUNT_OF_THE_DAY], "left")
+    recent = Scratch(sources.spark, "activity").keep(recent_payments(sources["payments"], days))
+    active = accounts.join(recent, [*ACCOUNT_OF_THE_DAY], "left")
     described = lookup_join(
         active, sources["account_types"], ["account_type_id"], row_id="account_id", sample_from=accounts
     )
 
-    # On a day before the first payment on record, having made none says nothing about an account.
-    first_posting = payments.agg(F.min("posted_at").cast("date")).scalar()
-    is_idle = F.col("payments").isNull() & (F.col("extract_date") > first_posting)
+    # If no payment at all is on record for those weeks, having made none says nothing about an account.
+    days_on_record = extract_days(recent)
+    is_idle = F.col("payments").isNull() & F.col("extract_date").isin(days_on_record)
     category = F.col("type_category")
     return described.select(
         *ACCOUNT_OF_THE_DAY,

@@ -6,7 +6,9 @@ most one pass. The passes are removed once the result is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
@@ -14,7 +16,7 @@ from tallyhouse.operators.skew import HotKeys, lookup_join
 from tallyhouse.sinks.scratch import Scratch
 
 STEPS_PER_PASS = 6
-"""How many steps :func:`reach` plans at once before it stores its progress."""
+"""After so many steps, :func:`reach` drops the part of the graph that it has covered."""
 
 
 def connected_groups(members: DataFrame, node: str, links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -80,41 +82,28 @@ def reach(origins: DataFrame, steps: DataFrame) -> DataFrame:
     """Every ``node`` that steps from ``src`` to ``dst`` lead to from a ``node`` of ``origins``.
 
     ``hops`` is the fewest steps, 0 for an origin, and ``origin`` the smallest origin that needs no
-    more. This is a breadth-first search from all origins at once. Steps into nodes already reached
-    are dropped after each pass, so the graph shrinks as the search goes on.
+    more. This is a breadth-first search from all origins at once, which expands each node once and
+    ends at the first empty level. Steps into reached nodes are dropped after each pass.
     """
     spark = steps.sparkSession
     with Scratch(spark, "search") as passes:
         frontier = passes.keep(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
-        steps = passes.keep(steps.select("src", "dst").distinct())
+        steps = passes.keep(steps.select("src", "dst").dropna().distinct())
         hot_sources = HotKeys.find(steps, ["src"], row_id="dst")
-        hot_targets = HotKeys.find(steps, ["dst"], row_id="src")
-
-        reached, depth = [frontier], 0
-        while True:
-            known = reached[-1].selectExpr("node AS dst")
-            steps = passes.keep(hot_targets.join(steps, known, "left_anti"))
-            progress = Observation()
-            walked = _walk(frontier, steps, hot_sources).observe(progress, F.max("hops").alias("hops"))
-            reached.append(passes.keep(walked))
-
-            depth += STEPS_PER_PASS
-            if progress.get["hops"] != depth:
-                return Scratch(spark, "reach").keep(union_all(reached))
-            frontier = reached[-1].where(F.col("hops") == depth)
-
-
-def _walk(frontier: DataFrame, steps: DataFrame, hot_sources: HotKeys) -> DataFrame:
-    """The nodes within ``STEPS_PER_PASS`` steps of the frontier, each with its best arrival."""
-    # The next step's join implies this filter. Stating it lets that join and the union share a level.
-    steps = steps.where(F.col("dst").isNotNull())
-    levels = []
-    for _ in range(STEPS_PER_PASS):
-        frontier = (
-            hot_sources.join(steps, frontier.withColumnRenamed("node", "src"), "inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-        )
-        levels.append(frontier)
-    best = F.min(F.struct("hops", "origin")).alias("best")
-    return union_all(levels).groupBy("node").agg(best).select("node", "best.*")
+
+        earlier_passes, levels = [], [frontier]
+        for hops in count(1):
+            arrivals = (
+                hot_sources.join(steps, frontier.withColumnRenamed("node", "src"), "inner")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+            )
+            unseen = arrivals.join(union_all(levels), "node", "left_anti") if levels else arrivals
+            frontier, found = passes.keep_counted(unseen)
+            if not found:
+                return Scratch(spark, "reach").keep(union_all([*earlier_passes, *levels]))
+            levels.append(frontier)
+            if hops % STEPS_PER_PASS == 0:
+                earlier_passes, levels = [*earlier_passes, passes.keep(union_all(levels))], []
+                reached = earlier_passes[-1].selectExpr("node AS dst")
+                steps = passes.keep(lookup_join(steps, reached, ["dst"], row_id="src", how="left_anti"))

@@ -22,6 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list of hot keys. A key left off it has under 1/10,000 of the rows."""
 
+_PIECES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_PIECE = 50
 _TYPICAL_ROW_BYTES = 32
 
@@ -49,12 +50,15 @@ class HotKeys:
         # Unlike a random sample, a filter on the id's hash is pushed below de-duplication.
         rate = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
         sample = rows.where(F.hash(row_id) < (2 * rate - 1) * 2**31) if row_id else rows.sample(rate, seed=0)
+        # Far more pieces than tasks would spread a key no better, and only multiply its partners' copies.
+        most_pieces = _PIECES_PER_PARTITION * spark._jconf.numShufflePartitions()
         busiest = (
             sample.groupBy(F.struct(*keys).alias("_hot_key"))
             .agg(F.ceil(F.count("*") / (rate * piece_rows)).alias("_pieces"))
             .where(F.col("_pieces") > 1)
             .orderBy(F.desc("_pieces"))
             .limit(MAX_HOT_KEYS)
+            .withColumn("_pieces", F.least("_pieces", F.lit(most_pieces)))
         )
         found = busiest.toArrow()
         if found.num_rows == 0:
@@ -143,10 +147,20 @@ def without_floods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def distinct_rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Each row, once, that matches a row of ``keys`` in all the latter's columns.
 
-    Spark filters first if it can broadcast the keys. Otherwise copies are dropped first, which keeps
-    a huge group of them out of the join's shuffle.
+    Rows are filtered first, so they are shuffled once at most. Only keys that are flooded with copies
+    lose them beforehand, which keeps a huge group out of the join's shuffle.
     """
-    return rows.distinct().join(keys, keys.columns, "left_semi").select(rows.columns)
+    if not fits_broadcast(keys) and (floods := HotKeys.find(rows, keys.columns)):
+        flooded, others = floods.split(rows)
+        rows = flooded.distinct().unionByName(others)
+    return rows.join(keys, keys.columns, "left_semi").select(rows.columns).distinct()
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match ``keys``. If those can be broadcast, the others never reach a shuffle."""
+    if fits_broadcast(keys) and not fits_broadcast(rows):
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    return rows
 
 
 def estimated_bytes(table: DataFrame) -> int:
