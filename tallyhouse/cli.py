@@ -6,21 +6,24 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import queries as audits
 from tallyhouse.errors import LoadError
-from tallyhouse.jobs import backfill, catch_up, dimensions, facts
+from tallyhouse.jobs import backfill, catch_up, dimensions, erasure, facts, inferred_members, monthly_mart
 from tallyhouse.jobs import queries as jobs
 from tallyhouse.jobs.ingest import ingest_customers
-from tallyhouse.jobs.nightly import run_nightly
+from tallyhouse.jobs.nightly import load_current_state, run_nightly
 from tallyhouse.models import queries as models
 from tallyhouse.networks import queries as networks
 from tallyhouse.plans.alternative_dimensions import REPAIRED_DIMENSIONS
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS
+from tallyhouse.plans.facts import by_banks_of_the_time
 from tallyhouse.reports import queries as reports
+from tallyhouse.reports.stored import STORED_REPORTS, StarSchema
 from tallyhouse.session import build_session
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sources import Sources
@@ -67,19 +70,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """load all dimensions and facts for one business day"""
-    run_nightly(spark, args.day, args.source, args.warehouse, args.tables)
+    if args.current_state:
+        load_current_state(*_ends(spark, args), args.day, args.tables)
+    else:
+        run_nightly(spark, args.day, args.source, args.warehouse, args.tables, expect_extracts=args.expect_extracts)
 
 
 def _dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """load the dimensions for one day, or catch up on every extract not loaded yet"""
     sources, warehouse = _ends(spark, args)
     days = [args.day] if args.day else dimensions.pending_days(sources, warehouse.dimensions, args.tables)
-    dimensions.load_dimensions(sources, warehouse, days, args.tables, strict=args.strict)
+    dimensions.load_dimensions(sources, warehouse, days, args.tables, strict=args.strict, skip_missed=args.skip_missed)
 
 
 def _fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """load or reload one day of one fact"""
-    DAILY_LOADS[args.fact].run(*_ends(spark, args), args.day)
+    replace(DAILY_LOADS[args.fact], clears_empty_day=args.clear_if_empty).run(*_ends(spark, args), args.day)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,13 +94,34 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """load the snapshot days that the run log lacks, and merge late payments"""
+    """load every day that the dimensions and facts lack, and merge late payments"""
+    catch_up.load_pending_days(*_ends(spark, args), args.tables)
+    catch_up.merge_missing_payments(*_ends(spark, args), by_banks_of_the_time)
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """load the balance and loan days for which the run log has no success"""
     attempts = catch_up.resume_snapshots(*_ends(spark, args))
-    catch_up.merge_missing_payments(*_ends(spark, args))
     if errors := [str(attempt.error) for attempt in attempts if attempt.error]:
         raise LoadError("\n".join(errors))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """erase for good the personal details of the customers whom the latest extract lacks"""
+    sources, warehouse = _ends(spark, args)
+    erasure.erase_customers(warehouse, erasure.departed_customers(sources["crm_customers"]))
+
+
+def _infer_members(spark: SparkSession, args: argparse.Namespace) -> None:
+    """add placeholder versions for the keys that facts use before any extract delivers them"""
+    inferred_members.infer_members(Warehouse(spark, args.warehouse))
+
+
+def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rebuild the months of the monthly mart that have changed"""
+    monthly_mart.refresh_mart(Warehouse(spark, args.warehouse))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """land customer extracts from a source folder of comma-separated files"""
     ingest_customers(args.source, Warehouse(spark, args.warehouse))
@@ -114,9 +141,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     if args.day and "day" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} covers all days and takes no --day")
-    result = query(spark, args.source, **({"day": args.day} if args.day else {}))
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(query(spark, args.source, **({"day": args.day} if args.day else {})), args.output)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run a report on some days of the stored warehouse, and show or store its result"""
+    star = StarSchema(Warehouse(spark, args.warehouse), args.first_day, args.last_day)
+    _deliver(STORED_REPORTS[args.name](star), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -130,22 +166,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def command(name: str, run: Callable, writes: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, source: bool = True, warehouse: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument("--source", required=True, help="folder of the source tables")
-        if writes:
+        if source:
+            sub.add_argument("--source", required=True, help="folder of the source tables")
+        if warehouse:
             sub.add_argument("--warehouse", required=True, help="folder of the warehouse")
         return sub
 
     nightly = command("nightly", _nightly)
     nightly.add_argument("--day", required=True, **day)
+    nightly.add_argument("--expect-extracts", action="store_true", help="fail if nothing was extracted on the day")
+    nightly.add_argument("--current-state", action="store_true", help="the source tables have no extract_date")
 
     load = command("dimensions", _dimensions)
     load.add_argument("--day", **day)
     load.add_argument("--strict", action="store_true", help="fail on an unreadable identity-check date")
+    load.add_argument("--skip-missed", action="store_true", help="give up the pending extracts before --day")
 
-    for sub in (nightly, load):
+    for sub in (nightly, load, command("catch-up", _catch_up)):
         sub.add_argument(
             "--repaired",
             dest="tables",
@@ -158,9 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     fact = command("fact", _fact)
     fact.add_argument("fact", choices=DAILY_LOADS)
     fact.add_argument("--day", required=True, **day)
+    fact.add_argument("--clear-if-empty", action="store_true", help="empty a stored day that the source lacks")
 
     command("backfill", _backfill).add_argument("fact", choices=BACKFILLS)
-    command("catch-up", _catch_up)
+    command("resume", _resume)
+    command("erase", _erase)
+    command("infer-members", _infer_members, source=False)
+    command("mart", _mart, source=False)
     command("ingest", _ingest)
 
     feed = command("feed", _feed)
@@ -169,8 +213,15 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; else stop once all files are stored")
     feed.add_argument("--files-per-batch", type=int, metavar="N")
 
-    query = command("query", _query, writes=False)
+    query = command("query", _query, warehouse=False)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--day", help="for the queries that are about one day", **day)
-    query.add_argument("--output", help="new folder for the whole result as Parquet; else the first rows are shown")
+
+    report = command("report", _report, source=False)
+    report.add_argument("name", choices=STORED_REPORTS)
+    report.add_argument("--first-day", default=date.min, **day)
+    report.add_argument("--last-day", default=date.max, **day)
+
+    for sub in (query, report):
+        sub.add_argument("--output", help="new folder for the whole result as Parquet; else the first rows are shown")
     return parser

@@ -17,6 +17,10 @@ class OutOfOrderLoadError(LoadError):
     """A load is dated before a day that the stored history already holds."""
 
 
+class ExtractGoneError(LoadError):
+    """A day is loaded again, but an extract that went into it can no longer be read."""
+
+
 class ConcurrentLoadError(LoadError):
     """Another load published the same tables while this one was running."""
 

@@ -23,6 +23,17 @@ def month_key(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def day_of_key(date_id: Column | str) -> Column:
+    """The day that a yyyyMMdd key stands for; null stays null."""
+    date_id = F.col(date_id) if isinstance(date_id, str) else date_id
+    return F.make_date((date_id / 10000).cast("int"), month_of_key(date_id) % 100, date_id % 100)
+
+
+def month_of_key(date_id: Column | str) -> Column:
+    """The yyyyMM of a yyyyMMdd key; null stays null."""
+    return F.try_divide(date_id, F.lit(100)).cast("int")
+
+
 def to_date_id(day: date) -> int:
     """The value that :func:`date_key` gives for ``day``."""
     return day.year * 10000 + day.month * 100 + day.day

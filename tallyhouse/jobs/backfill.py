@@ -1,83 +1,103 @@
-"""Building every day of a fact in one pass. Days already stored are replaced."""
+"""Building many days of a fact in one pass: all that the source holds, or the ``days`` given.
+
+Days already stored are replaced, under the same safeguards as in their daily loads.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import from_date_id, to_date_id
-from tallyhouse.jobs.facts import BALANCE_LOAD, stage_balances, stage_loans
-from tallyhouse.operators.extracts import latest_extract
+from tallyhouse.jobs.dimensions import load_dimensions, pending_days
+from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, stage_balances, stage_loans
 from tallyhouse.plans import facts
+from tallyhouse.plans.dimensions import Dimension
+from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
-from tallyhouse.sinks.day_table import DayTable
+from tallyhouse.sinks.day_table import DayTable, Written
 from tallyhouse.sinks.run_log import SUCCESS, LogEntry
 from tallyhouse.sources import Sources
 
-LOAN_BACKFILL = "fact_loan_history_backfill"
 PAYMENT_BACKFILL = "fact_payments_backfill"
 
 
-def backfill_balances(sources: Sources, warehouse: Warehouse) -> DayTable:
-    """Store the balances of every extract day, and log each day as its daily load would.
+def backfill_balances(sources: Sources, warehouse: Warehouse, days: Sequence[date] | None = None) -> DayTable:
+    """Store the balances of each extract day, and log each day as its daily load would.
 
-    A day without a living account is logged as FAILED and keeps what it had; the others go on.
+    A day without a living account, or a stored one that has lost an extract, is logged as FAILED and
+    keeps what it had; the others go on.
     """
     table = warehouse.fact(facts.ACCOUNT_BALANCES)
     with warehouse.run_log.recording_failure(BALANCE_LOAD.process_name):
-        days = sources.extract_days(["bank_accounts"])
-        stored = _replace_days(table, stage_balances(sources))
+        days = sources.extract_days(["bank_accounts"]) if days is None else days
+        refused = BALANCE_LOAD.sign_for(sources, warehouse, days)
+        staged = stage_balances(sources.on_days([day for day in days if day not in refused]))
+        stored = _row_counts(table, table.replace_days(staged))
     warehouse.run_log.record(
         *(
             BALANCE_LOAD.success(day, stored[day])
             if day in stored
-            else BALANCE_LOAD.failure(day, 0, BALANCE_LOAD.empty_day_error.format(day=day))
+            else BALANCE_LOAD.failure(day, 0, str(refused.get(day, BALANCE_LOAD.empty_day_error.format(day=day))))
             for day in days
         )
     )
     return table
 
 
-def backfill_loans(sources: Sources, warehouse: Warehouse) -> DayTable:
-    """Store the loans of every extract day, with their ids, and log each day's row count."""
-    table = warehouse.fact(facts.LOAN_HISTORY)
-    with warehouse.run_log.recording_failure(LOAN_BACKFILL):
-        stored = _replace_days(table, stage_loans(sources))
-        stored |= _clear_days(table, set(sources.extract_days(["loans"])) - stored.keys())
-    _log_days(warehouse, LOAN_BACKFILL, stored)
+def backfill_loans(sources: Sources, warehouse: Warehouse, days: Sequence[date] | None = None) -> DayTable:
+    """Store the loans of each extract day, and log each day as its daily load would. An empty day keeps its rows."""
+    table = warehouse.fact(facts.LOANS)
+    with warehouse.run_log.recording_failure(LOAN_LOAD.process_name):
+        days = sources.extract_days(["loans"]) if days is None else days
+        stored = _row_counts(table, table.replace_days(stage_loans(sources.on_days(days))))
+    warehouse.run_log.record(*(LOAN_LOAD.success(day, stored.get(day, 0)) for day in days))
     return table
 
 
-def backfill_payments(sources: Sources, warehouse: Warehouse) -> DayTable:
-    """Store the payments of every day, with the latest known bank countries, and log each day.
+def backfill_payments(
+    sources: Sources,
+    warehouse: Warehouse,
+    days: Sequence[date] | None = None,
+    countries: facts.CountryRule = facts.by_latest_banks,
+) -> DayTable:
+    """Store the payments of each day, by default with the latest known bank countries, and log each day.
 
-    A stored day that the source no longer covers at all is left alone.
+    A stored day is emptied if the source has orders of that day but none is completed any more, and left
+    alone if the source no longer covers it at all.
     """
     table, payments = warehouse.fact(facts.PAYMENTS), sources["payments"]
+    if days is not None:
+        payments = payments.where(F.col("transaction_date").isin(list(days)))
     with warehouse.run_log.recording_failure(PAYMENT_BACKFILL):
-        stored = _replace_days(table, facts.payment_facts(payments, latest_extract(sources["partner_banks"])))
+        rows = facts.payment_facts_in_ranges(payments, sources["partner_banks"], countries)
+        stored = _row_counts(table, table.replace_days(rows, in_ranges=True))
         if not_rewritten := set(map(from_date_id, table.days())) - stored.keys():
-            covered = {day for (day,) in payments.select("transaction_date").distinct().collect()}
-            stored |= _clear_days(table, not_rewritten & covered)
-    _log_days(warehouse, PAYMENT_BACKFILL, stored)
+            for day in not_rewritten & {day for (day,) in payments.select("transaction_date").distinct().collect()}:
+                table.clear_day(to_date_id(day))
+                stored[day] = 0
+    entries = (LogEntry(PAYMENT_BACKFILL, SUCCESS, rows, f"Backfilled {day}") for day, rows in sorted(stored.items()))
+    warehouse.run_log.record(*entries)
     return table
 
 
-def _replace_days(table: DayTable, rows: DataFrame) -> dict[date, int]:
-    """Write the rows, and count each day from the footers of the files that were written."""
-    counts = table.read(table.replace_days(rows).date_ids).groupBy("date_id").count()
-    return {from_date_id(date_id): count for date_id, count in counts.collect()}
+FACT_BACKFILLS = (backfill_payments, backfill_balances, backfill_loans)
 
 
-def _clear_days(table: DayTable, days: Iterable[date]) -> dict[date, int]:
-    cleared = dict.fromkeys(days, 0)
-    for day in cleared:
-        table.clear_day(to_date_id(day))
-    return cleared
+def backfill_together(
+    sources: Sources,
+    warehouse: Warehouse,
+    dimensions: Sequence[Dimension],
+    backfills: Sequence[Callable[[Sources, Warehouse], DayTable]],
+) -> None:
+    """Load all pending extracts into the dimensions while these backfills run."""
+    days = pending_days(sources, warehouse.dimensions, dimensions)
+    jobs = [partial(load_dimensions, days=days, dimensions=dimensions), *backfills]
+    run_concurrently(sources.spark, (partial(job, sources, warehouse) for job in jobs))
 
 
-def _log_days(warehouse: Warehouse, process_name: str, stored: dict[date, int]) -> None:
-    entries = (LogEntry(process_name, SUCCESS, rows, f"Backfilled {day}") for day, rows in sorted(stored.items()))
-    warehouse.run_log.record(*entries)
+def _row_counts(table: DayTable, written: Written) -> dict[date, int]:
+    return {from_date_id(date_id): count for date_id, count in table.row_counts(written.date_ids).items()}

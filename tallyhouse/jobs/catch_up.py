@@ -1,8 +1,8 @@
-"""Catching up on what the nightly loads missed: whole snapshot days, and late payments."""
+"""Catching up on what the nightly loads missed: whole days, and late payments."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
+from tallyhouse.functions.dates import to_date_id
 from tallyhouse.functions.money import MONEY_TOTAL, total
-from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, DailyLoad
-from tallyhouse.operators.extracts import latest_extract
+from tallyhouse.jobs import backfill
+from tallyhouse.jobs.dimensions import load_dimensions, pending_days
+from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, PAYMENT_LOAD, DailyLoad
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.skew import distinct_rows_of
 from tallyhouse.plans import facts
+from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.run_log import SUCCESS, LogEntry
 from tallyhouse.sinks.scratch import Scratch
-from tallyhouse.sources import Sources
+from tallyhouse.sources.tables import EXTRACTED_TABLES, Sources
 
 PAYMENT_MERGE = "fact_payments_late_merge"
 
@@ -38,6 +41,45 @@ class Attempt:
     error: LoadError | None = None
 
 
+def load_pending_days(
+    sources: Sources, warehouse: Warehouse, dimensions: Sequence[Dimension] = ALL_DIMENSIONS, through: date = date.max
+) -> None:
+    """Load every day up to ``through`` that the sources hold and the warehouse lacks, each table in one pass.
+
+    This both fills an empty warehouse and closes the gap after an outage. What is pending follows from the
+    stored tables alone: extracts after the day that the dimensions have reached, and days on which a fact
+    has no rows. The result is what nightly runs would have stored, and finished days are not touched.
+    """
+    extract_days = {day for _, day in sources.deliveries(EXTRACTED_TABLES, last=through)}
+
+    def lacking(load: DailyLoad, days: Iterable[date]) -> list[date]:
+        sources.require_columns(load.reads)
+        stored = warehouse.fact(load.fact).row_counts(map(to_date_id, days))
+        return sorted(day for day in days if to_date_id(day) not in stored)
+
+    def catch_up_dimensions() -> None:
+        days = [day for day in pending_days(sources, warehouse.dimensions, dimensions) if day <= through]
+        load_dimensions(sources, warehouse, days, dimensions)
+
+    def catch_up_snapshots(load: DailyLoad, fill) -> None:
+        if days := lacking(load, extract_days):
+            fill(sources, warehouse, days)
+
+    def catch_up_payments() -> None:
+        due = sources["payments"].where(facts.belongs_in_fact() & (F.col("transaction_date") <= through))
+        if days := lacking(PAYMENT_LOAD, _business_days(due)):
+            PAYMENT_LOAD.sign_for(sources, warehouse, days)
+            backfill.backfill_payments(sources, warehouse, days, facts.by_banks_of_the_time)
+
+    balances = partial(catch_up_snapshots, BALANCE_LOAD, backfill.backfill_balances)
+    loans = partial(catch_up_snapshots, LOAN_LOAD, backfill.backfill_loans)
+    run_concurrently(sources.spark, [catch_up_dimensions, catch_up_payments, balances, loans])
+
+
+def _business_days(payments: DataFrame) -> list[date]:
+    return [day for (day,) in payments.select("transaction_date").distinct().collect()]
+
+
 def missed_days(log: DataFrame, load: DailyLoad, days: Sequence[date]) -> list[date]:
     """Those of ``days`` for which the log has no SUCCESS row of this load.
 
@@ -76,7 +118,9 @@ def resume_snapshots(sources: Sources, warehouse: Warehouse) -> list[Attempt]:
     return balances + loans
 
 
-def merge_missing_payments(sources: Sources, warehouse: Warehouse) -> DataFrame:
+def merge_missing_payments(
+    sources: Sources, warehouse: Warehouse, countries: facts.CountryRule = facts.by_latest_banks
+) -> DataFrame:
     """Insert the completed payments whose ids the fact lacks. No stored file is rewritten.
 
     Returns, per ``date_id`` that gained rows: ``rows_added``, ``amount_added`` and
@@ -85,12 +129,13 @@ def merge_missing_payments(sources: Sources, warehouse: Warehouse) -> DataFrame:
     table, payments = warehouse.fact(facts.PAYMENTS), sources["payments"].where(facts.belongs_in_fact())
     days = []
     with warehouse.run_log.recording_failure(PAYMENT_MERGE), Scratch(sources.spark, "merge") as scratch:
-        # Only ids are compared; whole rows are fetched just for the few that are missing.
-        unknown = payments.select("payment_id").distinct().join(table.read(), "payment_id", "left_anti")
-        missing_ids, count = scratch.keep_counted(unknown)
+        # Only ids are compared. Whole rows are fetched just for the missing ones, and just from their days.
+        ids = payments.groupBy("payment_id").agg(F.min("transaction_date").alias("transaction_date"))
+        unknown, count = scratch.keep_counted(ids.join(table.read(), "payment_id", "left_anti"))
         if count:
-            late = distinct_rows_of(payments, missing_ids).withColumn("delay", facts.days_until_posted())
-            missing = scratch.keep(facts.payment_facts(late, latest_extract(sources["partner_banks"]), "delay"))
+            of_their_days = payments.where(F.col("transaction_date").isin(_business_days(unknown)))
+            late = distinct_rows_of(of_their_days, unknown).withColumn("delay", facts.days_until_posted())
+            missing = scratch.keep(facts.payment_facts(late, sources["partner_banks"], "delay", countries=countries))
             days = missing.groupBy("date_id").agg(F.count("*"), total("amount"), F.max("delay")).collect()
             table.append(missing)
     warehouse.run_log.record(LogEntry(PAYMENT_MERGE, SUCCESS, count, f"Added {count} payments to {len(days)} days"))

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.errors import LoadError, OutOfOrderLoadError, UnreadableDatesError, describe
-from tallyhouse.operators.scd2 import LoadDays, history_diff
+from tallyhouse.errors import ExtractGoneError, LoadError, OutOfOrderLoadError, UnreadableDatesError, describe
+from tallyhouse.operators.frames import cached
+from tallyhouse.operators.scd2 import LoadDays, version_changes
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension, unreadable_kyc_dates
+from tallyhouse.plans.placeholders import until_delivered
 from tallyhouse.session import run_concurrently
-from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.releases import Draft, Release, ReleaseStore
 from tallyhouse.sinks.run_log import END, FAILED, START, LogEntry
+from tallyhouse.sinks.scratch import scratch_scope
+from tallyhouse.sinks.warehouse import Warehouse, placeholders_of
 from tallyhouse.sources import Sources
 
 PROCESS_NAME = "ETL LOAD"
@@ -23,6 +28,19 @@ PROCESS_NAME = "ETL LOAD"
 _DETAILS = {START: "Started load for {day}", END: "Ended load for {day}", FAILED: "Failed load for {day}"}
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """The newest release, the one to build on, and the extracts to merge into that, as pairs of table and day."""
+
+    latest: Release
+    base: Release
+    extracts: set[tuple[str, date]]
+
+    @property
+    def days(self) -> list[date]:
+        return sorted({day for _, day in self.extracts})
+
+
 def load_dimensions(
     sources: Sources,
     warehouse: Warehouse,
@@ -30,18 +48,26 @@ def load_dimensions(
     dimensions: Sequence[Dimension] = ALL_DIMENSIONS,
     *,
     strict: bool = False,
+    skip_missed: bool = False,
 ) -> Release:
     """Run :func:`merge_extracts` on the warehouse's dimensions, between START and END log rows.
 
+    Extracts that lie between the day reached and ``days`` are loaded with them, since they could not be
+    loaded afterwards. ``skip_missed`` gives them up instead.
+
     A failed load logs FAILED instead of END, changes no dimension and raises :class:`LoadError`.
     A ``strict`` load also fails on an unreadable identity-check date, instead of listing it.
     """
     warehouse.run_log.record(*log_entries(days, START))
     try:
         sources.require_columns(_tables_read(dimensions))
+        plan = _plan(sources, warehouse.dimensions, days, dimensions, skip_missed)
+        missed = [day for day in plan.days if day not in {*days, *days_loaded_by(plan.latest)}]
+        warehouse.run_log.record(*log_entries(missed, START))
+        days = sorted([*missed, *days])
         if strict and (bad_rows := unreadable_kyc_dates(sources.on_days(days)).count()):
             raise UnreadableDatesError(bad_rows)
-        release = merge_extracts(sources, warehouse.dimensions, days, dimensions)
+        release = _carry_out(plan, sources, dimensions)
     except Exception as error:
         warehouse.run_log.record(*log_entries(days, FAILED, describe(error)))
         if isinstance(error, LoadError):
@@ -62,37 +88,36 @@ def log_entries(days: Sequence[date], status: str, error_message: str | None = N
 def merge_extracts(
     sources: Sources, store: ReleaseStore, days: Sequence[date], dimensions: Sequence[Dimension]
 ) -> Release:
-    """Merge the extracts of ``days`` into the stored dimensions, and publish all of them or none.
+    """Merge the extracts of just these ``days`` into the stored dimensions, and publish all of them or none.
 
-    Several days take one pass and give what loading them one by one would. The latest day may be
-    loaded again: it then starts from the history as it stood before, or is left as it is if its
-    extracts have been purged. Earlier days are refused.
+    Several days take one pass and give what loading them one by one would. A day without any extract is
+    passed over and does not count as reached. The latest day may be loaded again, and then starts from the
+    history as it stood before. It is left as it is if all its extracts have been purged, and refused if
+    only some have. Earlier days are refused.
     """
-    latest = store.latest()
-    rules = {dimension.name: type(dimension.rule).__name__ for dimension in dimensions}
-    if latest.tables and latest.notes["rules"] != rules:
-        raise LoadError(f"{store.root} is kept with other tables or rules: {latest.notes['rules']}")
-
-    base, load = _starting_point(sources, latest, sorted(set(days)), dimensions)
-    if latest.tables and not load.days:
-        return latest
-    with Draft(latest, base) as draft:
-        writes = (partial(write_dimension, draft, dimension, sources, load) for dimension in dimensions)
-        run_concurrently(sources.spark, writes)
-        return draft.publish(days=[day.isoformat() for day in load.days], rules=rules)
+    return _carry_out(_plan(sources, store, days, dimensions, skip_missed=True), sources, dimensions)
 
 
 def write_dimension(draft: Draft, dimension: Dimension, sources: Sources, load: LoadDays) -> None:
-    """Stage the load's extracts afresh and merge them with the live versions of one dimension."""
-    staged = dimension.stage(sources.on_days(load.days))
-    merged = dimension.rule.merge(draft.base.read_live(dimension.name), staged, load)
-    draft.write(dimension.name, merged, dimension.rule.is_settled())
+    """Stage the load's extracts afresh, merge them with one dimension's live versions, and end its placeholders."""
+    with scratch_scope():
+        staged = dimension.stage(sources.on_days(load.days))
+        merged = dimension.rule.merge(draft.base.read_live(dimension.name), staged, load)
+        draft.write(dimension.name, merged, dimension.rule.is_settled())
+    if (name := placeholders_of(dimension.name)) in draft.follows.tables:
+        draft.write(name, until_delivered(draft.follows.read(name), draft.read(dimension.name), *dimension.rule.key))
+
 
+def changes_made_by(release: Release, dimension: Dimension, since: int | None = None) -> DataFrame:
+    """The whole versions to insert, update and delete in a copy of the dimension, to bring it to this release.
 
-def changes_made_by(release: Release, dimension: Dimension) -> DataFrame:
-    """The versions that a load ended and those it inserted, for keeping a copy elsewhere in step."""
-    written, replaced = release.read_own(dimension.name), release.base().read_live(dimension.name)
-    return history_diff(written.limit(0) if replaced is None else replaced, written, dimension.rule.key)
+    The copy is taken to be that of the release published just before, or of the one numbered ``since``.
+    Folders that both releases share are not read. :func:`apply_changes` applies the result.
+    """
+    earlier = release.store.release(release.number - 1 if since is None else since)
+    old, new = earlier.folders(dimension.name).keys(), release.folders(dimension.name).keys()
+    before, after = (release.read_folders(dimension.name, folders) for folders in (old - new, new - old))
+    return version_changes(before, after, dimension.rule.key)
 
 
 def days_loaded_by(release: Release) -> list[date]:
@@ -110,23 +135,56 @@ def _tables_read(dimensions: Sequence[Dimension]) -> set[str]:
     return {table for dimension in dimensions for table in dimension.reads}
 
 
-def _starting_point(
-    sources: Sources, latest: Release, days: list[date], dimensions: Sequence[Dimension]
-) -> tuple[Release, LoadDays]:
-    """The release to build on and the days to merge into it."""
+def _rules(dimensions: Sequence[Dimension]) -> dict[str, str]:
+    return {dimension.name: type(dimension.rule).__name__ for dimension in dimensions}
+
+
+def _plan(
+    sources: Sources, store: ReleaseStore, days: Sequence[date], dimensions: Sequence[Dimension], skip_missed: bool
+) -> _Plan:
+    latest, tables = store.latest(), _tables_read(dimensions)
+    if latest.tables and latest.notes["rules"] != _rules(dimensions):
+        raise LoadError(f"{store.root} is kept with other tables or rules: {latest.notes['rules']}")
     loaded = days_loaded_by(latest)
-    if not loaded or not days or days[0] > loaded[-1]:
-        return latest, LoadDays(days, max(loaded, default=None))
+    if not loaded or not days:
+        return _Plan(latest, latest, sources.on_days(days).deliveries(tables))
     reached = loaded[-1]
-    if days[-1] < reached or any(day < reached and day not in loaded for day in days):
-        raise OutOfOrderLoadError(f"Cannot load {days[0]}: the history has already reached {reached}")
-
-    # Repeating a day redoes the whole load that it was part of. Without that load's extracts, this
-    # would undo it instead.
-    readable = sources.on_days(loaded).extract_days(_tables_read(dimensions))
-    if not readable:
-        return latest, LoadDays([day for day in days if day > reached], reached)
-    if readable != loaded:
-        raise LoadError(f"Cannot repeat {reached}: extracts that were loaded with it are gone")
-    base = latest.base()
-    return base, LoadDays(sorted({*loaded, *days}), max(days_loaded_by(base), default=None))
+    if max(days) < reached or any(day < reached and day not in loaded for day in days):
+        raise OutOfOrderLoadError(f"Cannot load {min(days)}: the history has already reached {reached}")
+
+    readable = sources.deliveries(tables, loaded[0] if min(days) <= reached else reached, max(days))
+    goal = max((day for _, day in readable if day in days), default=reached)
+    new = {(table, day) for table, day in readable if reached < day <= goal and (day in days or not skip_missed)}
+    repeated = {(table, day) for table, day in readable if day in loaded}
+    if min(days) > reached or not repeated:
+        return _Plan(latest, latest, new)
+
+    # Repeating a day redoes the whole load that it was part of. For a table whose extract is gone,
+    # that would undo the load instead.
+    used = {(table, date.fromisoformat(day)) for table, day in latest.notes.get("extracts", [])}
+    if used - repeated or set(loaded) - {day for _, day in repeated}:
+        gone = "".join(f"; {table} of {day}" for table, day in sorted(used - repeated))
+        raise ExtractGoneError(f"Cannot repeat {reached}: extracts that were loaded with it are gone{gone}")
+    return _Plan(latest, latest.base(), repeated | new)
+
+
+def _carry_out(plan: _Plan, sources: Sources, dimensions: Sequence[Dimension]) -> Release:
+    if plan.latest.tables and not plan.extracts:
+        return plan.latest
+    previous = max(days_loaded_by(plan.base), default=None)
+
+    def load_of(dimension: Dimension) -> LoadDays:
+        """Only days on which its own tables were extracted count, or their absence would pass for deletions."""
+        return LoadDays(sorted({day for table, day in plan.extracts if table in dimension.reads}), previous)
+
+    with Draft(plan.latest, plan.base) as draft, ExitStack() as shared:
+        for summary, dimension in {each.summary: each for each in dimensions if each.summary}.items():
+            if sum(each.summary is summary for each in dimensions) > 1:
+                shared.enter_context(cached(summary(sources.on_days(load_of(dimension).days))))
+        writes = (partial(write_dimension, draft, each, sources, load_of(each)) for each in dimensions)
+        run_concurrently(sources.spark, writes)
+        return draft.publish(
+            days=[day.isoformat() for day in plan.days],
+            extracts=[[table, day.isoformat()] for table, day in sorted(plan.extracts)],
+            rules=_rules(dimensions),
+        )

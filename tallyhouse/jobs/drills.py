@@ -18,7 +18,7 @@ from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sinks.releases import Draft, Release
-from tallyhouse.sinks.run_log import START
+from tallyhouse.sinks.run_log import START, SUCCESS, LogEntry, RunLog
 from tallyhouse.sinks.warehouse import Fact, Warehouse
 from tallyhouse.sources import Sources
 
@@ -38,6 +38,21 @@ class _WarehouseWithUnwritableFacts(Warehouse):
         return _UnwritableTable(self.spark, super().fact(fact).path, fact.schema)
 
 
+class _LogWithoutSuccess(RunLog):
+    def record(self, *entries: LogEntry, once_as: str | None = None) -> None:
+        if any(entry.status == SUCCESS for entry in entries):
+            raise OSError(_PLANTED_ERROR)
+        super().record(*entries, once_as=once_as)
+
+
+class WarehouseWithFailingLog(Warehouse):
+    """A warehouse in which every write of a SUCCESS row fails."""
+
+    @property
+    def run_log(self) -> RunLog:
+        return _LogWithoutSuccess(self.spark, super().run_log.path)
+
+
 def rehearse_fact_failures(sources: Sources, warehouse: Warehouse, empty_day: date, day: date) -> DataFrame:
     """Run the three fact loads for ``empty_day``, then for ``day`` with their writes made to fail.
 

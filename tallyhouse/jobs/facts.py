@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptyDayError, LoadError, describe
+from tallyhouse.errors import EmptyDayError, ExtractGoneError, LoadError, describe
 from tallyhouse.functions.dates import to_date_id
 from tallyhouse.operators.frames import cached
 from tallyhouse.plans import facts
+from tallyhouse.session import run_concurrently
+from tallyhouse.sinks.receipts import ExtractsUsed
 from tallyhouse.sinks.run_log import FAILED, SUCCESS, LogEntry
 from tallyhouse.sinks.warehouse import Fact, Warehouse
 from tallyhouse.sources import Sources
@@ -22,7 +25,8 @@ from tallyhouse.sources import Sources
 class DailyLoad:
     """Stage one day of a fact, count it, store it and log the outcome.
 
-    The texts are format strings of ``day``, ``eve`` (the day before it) and ``rows``.
+    The texts are format strings of ``day``, ``eve`` (the day before it) and ``rows``. ``supplements`` gives,
+    for some days, the extracts whose absence would leave rows poorer instead of leaving none.
     """
 
     process_name: str
@@ -30,34 +34,60 @@ class DailyLoad:
     reads: tuple[str, ...]
     stage: Callable[[Sources, date], DataFrame]
     error_prefix: str
+    supplements: Callable[[Sources, Sequence[date]], ExtractsUsed] = lambda sources, days: {}
     success_details: str | None = None
     failure_details: str | None = None
     empty_day_error: str | None = None
+    clears_empty_day: bool = False
     logs_day_only: bool = False
     logs_rows_on_failure: bool = True
 
     def run(self, sources: Sources, warehouse: Warehouse, day: date, *, append: bool = False) -> int:
-        """Store the day, leave all others alone, and return its number of rows.
+        """Store the day with its SUCCESS row, leave all other days alone, and return its number of rows.
 
-        The day's earlier rows are replaced, even by none, so a rerun is harmless; with ``append``
-        they stay. On any error the fact is unchanged, FAILED is logged and :class:`LoadError` raised.
+        The day's earlier rows are replaced, so a rerun is harmless; with ``append`` they stay. They also
+        stay if nothing was staged, unless the load ``clears_empty_day``, and the rerun is refused if an
+        extract that went into them is gone. On any error, even in logging the success, the fact keeps its
+        rows, FAILED is logged and :class:`LoadError` raised.
         """
-        table, rows = warehouse.fact(self.fact), 0
+        table, date_id, rows = warehouse.fact(self.fact), to_date_id(day), 0
         try:
-            sources.require_columns(self.reads)
+            checks = [partial(sources.require_columns, self.reads), partial(self.sign_for, sources, warehouse, [day])]
+            _, refused = run_concurrently(sources.spark, checks)
             with cached(self.stage(sources.on_days([day]), day)) as staged:
                 rows = staged.count()
                 if rows == 0 and self.empty_day_error:
                     raise EmptyDayError(_fill_in(self.empty_day_error, day, rows))
-                table.write_day(to_date_id(day), staged, rows, append=append)
+                if rows and refused:
+                    raise refused[day]
+                with table.restored_on_error(date_id):
+                    table.write_day(date_id, staged, rows, append=append)
+                    if rows == 0 and self.clears_empty_day and not append:
+                        table.clear_day(date_id)
+                    warehouse.run_log.record(self.success(day, rows))
         except Exception as error:
-            warehouse.run_log.record(self.failure(day, rows, describe(error)))
-            if isinstance(error, EmptyDayError):
+            raised = error if isinstance(error, EmptyDayError) else LoadError(f"{self.error_prefix}: {describe(error)}")
+            try:
+                warehouse.run_log.record(self.failure(day, rows, describe(error)))
+            except Exception as log_error:
+                raised.add_note(f"The failure could not be logged: {describe(log_error)}")
+            if raised is error:
                 raise
-            raise LoadError(f"{self.error_prefix}: {describe(error)}") from error
-        warehouse.run_log.record(self.success(day, rows))
+            raise raised from error
         return rows
 
+    def sign_for(self, sources: Sources, warehouse: Warehouse, days: Sequence[date]) -> dict[date, ExtractGoneError]:
+        """Note the supplements about to go into these days. Gives an error for each stored day that has lost one."""
+        receipts, available = warehouse.receipts(self.fact), self.supplements(sources, days)
+        lost = receipts.missing_from(available)
+        stored = warehouse.fact(self.fact).row_counts(map(to_date_id, lost)) if lost else {}
+        receipts.record(available)
+        return {
+            day: ExtractGoneError(f"Cannot repeat {day}: its extract of {' and '.join(tables)} is gone")
+            for day, tables in lost.items()
+            if to_date_id(day) in stored
+        }
+
     def success(self, day: date, rows: int) -> LogEntry:
         """The log entry for a day that was stored."""
         details = _fill_in(self.success_details, day, rows)
@@ -87,8 +117,18 @@ def stage_loans(extracts: Sources) -> DataFrame:
 
 
 def _stage_payments(extracts: Sources, day: date) -> DataFrame:
-    of_the_day = extracts["payments"].where(F.col("transaction_date") == day)
-    return facts.payment_facts(of_the_day, extracts["partner_banks"])
+    known_banks = extracts.on_all_days()["partner_banks"].where(F.col("extract_date") <= day)
+    return facts.payment_facts(extracts["payments"].where(F.col("transaction_date") == day), known_banks)
+
+
+def _products_of_the_day(sources: Sources, days: Sequence[date]) -> ExtractsUsed:
+    delivered = sources.on_days(days).deliveries(["loans", "deposits"])
+    return {day: {table: day for table in ("loans", "deposits") if (table, day) in delivered} for day in days}
+
+
+def _banks_of_the_time(sources: Sources, days: Sequence[date]) -> ExtractsUsed:
+    delivered = sorted(sources.on_all_days().deliveries(["partner_banks"]))
+    return {day: {table: extracted for table, extracted in delivered if extracted <= day} for day in days}
 
 
 # The process names and texts below are those that monitoring of the run log matches on.
@@ -98,6 +138,7 @@ BALANCE_LOAD = DailyLoad(
     reads=("bank_accounts", "loans", "deposits", "account_types"),
     stage=lambda extracts, day: stage_balances(extracts),
     error_prefix="Account balance load failed",
+    supplements=_products_of_the_day,
     success_details="Loaded account balances for {day} | Accounts: {rows}",
     failure_details="Failed loading account balances for {day}",
     empty_day_error="No account balance data found for date: {day}",
@@ -118,7 +159,12 @@ PAYMENT_LOAD = DailyLoad(
     reads=("payments", "partner_banks"),
     stage=_stage_payments,
     error_prefix="Payment fact load failed",
+    supplements=_banks_of_the_time,
     logs_rows_on_failure=False,
 )
+"""Countries come from the newest extract of banks on or before the day, so it runs on any day."""
+
+PAYMENT_RELOAD = replace(PAYMENT_LOAD, clears_empty_day=True)
+"""For correcting a day by hand: if none of its payments stands any more, the day is emptied."""
 
 DAILY_LOADS = (BALANCE_LOAD, LOAN_LOAD, PAYMENT_LOAD)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
 from tallyhouse.jobs.dimensions import days_loaded_by
-from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2, detect_changes, history_diff
+from tallyhouse.operators.scd2 import (
+    VALID_FROM,
+    VALID_UNTIL,
+    Scd2,
+    apply_changes,
+    detect_changes,
+    history_diff,
+    version_changes,
+)
 from tallyhouse.operators.skew import distinct_rows_of
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.sinks.releases import Draft, Release, ReleaseStore
@@ -22,8 +30,9 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
     """Make a history what it would be had the extract of ``day`` come in its turn.
 
     Only keys whose late row differs from the version stored for that day are rebuilt, and only from
-    that day on, so the later extracts must still be readable. Returns the corrections, as
-    :func:`history_diff` gives them. Applying an extract a second time finds none and publishes nothing.
+    that day on, so the later extracts must still be readable. Folders of ended versions are rewritten
+    only if one of theirs changes. Returns the corrections, as :func:`history_diff` gives them. Applying
+    an extract a second time finds none and publishes nothing.
     """
     rule, latest = dimension.rule, store.latest()
     if type(rule) is not Scd2 or latest.tables.keys() != {dimension.name}:
@@ -40,21 +49,34 @@ def apply_late_extract(sources: Sources, store: ReleaseStore, dimension: Dimensi
     compared = detect_changes(believed, dimension.stage(sources.on_days([day])), rule)
     affected, count = scratch.keep_counted(compared.where(F.col("change_kind") != "UNCHANGED").select(key))
 
-    as_stored = history.join(affected, key, "left_semi")
+    as_stored = scratch.keep(history.join(affected, key, "left_semi"))
     earlier_versions = as_stored.where(F.col(VALID_FROM) < day).drop(VALID_UNTIL)
     replayed = distinct_rows_of(dimension.stage(sources.on_days(to_replay)), affected)
     rebuilt = scratch.keep(replace(rule, has_copies=False).merge(None, replayed.unionByName(earlier_versions)))
 
     days = loaded.union(to_replay)
     if count or days != loaded:
+        changes = scratch.keep(version_changes(as_stored, rebuilt, key))
+        unchanged = _unchanged_folders(latest, dimension.name, changes.select(*key, VALID_FROM))
+        rewritten = latest.read_folders(dimension.name, latest.folders(dimension.name).keys() - unchanged)
         # Ended versions change too, so the repaired history builds on no earlier release.
         with Draft(latest, base=store.release(0)) as draft:
-            repaired = rebuilt.unionByName(history.join(affected, key, "left_anti"))
-            draft.write(dimension.name, repaired, rule.is_settled())
+            draft.write(dimension.name, apply_changes(rewritten, changes, key), rule.is_settled())
+            draft.adopt(dimension.name, unchanged)
             draft.publish(days=sorted(map(date.isoformat, days)), rules=latest.notes["rules"])
     return history_diff(as_stored, rebuilt, key)
 
 
+def _unchanged_folders(release: Release, name: str, changed_versions: DataFrame) -> set[str]:
+    settled = release.tables[name].settled.keys()
+    if not settled:
+        return set()
+    folder = F.regexp_extract("_metadata.file_path", "(data(?:/[^/]+){3})/[^/]+$", 1).alias("folder")
+    located = release.read_folders(name, settled).select(*changed_versions.columns, folder)
+    touched = located.join(changed_versions, changed_versions.columns, "left_semi").select("folder").distinct()
+    return settled - {folder for (folder,) in touched.collect()}
+
+
 def _all_days_loaded(release: Release) -> set[date]:
     days = set()
     while release.number:

@@ -6,14 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs.dimensions import load_dimensions
-from tallyhouse.jobs.facts import DAILY_LOADS
+from tallyhouse.jobs.facts import DAILY_LOADS, PAYMENT_LOAD
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
-from tallyhouse.sources import Sources
+from tallyhouse.sources.tables import EXTRACTED_TABLES, Sources
 
 
 def run_nightly(
@@ -22,13 +24,43 @@ def run_nightly(
     source_dir: str,
     warehouse_dir: str,
     dimensions: Sequence[Dimension] = ALL_DIMENSIONS,
+    *,
+    expect_extracts: bool = False,
 ) -> Warehouse:
+    """Run :func:`run_all_loads` for ``day``, or only the payment load if no table was extracted that day.
+
+    With ``expect_extracts`` all four loads run regardless, so that a missing delivery fails the night.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    if expect_extracts or _may_have_extracts(sources, day):
+        run_all_loads(sources, warehouse, day, dimensions)
+    else:
+        PAYMENT_LOAD.run(sources, warehouse, day)
+    return warehouse
+
+
+def load_current_state(
+    sources: Sources, warehouse: Warehouse, day: date, dimensions: Sequence[Dimension] = ALL_DIMENSIONS
+) -> None:
+    """Run :func:`run_all_loads` on operational tables that have no ``extract_date``, dating what they hold ``day``."""
+    run_all_loads(sources.as_state_of(day), warehouse, day, dimensions)
+
+
+def run_all_loads(
+    sources: Sources, warehouse: Warehouse, day: date, dimensions: Sequence[Dimension] = ALL_DIMENSIONS
+) -> None:
     """Run the dimension load and the three fact loads for ``day``.
 
     Facts carry business keys and read no dimension, so the four jobs run side by side. One that
     fails does not stop the others; its error is raised once they have all ended.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     fact_loads = [partial(load.run, sources, warehouse, day) for load in DAILY_LOADS]
-    run_concurrently(spark, [partial(load_dimensions, sources, warehouse, [day], dimensions), *fact_loads])
-    return warehouse
+    run_concurrently(sources.spark, [partial(load_dimensions, sources, warehouse, [day], dimensions), *fact_loads])
+
+
+def _may_have_extracts(sources: Sources, day: date) -> bool:
+    try:
+        return bool(sources.deliveries(EXTRACTED_TABLES, day, day))
+    except (PySparkException, Py4JJavaError):
+        # The loads that need the unreadable table will log and raise this, and the others can still run.
+        return True

@@ -7,15 +7,16 @@ the job stored there. To keep a warehouse from day to day, call the jobs themsel
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from contextlib import suppress
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import UnreadableDatesError
+from tallyhouse.errors import EmptyDayError, UnreadableDatesError
 from tallyhouse.functions.dates import to_date_id
 from tallyhouse.functions.money import total
-from tallyhouse.jobs import backfill, catch_up, derived_tables, drills, quarantine, summaries
+from tallyhouse.jobs import backfill, catch_up, derived_tables, drills, erasure, inferred_members, quarantine, summaries
 from tallyhouse.jobs import dimensions as dimension_load
 from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, PAYMENT_LOAD, DailyLoad
 from tallyhouse.jobs.nightly import run_nightly
@@ -25,6 +26,7 @@ from tallyhouse.plans import dimensions
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.releases import Release
+from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sources import Sources
 
 BUSINESS_DAY = date(2025, 1, 15)
@@ -54,15 +56,15 @@ def _sizes_after_loading(spark: SparkSession, source_dir: str, tables: Sequence[
     return summaries.dimension_sizes(warehouse.dimensions.latest())
 
 
-def _stored_day(spark: SparkSession, source_dir: str, load: DailyLoad, day: date) -> DataFrame:
-    warehouse = Warehouse.throwaway(spark)
-    load.run(Sources(spark, source_dir), warehouse, day)
+def _stored_day(sources: Sources, load: DailyLoad, day: date) -> DataFrame:
+    warehouse = Warehouse.throwaway(sources.spark)
+    load.run(sources, warehouse, day)
     return warehouse.fact(load.fact).read([to_date_id(day)])
 
 
 def nightly_warehouse_load(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """Run the dimension job and the three fact jobs for one day, and return the run log."""
-    warehouse = run_nightly(spark, day, source_dir, Warehouse.throwaway(spark).root)
+    warehouse = run_nightly(spark, day, source_dir, Warehouse.throwaway(spark).root, expect_extracts=True)
     return warehouse.run_log.read().select("process_name", "status", "records_processed", "error_message", "details")
 
 
@@ -83,7 +85,7 @@ def dimension_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
     attempts = []
     for day in sources.extract_days(["crm_customers"]):
         try:
-            dimension_load.load_dimensions(sources, warehouse, [day], tables, strict=True)
+            dimension_load.load_dimensions(sources, warehouse, [day], tables, strict=True, skip_missed=True)
             status, bad_rows = "LOADED", 0
         except UnreadableDatesError as error:
             status, bad_rows = "FAILED", error.bad_rows
@@ -101,24 +103,25 @@ def dimension_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer versions that the newest extract expired (UPDATE) and added (INSERT)."""
+    """The whole customer versions that the newest extract expired (UPDATE) and added (INSERT)."""
     release = _load_all_extracts(spark, source_dir, dimensions.CUSTOMER)
     return dimension_load.changes_made_by(release, dimensions.CUSTOMER)
 
 
 def load_fact_account_balance(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """Snapshot every account alive on the day, with accrued interest and status."""
-    return _stored_day(spark, source_dir, BALANCE_LOAD, day)
+    return _stored_day(Sources(spark, source_dir), BALANCE_LOAD, day)
 
 
 def load_fact_loans(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
-    """Snapshot every loan that has an account on the day."""
-    return _stored_day(spark, source_dir, LOAN_LOAD, day)
+    """Snapshot every loan that has an account on the day, and return the rows without the loans' ids."""
+    return _stored_day(Sources(spark, source_dir), LOAN_LOAD, day).drop("loan_id")
 
 
 def load_fact_payments(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
-    """Store the day's completed payments, with the country of each counterparty's bank."""
-    return _stored_day(spark, source_dir, PAYMENT_LOAD, day)
+    """Store the day's completed payments, with the country of each counterparty's bank in that day's extract."""
+    sources = Sources(spark, source_dir)
+    return _stored_day(sources.using(partner_banks=sources.on_days([day])["partner_banks"]), PAYMENT_LOAD, day)
 
 
 def load_failure_audit(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
@@ -157,6 +160,38 @@ def resume_missed_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def warehouse_catch_up(spark: SparkSession, source_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
+    """Backfill through ``day``, run the next two nights, catch up on all later days, and return control totals."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.throwaway(spark)
+    catch_up.load_pending_days(sources, warehouse, through=day)
+    for nights in (1, 2):
+        # A night without living accounts is logged as FAILED for balances, and has loaded all the rest.
+        with suppress(EmptyDayError):
+            run_nightly(spark, day + timedelta(days=nights), source_dir, warehouse.root)
+    catch_up.load_pending_days(sources, warehouse)
+    return summaries.daily_control_totals(warehouse)
+
+
+def inferred_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the whole warehouse, add placeholders for the keys that facts use too early, and return those."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.throwaway(spark)
+    backfill.backfill_together(sources, warehouse, dimensions.ALL_DIMENSIONS, backfill.FACT_BACKFILLS)
+    return inferred_members.stored_placeholders(inferred_members.infer_members(warehouse))
+
+
+def erase_departed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store customers, addresses and payments, erase the departed, and count everyone's details before and after."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.throwaway(spark)
+    backfill.backfill_together(
+        sources, warehouse, (dimensions.CUSTOMER, dimensions.ADDRESS), [backfill.backfill_payments]
+    )
+    scratch = Scratch(spark, "erasure-audit")
+    before = scratch.keep(erasure.personal_values(warehouse))
+    departed = scratch.keep(erasure.departed_customers(sources["crm_customers"]))
+    erasure.erase_customers(warehouse, departed)
+    return summaries.erasure_effect(before, departed, erasure.personal_values(warehouse))
+
+
 def payment_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the completed payments, and return those set aside, with their reason."""
     release = quarantine.validate_payments(Sources(spark, source_dir), Warehouse.throwaway(spark))

@@ -139,7 +139,7 @@ SCD2_SURROGATE_KEYS = f"""
     FROM (SELECT *, row_number() OVER (ORDER BY valid_from, source_type, source_id) AS address_key FROM ({DIM_ADDRESS}))
     WINDOW owner AS (PARTITION BY source_id, source_type ORDER BY valid_from)"""
 
-_HISTORIES = {
+HISTORIES = {
     "dim_address": ("(source_id, source_type)", DIM_ADDRESS),
     "dim_customer": ("customer_id", DIM_CUSTOMER),
     "dim_account": ("account_id", DIM_ACCOUNT),
@@ -166,7 +166,7 @@ def _dimension_sizes(**replacements: str) -> str:
         f"""
     SELECT '{name}', count(*), count(DISTINCT {key}), count(*) FILTER (valid_until = {OPEN}), max(valid_from)
     FROM ({replacements.get(name, versions)})"""
-        for name, (key, versions) in _HISTORIES.items()
+        for name, (key, versions) in HISTORIES.items()
     )
     return " UNION ALL ".join([calendar, *histories])
 
@@ -177,14 +177,17 @@ def _ids_in_use(code_id: str, key: str) -> str:
     SELECT {code_id} AS {key}, min(extract_date) AS valid_from, {OPEN} AS valid_until FROM crm_customers GROUP BY 1"""
 
 
+_EITHER_SPELLING = decoded("risk_category", codes.RISK_CATEGORY_IDS | {"VERYHIGH": 4}, codes.UNKNOWN_CODE_ID)
+
 LOAD_DIMENSIONS = _dimension_sizes()
 LOAD_DIMENSIONS_REPAIRED = _dimension_sizes(
+    dim_customer=DIM_CUSTOMER.replace(RISK_ID, _EITHER_SPELLING),
     dim_account=SCD2_STABLE_ACCOUNTS,
     dim_employees=SCD2_STABLE_EMPLOYEES,
     dim_branch=stable_history(*_BRANCHES),
     dim_departments=stable_history(*_DEPARTMENTS),
     dim_customer_type=_ids_in_use(TYPE_ID, "customer_type_id"),
-    dim_risk_category=_ids_in_use(RISK_ID, "risk_category_id"),
+    dim_risk_category=_ids_in_use(_EITHER_SPELLING, "risk_category_id"),
 )
 
 
@@ -209,8 +212,7 @@ DIMENSION_LOAD_ROLLBACK = f"""
     FROM attempts"""
 
 DIMENSION_LOAD_CHANGES = f"""
-    SELECT customer_id, valid_from, if(valid_from = newest, 'INSERT', 'UPDATE') AS action,
-        if(valid_from = newest, NULL, {OPEN}) AS old_valid_until, valid_until AS new_valid_until
+    SELECT if(valid_from = newest, 'INSERT', 'UPDATE') AS action, * EXCLUDE (newest)
     FROM (SELECT *, (SELECT max(extract_date) FROM crm_customers) AS newest FROM ({DIM_CUSTOMER}))
     WHERE newest IN (valid_from, valid_until + 1)"""
 
@@ -235,18 +237,18 @@ BACKFILL_FACT_LOANS = f"""
     FROM {LOANS_WITH_ACCOUNTS}"""
 
 
-def _payment_fact(bank_day: str) -> str:
+def payment_fact(bank_day: str) -> str:
+    """The payment fact, with countries from the banks extracted on ``bank_day``, which may depend on the payment."""
     return f"""
     SELECT payment_id, {date_id("transaction_date")} AS date_id, customer_id, account_id, branch_id, channel_id,
         country_id, payment_type_id AS pmnt_type_id, counterparty_bank_id AS counterprty_bnk_id,
         counterparty_name AS counterprty_name, counterparty_account AS counterprty_accnt, amount, commission
-    FROM {BOOKED}
-    LEFT JOIN (SELECT DISTINCT * FROM partner_banks WHERE extract_date = {bank_day})
-        ON bank_id = counterparty_bank_id"""
+    FROM (SELECT *, {bank_day} AS bank_day FROM {BOOKED})
+    LEFT JOIN (SELECT DISTINCT * FROM partner_banks) ON bank_id = counterparty_bank_id AND extract_date = bank_day"""
 
 
-BACKFILL_FACT_PAYMENTS = _payment_fact("(SELECT max(extract_date) FROM partner_banks)")
-LOAD_FACT_PAYMENTS = _payment_fact("DATE '2025-01-15'") + " WHERE date_id = 20250115"
+BACKFILL_FACT_PAYMENTS = payment_fact("(SELECT max(extract_date) FROM partner_banks)")
+LOAD_FACT_PAYMENTS = payment_fact("DATE '2025-01-15'") + " WHERE date_id = 20250115"
 LOAD_FACT_ACCOUNT_BALANCE = f"{BACKFILL_FACT_ACCOUNT_BALANCE} WHERE date_id = 20250115"
 LOAD_FACT_LOANS = f"SELECT * EXCLUDE (loan_id) FROM ({BACKFILL_FACT_LOANS}) WHERE date_id = 20250115"
 
@@ -300,6 +302,67 @@ RESUME_MISSED_SNAPSHOTS = f"""
         FROM etl_log l WHERE l.process_name = s.process_name AND status = 'SUCCESS' AND details LIKE proof)
     GROUP BY ALL"""
 
+_PAYMENTS_AS_LOADED = payment_fact(
+    "(SELECT max(extract_date) FROM partner_banks WHERE extract_date <= transaction_date)"
+)
+
+STORED_ROWS = f"""
+    SELECT 'fact_payments' AS table_name, date_id, country_id, NULL::BIGINT AS currency_id, amount,
+        NULL::DATE AS valid_until FROM ({_PAYMENTS_AS_LOADED})
+    UNION ALL SELECT 'fact_loans', date_id, NULL, currency_id, initial_loan_amount, NULL FROM ({BACKFILL_FACT_LOANS})
+    UNION ALL SELECT 'fact_account_balance', date_id, NULL, currency_id, current_balance, NULL
+    FROM ({BACKFILL_FACT_ACCOUNT_BALANCE})""" + "".join(
+    f" UNION ALL SELECT '{name}', {date_id('valid_from')}, NULL, NULL, NULL, valid_until FROM ({versions})"
+    for name, (_, versions) in HISTORIES.items()
+)
+
+WAREHOUSE_CATCH_UP = f"""
+    SELECT table_name, date_id, country_id, currency_id, count(*) AS row_count, {total("amount")} AS amount
+    FROM ({STORED_ROWS}) GROUP BY ALL"""
+
+_FACT_COLUMN_OF = {
+    "dim_customer": "customer_id",
+    "dim_account": "account_id",
+    "dim_branch": "branch_id",
+    "dim_currency": "currency_id",
+    "dim_country": "country_id",
+    "dim_pmnt_channel": "channel_id",
+    "dim_pmnt_type": "pmnt_type_id",
+    "dim_bank": "counterprty_bnk_id",
+    "dim_employees": "loan_officer_id",
+    "dim_interest_type": "interest_id",
+}
+
+INFERRED_DIMENSION_MEMBERS = f"""
+    WITH all_facts AS MATERIALIZED (
+        SELECT *, strptime(date_id::TEXT, '%Y%m%d')::DATE AS day FROM (
+            FROM ({BACKFILL_FACT_PAYMENTS}) UNION ALL BY NAME FROM ({BACKFILL_FACT_LOANS})
+            UNION ALL BY NAME FROM ({BACKFILL_FACT_ACCOUNT_BALANCE})))""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dimension, {column} AS member_id, min(day) AS valid_from,
+        coalesce(min(known) - 1, {OPEN}) AS valid_until, count(*) AS fact_rows
+    FROM all_facts
+    LEFT JOIN (SELECT {HISTORIES[name][0]} AS id, min(valid_from) AS known FROM ({HISTORIES[name][1]}) GROUP BY 1)
+        ON id = {column}
+    WHERE {column} IS NOT NULL AND (known IS NULL OR known > day) GROUP BY {column}"""
+    for name, column in _FACT_COLUMN_OF.items()
+)
+
+ERASE_DEPARTED_CUSTOMERS = f"""
+    WITH details AS (
+        SELECT 'dim_customer' AS table_name, customer_id, list_count([name, surname, cnp_cui]) AS held
+        FROM ({DIM_CUSTOMER})
+        UNION ALL SELECT 'dim_address', source_id, list_count([street, street_nr, apt::TEXT])
+        FROM ({DIM_ADDRESS}) WHERE source_type = 'CUST'
+        UNION ALL SELECT 'fact_payments', customer_id, list_count([counterprty_name, counterprty_accnt])
+        FROM ({BACKFILL_FACT_PAYMENTS})),
+    gone AS (
+        SELECT customer_id FROM crm_customers
+        EXCEPT SELECT customer_id FROM crm_customers WHERE extract_date = (SELECT max(extract_date) FROM crm_customers))
+    SELECT table_name, customer_id, count(is_gone) > 0 AS departed, count(*) AS row_count,
+        sum(held)::BIGINT AS values_before, if(departed, 0, values_before) AS values_after
+    FROM details LEFT JOIN (SELECT *, true AS is_gone FROM gone) USING (customer_id) GROUP BY table_name, customer_id"""
+
 PAYMENT_QUARANTINE = f"""
     SELECT DISTINCT payment_id, transaction_date, p.account_id, p.customer_id, amount,
         CASE WHEN coalesce(year(transaction_date), 0) NOT BETWEEN 2020 AND 2030 THEN 'BAD_DATE'

@@ -3,16 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_key, to_date_id
 from tallyhouse.functions.money import total
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, is_open
+from tallyhouse.plans import facts
 from tallyhouse.plans.dimensions import DATE, HISTORY_DIMENSIONS, Dimension
+from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.releases import Release
 
+_CONTROL_COLUMNS = ("date_id", "is_open", "country_id", "currency_id", "amount")
+
+# Each fact, the column by which its totals are broken down, and its main amount.
+_FACT_MEASURES = (
+    (facts.ACCOUNT_BALANCES, "currency_id", "current_balance"),
+    (facts.LOANS, "currency_id", "initial_loan_amount"),
+    (facts.PAYMENTS, "country_id", "amount"),
+)
+
+
+class ControlTotal(NamedTuple):
+    """A table's rows, its open versions, and the sum of its main amount."""
+
+    rows: int = 0
+    open_rows: int = 0
+    amount: Decimal = Decimal(0)
+
 
 def dimension_sizes(release: Release) -> DataFrame:
     """Rows, business keys, open versions and the newest start of the calendar and each history."""
@@ -62,6 +85,56 @@ def merge_effect(before: DataFrame, added: DataFrame, after: DataFrame) -> DataF
     )
 
 
+def erasure_effect(before: DataFrame, departed: DataFrame, after: DataFrame) -> DataFrame:
+    """Per table and customer, null included: whether they departed, and their personal values before and after."""
+    key = F.struct("table_name", "customer_id").alias("key")
+    return (
+        after.select(key, "row_count", F.col("values").alias("values_after"))
+        .join(before.select(key, F.col("values").alias("values_before")), "key", "full")
+        .join(departed.withColumn("departed", F.lit(True)), F.col("key.customer_id") == F.col("customer_id"), "left")
+        .fillna(False, ["departed"])
+        .select("key.*", "departed", "row_count", "values_before", "values_after")
+    )
+
+
+def stacked_tables(warehouse: Warehouse) -> DataFrame:
+    """Every row of the histories and facts, reduced to what control totals need.
+
+    That is its ``table_name``, ``date_id`` (a version's first day), ``is_open``, a payment's ``country_id``,
+    a snapshot's ``currency_id``, and its main ``amount``.
+    """
+    release = warehouse.dimensions.latest()
+    tables = {
+        each.name: release.read(each.name).select(date_key(VALID_FROM).alias("date_id"), is_open().alias("is_open"))
+        for each in HISTORY_DIMENSIONS
+        if each.name in release.tables
+    }
+    for fact, group, amount in _FACT_MEASURES:
+        tables[fact.name] = warehouse.fact(fact).read().select("date_id", group, F.col(amount).alias("amount"))
+
+    def conformed(name: str, rows: DataFrame) -> DataFrame:
+        columns = (column if column in rows.columns else f"NULL AS {column}" for column in _CONTROL_COLUMNS)
+        return rows.selectExpr(f"'{name}' AS table_name", *columns)
+
+    stacked = union_all(conformed(name, rows) for name, rows in tables.items())
+    return stacked.withColumn("is_open", F.col("is_open").eqNullSafe(True))
+
+
+def daily_control_totals(warehouse: Warehouse) -> DataFrame:
+    """Rows and amount of each history and fact, per day, country and currency."""
+    groups = stacked_tables(warehouse).groupBy("table_name", "date_id", "country_id", "currency_id")
+    return groups.agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
+
+
+def control_totals(warehouse: Warehouse, day: date | None = None) -> dict[str, ControlTotal]:
+    """The totals of each history and fact as they stand now, empty ones too: of all rows, or those dated ``day``."""
+    rows = stacked_tables(warehouse)
+    counted = rows if day is None else rows.where(F.col("date_id") == to_date_id(day))
+    found = counted.groupBy("table_name").agg(F.count("*"), F.count_if("is_open"), total("amount")).collect()
+    names = [*(each.name for each in HISTORY_DIMENSIONS), *(fact.name for fact, _, _ in _FACT_MEASURES)]
+    return dict.fromkeys(names, ControlTotal()) | {name: ControlTotal(*totals) for name, *totals in found}
+
+
 def _stacked_versions(release: Release, dimensions: Sequence[Dimension]) -> DataFrame:
     return union_all(
         release.read(each.name).selectExpr(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2
+from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, Scd2, ends_on
 from tallyhouse.operators.skew import lookup_join
 
 
@@ -15,6 +15,12 @@ def versions_of(extracts: DataFrame, key: str, *columns: Column | str) -> DataFr
     return Scd2((key,)).merge(None, staged)
 
 
+def until_superseded(history: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """These columns of a stored history, each version lasting until the next, so none overlap or leave gaps."""
+    eve_of_next = F.date_sub(F.lead(VALID_FROM).over(Window.partitionBy(key).orderBy(VALID_FROM)), 1)
+    return history.select(key, *columns, VALID_FROM, ends_on(eve_of_next).alias(VALID_UNTIL))
+
+
 def join_as_of(
     rows: DataFrame,
     versions: DataFrame,

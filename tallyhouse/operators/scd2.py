@@ -213,8 +213,31 @@ def detect_changes(current: DataFrame, staged: DataFrame, rule: Scd2) -> DataFra
     )
 
 
+def version_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``action`` and all columns of each version, known by its key and ``valid_from``, that differs in anything.
+
+    An INSERT or UPDATE has the version as it is ``after``, and a DELETE as it was ``before``.
+    """
+    version, whole = [*key, VALID_FROM], F.struct(*after.columns)
+    old, new = F.col("_old"), F.col("_new")
+    action = F.when(old.isNull(), "INSERT").when(new.isNull(), "DELETE").otherwise("UPDATE")
+    return (
+        before.select(*version, whole.alias("_old"))
+        .join(after.select(*version, whole.alias("_new")), version, "full")
+        .where(~old.eqNullSafe(new))
+        .select(action.alias("action"), F.coalesce(new, old).alias("_version"))
+        .select("action", "_version.*")
+    )
+
+
+def apply_changes(history: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The history after these :func:`version_changes`. Applying them again changes nothing more."""
+    untouched = history.join(changes, [*key, VALID_FROM], "left_anti").select(history.columns)
+    return untouched.unionByName(changes.where(F.col("action") != "DELETE").drop("action"))
+
+
 def history_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The versions that differ between two states of a history.
+    """The versions whose validity differs between two states of a history.
 
     Gives the key, ``valid_from``, the ``action`` (INSERT, UPDATE or DELETE) that leads from one state
     to the other, and the version's ``old_valid_until`` and ``new_valid_until``.

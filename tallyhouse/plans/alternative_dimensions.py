@@ -17,10 +17,13 @@ from tallyhouse.plans.dimensions import (
     ADDRESS,
     ADDRESS_COLUMNS,
     ALL_DIMENSIONS,
+    CUSTOMER,
     CUSTOMER_TYPE,
     FROM_EXTRACT_DATE,
     RISK_CATEGORY,
     Dimension,
+    customer_summary,
+    stage_customers,
     stage_employees,
 )
 from tallyhouse.sources import Sources
@@ -36,6 +39,15 @@ def _stage_by_tax_number(sources: Sources) -> DataFrame:
     return customers.selectExpr("cnp_cui", "customer_id", "last_name", "risk_category", FROM_EXTRACT_DATE)
 
 
+def _with_one_top_risk_code(customers: DataFrame) -> DataFrame:
+    usual, *other_spellings = codes.VERY_HIGH_RISK_CODES
+    return customers.replace(other_spellings, usual, "risk_category")
+
+
+def _stage_aligned_customers(sources: Sources) -> DataFrame:
+    return stage_customers(sources.using(crm_customers=_with_one_top_risk_code(sources["crm_customers"])))
+
+
 def _aligned_lookup(
     dimension: Dimension, code: str, ids: Mapping[str, int], descriptions: Mapping[str, str], other: str
 ) -> Dimension:
@@ -44,7 +56,7 @@ def _aligned_lookup(
     def stage(sources: Sources) -> DataFrame:
         member = F.when(F.col(code).isin(*ids), F.col(code)).otherwise("OTHER").alias(code)
         return (
-            sources["crm_customers"]
+            _with_one_top_risk_code(customer_summary(sources))
             .select(member, "extract_date")
             .distinct()
             .select(
@@ -59,6 +71,8 @@ def _aligned_lookup(
 
 
 def _repaired(dimension: Dimension) -> Dimension:
+    if dimension is CUSTOMER:
+        return replace(dimension, stage=_stage_aligned_customers)
     if dimension is CUSTOMER_TYPE:
         labels = codes.CUSTOMER_TYPE_DESCRIPTIONS
         return _aligned_lookup(dimension, "customer_type", codes.CUSTOMER_TYPE_IDS, labels, codes.OTHER_CUSTOMER_TYPE)

@@ -22,12 +22,16 @@ ADDRESS_COLUMNS = ("country_id", "region", "city", "street", "street_nr", "coale
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table of the dimension load. ``stage`` turns the extracts that it ``reads`` into its rows."""
+    """A table of the dimension load. ``stage`` turns the extracts that it ``reads`` into its rows.
+
+    If several tables stage from the same ``summary`` of the extracts, a load computes that only once.
+    """
 
     name: str
     reads: tuple[str, ...]
     stage: Callable[[Sources], DataFrame]
     rule: MergeRule
+    summary: Callable[[Sources], DataFrame] | None = None
 
     def history(self, sources: Sources, load: LoadDays = LoadDays()) -> DataFrame:
         """The table that loading every extract of ``sources`` gives, without storing it."""
@@ -97,15 +101,20 @@ def stage_customers(sources: Sources) -> DataFrame:
     return sources["crm_customers"].select("customer_id", *customer_attributes(), F.expr(FROM_EXTRACT_DATE))
 
 
+def customer_summary(sources: Sources) -> DataFrame:
+    """Each extract's combinations of codes, and its unreadable identity-check dates, from one narrow scan."""
+    unreadable = F.when(is_unreadable_date(F.col("kyc_date")), F.struct("customer_id", "kyc_date")).alias("unreadable")
+    return sources["crm_customers"].select("customer_type", "risk_category", unreadable, "extract_date").distinct()
+
+
 def unreadable_kyc_dates(sources: Sources) -> DataFrame:
     """The customer rows whose identity-check date was delivered but is not a date."""
-    unreadable = sources["crm_customers"].where(is_unreadable_date(F.col("kyc_date")))
-    return unreadable.select("customer_id", "kyc_date", "extract_date").distinct()
+    return customer_summary(sources).where("unreadable IS NOT NULL").select("unreadable.*", "extract_date").distinct()
 
 
 def _stage_codes_in_use(sources: Sources, code: str, descriptions: Mapping[str, str], other: str) -> DataFrame:
     """A lookup made of each extract's distinct codes. Ids are ranks, so a new code can shift them."""
-    in_use = sources["crm_customers"].select(code, "extract_date").distinct()
+    in_use = customer_summary(sources).select(code, "extract_date").distinct()
     return in_use.select(
         code_rank(code, "extract_date").alias(f"{code}_id"),
         title_case(F.col(code)).alias(f"{code}_name"),
@@ -184,14 +193,14 @@ def stage_banks(sources: Sources) -> DataFrame:
     return banks.selectExpr("bank_id", "bank_name", "swift_code", "country_id", FROM_EXTRACT_DATE)
 
 
-def _from_code_list(name: str, source_list: str, key: str, **attributes: str) -> Dimension:
+def _from_code_list(name: str, source_list: str, key: str, *untracked: str, **attributes: str) -> Dimension:
     """The dimension of one code list; ``attributes`` maps its columns to source expressions."""
     columns = [f"{expression} AS {column}" for column, expression in {key: "code_id", **attributes}.items()]
 
     def stage(sources: Sources) -> DataFrame:
         return code_list(sources["reference_codes"], source_list).selectExpr(*columns, FROM_EXTRACT_DATE)
 
-    return Dimension(name, ("reference_codes",), stage, Scd2((key,)))
+    return Dimension(name, ("reference_codes",), stage, Scd2((key,), untracked))
 
 
 DATE = Dimension("dim_date", (), lambda sources: calendar(sources.spark), Refresh())
@@ -205,10 +214,18 @@ CUSTOMER = Dimension(
     "dim_customer", ("crm_customers",), stage_customers, Scd2(("customer_id",), untracked=("address_id",))
 )
 CUSTOMER_TYPE = Dimension(
-    "dim_customer_type", ("crm_customers",), stage_customer_types, Scd2(("customer_type_id",), has_copies=False)
+    "dim_customer_type",
+    ("crm_customers",),
+    stage_customer_types,
+    Scd2(("customer_type_id",), has_copies=False),
+    customer_summary,
 )
 RISK_CATEGORY = Dimension(
-    "dim_risk_category", ("crm_customers",), stage_risk_categories, Scd2(("risk_category_id",), has_copies=False)
+    "dim_risk_category",
+    ("crm_customers",),
+    stage_risk_categories,
+    Scd2(("risk_category_id",), has_copies=False),
+    customer_summary,
 )
 ACCOUNT = Dimension("dim_account", ("bank_accounts",), stage_accounts, EndDatedScd2(("account_id",)))
 EMPLOYEES = Dimension("dim_employees", ("employees",), stage_employees, EndDatedScd2(("employee_id",)))
@@ -226,11 +243,12 @@ PAYMENT_TYPE = _from_code_list(
     pmnt_type_name="code_name",
     pmnt_type_description="code_description",
 )
-# No source delivers the rate yet, so its column stays null and never starts a version.
+# No source delivers the rate yet, so its column stays null. It is untracked.
 INTEREST_TYPE = _from_code_list(
     "dim_interest_type",
     "INTEREST_TYPE",
     "intrst_type_id",
+    "intrst_percent",
     intrst_type_code="code_value",
     intrst_percent="CAST(NULL AS decimal(9,4))",
     intrst_period="code_description",
@@ -238,7 +256,9 @@ INTEREST_TYPE = _from_code_list(
 CURRENCY = _from_code_list(
     "dim_currency", "CURRENCY", "currency_id", currency_code="code_value", currency_name="code_name"
 )
-UNREADABLE_KYC_DATES = Dimension("unreadable_kyc_dates", ("crm_customers",), unreadable_kyc_dates, Accumulate())
+UNREADABLE_KYC_DATES = Dimension(
+    "unreadable_kyc_dates", ("crm_customers",), unreadable_kyc_dates, Accumulate(), customer_summary
+)
 
 HISTORY_DIMENSIONS = (
     ADDRESS,

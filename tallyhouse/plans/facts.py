@@ -6,18 +6,21 @@ the nightly jobs, the backfills and the streams all share them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import has_category, is_alive_on, is_overdrawn
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.extracts import once
-from tallyhouse.operators.skew import HotKeys, fan_out_join, fits_broadcast, lookup_join
+from tallyhouse.operators.extracts import extract_calendar, extract_days, latest_extract, once
+from tallyhouse.operators.skew import HotKeys, fan_out_join, fits_broadcast, lookup_join, without_floods
 from tallyhouse.sinks.warehouse import Fact
 from tallyhouse.sources.schemas import AMOUNT, BIGINT, INT, TEXT, schema_of
 
 ACCOUNT_OF_THE_DAY = ("account_id", "extract_date")
+LOAN_ACCOUNT_COLUMNS = (*ACCOUNT_OF_THE_DAY, "branch_id", "currency_id", "interest_type_id", "opening_date")
 
 PAYMENTS = Fact(
     "fact_payments",
@@ -52,26 +55,29 @@ ACCOUNT_BALANCES = Fact(
     ),
 )
 
-_LOAN_COLUMNS = {
-    "date_id": INT,
-    "initial_date_id": INT,
-    "next_payment_date_id": INT,
-    "loan_officer_id": BIGINT,
-    "account_id": BIGINT,
-    "branch_id": BIGINT,
-    "currency_id": BIGINT,
-    "customer_id": BIGINT,
-    "interest_id": BIGINT,
-    "initial_loan_amount": AMOUNT,
-    "principal_paid": AMOUNT,
-    "interest_paid": AMOUNT,
-    "principal_past_due": AMOUNT,
-    "interest_past_due": AMOUNT,
-}
-LOANS = Fact("fact_loans", schema_of(**_LOAN_COLUMNS))
-
-LOAN_HISTORY = Fact("fact_loan_history", schema_of(loan_id=BIGINT, **_LOAN_COLUMNS))
-"""The loan fact with the loan's id, so that a loan can be followed from day to day."""
+LOANS = Fact(
+    "fact_loans",
+    schema_of(
+        loan_id=BIGINT,
+        date_id=INT,
+        initial_date_id=INT,
+        next_payment_date_id=INT,
+        loan_officer_id=BIGINT,
+        account_id=BIGINT,
+        branch_id=BIGINT,
+        currency_id=BIGINT,
+        customer_id=BIGINT,
+        interest_id=BIGINT,
+        initial_loan_amount=AMOUNT,
+        principal_paid=AMOUNT,
+        interest_paid=AMOUNT,
+        principal_past_due=AMOUNT,
+        interest_past_due=AMOUNT,
+    ),
+)
+
+CountryRule = Callable[[DataFrame, DataFrame], DataFrame]
+"""Adds to payments the ``country_id`` of their counterparty's bank, from some extracts of banks."""
 
 
 def is_completed() -> Column:
@@ -95,12 +101,43 @@ def booked_payments(payments: DataFrame) -> DataFrame:
     return payments.where(belongs_in_fact()).dropDuplicates(["payment_id", "transaction_date"])
 
 
-def payment_facts(payments: DataFrame, banks: DataFrame, *further_columns: str) -> DataFrame:
-    """One row per completed payment, with its counterparty's country from one extract of banks."""
-    countries = banks.selectExpr("bank_id AS counterparty_bank_id", "country_id").distinct()
+def by_latest_banks(payments: DataFrame, banks: DataFrame) -> DataFrame:
+    """The :data:`CountryRule` that uses the newest of the extracts for all payments."""
+    countries = latest_extract(banks).selectExpr("bank_id AS counterparty_bank_id", "country_id").distinct()
+    return lookup_join(payments, countries, ["counterparty_bank_id"], row_id="payment_id")
+
+
+def by_banks_of_the_time(payments: DataFrame, banks: DataFrame) -> DataFrame:
+    """The :data:`CountryRule` that uses the newest extract on or before each payment's day, if there is one."""
+    days = extract_days(banks)
+    in_force = F.sequence("extract_date", F.coalesce(F.date_sub("next_extract_date", 1), "extract_date"))
+    # One row per calendar day from the first extract to the last, which also serves all later days.
+    calendar = extract_calendar(banks.sparkSession, days).select("extract_date", F.explode(in_force).alias("_day"))
+    last_day = F.lit(max(days, default=None))
+    dated = payments.join(calendar, F.least("transaction_date", last_day) == F.col("_day"), "left")
+
+    keys = ["counterparty_bank_id", "extract_date"]
+    countries = banks.withColumnRenamed("bank_id", keys[0]).select(*keys, "country_id").distinct()
+    return lookup_join(dated, countries, keys, row_id="payment_id").drop("extract_date", "_day")
+
+
+def payment_facts(
+    payments: DataFrame, banks: DataFrame, *further_columns: str, countries: CountryRule = by_latest_banks
+) -> DataFrame:
+    """One row per completed payment, with its counterparty's country."""
     # With text columns in the row, distinct() hashes where dropDuplicates() would sort.
     booked = payments.where(belongs_in_fact()).drop("status", "posted_at").distinct()
-    return lookup_join(booked, countries, ["counterparty_bank_id"], row_id="payment_id").select(
+    return _as_payment_facts(countries(booked, banks), *further_columns)
+
+
+def payment_facts_in_ranges(payments: DataFrame, banks: DataFrame, countries: CountryRule) -> DataFrame:
+    """The rows of :func:`payment_facts` for many days. One shuffle both drops copies and groups the days."""
+    delivered = without_floods(payments.where(belongs_in_fact()).drop("status", "posted_at"), ["payment_id"])
+    return _as_payment_facts(countries(delivered, banks)).repartitionByRange("date_id", "payment_id").distinct()
+
+
+def _as_payment_facts(payments: DataFrame, *further_columns: str) -> DataFrame:
+    return payments.select(
         "payment_id",
         date_key("transaction_date").alias("date_id"),
         "customer_id",
@@ -120,7 +157,7 @@ def payment_facts(payments: DataFrame, banks: DataFrame, *further_columns: str)
 
 def loans_with_accounts(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each loan whose account is in the same day's extract, once, with that account's details."""
-    details = accounts.select(*ACCOUNT_OF_THE_DAY, "branch_id", "currency_id", "interest_type_id", "opening_date")
+    details = accounts.select(*LOAN_ACCOUNT_COLUMNS)
     return lookup_join(
         once(loans, "loan_id"), once(details, "account_id"), ACCOUNT_OF_THE_DAY, row_id="loan_id", how="inner"
     )

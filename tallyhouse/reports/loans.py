@@ -1,4 +1,7 @@
-"""Reports over the loan extracts. Each takes the source rows, repeats included."""
+"""Reports over loan ``snapshots``: one row per loan and extract day, with the details of its account.
+
+These come from the sources through ``loans_with_accounts``, or from the stored fact through ``StarSchema``.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import or_zero, share, total
 from tallyhouse.operators.extracts import transitions
-from tallyhouse.plans.facts import loans_with_accounts
 
 
-def arrears_by_officer(loans: DataFrame, accounts: DataFrame) -> DataFrame:
+def arrears_by_officer(snapshots: DataFrame) -> DataFrame:
     """Each loan officer's open principal per snapshot day and currency, and the part in arrears."""
     open_principal = or_zero("loan_amount") - or_zero("principal_paid")
     in_arrears = (F.col("principal_past_due") > 0) | (F.col("interest_past_due") > 0)
     return (
-        loans_with_accounts(loans, accounts)
-        .groupBy(date_key("extract_date").alias("date_id"), "loan_officer_id", "currency_id")
+        snapshots.groupBy(date_key("extract_date").alias("date_id"), "loan_officer_id", "currency_id")
         .agg(
             F.count("*").alias("loan_count"),
             F.count_if(in_arrears).alias("arrears_count"),
@@ -29,11 +30,10 @@ def arrears_by_officer(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def vintages(loans: DataFrame, accounts: DataFrame) -> DataFrame:
+def vintages(snapshots: DataFrame) -> DataFrame:
     """Repayment and arrears on each snapshot day, by the quarter in which the loan's account opened."""
-    opened = accounts.where(F.col("opening_date") <= F.col("extract_date"))
     return (
-        loans_with_accounts(loans, opened)
+        snapshots.where(F.col("opening_date") <= F.col("extract_date"))
         .groupBy(
             date_key("extract_date").alias("date_id"),
             F.year("opening_date").alias("vintage_year"),
@@ -65,7 +65,7 @@ def arrears_band() -> Column:
 
 
 def roll_rates(loans: DataFrame) -> DataFrame:
-    """How many loans went from each arrears band to each, or were GONE, by the next extract."""
+    """How many loans went from each arrears band to each, or were GONE, by the next extract. Rows may repeat."""
     starting_there = F.sum("key_count").over(Window.partitionBy("from_date", "from_state"))
     return transitions(loans, "loan_id", arrears_band()).select(
         "from_date",
@@ -77,10 +77,10 @@ def roll_rates(loans: DataFrame) -> DataFrame:
     )
 
 
-def repayment_flows(loans: DataFrame, accounts: DataFrame) -> DataFrame:
+def repayment_flows(snapshots: DataFrame) -> DataFrame:
     """Principal and interest collected between snapshots, from the loans' amounts paid to date."""
     in_order = Window.partitionBy("loan_id").orderBy("extract_date")
-    steps = loans_with_accounts(loans, accounts).withColumns(
+    steps = snapshots.withColumns(
         {
             "principal": F.col("principal_paid") - F.lag("principal_paid").over(in_order),
             "interest": F.col("interest_paid") - F.lag("interest_paid").over(in_order),

@@ -82,17 +82,20 @@ def corridors(payments: DataFrame, customers: DataFrame, banks: DataFrame, refer
 
 
 def cube(payments: DataFrame) -> DataFrame:
+    """The :func:`cube_of` the source's payments."""
+    axes = {"month_id": month_key("transaction_date"), "pmnt_type_id": F.col("payment_type_id")}
+    return cube_of(booked_payments(payments).withColumns(axes))
+
+
+def cube_of(distinct_payments: DataFrame) -> DataFrame:
     """Payments, exact distinct customers and money by every subset of month, channel and type.
 
     ``total_level`` has one bit per column left out, which tells a subtotal from a null id. A distinct
     count inside the cube would shuffle each customer's rows eight times. Instead, each is credited
     to one cell of every group they are in, and the cube only adds up the few cells.
     """
-    per_customer = (
-        booked_payments(payments)
-        .withColumns({"month_id": month_key("transaction_date"), "pmnt_type_id": F.col("payment_type_id")})
-        .groupBy(*_CUBE_AXES, "customer_id")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"), F.sum("commission").alias("commission"))
+    per_customer = distinct_payments.groupBy(*_CUBE_AXES, "customer_id").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("amount"), F.sum("commission").alias("commission")
     )
     credits = {f"customers_{level}": is_first for level, is_first in sorted(_first_cell_by_level().items())}
     cells = (

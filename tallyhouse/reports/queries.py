@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.derived_tables import refresh_customer_sketches
+from tallyhouse.plans.facts import loans_with_accounts
 from tallyhouse.reports import accounts, customers, estimates, loans, payments
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sources import Sources
@@ -88,14 +89,18 @@ def risk_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.risk_migration(Sources(spark, source_dir)["crm_customers"])
 
 
+def _loan_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loans_with_accounts(*Sources(spark, source_dir).read("loans", "bank_accounts"))
+
+
 def loan_arrears_by_officer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each loan officer's portfolio at risk on every snapshot day."""
-    return loans.arrears_by_officer(*Sources(spark, source_dir).read("loans", "bank_accounts"))
+    return loans.arrears_by_officer(_loan_snapshots(spark, source_dir))
 
 
 def loan_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repayment and arrears by the quarter in which a loan's account opened."""
-    return loans.vintages(*Sources(spark, source_dir).read("loans", "bank_accounts"))
+    return loans.vintages(_loan_snapshots(spark, source_dir))
 
 
 def loan_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,7 +110,7 @@ def loan_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loan_repayment_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Principal and interest collected per period, branch and currency."""
-    return loans.repayment_flows(*Sources(spark, source_dir).read("loans", "bank_accounts"))
+    return loans.repayment_flows(_loan_snapshots(spark, source_dir))
 
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import empty_frame
 from tallyhouse.sinks import files
+from tallyhouse.sinks.scratch import Scratch
 
 _DAY_FOLDER = "date_id="
 _MIN_ROWS_PER_FILE = 100_000
@@ -49,20 +51,44 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
+    def row_counts(self, date_ids: Iterable[int] | None = None) -> dict[int, int]:
+        """The size of each day that has rows, from the footers of its files."""
+        return dict(self.read(date_ids).groupBy("date_id").count().collect())
+
     def append(self, rows: DataFrame) -> Written:
         """Add the rows to their days."""
         return self._write(self._by_day(rows), "append")
 
-    def replace_days(self, rows: DataFrame) -> Written:
-        """Replace the days that occur in ``rows``, and leave all others."""
-        return self._write(self._by_day(rows), "overwrite")
+    def replace_days(self, rows: DataFrame, *, in_ranges: bool = False) -> Written:
+        """Replace the days that occur in ``rows``, and leave all others. Rows ``in_ranges`` of days aren't shuffled."""
+        return self._write(rows if in_ranges else self._by_day(rows), "overwrite")
 
     def write_day(self, date_id: int, rows: DataFrame, row_count: int, *, append: bool = False) -> None:
-        """Replace one day by its already counted rows, or add them to it, without a shuffle."""
+        """Replace one day by its already counted rows, or add them to it, without a shuffle. No rows change nothing."""
         if row_count:
             self._write(rows.coalesce(ceil(row_count / _MIN_ROWS_PER_FILE)), "append" if append else "overwrite")
-        elif not append:
-            self.clear_day(date_id)
+
+    @contextmanager
+    def restored_on_error(self, date_id: int) -> Iterator[None]:
+        """Give a day its present rows back if the block changes it and then fails.
+
+        Only a day that is already stored needs a copy. Should restoring fail too, that copy stays in the
+        checkpoint folder.
+        """
+        backup, before = Scratch(self.spark, f"day-{date_id}"), self.read([date_id])
+        files_before = set(before.inputFiles())
+        earlier_rows, count = backup.keep_counted(before) if files_before else (None, 0)
+        try:
+            yield
+        except Exception:
+            if set(self.read([date_id]).inputFiles()) != files_before:
+                if count:
+                    self._write(earlier_rows, "overwrite")
+                else:
+                    self.clear_day(date_id)
+            backup.discard()
+            raise
+        backup.discard()
 
     def clear_day(self, date_id: int) -> None:
         """Replace a day with no rows, which a dynamic partition overwrite cannot express."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,17 +48,15 @@ class Release:
         """Every row of the table."""
         if name not in self.tables:
             raise KeyError(f"No table {name} has been published in {self.store.root}")
-        return self._read(name, self.tables[name].settled | self.tables[name].live)
+        return self.read_folders(name, self.folders(name))
 
     def read_live(self, name: str) -> DataFrame | None:
         """The rows that a load may still change; None if the table was never written."""
-        return self._read(name, self.tables[name].live) if name in self.tables else None
+        return self.read_folders(name, self.tables[name].live) if name in self.tables else None
 
-    def read_own(self, name: str) -> DataFrame:
-        """The rows that this load wrote in place of its base's live rows."""
-        table, earlier = self.tables[name], self.base().tables.get(name)
-        inherited = earlier.settled if earlier else {}
-        return self._read(name, [folder for folder in table.settled | table.live if folder not in inherited])
+    def folders(self, name: str) -> dict[str, int]:
+        """The table's folders and their row counts; none if it was never written."""
+        return self.tables[name].settled | self.tables[name].live if name in self.tables else {}
 
     def base(self) -> Release:
         """The release that this one was built on."""
@@ -66,10 +64,10 @@ class Release:
 
     def row_count(self, name: str) -> int:
         """The table's size, as counted while it was written; 0 if it never was."""
-        table = self.tables.get(name)
-        return sum((table.settled | table.live).values()) if table else 0
+        return sum(self.folders(name).values())
 
-    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of the table, which may belong to another release."""
         spark, schema = self.store.spark, StructType.fromJson(self.tables[name].schema)
         if not folders:
             return empty_frame(spark, schema)
@@ -97,6 +95,11 @@ class ReleaseStore:
         tables = {name: TableFolders(**entry) for name, entry in manifest["tables"].items()}
         return Release(self, number, manifest["base"], manifest["notes"], tables)
 
+    def copies_of(self, name: str) -> list[str]:
+        """The folder of a table in every load that wrote it, superseded or never published ones included."""
+        folders = (f"{self.root}/data/{load}/{name}" for load in files.list_names(self.spark, f"{self.root}/data"))
+        return [folder for folder in folders if files.list_names(self.spark, folder)]
+
     def superseded_folders(self, keep: int = 1) -> list[str]:
         """The table folders that a retention job may remove.
 
@@ -116,13 +119,20 @@ class Draft:
     """
 
     def __init__(self, latest: Release, base: Release | None = None) -> None:
-        self.base = base or latest
+        self.follows, self.base = latest, base or latest
         self._store = latest.store
         self._number = latest.number + 1
         self._tables = dict(self.base.tables)
         self._folder = files.OwnFolder(self._store.spark, f"{self._store.root}/data", "load")
         self._may_be_visible = False
 
+    @classmethod
+    def amending(cls, latest: Release) -> Draft:
+        """A draft with all the tables of ``latest`` that takes its place, so that its load can still be redone."""
+        draft = cls(latest, latest.base())
+        draft._tables = dict(latest.tables)
+        return draft
+
     def __enter__(self) -> Draft:
         return self
 
@@ -137,6 +147,11 @@ class Draft:
         settled_before = self.base.tables[name].settled if name in self.base.tables else {}
         self._tables[name] = TableFolders(rows.schema.jsonValue(), live, settled_before | newly_settled)
 
+    def adopt(self, name: str, folders: Collection[str]) -> None:
+        """Add to a table just written some of its folders in the previous release, without copying them."""
+        table, sizes = self._tables[name], self.follows.folders(name)
+        self._tables[name] = replace(table, settled={folder: sizes[folder] for folder in folders} | table.settled)
+
     def write_split(
         self, rows: DataFrame, accepted: str, rejected: str, evidence: Sequence[str] = ()
     ) -> tuple[int, int]:

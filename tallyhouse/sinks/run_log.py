@@ -50,8 +50,8 @@ class RunLog:
             return empty_frame(self.spark, LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def record(self, *entries: LogEntry) -> None:
-        """Append the entries, stamped with the present time."""
+    def record(self, *entries: LogEntry, once_as: str | None = None) -> None:
+        """Append the entries, stamped with the present time. Under a name ``once_as``, a repeat adds nothing."""
         if not entries:
             return
         now = self.clock()
@@ -68,7 +68,7 @@ class RunLog:
             )
             for entry in entries
         ]
-        self.append(small_frame(self.spark, rows, LOG_SCHEMA).coalesce(1))
+        self.append(small_frame(self.spark, rows, LOG_SCHEMA).coalesce(1), once_as)
 
     @contextmanager
     def recording_failure(self, process_name: str) -> Iterator[None]:
@@ -79,7 +79,10 @@ class RunLog:
             self.record(LogEntry(process_name, FAILED, error_message=describe(error)))
             raise
 
-    def append(self, rows: DataFrame) -> None:
-        """Append complete log rows, such as those of a log kept elsewhere until now."""
-        folder = f"{self.path}/{self.clock():%Y%m%dT%H%M%S}-{uuid4().hex}"
-        rows.to(LOG_SCHEMA).write.parquet(folder)
+    def append(self, rows: DataFrame, once_as: str | None = None) -> None:
+        """Append complete log rows, such as those of a log kept elsewhere until now: all of them or none."""
+        folder = f"{self.path}/{once_as or f'{self.clock():%Y%m%dT%H%M%S}-{uuid4().hex}'}"
+        if not files.exists(self.spark, folder):
+            unfinished = files.OwnFolder(self.spark, self.path, "_unfinished")
+            rows.to(LOG_SCHEMA).write.parquet(unfinished.path)
+            files.rename(self.spark, unfinished.path, folder)

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sinks.day_table import DayTable
-from tallyhouse.sinks.releases import Draft, ReleaseStore
+from tallyhouse.sinks.receipts import Receipts
+from tallyhouse.sinks.releases import Draft, Release, ReleaseStore
 from tallyhouse.sinks.run_log import RunLog
-from tallyhouse.sinks.scratch import Scratch
+from tallyhouse.sinks.scratch import Scratch, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,14 @@ class Warehouse:
 
     def dimension(self, name: str) -> DataFrame:
         """A dimension as the last complete load left it."""
-        return self.dimensions.latest().read(name)
+        return with_placeholders(self.dimensions.latest(), name)
 
     def fact(self, fact: Fact) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{fact.name}", fact.schema)
 
+    def receipts(self, fact: Fact) -> Receipts:
+        return Receipts(self.spark, f"{self.root}/receipts/{fact.name}")
+
     def store(self, name: str) -> ReleaseStore:
         """The releases of a group of tables that are loaded together."""
         return ReleaseStore(self.spark, f"{self.root}/{name}")
@@ -60,6 +65,20 @@ class Warehouse:
 
     def update(self, name: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Replace such a table by a function of its present rows, which are None the first time."""
-        with Draft(self.store(name).latest()) as draft:
+        with Draft(self.store(name).latest()) as draft, scratch_scope():
             draft.write(name, change(draft.base.read_live(name)))
             return draft.publish().read(name)
+
+
+def placeholders_of(name: str) -> str:
+    """The table of a release that holds a dimension's inferred members, apart from the versions that loads merge."""
+    return f"{name}_inferred"
+
+
+def with_placeholders(release: Release, name: str) -> DataFrame:
+    """A dimension's versions. Once members have been inferred, these are included and marked ``is_inferred``."""
+    versions = release.read(name)
+    if placeholders_of(name) not in release.tables:
+        return versions
+    placeholders = release.read(placeholders_of(name)).drop("fact_rows").withColumn("is_inferred", F.lit(True))
+    return versions.withColumn("is_inferred", F.lit(False)).unionByName(placeholders, allowMissingColumns=True)

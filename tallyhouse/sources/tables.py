@@ -9,12 +9,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingColumnError
 from tallyhouse.operators.extracts import extract_days
+from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 
+EXTRACTED_TABLES = frozenset(name for name, schema in SOURCE_SCHEMAS.items() if "extract_date" in schema.names)
+"""The tables that are copied whole on each load day."""
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -28,15 +33,18 @@ class Sources:
     root: str
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
     days: Sequence[date] | None = None
+    state_of: date | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[name]
+        schema = self._delivered_schema(name)
         if name in self.supplied:
             table = self.supplied[name].select(*schema.names).to(schema)
         else:
             stored = self.spark.read.schema(schema).parquet(self._path(name))
             table = stored.selectExpr(*schema.names)
-        if self.days is not None and "extract_date" in schema.names:
+        if self.state_of is not None and name in EXTRACTED_TABLES:
+            table = table.withColumn("extract_date", F.lit(self.state_of))
+        if self.days is not None and name in EXTRACTED_TABLES:
             table = table.where(F.col("extract_date").isin(list(self.days)))
         return table
 
@@ -52,6 +60,23 @@ class Sources:
         """These sources, with every extracted table narrowed to the extracts of ``days``."""
         return replace(self, days=tuple(days))
 
+    def on_all_days(self) -> Sources:
+        """These sources, no longer narrowed by :meth:`on_days`."""
+        return replace(self, days=None)
+
+    def as_state_of(self, day: date) -> Sources:
+        """These sources as operational tables, which have no ``extract_date``, taken for the extracts of ``day``."""
+        return replace(self, state_of=day)
+
+    def deliveries(self, names: Iterable[str], first: date = date.min, last: date = date.max) -> set[tuple[str, date]]:
+        """Each named table with each day from ``first`` to ``last`` on which it was extracted. Reads only dates."""
+        extracted = sorted(EXTRACTED_TABLES.intersection(names))
+        if not extracted:
+            return set()
+        dates = union_all(self[name].select(F.lit(name).alias("table"), "extract_date") for name in extracted)
+        in_range = dates.where(f"extract_date BETWEEN DATE '{first}' AND DATE '{last}'")
+        return set(map(tuple, in_range.distinct().collect()))
+
     def extract_days(self, names: Iterable[str]) -> list[date]:
         """The days, ascending, on which any of the named tables was extracted."""
         return extract_days(*(self[name] for name in sorted(set(names))))
@@ -65,8 +90,12 @@ class Sources:
         tables = run_concurrently(self.spark, (partial(self.spark.read.parquet, self._path(name)) for name in stored))
         for name, table in zip(stored, tables, strict=True):
             present = {column.lower() for column in table.columns}
-            if missing := [column for column in SOURCE_SCHEMAS[name].names if column not in present]:
+            if missing := [column for column in self._delivered_schema(name).names if column not in present]:
                 raise MissingColumnError(name, missing)
 
+    def _delivered_schema(self, name: str) -> StructType:
+        is_dated = self.state_of is None
+        return StructType([column for column in SOURCE_SCHEMAS[name] if is_dated or column.name != "extract_date"])
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"

@@ -1,84 +1,121 @@
-"""Feeds from streams of extracts. A batch may hold part of an extract, or several."""
+"""Feeds from streams of extracts. A batch may hold part of an extract, or several, and writes about what it holds."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
-from tallyhouse.operators.extracts import latest_state
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.extracts import latest_state, once
+from tallyhouse.operators.scd2 import VALID_FROM, VALID_UNTIL, is_open
 from tallyhouse.operators.scd2_variants import ReplayTolerantScd2
+from tallyhouse.operators.skew import lookup_join, narrowed_to
 from tallyhouse.plans import facts
 from tallyhouse.plans.alternative_dimensions import customer_addresses
-from tallyhouse.sinks.releases import Draft
+from tallyhouse.plans.facts import ACCOUNT_OF_THE_DAY, LOAN_ACCOUNT_COLUMNS
+from tallyhouse.sinks.folded_table import FoldedTable
+from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sinks.warehouse import Fact, Warehouse
 from tallyhouse.sources.schemas import INT, SOURCE_SCHEMAS, schema_of
+from tallyhouse.streaming.feed import batch_name
 
 
-@dataclass(frozen=True)
 class LatestAccountsFeed:
     """Keeps every account's row with the greatest ``extract_date``, whatever the order of arrival."""
 
-    warehouse: Warehouse
+    name = "latest_accounts"
 
-    name: ClassVar[str] = "latest_accounts"
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self._table = FoldedTable(warehouse.store(self.name), lambda rows: latest_state(rows, "account_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.update(self.name, lambda stored: latest_state(union_all([batch, stored]), "account_id"))
+        self._table.add(batch, batch_name(batch, batch_id))
 
     def read(self) -> DataFrame:
-        return self.warehouse.table(self.name)
+        return self._table.read()
 
 
-@dataclass(frozen=True)
 class AddressHistoryFeed:
-    """Keeps the customer address history from customer extracts that arrive oldest first."""
+    """Keeps the customer address history from customer extracts that arrive oldest first.
 
-    warehouse: Warehouse
+    A batch is merged with the open versions of its own customers, and stores only those it ends or begins.
+    """
+
+    name = "streamed_customer_address"
 
-    name: ClassVar[str] = "streamed_customer_address"
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self._table = FoldedTable(warehouse.store(self.name), _as_last_stored)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rule = ReplayTolerantScd2(("customer_id",))
-        with Draft(self.warehouse.store(self.name).latest()) as draft:
-            merged = rule.merge(draft.base.read_live(self.name), customer_addresses(batch))
-            draft.write(self.name, merged, rule.is_settled())
-            draft.publish(batch=batch_id)
+        rule, staged, parts = ReplayTolerantScd2(("customer_id",)), customer_addresses(batch), self._table.parts()
+        with Scratch(self.warehouse.spark, "batch") as scratch:
+            if parts is None:
+                changed = rule.merge(None, staged)
+            else:
+                own = parts.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+                live = scratch.keep(_as_last_stored(own).where(is_open()))
+                changed = rule.merge(live, staged).join(live, ["customer_id", VALID_FROM, VALID_UNTIL], "left_anti")
+            self._table.add(changed.select(*staged.columns, VALID_UNTIL), batch_name(batch, batch_id))
 
     def read(self) -> DataFrame:
-        return self.warehouse.table(self.name)
+        return self._table.read()
+
+
+def _as_last_stored(versions: DataFrame) -> DataFrame:
+    """A version is stored when it begins and again when it ends, so its earliest end is its latest state."""
+    in_order = Window.partitionBy("customer_id").orderBy(VALID_FROM, VALID_UNTIL)
+    is_outdated = F.lag(VALID_FROM).over(in_order).eqNullSafe(F.col(VALID_FROM))
+    return versions.withColumn("_is_outdated", is_outdated).where("NOT _is_outdated").drop("_is_outdated")
+
+
+def _by_day(name: str, table: str, columns: tuple[str, ...] | list[str]) -> Fact:
+    return Fact(name, schema_of(date_id=INT, **{column: SOURCE_SCHEMAS[table][column].dataType for column in columns}))
 
 
 @dataclass(frozen=True)
 class LoanFactFeed:
-    """Keeps the loan history from :func:`loans_and_accounts`, whichever of the two comes first.
+    """Keeps the loan fact from :func:`loans_and_accounts`, whichever of the two comes first.
 
-    Arrivals wait in a table by day, and a batch rebuilds the days that it touches from there. Unlike
-    a stream-to-stream join, this holds no extract in the state store, splits an account with very
-    many loans, and drops no row for being late.
+    New loans look up the accounts that have arrived, and new accounts pick up the loans that wait for them.
+    Only matches that the fact lacks are added. Unlike a stream-to-stream join, this holds no extract in the
+    state store, splits an account with very many loans, and drops no row for being late.
     """
 
     warehouse: Warehouse
 
-    name: ClassVar[str] = "fact_loan_history_stream"
-    arrived: ClassVar[Fact] = Fact(
-        "arrived_loans_and_accounts",
-        schema_of(date_id=INT, loan=SOURCE_SCHEMAS["loans"], account=SOURCE_SCHEMAS["bank_accounts"]),
-    )
+    name: ClassVar[str] = "fact_loans_stream"
+    arrived: ClassVar[Fact] = _by_day("arrived_accounts", "bank_accounts", LOAN_ACCOUNT_COLUMNS)
+    waiting: ClassVar[Fact] = _by_day("waiting_loans", "loans", SOURCE_SCHEMAS["loans"].names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.warehouse.fact(self.arrived)
-        so_far = arrived.read(arrived.append(batch).date_ids)
-        loans = so_far.select("loan.*").where(F.col("loan_id").isNotNull())
-        accounts = so_far.select("account.*").where(F.col("account_id").isNotNull())
-        self.warehouse.fact(facts.LOAN_HISTORY).replace_days(facts.loan_facts(loans, accounts))
+        fact, arrived, waiting = (self.warehouse.fact(each) for each in (facts.LOANS, self.arrived, self.waiting))
+        days = [date_id for (date_id,) in batch.select("date_id").distinct().collect()]
+        new_loans = once(batch.where("loan IS NOT NULL").select("date_id", "loan.*"), "loan_id")
+        new_accounts = batch.where("account IS NOT NULL").select("date_id", "account.*")
+
+        with Scratch(self.warehouse.spark, "batch") as scratch:
+            new_loans = scratch.keep(new_loans.where("account_id IS NOT NULL"))
+            new_accounts = scratch.keep(new_accounts.select(*self.arrived.schema.names).distinct())
+            earlier_accounts = narrowed_to(arrived.read(days), new_loans.select(*ACCOUNT_OF_THE_DAY))
+            accounts = new_accounts.unionByName(earlier_accounts)
+
+            loans = new_loans.unionByName(_loans_by_account(waiting.read(days), new_accounts, "left_semi"))
+            matches, key = scratch.keep(facts.loan_facts(loans, accounts)), ["loan_id", "date_id"]
+            fact.append(matches.join(narrowed_to(fact.read(days).select(key), matches.select(key)), key, "left_anti"))
+            waiting.append(_loans_by_account(new_loans, accounts, "left_anti"))
+            arrived.append(new_accounts)
 
     def read(self) -> DataFrame:
-        return self.warehouse.fact(facts.LOAN_HISTORY).read()
+        return self.warehouse.fact(facts.LOANS).read()
+
+
+def _loans_by_account(loans: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
+    return lookup_join(loans, accounts.select(*ACCOUNT_OF_THE_DAY), ACCOUNT_OF_THE_DAY, row_id="loan_id", how=how)
 
 
 def loans_and_accounts(loans: DataFrame, accounts: DataFrame) -> DataFrame:

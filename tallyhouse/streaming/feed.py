@@ -32,6 +32,12 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(folder)
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a replay of the batch shares. Ids alone start again at 0 if a checkpoint is lost."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id or 'direct'}-{batch_id}"
+
+
 def start(feed: Feed, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Run the feed from where it last stopped.
 

@@ -13,34 +13,29 @@ from tallyhouse.functions.codes import risk_category_id
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import total
 from tallyhouse.operators.as_of import join_as_of, versions_of
-from tallyhouse.operators.extracts import latest_extract
-from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.operators.skew import narrowed_to
 from tallyhouse.plans import facts
+from tallyhouse.sinks import files
 from tallyhouse.sinks.day_table import DayTable
+from tallyhouse.sinks.folded_table import FoldedTable
 from tallyhouse.sinks.run_log import SUCCESS, LogEntry
 from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sinks.warehouse import Fact, Warehouse
 from tallyhouse.sources import Sources
-from tallyhouse.sources.schemas import AMOUNT, AMOUNT_TOTAL, BIGINT, INT, schema_of
+from tallyhouse.sources.schemas import BIGINT, INT, schema_of
+from tallyhouse.streaming.feed import batch_name
 
 
-def _days_in(batch: DataFrame) -> set[int]:
+def _unseen(rows: DataFrame, batch: DataFrame, table: DayTable) -> DataFrame:
+    """Those of the batch's distinct rows that the table lacks. Copies share their day, so no other is read."""
     days = batch.where(facts.belongs_in_fact()).select(date_key("transaction_date")).distinct()
-    return {date_id for (date_id,) in days.collect()}
-
-
-def _append_unseen(table: DayTable, rows: DataFrame, batch: DataFrame, date_ids: set[int]) -> int:
-    """Add those of the batch's rows that the table lacks. Copies share their day, so no other is read."""
-    stored_ids, arriving_ids = table.read(date_ids).select("payment_id"), batch.select("payment_id")
-    if fits_broadcast(arriving_ids) and not fits_broadcast(stored_ids):
-        # A small batch then costs a scan of the stored ids, but no shuffle of them.
-        stored_ids = stored_ids.join(arriving_ids, "payment_id", "left_semi")
-    return table.append(rows.join(stored_ids, "payment_id", "left_anti")).rows
+    stored_ids = table.read(date_id for (date_id,) in days.collect()).select("payment_id")
+    return rows.join(narrowed_to(stored_ids, batch.select("payment_id")), "payment_id", "left_anti")
 
 
 @dataclass(frozen=True)
 class PaymentFactFeed:
-    """Stores each completed payment once in the payment fact, and logs what each batch added."""
+    """Stores each completed payment once in the payment fact, and logs once what each batch added."""
 
     warehouse: Warehouse
     sources: Sources
@@ -48,107 +43,107 @@ class PaymentFactFeed:
     name: ClassVar[str] = "fact_payments_stream"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = facts.payment_facts(batch, latest_extract(self.sources["partner_banks"]))
-        added = _append_unseen(self.warehouse.fact(facts.PAYMENTS), rows, batch, _days_in(batch))
-        self.warehouse.run_log.record(LogEntry(self.name, SUCCESS, added, f"Stored batch {batch_id}"))
+        spark, table = self.warehouse.spark, self.warehouse.fact(facts.PAYMENTS)
+        sizes, name = f"{self.warehouse.root}/{self.name}_batches", batch_name(batch, batch_id)
+        with Scratch(spark, "batch") as scratch:
+            rows = facts.payment_facts(batch, self.sources["partner_banks"])
+            unseen, count = scratch.keep_counted(_unseen(rows, batch, table))
+            # A replay finds its rows stored, so their number is noted before any is.
+            if not files.exists(spark, f"{sizes}/{name}"):
+                files.create_whole(spark, sizes, name, str(count))
+            table.append(unseen)
+        entry = LogEntry(self.name, SUCCESS, int(files.read_text(spark, f"{sizes}/{name}")), f"Stored batch {batch_id}")
+        self.warehouse.run_log.record(entry, once_as=f"{self.name}-{name}")
 
     def read(self) -> DataFrame:
         return self.warehouse.fact(facts.PAYMENTS).read()
 
 
 class DailyTotalsFeed(ABC):
-    """Keeps totals per day, beside a narrow ledger of the payments counted.
+    """Keeps totals per day, beside a ledger of the ids counted.
 
-    A batch adds its unseen payments to the ledger, and the days that it touches are totalled afresh
-    from there. So a failure between the two writes is healed when the batch is replayed.
+    A batch totals only its unseen payments, stores that under its own name, and then adds them to the
+    ledger. A replay after a failure between the two finds its totals stored, and completes the ledger.
     """
 
-    ledger: ClassVar[Fact]
-    totals: ClassVar[Fact]
+    name: ClassVar[str]
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.name = self.totals.name
+        self._ledger = warehouse.fact(Fact(f"{self.name}_ledger", schema_of(payment_id=BIGINT, date_id=INT)))
+        self._totals = FoldedTable(warehouse.store(self.name), self.add_up)
 
     @abstractmethod
     def entries(self, booked: DataFrame) -> DataFrame:
-        """Add the ledger's own columns to the distinct payments of a batch."""
+        """Each of the distinct payments, which have a ``date_id``, as totals of its own."""
 
     @abstractmethod
-    def add_up(self, entries: DataFrame) -> DataFrame:
-        """The totals of whole days of the ledger."""
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        """Combine partial totals."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        ledger, date_ids = self.warehouse.fact(self.ledger), _days_in(batch)
-        entries = self.entries(facts.booked_payments(batch)).withColumn("date_id", date_key("transaction_date"))
-        _append_unseen(ledger, entries, batch, date_ids)
-        self.warehouse.fact(self.totals).replace_days(self.add_up(ledger.read(date_ids)))
+        booked = facts.booked_payments(batch.drop("counterparty_name", "counterparty_account"))
+        dated = booked.withColumn("date_id", date_key("transaction_date")).drop("status")
+        with Scratch(self.warehouse.spark, "batch") as scratch:
+            unseen = scratch.keep(_unseen(dated, batch, self._ledger))
+            self._totals.add(self.entries(unseen), batch_name(batch, batch_id))
+            self._ledger.append(unseen)
 
     def read(self) -> DataFrame:
-        return self.warehouse.fact(self.totals).read()
+        return self._totals.read()
 
 
 class ChannelTotalsFeed(DailyTotalsFeed):
     """Totals per day and channel. A payment posted after its day has closed is counted apart."""
 
-    ledger = Fact(
-        "daily_channel_ledger",
-        schema_of(payment_id=BIGINT, date_id=INT, channel_id=BIGINT, amount=AMOUNT, commission=AMOUNT, delay=INT),
-    )
-    totals = Fact(
-        "daily_channel_totals",
-        schema_of(
-            date_id=INT,
-            channel_id=BIGINT,
-            payment_count=BIGINT,
-            amount=AMOUNT_TOTAL,
-            commission=AMOUNT_TOTAL,
-            late_count=BIGINT,
-            late_amount=AMOUNT_TOTAL,
-        ),
-    )
+    name = "daily_channel_totals"
 
     def __init__(self, warehouse: Warehouse, days_until_closed: int = 3) -> None:
         super().__init__(warehouse)
         self._days_until_closed = days_until_closed
 
     def entries(self, booked: DataFrame) -> DataFrame:
-        return booked.withColumn("delay", facts.days_until_posted())
-
-    def add_up(self, entries: DataFrame) -> DataFrame:
-        late = F.col("delay") > self._days_until_closed
-        return entries.groupBy("date_id", "channel_id").agg(
-            F.count_if(~late).alias("payment_count"),
-            total("amount", where=~late).alias("amount"),
-            total("commission", where=~late).alias("commission"),
-            F.count_if(late).alias("late_count"),
-            total("amount", where=late).alias("late_amount"),
+        late = facts.days_until_posted() > self._days_until_closed
+        return booked.withColumns(
+            {
+                "payment_count": (~late).cast("int"),
+                "amount": F.when(~late, F.col("amount")),
+                "commission": F.when(~late, F.col("commission")),
+                "late_count": late.cast("int"),
+                "late_amount": F.when(late, F.col("amount")),
+            }
+        )
+
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy("date_id", "channel_id").agg(
+            F.sum("payment_count").alias("payment_count"),
+            total("amount").alias("amount"),
+            total("commission").alias("commission"),
+            F.sum("late_count").alias("late_count"),
+            total("late_amount").alias("late_amount"),
         )
 
 
 class RiskTotalsFeed(DailyTotalsFeed):
     """Totals per day and the risk category that the payer had on that day.
 
-    The risk history is worked out once, from ``customers`` as they are when the feed is made.
+    The risk history is worked out once, from ``customers`` as they are when the feed is made, and cached.
     """
 
-    ledger = Fact("daily_risk_ledger", schema_of(payment_id=BIGINT, date_id=INT, risk_category_id=INT, amount=AMOUNT))
-    totals = Fact(
-        "daily_risk_totals",
-        schema_of(date_id=INT, risk_category_id=INT, payment_count=BIGINT, amount=AMOUNT_TOTAL, largest_amount=AMOUNT),
-    )
+    name = "daily_risk_totals"
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame) -> None:
         super().__init__(warehouse)
         risk = risk_category_id(F.col("risk_category")).alias("risk_category_id")
-        self._risks = Scratch(warehouse.spark, "risks").keep(versions_of(customers, "customer_id", risk))
+        self._risks = versions_of(customers, "customer_id", risk).persist()
 
     def entries(self, booked: DataFrame) -> DataFrame:
-        return join_as_of(booked, self._risks, "customer_id", "transaction_date", row_id="payment_id")
+        rated = join_as_of(booked, self._risks, "customer_id", "transaction_date", row_id="payment_id")
+        return rated.withColumns({"payment_count": F.lit(1), "largest_amount": F.col("amount")})
 
-    def add_up(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy("date_id", "risk_category_id").agg(
-            F.count("*").alias("payment_count"),
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy("date_id", "risk_category_id").agg(
+            F.sum("payment_count").alias("payment_count"),
             total("amount").alias("amount"),
-            F.max("amount").alias("largest_amount"),
+            F.max("largest_amount").alias("largest_amount"),
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse.plans import facts
-from tallyhouse.sinks import Warehouse
+from tallyhouse.sinks.warehouse import Warehouse, with_placeholders
 
 
 def create_views(warehouse: Warehouse) -> list[str]:
@@ -12,8 +12,8 @@ def create_views(warehouse: Warehouse) -> list[str]:
     All dimension views show the same load. Call this again to see later ones.
     """
     release = warehouse.dimensions.latest()
-    tables = {name: release.read(name) for name in release.tables}
-    for fact in (facts.ACCOUNT_BALANCES, facts.LOANS, facts.LOAN_HISTORY, facts.PAYMENTS):
+    tables = {name: with_placeholders(release, name) for name in release.tables}
+    for fact in (facts.ACCOUNT_BALANCES, facts.LOANS, facts.PAYMENTS):
         tables[fact.name] = warehouse.fact(fact).read()
     tables["etl_log"] = warehouse.run_log.read()
 

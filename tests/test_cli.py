@@ -5,6 +5,7 @@ from datetime import date
 from tallyhouse.cli import main
 from tallyhouse.jobs.facts import DAILY_LOADS
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS
+from tallyhouse.streaming.extracts import LatestAccountsFeed
 from tallyhouse.views import create_views
 from tests.support import rows, write_rows
 
@@ -23,7 +24,7 @@ def test_a_nightly_run_stores_every_table_and_logs_their_sizes(spark, odd_dir, w
 def test_a_repaired_warehouse_joins_in_sql_without_losing_or_repeating_rows(spark, odd_dir, warehouse):
     places = ["--source", odd_dir, "--warehouse", warehouse.root]
     assert main(["dimensions", "--repaired", *places]) == main(["backfill", "balances", *places]) == 0
-    assert len(create_views(warehouse)) == len(ALL_DIMENSIONS) + 5
+    assert len(create_views(warehouse)) == len(ALL_DIMENSIONS) + 4
 
     balances = spark.sql(
         """SELECT * FROM fact_account_balance f JOIN dim_date d USING (date_id)
@@ -35,11 +36,17 @@ def test_a_repaired_warehouse_joins_in_sql_without_losing_or_repeating_rows(spar
 
 
 def test_a_night_without_accounts_fails_after_the_other_jobs_have_run(make_sources, warehouse, capsys):
-    assert main(["nightly", "--day", "2025-01-15", "--source", make_sources().root, "--warehouse", warehouse.root]) == 1
+    places = ["--source", make_sources().root, "--warehouse", warehouse.root]
+    assert main(["nightly", "--day", "2025-01-15", "--expect-extracts", *places]) == 1
     assert "No account balance data found for date: 2025-01-15" in capsys.readouterr().err
     assert rows(warehouse.run_log.read(), "status") == [("END",), ("FAILED",), ("START",), ("SUCCESS",), ("SUCCESS",)]
 
 
+def test_a_night_without_any_extract_loads_only_payments(make_sources, warehouse):
+    assert main(["nightly", "--day", "2025-01-15", "--source", make_sources().root, "--warehouse", warehouse.root]) == 0
+    assert rows(warehouse.run_log.read(), "process_name", "status") == [("fact_payments_daily_load", "SUCCESS")]
+
+
 def test_a_query_is_stored_for_the_day_asked(spark, make_sources, tmp_path):
     sources = make_sources(crm_customers=[{"customer_id": day, "extract_date": date(2024, 5, day)} for day in (1, 2)])
     output = str(tmp_path / "result")
@@ -51,4 +58,4 @@ def test_a_feed_stores_what_is_in_its_inbox(make_sources, warehouse, tmp_path):
     write_rows(tmp_path / "inbox/bank_accounts/first.parquet", "bank_accounts", [{"account_id": 4}])
     places = ["--inbox", str(tmp_path / "inbox"), "--source", make_sources().root, "--warehouse", warehouse.root]
     assert main(["feed", "accounts", *places]) == 0
-    assert rows(warehouse.table("latest_accounts"), "account_id") == [(4,)]
+    assert rows(LatestAccountsFeed(warehouse).read(), "account_id") == [(4,)]

@@ -9,12 +9,21 @@ import pytest
 
 from tallyhouse.errors import LoadError, MissingColumnError, OutOfOrderLoadError, UnreadableDatesError
 from tallyhouse.functions.dates import OPEN_END as OPEN
-from tallyhouse.jobs.dimensions import load_dimensions, merge_extracts, pending_days, write_dimension
+from tallyhouse.jobs.dimensions import changes_made_by, load_dimensions, merge_extracts, pending_days, write_dimension
 from tallyhouse.jobs.late_extract import apply_late_extract
-from tallyhouse.operators.scd2 import LoadDays
-from tallyhouse.plans.alternative_dimensions import CUSTOMER_ADDRESSES, REPAIRED_DIMENSIONS, STABLE_ACCOUNTS
+from tallyhouse.operators.scd2 import LoadDays, apply_changes
+from tallyhouse.plans.alternative_dimensions import (
+    ADDRESSES_FROM_EDITS,
+    ADDRESSES_OF_PRESENT_CUSTOMERS,
+    CUSTOMER_ADDRESSES,
+    KEYED_ADDRESSES,
+    REPAIRED_DIMENSIONS,
+    STABLE_ACCOUNTS,
+)
 from tallyhouse.plans.dimensions import ACCOUNT, CUSTOMER, CUSTOMER_TYPE, RISK_CATEGORY, UNREADABLE_KYC_DATES
+from tallyhouse.sinks.files import list_names
 from tallyhouse.sinks.releases import Draft
+from tallyhouse.sinks.scratch import shared_root
 from tests.support import files_in, rows
 
 MON, TUE, WED, THU = (date(2025, 1, day) for day in (6, 7, 8, 9))
@@ -137,6 +146,54 @@ def test_a_day_before_the_latest_is_refused(sources, warehouse, days):
         merge_extracts(sources, warehouse.dimensions, days, [STABLE_ACCOUNTS])
 
 
+def test_a_mistyped_day_loads_nothing_and_blocks_nothing(sources, warehouse):
+    for day in (date(2052, 1, 6), MON, date(2052, 1, 7)):
+        load_dimensions(sources, warehouse, [day], TABLES)
+    assert rows(warehouse.dimension("dim_customer"), "surname") == [("A",)]
+    assert pending_days(sources, warehouse.dimensions, TABLES) == [TUE, WED]
+
+
+def test_a_day_without_a_customer_extract_deletes_no_customer(sources, warehouse):
+    monday_only = sources.using(crm_customers=sources.on_days([MON])["crm_customers"])
+    for day in (MON, TUE, THU):
+        merge_extracts(monday_only, warehouse.dimensions, [day], (ADDRESSES_OF_PRESENT_CUSTOMERS, ACCOUNT))
+    assert rows(warehouse.dimension(ADDRESSES_OF_PRESENT_CUSTOMERS.name), "valid_until", "end_reason") == [(OPEN, None)]
+
+
+@pytest.mark.parametrize(("skip_missed", "surnames"), [(False, "ABC"), (True, "AC")])
+def test_a_missed_extract_is_loaded_with_the_next(sources, warehouse, skip_missed, surnames):
+    for day in (MON, WED):
+        load_dimensions(sources, warehouse, [day], [CUSTOMER], skip_missed=skip_missed)
+    assert rows(warehouse.dimension("dim_customer"), "surname") == [(name,) for name in surnames]
+    assert statuses(warehouse).count("START") == statuses(warehouse).count("END") == len(surnames)
+
+
+def test_the_changes_of_each_release_keep_a_copy_in_step(sources, make_sources, warehouse):
+    def corrected_to(name):
+        return make_sources(crm_customers=[customer(TUE, last_name=name)])
+
+    loads = [
+        (sources, MON, [("INSERT", "A", MON, OPEN)]),
+        (sources, TUE, [("INSERT", "B", TUE, OPEN), ("UPDATE", "A", MON, MON)]),
+        (corrected_to("X"), TUE, [("UPDATE", "X", TUE, OPEN)]),
+        (corrected_to("A"), TUE, [("DELETE", "X", TUE, OPEN), ("UPDATE", "A", MON, OPEN)]),
+    ]
+    copy = CUSTOMER.history(sources).limit(0)
+    for extracts, day, expected in loads:
+        release = merge_extracts(extracts, warehouse.dimensions, [day], [CUSTOMER])
+        changes = changes_made_by(release, CUSTOMER)
+        assert rows(changes, "action", "surname", "valid_from", "valid_until") == expected
+        copy = apply_changes(copy, changes, CUSTOMER.rule.key)
+        assert rows(copy) == rows(release.read(CUSTOMER.name))
+
+
+def test_a_stored_load_leaves_nothing_in_the_checkpoint_folder(spark, sources, warehouse):
+    before = list_names(spark, shared_root(spark))
+    for day in (MON, TUE):
+        merge_extracts(sources, warehouse.dimensions, [day], (KEYED_ADDRESSES, ADDRESSES_FROM_EDITS))
+    assert list_names(spark, shared_root(spark)) == before
+
+
 def test_tables_loaded_together_cannot_move_on_alone(sources, warehouse):
     merge_extracts(sources, warehouse.dimensions, [MON], TABLES)
     with pytest.raises(LoadError, match="other tables or rules"):
@@ -183,6 +240,20 @@ def test_repaired_lookup_has_the_ids_that_customers_carry(coded_customers):
     ]
 
 
+def test_repaired_customers_get_the_top_risk_in_either_spelling(coded_customers):
+    (customers,) = (each for each in REPAIRED_DIMENSIONS if each.name == CUSTOMER.name)
+    assert rows(customers.history(coded_customers), "risk_category_id") == [(0,), (1,), (2,), (3,), (4,), (4,)]
+
+
+def test_a_late_extract_reuses_the_ended_versions_that_it_leaves_alone(make_sources, warehouse):
+    sources = make_sources(crm_customers=[customer(day, city=str(day)) for day in (MON, TUE, WED, THU)])
+    store, name = warehouse.store("addresses"), CUSTOMER_ADDRESSES.name
+    _, tuesday, thursday = (merge_extracts(sources, store, [day], [CUSTOMER_ADDRESSES]) for day in (MON, TUE, THU))
+    apply_late_extract(sources, store, CUSTOMER_ADDRESSES, WED)
+    assert store.latest().folders(name).keys() & thursday.folders(name) == tuesday.tables[name].settled.keys()
+    assert rows(store.latest().read(name)) == rows(CUSTOMER_ADDRESSES.history(sources))
+
+
 def test_a_late_extract_repairs_the_history_once(make_sources, warehouse):
     cities = {1: "AAAA", 2: "ABAA", 3: "ABBC", 4: "-BB-", 5: "AB--", 6: "A-BB"}
     sources = make_sources(

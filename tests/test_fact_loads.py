@@ -10,10 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptyDayError, LoadError
-from tallyhouse.jobs import backfill, catch_up, derived_tables, quarantine
-from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, PAYMENT_LOAD, stage_balances, stage_loans
+from tallyhouse.jobs import backfill, catch_up, derived_tables, quarantine, queries
+from tallyhouse.jobs.drills import WarehouseWithFailingLog
+from tallyhouse.jobs.facts import (
+    BALANCE_LOAD,
+    DAILY_LOADS,
+    LOAN_LOAD,
+    PAYMENT_LOAD,
+    PAYMENT_RELOAD,
+    stage_balances,
+    stage_loans,
+)
 from tallyhouse.plans import facts
 from tallyhouse.sinks.day_table import DayTable
+from tallyhouse.sinks.run_log import RunLog
 from tests.support import files_in, rows
 
 EVE, DAY, NEXT = date(2025, 1, 14), date(2025, 1, 15), date(2025, 1, 16)
@@ -121,6 +131,14 @@ def test_payments_take_the_country_from_that_days_banks(make_sources, warehouse)
     assert rows(warehouse.fact(facts.PAYMENTS).read(), "payment_id", "country_id") == [(0, 1), (1, None), (2, None)]
 
 
+def test_a_day_without_a_bank_extract_uses_the_last_one_before_it(spark, make_sources, warehouse):
+    banks = [{"bank_id": 7, "country_id": country, "extract_date": day} for country, day in ((1, EVE), (2, NEXT))]
+    sources = make_sources(payments=[payment(1, counterparty_bank_id=7)], partner_banks=banks)
+    PAYMENT_LOAD.run(sources, warehouse, DAY)
+    assert rows(warehouse.fact(facts.PAYMENTS).read(), "country_id") == [(1,)]
+    assert rows(queries.load_fact_payments(spark, sources.root), "country_id") == [(None,)]
+
+
 @pytest.mark.parametrize(
     ("load", "process_name", "details"),
     [
@@ -151,7 +169,7 @@ def test_appending_keeps_the_days_earlier_rows(sources, warehouse):
 def test_an_empty_reload_clears_payments_but_fails_for_balances(sources, make_sources, warehouse):
     for load in (PAYMENT_LOAD, BALANCE_LOAD):
         load.run(sources, warehouse, DAY)
-    assert PAYMENT_LOAD.run(make_sources(), warehouse, DAY) == 0
+    assert PAYMENT_RELOAD.run(make_sources(), warehouse, DAY) == 0
     with pytest.raises(EmptyDayError, match="^No account balance data found for date: 2025-01-15$"):
         BALANCE_LOAD.run(make_sources(), warehouse, DAY)
 
@@ -189,6 +207,32 @@ def test_a_write_that_fails_in_its_tasks_changes_nothing(
     assert entry == ["FAILED", records, details] and "disk full" in error_message
 
 
+@pytest.mark.parametrize("load", DAILY_LOADS, ids=lambda load: load.fact.name)
+def test_a_day_whose_success_cannot_be_logged_is_not_stored(sources, warehouse, load):
+    table, failing_log = warehouse.fact(load.fact), WarehouseWithFailingLog(warehouse.spark, warehouse.root)
+    with pytest.raises(LoadError, match=f"^{load.error_prefix}: "):
+        load.run(sources, failing_log, DAY)
+    assert rows(table.read()) == []
+
+    load.run(sources, warehouse, DAY)
+    before = rows(table.read())
+    fewer = sources.using(loans=sources["loans"].where("loan_id = 1"), payments=sources["payments"].limit(1))
+    with pytest.raises(LoadError, match=f"^{load.error_prefix}: "):
+        load.run(fewer, failing_log, DAY)
+    assert rows(table.read()) == before
+    assert logged(warehouse, "status") == [("FAILED",), ("SUCCESS",), ("FAILED",)]
+
+
+def test_a_log_that_takes_nothing_still_gives_the_jobs_own_error(sources, warehouse, monkeypatch):
+    def refuse(*arguments):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(RunLog, "append", refuse)
+    with pytest.raises(LoadError, match="^Loan fact load failed: disk full"):
+        LOAN_LOAD.run(sources, warehouse, DAY)
+    assert rows(warehouse.fact(facts.LOANS).read()) == []
+
+
 def test_an_unreadable_source_is_logged_and_raised(sources, warehouse):
     with pytest.raises(LoadError, match="^Loan fact load failed: .*PATH_NOT_FOUND"):
         LOAN_LOAD.run(replace(sources, root=f"{sources.root}/nowhere"), warehouse, DAY)
@@ -203,13 +247,22 @@ def test_balance_backfill_logs_an_empty_day_as_failed_and_goes_on(make_sources,
     assert logged(warehouse, "status", "records_processed") == [("FAILED", 0), ("SUCCESS", 1)] * 2
 
 
-def test_loan_backfill_clears_a_day_that_has_become_empty(sources, warehouse):
-    backfill.backfill_loans(sources, warehouse)
+def test_loan_backfill_keeps_a_day_whose_accounts_were_purged(sources, warehouse):
+    before = rows(backfill.backfill_loans(sources, warehouse).read())
     fewer_accounts = sources.using(bank_accounts=sources.on_days([DAY])["bank_accounts"])
-    table = backfill.backfill_loans(fewer_accounts, warehouse)
-    assert rows(table.read(), "date_id", "loan_id") == [(20250115, 1), (20250115, 2)]
+    assert rows(backfill.backfill_loans(fewer_accounts, warehouse).read()) == before
     second_run = logged(warehouse, "details", "records_processed")[2:]
-    assert second_run == [("Backfilled 2025-01-15", 2), ("Backfilled 2025-01-16", 0)]
+    assert second_run == [("Loaded loan facts for 2025-01-14", 2), ("Loaded loan facts for 2025-01-15", 0)]
+
+
+def test_balance_backfill_keeps_a_day_whose_loans_were_purged(sources, warehouse):
+    before = rows(backfill.backfill_balances(sources, warehouse).read())
+    fewer_loans = sources.using(loans=sources.on_days([DAY])["loans"])
+    assert rows(backfill.backfill_balances(fewer_loans, warehouse).read()) == before
+    assert logged(warehouse, "status", "error_message")[2:] == [
+        ("FAILED", "Cannot repeat 2025-01-16: its extract of loans is gone"),
+        ("SUCCESS", None),
+    ]
 
 
 def test_payment_backfill_replaces_the_days_that_the_source_covers(sources, make_sources, warehouse):

@@ -9,9 +9,18 @@ import pytest
 
 from tallyhouse.audits import queries as audits
 from tallyhouse.cli import named_queries
+from tallyhouse.jobs import backfill, catch_up
+from tallyhouse.jobs.dimensions import merge_extracts
 from tallyhouse.jobs.facts import DAILY_LOADS, PAYMENT_LOAD
-from tallyhouse.plans.dimensions import HISTORY_DIMENSIONS
+from tallyhouse.models.anomalies import anomaly_scores
+from tallyhouse.models.closure import recent_payments
+from tallyhouse.operators.skew import HotKeys, distinct_rows_of
+from tallyhouse.plans import facts
+from tallyhouse.plans.dimensions import ALL_DIMENSIONS, HISTORY_DIMENSIONS
 from tallyhouse.reports import queries as reports
+from tallyhouse.sinks import Warehouse
+from tallyhouse.sinks.releases import Draft
+from tallyhouse.sinks.scratch import Scratch
 from tallyhouse.sources import Sources
 from tests.support import rows
 
@@ -78,3 +87,63 @@ def test_reports_read_only_the_columns_they_use(spark, odd_dir, plan_of):
 
 def test_the_top_customers_are_cut_before_their_shuffle(spark, odd_dir, plan_of):
     assert "10, Partial" in plan_of(reports.top_customers_by_commission(spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_rows_are_picked_by_key_before_their_copies_are_dropped(without_broadcasts, odd_dir, plan_of):
+    keys = without_broadcasts.range(9).toDF("payment_id")
+    plan = plan_of(distinct_rows_of(Sources(without_broadcasts, odd_dir)["payments"], keys))
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["payment_id"] * operators(plan, "Exchange")
+    assert operators(plan, "Exchange") == 2
+
+
+def test_late_payments_are_fetched_from_their_days_alone(without_broadcasts, odd_dir, plan_of, tmp_path, monkeypatch):
+    sources, warehouse = Sources(without_broadcasts, odd_dir), Warehouse(without_broadcasts, str(tmp_path))
+    other_days = sources["payments"].where(f"transaction_date != '{DAY}'")
+    backfill.backfill_payments(sources.using(payments=other_days), warehouse)
+    keep, plans = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda self, table: plans.append(plan_of(table)) or keep(self, table))
+    catch_up.merge_missing_payments(sources, warehouse)
+    wide_scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*amount", "".join(plans))
+    assert len(wide_scans) == 1 and f"EqualTo(transaction_date,{DAY})" in wide_scans[0]
+
+
+@pytest.mark.parametrize("countries", [facts.by_latest_banks, facts.by_banks_of_the_time])
+def test_the_payment_backfill_shuffles_payments_once(spark, odd_dir, plan_of, countries):
+    plan = plan_of(facts.payment_facts_in_ranges(*Sources(spark, odd_dir).read("payments", "partner_banks"), countries))
+    assert re.findall(r"(\w+)partitioning\(.*(?:payment_id|date_id)", plan) == ["range"]
+    assert "SortMergeJoin" not in plan
+
+
+def test_a_dimension_load_shares_one_scan_among_the_customers_side_tables(spark, odd_dir, warehouse, monkeypatch):
+    plans = {}
+
+    def note_plan(draft, name, table, settled):
+        plans[name] = table._jdf.queryExecution().optimizedPlan().toString()
+
+    monkeypatch.setattr(Draft, "write", note_plan)
+    merge_extracts(Sources(spark, odd_dir), warehouse.dimensions, [DAY], ALL_DIMENSIONS)
+    from_the_cache = {name for name, plan in plans.items() if "InMemoryRelation" in plan}
+    readers = {dimension.name for dimension in ALL_DIMENSIONS if "crm_customers" in dimension.reads}
+    assert readers - from_the_cache == {"dim_address", "dim_customer"}
+
+
+def test_account_activity_reads_only_the_weeks_before_its_days(spark, odd_dir, plan_of):
+    plan = plan_of(recent_payments(Sources(spark, odd_dir)["payments"], [DAY]))
+    assert "GreaterThanOrEqual(posted_at,2024-12-18T00:00), LessThan(posted_at,2025-01-15T00:00)" in plan
+
+
+def test_anomaly_scores_join_peer_groups_of_a_known_size(spark, odd_dir, plan_of):
+    plan = plan_of(anomaly_scores(*Sources(spark, odd_dir).read("payments", "crm_customers", "partner_banks")))
+    assert "hashpartitioning(peer_group" not in plan
+
+
+def test_a_huge_key_is_cut_into_a_few_pieces_per_partition(cluster_like_spark):
+    hot = HotKeys.find(cluster_like_spark.range(100_000).selectExpr("id", "1 AS key"), ["key"], row_id="id")
+    assert rows(hot.pieces, "_pieces") == [(12,)]

@@ -12,6 +12,7 @@ from tallyhouse.errors import ConcurrentLoadError
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks.day_table import Written
+from tallyhouse.sinks.folded_table import MAX_PARTS, FoldedTable
 from tallyhouse.sinks.releases import Draft
 from tallyhouse.sinks.run_log import LogEntry, RunLog
 from tallyhouse.sinks.scratch import Scratch, shared_root
@@ -49,6 +50,17 @@ def test_an_append_does_not_adopt_the_files_of_a_killed_write(warehouse, notes):
     assert rows(table.read()) == [(1, "a")]
 
 
+def test_small_parts_are_merged_without_rewriting_a_large_one(spark, warehouse):
+    store = warehouse.store("sums")
+    table = FoldedTable(store, lambda parts: parts.groupBy("id").agg(F.sum("n").alias("n")))
+    table.add(spark.range(100).withColumn("n", F.lit(0)), "large")
+    (large,) = store.latest().folders("parts")
+    for batch in [*range(MAX_PARTS), MAX_PARTS - 1]:
+        table.add(spark.range(1).withColumn("n", F.lit(1)), str(batch))
+    assert rows(table.read()) == [(0, MAX_PARTS), *((number, 0) for number in range(1, 100))]
+    assert large in store.latest().folders("parts") and store.latest().row_count("parts") == 101
+
+
 def test_a_draft_is_invisible_until_published(spark, warehouse):
     store = warehouse.store("numbers")
     draft = Draft(store.latest())

@@ -5,17 +5,20 @@ from __future__ import annotations
 from datetime import date, datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.dates import OPEN_END as OPEN
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.day_table import DayTable
+from tallyhouse.sinks.folded_table import FoldedTable
+from tallyhouse.sinks.run_log import RunLog
 from tallyhouse.sources import Sources
 from tallyhouse.streaming.extracts import AddressHistoryFeed, LatestAccountsFeed, LoanFactFeed, loans_and_accounts
 from tallyhouse.streaming.feed import arrivals, drain
 from tallyhouse.streaming.payments import ChannelTotalsFeed, PaymentFactFeed, RiskTotalsFeed
-from tests.support import rows, write_rows
+from tests.support import files_in, rows, write_rows
 
 MON, TUE, WED = (date(2025, 1, day) for day in (6, 7, 8))
 
@@ -37,6 +40,10 @@ def deliver(spark, tmp_path):
     return add_file
 
 
+def crash(*arguments):
+    raise OSError("power cut")
+
+
 def drain_with_a_crash(feed, stream):
     """Die after storing the next batch but before it is checkpointed, so the restart replays it."""
 
@@ -64,7 +71,17 @@ def test_payment_fact(make_sources, warehouse, deliver):
         (2, 20250106, None),
         (5, 20250107, None),
     ]
-    assert rows(warehouse.run_log.read(), "records_processed") == [(0,), (0,), (1,), (2,)]
+    logged = rows(warehouse.run_log.read(), "details", "records_processed")
+    assert logged == [("Stored batch 0", 2), ("Stored batch 1", 0), ("Stored batch 2", 1)]
+
+
+def test_a_batch_that_stopped_before_its_log_row_logs_its_true_size(make_sources, warehouse, deliver, monkeypatch):
+    feed, stream = PaymentFactFeed(warehouse, make_sources()), deliver("payments", payment(1), payment(2))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(RunLog, "append", crash)
+        drain(feed, stream)
+    drain(feed, stream)
+    assert rows(warehouse.run_log.read(), "records_processed") == [(feed.read().count(),)] == [(2,)]
 
 
 def test_a_small_batch_finds_its_repeats_in_a_large_day(spark, make_sources, tmp_path):
@@ -88,16 +105,13 @@ def test_channel_totals_count_late_payments_apart(warehouse, deliver):
     assert rows(feed.read()) == [(20250106, None, 1, 10, 1, 1, 7), (20250107, 4, 1, 0, 0, 0, 0)]
 
 
-def test_totals_heal_after_a_crash_between_ledger_and_totals(warehouse, deliver, monkeypatch):
+@pytest.mark.parametrize("write", [(FoldedTable, "add"), (DayTable, "append")], ids=["totals", "ledger"])
+def test_totals_heal_after_a_crash_in_either_write(warehouse, deliver, monkeypatch, write):
     feed, stream = ChannelTotalsFeed(warehouse), deliver("payments", payment(1))
-
-    def crash(self, day_rows):
-        raise OSError("power cut")
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(DayTable, "replace_days", crash)
+        patch.setattr(*write, crash)
         drain(feed, stream)
-    drain(feed, stream)
+    drain(feed, deliver("payments", payment(1)))
     assert rows(feed.read(), "payment_count") == [(1,)]
 
 
@@ -148,3 +162,42 @@ def test_a_loan_meets_its_account_whichever_comes_first(warehouse, deliver):
     assert rows(feed.read()) == []
     drain_with_a_crash(feed, streams(loans=[(1, 10, MON), (2, 20, MON), (2, 20, TUE)], accounts=[(10, MON), (20, MON)]))
     assert rows(feed.read(), "loan_id", "date_id", "branch_id") == [(1, 20250106, 10), (2, 20250106, 20)]
+
+
+def test_totals_go_on_under_a_new_checkpoint(warehouse, deliver, tmp_path):
+    feed = ChannelTotalsFeed(warehouse)
+    drain(feed, deliver("payments", payment(1)))
+    deliver("payments", payment(2))
+    writer = arrivals(warehouse.spark, str(tmp_path / "payments"), "payments").writeStream.foreachBatch(feed.store)
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "elsewhere")).awaitTermination()
+    assert rows(feed.read(), "payment_count") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("make_feed", "tables"),
+    [
+        (LatestAccountsFeed, ["bank_accounts"]),
+        (AddressHistoryFeed, ["crm_customers"]),
+        (ChannelTotalsFeed, ["payments"]),
+        (LoanFactFeed, ["loans", "bank_accounts"]),
+    ],
+)
+def test_a_small_batch_against_a_large_table_makes_a_small_write(make_sources, warehouse, make_feed, tables):
+    def batch(numbers, day):
+        sources = make_sources(
+            bank_accounts=[{"account_id": nr, "extract_date": MON} for nr in numbers],
+            loans=[{"loan_id": nr, "account_id": nr, "extract_date": MON} for nr in numbers],
+            crm_customers=[{"customer_id": nr, "city": str(day), "extract_date": day} for nr in numbers],
+            payments=[payment(nr, channel_id=nr) for nr in numbers],
+        )
+        return loans_and_accounts(*sources.read(*tables)) if len(tables) > 1 else sources[tables[0]]
+
+    feed = make_feed(warehouse)
+    feed.store(batch(range(3000), MON), 0)
+    before = files_in(warehouse.root)
+    feed.store(batch(range(2995, 3005), TUE), 1)
+    after = files_in(warehouse.root)
+
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(f"{warehouse.root}/{name}").num_rows for name in after.keys() - before.keys()) <= 20
+    assert feed.read().count() == (3010 if make_feed is AddressHistoryFeed else 3005)
