@@ -1,9 +1,12 @@
 """Byte-level BPE as a tree reduction: encode halves on their own, then mend the seam between them.
 
-Token sequences form a monoid under :meth:`Encoder.join`. It rests on this fact: a sequence is the
-encoding of its bytes exactly if each two neighbouring tokens are the encoding of theirs. For the first
-merge to cross a border in the whole would also cross it between those two alone (see Berglund and van
-der Merwe, "Formalizing BPE tokenization", 2023).
+A text is halved down to short spans, and each piece that the split pattern matches down to a few bytes. At
+both levels, neighbours are joined by encoding a window around their seam anew, which grows until whatever
+lies outside provably stands. Joining is associative, so the shape of the tree doesn't matter.
+
+For tokens the proof is this: a sequence is the encoding of its bytes exactly if each two neighbours are the
+encoding of theirs, for the first merge to cross a border in the whole would also cross it between those
+two alone (see Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +32,30 @@ from tallyhouse.llm.frames import spread, whole_text
 # The pattern by which the GPT-2 family of vocabularies cuts a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LEAF_CHARACTERS = 2048
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
 _MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 24
-_LONG_TEXT = 1 << 20
+_LOOKAHEAD_PIECES = 2
 
 Tokens = tuple[bytes, ...]
 
 
+class Span(NamedTuple):
+    """An encoded stretch of text: each piece's number of characters, and its ids packed as 32-bit numbers."""
+
+    sizes: list[int]
+    ids: list[bytes]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's rank, which is both its id and its turn to be merged, and the pattern that cuts pieces."""
+    """Each token's rank, which is both its id and its turn to be merged, and the pattern that cuts pieces.
+
+    Like the usual ones, the pattern must leave no character out, never look behind, and look no further
+    ahead than the next two pieces.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -118,6 +134,7 @@ class Encoder:
         self._pieces = _Memo(self._encode_piece)
         self._windows = _Memo(self.merge)
         self._tokens = {token: token for token in ranks}
+        self._pair_ranks = {tuple(token): rank for token, rank in ranks.items() if len(token) == 2}
 
     def __enter__(self) -> Encoder:
         return self
@@ -128,11 +145,34 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        if len(text) < _LONG_TEXT:
-            pieces = self._pattern.findall(text, concurrent=False)
-        else:
-            pieces = (match[0] for match in self._pattern.finditer(text))
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(self._encode_span(text, 0, len(text)).ids), np.int32)
+
+    def _encode_span(self, text: str, start: int, end: int) -> Span:
+        if end - start <= _LEAF_CHARACTERS:
+            return self.encode_pieces(text[start:end])
+        seam = (start + end) // 2
+        return self.join_spans(text, seam, self._encode_span(text, start, seam), self._encode_span(text, seam, end))
+
+    def encode_pieces(self, text: str) -> Span:
+        """Encode a leaf or a window as if it were a whole text."""
+        return self._as_span(self._pattern.findall(text, concurrent=False))
+
+    def join_spans(self, text: str, seam: int, left: Span, right: Span) -> Span:
+        """The encoding of the two spans that meet at position ``seam`` of the text.
+
+        Only the last pieces on the left can have looked past the seam. To the right, the window doubles until
+        one of its pieces that didn't see its end stops where an old one did: from there, matching repeats itself.
+        """
+        start, ahead, settled = seam - sum(left.sizes[-_LOOKAHEAD_PIECES:]), 4, _LOOKAHEAD_PIECES + 1
+        while True:
+            pieces = self._pattern.findall(text[start : seam + sum(right.sizes[:ahead])], concurrent=False)
+            if ahead >= len(right.sizes) or list(map(len, pieces[-settled:])) == right.sizes[ahead - settled : ahead]:
+                parts = zip(left, self._as_span(pieces), right, strict=True)
+                return Span(*(before[:-_LOOKAHEAD_PIECES] + window + after[ahead:] for before, window, after in parts))
+            ahead *= 2
+
+    def _as_span(self, pieces: list[str]) -> Span:
+        return Span(list(map(len, pieces)), list(map(self._pieces.__getitem__, pieces)))
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
@@ -145,10 +185,10 @@ class Encoder:
         if len(data) <= _LEAF_BYTES:
             return self._windows[data]
         half = 1 << ((len(data) - 1).bit_length() - 1)
-        return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
+        return self.join_tokens(self.reduce(data[:half]), self.reduce(data[half:]))
 
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two encoded neighbours.
+    def join_tokens(self, left: Tokens, right: Tokens) -> Tokens:
+        """The encoding of two encoded parts of one piece.
 
         A window around the seam is encoded anew, and doubles on each side whose outermost token changed.
         Once both stand, every two neighbouring tokens come from one encoding, so nothing outside can change.
@@ -167,7 +207,8 @@ class Encoder:
         size, rank_of = len(data), self._ranks.get
         # The tokens form a chain: one that starts at i ends at ends[i], and one that ends at j starts at starts[j].
         ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        merges = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        pairs = enumerate(map(self._pair_ranks.get, zip(data, data[1:], strict=False)))
+        merges = [(rank, at, at + 1, at + 2) for at, rank in pairs if rank is not None]
         heapq.heapify(merges)
         while merges:
             _, start, middle, end = heapq.heappop(merges)

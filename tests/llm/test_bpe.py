@@ -32,10 +32,23 @@ def expected_ids(vocabulary):
     return library(vocabulary.ranks).encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return Encoder(vocabulary.ranks)
+
+
 @given(text=st.text() | st.text(" \n\t\x1c\x85\xa0'sdlaé1.一", max_size=200))
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-def test_any_text_is_encoded_as_the_library_does(vocabulary, expected_ids, text):
-    assert Encoder(vocabulary.ranks).encode(text).tolist() == expected_ids(text)
+def test_any_text_is_encoded_as_the_library_does(encoder, expected_ids, text):
+    assert encoder.encode(text).tolist() == expected_ids(text)
+
+
+def test_a_text_may_be_cut_anywhere(encoder):
+    chance = random.Random(1)
+    for text in ("".join(chance.choices("  \n''lsre1.", k=40)) for _ in range(500)):
+        for seam in range(len(text) + 1):
+            left, right = encoder.encode_pieces(text[:seam]), encoder.encode_pieces(text[seam:])
+            assert encoder.join_spans(text, seam, left, right) == encoder.encode_pieces(text)
 
 
 @given(
@@ -48,10 +61,10 @@ def test_seams_are_mended_under_any_order_of_merges(tokens, text):
 
 
 def test_a_change_at_the_seam_can_run_to_the_far_end_and_joining_is_associative():
-    encoder = Encoder(BYTES | {b"aa": 256})
+    join = Encoder(BYTES | {b"aa": 256}).join_tokens
     one, many = (b"a",), (b"aa",) * 40
-    assert encoder.join(one, many) == (*many, b"a")
-    assert encoder.join(encoder.join(one, many), one) == encoder.join(one, encoder.join(many, one)) == (b"aa",) * 41
+    assert join(one, many) == (*many, b"a")
+    assert join(join(one, many), one) == join(one, join(many, one)) == (b"aa",) * 41
 
 
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, vocabulary, expected_ids):
