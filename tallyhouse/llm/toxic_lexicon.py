@@ -1,6 +1,6 @@
 """Learn which words and word stems mark toxic documents, in whatever language they are written.
 
-A term is a candidate if the labelled documents that use it are mostly toxic. That also holds for every
+A term is a candidate if its uses in labelled documents are mostly toxic. That also holds for every
 rare word of a toxic text that was copied a few times. So each toxic document then votes for the terms of
 its few most telling words, and only terms with several votes stay.
 """
@@ -31,7 +31,7 @@ _LEAST_VOTES = 2
 def learn_lexicons(examples: DataFrame, folds: int) -> list[dict[str, float]]:
     """From stored rows of ``text``, ``label`` and ``fold``: a lexicon without each fold, then one from all.
 
-    A term weighs as much as the smoothed share of toxic documents among those that use it.
+    A term weighs as much as the smoothed share of its uses that are in toxic documents.
     """
     candidates: list[dict[str, float]] = [{} for _ in range(folds + 1)]
     for left_out, term, weight in _candidates(examples, folds).collect():
@@ -61,15 +61,15 @@ def _candidates(examples: DataFrame, folds: int) -> DataFrame:
 
 
 def _count_uses(folds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term, how many documents of each fold and label use it."""
+    """Per term, its uses in each fold and label. A document counts once for each spelling that has the term."""
     for batch in by_bytes(batches):
         words = Words(batch["text"])
-        slots = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+        texts, spellings = _distinct_pairs(words.text_of, words.spelling_of)
+        slots = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy())[texts]
         for terms in map(pc.dictionary_encode, words.terms()):
             known = len(terms.dictionary)
-            codes = terms.indices.fill_null(known).to_numpy()[words.spelling_of]
-            texts, codes = _distinct_pairs(words.text_of[codes < known], codes[codes < known])
-            uses = np.bincount(codes * 2 * folds + slots[texts], minlength=known * 2 * folds)
+            codes = terms.indices.fill_null(known).to_numpy()[spellings]
+            uses = np.bincount((codes * 2 * folds + slots)[codes < known], minlength=known * 2 * folds)
             yield pa.record_batch({"term": terms.dictionary, "uses": list_column(uses, np.full(known, 2 * folds))})
 
 

@@ -26,6 +26,7 @@ THRESHOLD = 0.5
 
 _FOLDS = 4
 _CALIBRATION_FOLD = 0
+_LEAF_EXAMPLES = 20
 _PRIOR_POINTS = 10
 
 
@@ -85,10 +86,12 @@ def fit_toxicity(
 
         is_set_aside = F.col("fold") == _CALIBRATION_FOLD
         training = measured.where(~is_set_aside).withColumn("features", array_to_vector("features"))
-        if training.agg(F.max("label") - F.min("label")).first()[0] != 1:
+        rarer_kind = min(training.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
+        if rarer_kind == 0:
             return ToxicityModel(lexicon)
+        # Leaves are too large to single out a few examples, but small enough for the rarer kind to fill several.
         boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, seed=seed)
-        model = boosting.setMinInstancesPerNode(3).fit(training)
+        model = boosting.setMinInstancesPerNode(min(_LEAF_EXAMPLES, 1 + rarer_kind // 3)).fit(training)
         return ToxicityModel(lexicon, model, _calibrate(model, measured.where(is_set_aside)))
 
 
