@@ -1,8 +1,8 @@
-"""Comparing rows inside the cells of an index, with bounded memory however large a cell is.
+"""Comparing rows inside the cells of an index, in tasks of bounded size however large or popular a cell is.
 
-Rows have an ``id``, a ``cell`` and the flag ``is_visitor``. A row is a member of one cell and may
-visit others. Large cells are cut into blocks. A task holds the members of one block at a time, while
-the visitors stream past them.
+Rows have an ``id``, a ``cell`` and the flag ``is_visitor``. A row is a member of one cell and may visit
+others. Many members are cut into pieces and many visitors into lanes, and each piece meets each lane in
+one block. A task holds the members of one block at a time, while the visitors stream past them.
 """
 
 from __future__ import annotations
@@ -21,35 +21,39 @@ from tallyhouse.sinks.scratch import Scratch
 BlockSearch = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 """From a block's members, in order of id, and the batches of its visitors to batches of results."""
 
+_BLOCK = ("cell", "piece", "lane")
+_BLOCKS_PER_LANE = 4
 
-def into_blocks(rows: DataFrame, load: Column, block_load: int, scratch: Scratch, *, self_join: bool) -> DataFrame:
-    """Add ``piece``, which cuts a cell so that the members of each block carry about ``block_load`` at most.
 
-    A visitor goes to every block of the cell. In a self-join a member also visits the earlier blocks of
-    its own cell, so that any two members meet exactly once.
-    """
-    loads = rows.where("NOT is_visitor").groupBy("cell").agg(F.ceil(F.sum(load) / block_load).alias("pieces"))
-    sized = lookup_join(rows, scratch.keep(loads.where("pieces > 1")), ["cell"], row_id="id")
+def into_pieces(rows: DataFrame, load: Column, block_load: int, scratch: Scratch) -> DataFrame:
+    """Add ``piece``, so that a block's members carry about ``block_load`` at most. Visitors go to every piece."""
+    return _cut(rows, ["cell"], "piece", ~F.col("is_visitor"), load / block_load, scratch)
 
-    is_visitor, pieces = F.col("is_visitor"), F.coalesce("pieces", F.lit(1))
-    own = F.pmod(F.xxhash64("id"), pieces)
-    first = F.lit(0) if self_join else F.when(is_visitor, 0).otherwise(own)
-    last = F.when(is_visitor, pieces - 1).otherwise(own)
-    return (
-        sized.withColumn("piece", F.explode(F.sequence(first, last)))
-        .withColumn("is_visitor", is_visitor | (F.col("piece") != own))
-        .drop("pieces")
-    )
+
+def into_lanes(rows: DataFrame, load: Column, block_load: int, scratch: Scratch) -> DataFrame:
+    """Add ``lane``, so that a block's visitors carry a few times ``block_load`` at most. Members go to every lane."""
+    return _cut(rows, ["cell", "piece"], "lane", F.col("is_visitor"), load / (_BLOCKS_PER_LANE * block_load), scratch)
+
+
+def _cut(rows: DataFrame, keys: list[str], name: str, is_dealt: Column, share: Column, scratch: Scratch) -> DataFrame:
+    needed = rows.where(is_dealt).groupBy(keys).agg(F.ceil(F.sum(share)).alias("parts"))
+    oversized, count = scratch.keep_counted(needed.where("parts > 1"))
+    if count == 0:
+        return rows.withColumn(name, F.lit(0))
+    parts = F.coalesce("parts", F.lit(1))
+    own, every = F.array(F.pmod(F.xxhash64(F.lit(name), "id"), parts)), F.sequence(F.lit(0), parts - 1)
+    sized = lookup_join(rows, oversized, keys, row_id="id")
+    return sized.withColumn(name, F.explode(F.when(is_dealt, own).otherwise(every))).drop("parts")
 
 
 def search_blocks(rows: DataFrame, search: BlockSearch, schema: str) -> DataFrame:
     """Run ``search`` on every block that has members."""
 
     def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = by_key(batches, ["cell", "piece", "is_visitor"])
-        for _, block in groupby(parts, key=lambda part: part[0][:2]):
+        parts = by_key(batches, [*_BLOCK, "is_visitor"])
+        for _, block in groupby(parts, key=lambda part: part[0][:-1]):
             members, first_visitors = [], []
-            for (_, _, is_visitor), batch in block:
+            for (*_, is_visitor), batch in block:
                 if is_visitor:
                     first_visitors.append(batch)
                     break
@@ -57,5 +61,5 @@ def search_blocks(rows: DataFrame, search: BlockSearch, schema: str) -> DataFram
             if members:
                 yield from search(pa.concat_batches(members), chain(first_visitors, (batch for _, batch in block)))
 
-    in_order = rows.repartition("cell", "piece").sortWithinPartitions("cell", "piece", "is_visitor", "id")
+    in_order = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "is_visitor", "id")
     return in_order.mapInArrow(search_each, schema)

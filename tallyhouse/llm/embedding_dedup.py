@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import by_rows, list_column
-from tallyhouse.llm.blocks import into_blocks, search_blocks
 from tallyhouse.llm.frames import fingerprint, spread
-from tallyhouse.llm.linking import TALLY_SCHEMA, LinkTally, copy_classes, link_verdicts
+from tallyhouse.llm.linking import TALLY_SCHEMA, LinkTally, copy_classes, link_verdicts, members_meet_here, tally_links
 from tallyhouse.llm.quantiser import Quantiser
 from tallyhouse.llm.vectors import as_matrix, checked_vectors, sample_matrix, unit_rows
 from tallyhouse.operators.frames import empty_frame
@@ -74,17 +73,18 @@ def link_similar_embeddings(
         if total > 1:
             lists = max(1, min(math.isqrt(total), max_sample_rows // _SAMPLED_ROWS_PER_LIST))
             sample = sample_matrix(distinct, min(lists * _SAMPLED_ROWS_PER_LIST, max_sample_rows), total, width)
-            quantiser = Quantiser.fit(unit_rows(sample), lists, math.ceil(width / subspace_width), seed)
+            subspaces = math.ceil(width / subspace_width)
+            quantiser = Quantiser.fit(unit_rows(sample), lists, subspaces, seed, least_gap=_radius(threshold) / 2)
             model = spark.sparkContext.broadcast((quantiser.centres, quantiser.codebooks))
 
-            margin = _radius(threshold) / 2 * min(1.0, probe_sigmas / math.sqrt(width))
+            index = partial(_index, model, _radius(threshold), min(1.0, probe_sigmas / math.sqrt(width)))
             schema = StructType([*distinct.schema, *StructType.fromDDL(_INDEX_COLUMNS)])
-            indexed = scratch.keep(spread(distinct).mapInArrow(partial(_index, model, margin), schema))
+            indexed = scratch.keep(spread(distinct).mapInArrow(index, schema))
             placed = indexed.withColumn("cell", F.explode(F.array_append("probes", F.col("home"))))
             placed = placed.withColumn("is_visitor", F.col("cell") != F.col("home"))
             placed = placed.withColumn("probes", F.when(~F.col("is_visitor"), F.col("probes")))
-            blocks = into_blocks(placed, F.lit(1), block_rows, scratch, self_join=True)
-            tallies = search_blocks(blocks, partial(_scan_list, model, threshold), TALLY_SCHEMA)
+            find_core, scan = partial(_find_core, width, threshold), partial(_scan_list, model, threshold)
+            tallies = tally_links(placed, F.lit(1), block_rows, scratch, find_core=find_core, count_links=scan)
         return link_verdicts(classes, tallies, scratch).withColumnRenamed("id", "vec_id")
 
 
@@ -92,17 +92,29 @@ def _radius(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold)
 
 
-def _index(model: Broadcast, margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(
+    model: Broadcast, radius: float, share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     quantiser = Quantiser(*model.value)
     for batch in by_rows(batches, _TILE):
         vectors = unit_rows(as_matrix(batch["vector"], quantiser.centres.shape[1]))
-        homes, is_probed = quantiser.lists_near(vectors, margin)
+        homes, is_probed = quantiser.lists_near(vectors, radius, share)
         codes, errors = quantiser.encode(vectors - quantiser.centres[homes])
         probes = list_column(np.nonzero(is_probed)[1], is_probed.sum(axis=1))
         added = [pa.array(homes), probes, pa.array(map(bytes, codes), pa.binary()), pa.array(errors)]
         yield pa.record_batch([*batch.columns, *added], names=[*batch.column_names, "home", "probes", "codes", "error"])
 
 
+def _find_core(
+    width: int, threshold: float, panel: pa.RecordBatch, examined: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The vectors within half the allowed angle of the panel's median."""
+    centre = np.median(unit_rows(as_matrix(panel["vector"], width)), axis=0)
+    least = (math.cos(math.acos(threshold) / 2) + 1e-12) * np.linalg.norm(centre)
+    for batch in by_rows(examined, _TILE):
+        yield batch.select(["id"]).filter(unit_rows(as_matrix(batch["vector"], width)) @ centre > least)
+
+
 def _scan_list(
     model: Broadcast, threshold: float, members: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -112,7 +124,7 @@ def _scan_list(
     codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
     reach = (_radius(threshold) + members["error"].to_numpy()) ** 2 + _SINGLE_PRECISION_SLACK
 
-    for batch in by_rows(chain([members], visitors), _TILE):
+    for batch in by_rows(chain([members], visitors) if members_meet_here(members) else visitors, _TILE):
         asking = unit_rows(as_matrix(batch["vector"], len(centre)))
         is_near = (quantiser.code_distances(codes, asking - centre) <= reach[:, None]) & _counts_here(members, batch)
         near, seeking = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))

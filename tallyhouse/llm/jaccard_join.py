@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import by_bytes
-from tallyhouse.llm.blocks import into_blocks, search_blocks
 from tallyhouse.llm.chosen_paths import ChosenPaths, candidate_groups
 from tallyhouse.llm.frames import filter_by_ids, fingerprint, spread, whole_text
-from tallyhouse.llm.linking import TALLY_SCHEMA, LinkTally, copy_classes, link_verdicts
+from tallyhouse.llm.linking import LinkTally, copy_classes, link_verdicts, members_meet_here, tally_links
 from tallyhouse.llm.shingles import ShingleSets, shingle_hashes, sketch
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sinks.scratch import Scratch
 
 _SKETCH_SCHEMA = "id bigint, fingerprint struct<high: bigint, low: bigint>, shingles bigint, sketch binary"
+_TEXT_KEY = ["id", "fingerprint"]
 _LEAST_LOAD = 100
 
 
@@ -57,13 +57,16 @@ def link_similar_texts(
 
         cells = _cells(candidate_groups(distinct.select("id", "sketch"), search, scratch), scratch)
         cells = scratch.keep(cells.join(distinct.select("id", "fingerprint", "copies", "shingles"), "id"))
-        load = F.greatest("shingles", F.lit(_LEAST_LOAD))
-        blocks = into_blocks(cells, load, block_shingles, scratch, self_join=True)
-
-        wanted = filter_by_ids(texts, "id", cells.where("NOT is_visitor"), "left_semi")
-        placed = blocks.join(wanted.dropDuplicates(["id", "fingerprint"]), ["id", "fingerprint"])
-        verify = partial(_verify, width, search.threshold)
-        tallies = search_blocks(placed.drop("fingerprint", "shingles"), verify, TALLY_SCHEMA)
+        wanted = filter_by_ids(texts, "id", cells.where("NOT is_visitor"), "left_semi").dropDuplicates(_TEXT_KEY)
+        tallies = tally_links(
+            cells,
+            F.greatest("shingles", F.lit(_LEAST_LOAD)),
+            block_shingles,
+            scratch,
+            find_core=partial(_find_core, width, search.threshold),
+            count_links=partial(_verify, width, search.threshold),
+            with_content=lambda rows: rows.join(wanted, _TEXT_KEY).drop("fingerprint", "shingles"),
+        )
         return link_verdicts(classes, tallies, scratch).withColumnRenamed("id", "doc_id")
 
 
@@ -101,19 +104,36 @@ def _cells(groups: DataFrame, scratch: Scratch) -> DataFrame:
     return met.selectExpr("id", "cell", "cell != home AS is_visitor").distinct()
 
 
+def _as_sets(width: int, batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.unique(shingle_hashes(text, width)) for text in batch["text"].to_pylist()]
+
+
+def _find_core(
+    width: int, threshold: float, panel: pa.RecordBatch, examined: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The texts within half the allowed Jaccard distance of the n-grams that most of the panel share."""
+    consensus = ShingleSets(_as_sets(width, panel)).consensus()
+    for batch in by_bytes(examined):
+        sets = _as_sets(width, batch)
+        shared = np.array([len(np.intersect1d(shingles, consensus, assume_unique=True)) for shingles in sets])
+        similarities = shared / (np.array([len(shingles) for shingles in sets]) + len(consensus) - shared)
+        yield batch.select(["id"]).filter(similarities > (1 + threshold) / 2)
+
+
 def _verify(
     width: int, threshold: float, members: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def as_sets(batch: pa.RecordBatch) -> list[tuple[int, int, np.ndarray]]:
-        sets = (np.unique(shingle_hashes(text, width)) for text in batch["text"].to_pylist())
-        return list(zip(batch["id"].to_pylist(), batch["copies"].to_pylist(), sets, strict=True))
-
-    own = as_sets(members)
-    block, tally = ShingleSets([shingles for _, _, shingles in own]), LinkTally(members)
-    for place, (class_id, copies, shingles) in enumerate(own[1:], 1):
-        tally.link(class_id, copies, np.flatnonzero(block.jaccard(shingles)[:place] >= threshold))
+    own = _as_sets(width, members)
+    block, tally = ShingleSets(own), LinkTally(members)
+
+    def compare(batch: pa.RecordBatch, sets: list[np.ndarray], among_members: bool) -> None:
+        for place, (class_id, copies) in enumerate(zip(batch["id"].tolist(), batch["copies"].tolist(), strict=True)):
+            is_link = block.jaccard(sets[place]) >= threshold
+            tally.link(class_id, copies, np.flatnonzero(is_link[:place] if among_members else is_link))
+
+    if members_meet_here(members):
+        compare(members, own, among_members=True)
     for batch in by_bytes(visitors):
-        for class_id, copies, shingles in as_sets(batch):
-            tally.link(class_id, copies, np.flatnonzero(block.jaccard(shingles) >= threshold))
+        compare(batch, _as_sets(width, batch), among_members=False)
         yield tally.drain()
     yield tally.finish()

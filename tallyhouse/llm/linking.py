@@ -7,17 +7,23 @@ rows per block, not n squared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.blocks import BlockSearch, into_lanes, search_blocks
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.graph import connected_groups
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sinks.scratch import Scratch
 
 TALLY_SCHEMA = "id bigint, links bigint, anchor bigint"
 
+_PANEL_ROWS = 15
+
 
 def copy_classes(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``class_id`` and ``copies`` to stored rows with a unique ``id`` and a ``fingerprint``.
@@ -34,6 +40,80 @@ def copy_classes(rows: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def tally_links(
+    rows: DataFrame,
+    load: Column,
+    block_load: int,
+    scratch: Scratch,
+    *,
+    find_core: BlockSearch,
+    count_links: BlockSearch,
+    with_content: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Let ``count_links`` compare each member of a cell once with each other member and each visitor.
+
+    A cell too large for one block is mostly a group of near copies, and comparing all those would take
+    quadratic time. So ``find_core`` first picks, by ``id``, the members within half the linking distance of
+    the centre of a small panel. By the triangle inequality these all link with each other, and are only
+    compared with the rest. ``with_content`` fetches what rows lack for being compared.
+    """
+    sizes = rows.where("NOT is_visitor").groupBy("cell").agg(F.ceil(F.sum(load) / block_load).alias("parts"))
+    crowded, count = scratch.keep_counted(sizes.where("parts > 1"))
+    pieces, within_cores = rows.withColumn("piece", F.lit(0)), None
+    if count:
+        core_ids = search_blocks(with_content(_before_panels(rows, crowded)), find_core, "id bigint")
+        in_core = core_ids.selectExpr("id", "false AS is_visitor", "true AS in_core")
+        marked = scratch.keep(rows.join(in_core, ["id", "is_visitor"], "left").fillna(False, ["in_core"]))
+        pieces, within_cores = _around_cores(marked, load / block_load, scratch)
+    blocks = with_content(into_lanes(pieces, load, block_load, scratch))
+    return union_all([search_blocks(blocks, count_links, TALLY_SCHEMA), within_cores])
+
+
+def members_meet_here(members: pa.RecordBatch) -> bool:
+    """Whether a block's members are to be compared with each other: not in a core, and in one lane only."""
+    return members["piece"][0].as_py() >= 0 and members["lane"][0].as_py() == 0
+
+
+def _before_panels(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Blocks in which every member of a crowded cell visits the same few of its fellows."""
+    members = lookup_join(rows.where("NOT is_visitor"), crowded, ["cell"], row_id="id", how="inner")
+    place = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("id")))
+    panels = members.withColumn("place", place).where(F.col("place") <= _PANEL_ROWS).drop("place")
+    examined = members.withColumns({"is_visitor": F.lit(True), "lane": F.pmod(F.xxhash64("id"), "parts")})
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return panels.withColumn("lane", every_lane).unionByName(examined).withColumn("piece", F.lit(0))
+
+
+def _around_cores(marked: DataFrame, share: Column, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows with their pieces, and the tallies of the links within the cores.
+
+    A core's pieces have negative numbers. Any other member visits all pieces before its own.
+    """
+    in_core, is_visitor = F.col("in_core"), F.col("is_visitor")
+    layouts = (
+        marked.where(~is_visitor)
+        .groupBy("cell")
+        .agg(
+            F.ceil(F.sum(F.when(in_core, share))).alias("core_parts"),
+            F.ceil(F.sum(F.when(~in_core, share))).alias("other_parts"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("id"))).alias("anchor"),
+        )
+    )
+    layouts = scratch.keep(layouts.where("core_parts > 0 OR other_parts > 1"))
+    laid_out = lookup_join(marked, layouts, ["cell"], row_id="id").fillna({"core_parts": 0, "other_parts": 1})
+
+    core_parts, other_parts, draw = F.col("core_parts"), F.col("other_parts"), F.xxhash64("id")
+    own = F.when(in_core, -1 - F.pmod(draw, core_parts)).otherwise(F.pmod(draw, other_parts))
+    first, last = F.when(in_core, own).otherwise(-core_parts), F.when(is_visitor, other_parts - 1).otherwise(own)
+    pieces = (
+        laid_out.withColumn("piece", F.explode(F.sequence(first, last)))
+        .withColumn("is_visitor", is_visitor | (F.col("piece") != own))
+        .select(*marked.drop("in_core").columns, "piece")
+    )
+    return pieces, laid_out.where(in_core).selectExpr("id", "core_copies - copies AS links", "anchor")
+
+
 class LinkTally:
     """Counts the links to the members of one block, and tracks which members they connect."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import by_rows, list_column
-from tallyhouse.llm.blocks import into_blocks, search_blocks
+from tallyhouse.llm.blocks import into_lanes, into_pieces, search_blocks
 from tallyhouse.llm.frames import fingerprint
 from tallyhouse.llm.kd_tree import KdTree
 from tallyhouse.llm.vectors import as_matrix, checked_vectors, sample_matrix, squared_distances, unit_rows
@@ -81,7 +81,7 @@ def nearest_neighbours(
         def search(asking: DataFrame, at_home: bool) -> DataFrame:
             visitors = _with_cells(asking, partial(_query_cells, space, top, at_home), True)
             rows = members.unionByName(visitors, allowMissingColumns=True)
-            blocks = into_blocks(rows, F.lit(1), block_rows, scratch, self_join=False)
+            blocks = into_lanes(into_pieces(rows, F.lit(1), block_rows, scratch), F.lit(1), block_rows, scratch)
             return search_blocks(blocks, partial(_search_block, space, k), _FOUND_SCHEMA)
 
         at_home = scratch.keep(_best(search(asked.withColumn("floor", F.lit(-math.inf)), True), k))

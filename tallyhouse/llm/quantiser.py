@@ -25,20 +25,24 @@ class Quantiser:
     codebooks: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, subspaces: int, seed: int) -> Quantiser:
-        """Train both levels by k-means."""
+    def fit(cls, sample: np.ndarray, lists: int, subspaces: int, seed: int, least_gap: float = 0.0) -> Quantiser:
+        """Train both levels by k-means. Centres less than ``least_gap`` apart are one, so near copies share a list."""
         sample = np.random.default_rng(seed).permutation(sample.astype(np.float32))
         centres = _k_means(sample, lists)
+        centres = centres[~np.triu(squared_distances(centres, centres) < least_gap**2, 1).any(axis=0)]
         residuals = sample[:_CODEBOOK_ROWS] - centres[_nearest(sample[:_CODEBOOK_ROWS], centres)]
         parts = np.array_split(residuals, subspaces, axis=1)
         return cls(centres.astype(np.float64), [_k_means(part, _CODES_PER_SUBSPACE) for part in parts])
 
-    def lists_near(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and for every other whether the plane between the two is within ``margin``."""
+    def lists_near(self, vectors: np.ndarray, radius: float, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and for every other whether half a step of ``radius`` reaches the plane between.
+
+        Only a ``share`` of the step is taken to head for the plane, but all of it if the centres are a step apart.
+        """
         distances = squared_distances(vectors, self.centres)
         each, homes = np.arange(len(vectors)), distances.argmin(axis=1)
         apart = np.sqrt(np.maximum(squared_distances(self.centres[homes], self.centres), 0))
-        is_near = distances - distances[each, homes, None] <= 2 * margin * apart + 1e-9
+        is_near = distances - distances[each, homes, None] <= radius * np.clip(radius, share * apart, apart) + 1e-9
         is_near[each, homes] = False
         return homes, is_near
 

@@ -57,21 +57,25 @@ class ShingleSets:
         self._sizes = np.array([len(shingles) for shingles in sets])
         self._shingles, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owners = np.repeat(np.arange(len(sets)), self._sizes)
-        is_core = 2 * counts > len(sets)
-        self._core, is_extra = np.flatnonzero(is_core), ~is_core[codes]
+        is_common = 2 * counts > len(sets)
+        self._common, is_extra = np.flatnonzero(is_common), ~is_common[codes]
 
-        lacks = np.ones((len(sets), len(self._core)), bool)
-        lacks[owners[~is_extra], (np.cumsum(is_core) - 1)[codes[~is_extra]]] = False
+        lacks = np.ones((len(sets), len(self._common)), bool)
+        lacks[owners[~is_extra], (np.cumsum(is_common) - 1)[codes[~is_extra]]] = False
         lacking, lacked = np.nonzero(lacks)
         self._owners = np.concatenate([owners[is_extra], lacking])
-        self._codes = np.concatenate([codes[is_extra], self._core[lacked]])
+        self._codes = np.concatenate([codes[is_extra], self._common[lacked]])
         self._signs = np.repeat([1.0, -1.0], [is_extra.sum(), len(lacking)])
 
+    def consensus(self) -> np.ndarray:
+        """The shingles that more than half of the sets have."""
+        return self._shingles[self._common]
+
     def jaccard(self, shingles: np.ndarray) -> np.ndarray:
         """The exact similarity of a non-empty set with each of these."""
         places = np.minimum(np.searchsorted(self._shingles, shingles), len(self._shingles) - 1)
         held = np.zeros(len(self._shingles), bool)
         held[places[self._shingles[places] == shingles]] = True
         differences = np.bincount(self._owners, self._signs * held[self._codes], len(self._sizes))
-        shared = np.count_nonzero(held[self._core]) + differences
+        shared = np.count_nonzero(held[self._common]) + differences
         return shared / (self._sizes + len(shingles) - shared)

@@ -38,6 +38,16 @@ def test_the_usual_probes_invent_no_link_and_miss_hardly_any(spark, matrix, expe
     assert sum(row == truth for row, truth in zip(found, expected, strict=True)) >= 0.99 * len(expected)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, placements):
+    chance = np.random.default_rng(3)
+    noise = np.repeat([0.05, 0.3], [800, 4])[:, None] * chance.normal(size=(804, 32))
+    matrix = (chance.normal(size=32) + noise).astype(np.float32)
+    units = dict(enumerate(unit_rows(matrix.astype(np.float64))))
+    found = link_similar_embeddings(vectors(spark, dict(enumerate(matrix))), block_rows=20)
+    assert rows(found) == verdicts_by_brute_force(units, lambda a, b: a @ b >= 0.95)
+    assert placements[-1] < 4 * len(matrix)
+
+
 def test_table_lookups_err_by_no_more_than_the_coding_error_and_rule_out_unrelated_vectors():
     sample, stored, asking = np.split(unit_rows(np.random.default_rng(2).normal(size=(3400, 64))), [3000, 3300])
     quantiser = Quantiser.fit(sample, lists=1, subspaces=8, seed=0)

@@ -52,6 +52,14 @@ def test_buckets_and_cells_too_large_for_a_task_lose_nothing(cluster_like_spark,
     assert rows(found) == expected_for(dict(enumerate(corpus)))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, placements):
+    original = prose(random.Random(3), 200)
+    copies = [" ".join([*original[: nr % 200], f"edit{nr}", *original[nr % 200 + 1 :]]) for nr in range(600)]
+    found = link_similar_texts(texts(spark, copies), block_shingles=2000)
+    assert rows(found) == [(nr, 599, 0, nr == 0) for nr in range(600)]
+    assert placements[-1] == 600
+
+
 @pytest.mark.parametrize("target", [0.9, 0.999])
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(target):
     search, chance, found, trials = ChosenPaths(target_recall=target), np.random.default_rng(2), 0, 1500

@@ -65,7 +65,7 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_rows_alike(cluster_like_
     matrix = (chance.normal(size=(900, 24)) * chance.uniform(0.2, 3, (900, 1))).astype(np.float32)
     matrix[::3] = 2 * chance.normal(size=24)
     table = vectors(cluster_like_spark, dict(enumerate(matrix)))
-    found = rows(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, block_rows=40, max_sample_rows=64))
+    found = rows(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, block_rows=10, max_sample_rows=64))
     assert recall_of(found, matrix, range(0, 900, 20), 10) >= 0.95
 
 
