@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 """Session setting: a key with more rows than this is cut into pieces of about this size."""
@@ -60,10 +61,13 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
             .withColumn("_pieces", F.least("_pieces", F.lit(most_pieces)))
         )
-        found = busiest.toArrow()
-        if found.num_rows == 0:
+        found = dict(busiest.select(F.to_json("_hot_key"), "_pieces").collect())
+        if not found:
             return cls(keys, row_id)
-        return cls(keys, row_id, F.broadcast(spark.createDataFrame(found, busiest.schema)))
+        # As a literal of the plan, the list is the same for both sides of a join and for every repeated task.
+        listed = ",".join(f'{{"_hot_key": {key}, "_pieces": {pieces}}}' for key, pieces in found.items())
+        pieces = F.inline(F.from_json(F.lit(f"[{listed}]"), ArrayType(busiest.schema)))
+        return cls(keys, row_id, F.broadcast(spark.range(1, numPartitions=1).select(pieces)))
 
     def __bool__(self) -> bool:
         return self.pieces is not None
