@@ -85,14 +85,17 @@ def erase_customers(warehouse: Warehouse, departed: DataFrame) -> dict[str, int]
     stopped erasure is finished by running it again, and a further run changes nothing. No load may run
     meanwhile.
     """
+
+    def erase(data: PersonalData) -> int:
+        rows = _erase_payments(warehouse, departed) if data is PAYEES else _erase_history(warehouse, data, departed)
+        warehouse.run_log.record(LogEntry(PROCESS_NAME, SUCCESS, rows, f"Erased in {data.table}"))
+        return rows
+
+    tables = (CUSTOMERS, ADDRESSES, PAYEES)
     with warehouse.run_log.recording_failure(PROCESS_NAME), Scratch(warehouse.spark, "departed") as scratch:
         departed = scratch.keep(departed.select("customer_id").distinct())
-        erasures = {data.table: partial(_erase_history, warehouse, data, departed) for data in (CUSTOMERS, ADDRESSES)}
-        erasures[PAYEES.table] = partial(_erase_payments, warehouse, departed)
-        changed = dict(zip(erasures, run_concurrently(warehouse.spark, erasures.values()), strict=True))
-    entries = (LogEntry(PROCESS_NAME, SUCCESS, rows, f"Erased in {table}") for table, rows in changed.items())
-    warehouse.run_log.record(*entries)
-    return changed
+        changed = run_concurrently(warehouse.spark, (partial(erase, data) for data in tables))
+    return {data.table: rows for data, rows in zip(tables, changed, strict=True)}
 
 
 def _erase_history(warehouse: Warehouse, data: PersonalData, departed: DataFrame) -> int:

@@ -228,6 +228,8 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_copy(make_sources, warehous
     assert erasure.erase_customers(warehouse, departed) == {"dim_customer": 0, "dim_address": 0, "fact_payments": 1}
     finished = table_files(warehouse)
     assert not any(erasure.erase_customers(warehouse, departed).values()) and table_files(warehouse) == finished
+    logged = rows(warehouse.run_log.read().where("details LIKE 'Erased%'").groupBy("details").sum("records_processed"))
+    assert logged == [("Erased in dim_address", 2), ("Erased in dim_customer", 2), ("Erased in fact_payments", 1)]
 
     assert not any("Leaver" in str(pq.read_table(path).to_pylist()) for path in Path(warehouse.root).rglob("*.parquet"))
     assert files_in(f"{table.path}/date_id=20250210") == february
