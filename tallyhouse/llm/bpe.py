@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 from tallyhouse.llm.batches import by_bytes, list_column
 from tallyhouse.llm.frames import spread, whole_text
@@ -85,13 +85,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Encoder(ranks.value, pattern) as encoder:
             for batch in by_bytes(batches):
-                ids = [encoder.encode(text) for text in batch["text"].to_pylist()]
-                column = list_column(np.concatenate(ids), list(map(len, ids)))
-                yield batch.append_column("token_ids", column).drop_columns("text")
+                ids = [encoder.encode(text) for text in batch["value"].to_pylist()]
+                yield batch.set_column(0, "value", list_column(np.concatenate(ids), list(map(len, ids))))
 
-    texts = spread(documents.drop("token_ids")).withColumn("text", whole_text("text"))
-    schema = StructType([*texts.drop("text").schema, StructField("token_ids", ArrayType(IntegerType()))])
-    return texts.mapInArrow(encode_all, schema)
+    texts = spread(documents).withColumn("token_ids", whole_text("text")).drop("text")
+    return _map_column(texts, "token_ids", encode_all, ArrayType(IntegerType()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -111,11 +109,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            decoded = [decode_one(ids.values) for ids in batch["token_ids"]]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+            decoded = [decode_one(ids.values) for ids in batch["value"]]
+            yield batch.set_column(0, "value", pa.array(decoded, pa.binary()))
 
-    lists = encoded.drop("decoded").withColumn("token_ids", F.col("token_ids").cast("array<int>"))
-    return lists.mapInArrow(decode_all, StructType([*lists.schema, StructField("decoded", BinaryType())]))
+    lists = encoded.withColumn("decoded", F.col("token_ids").cast("array<int>"))
+    return _map_column(lists, "decoded", decode_all, BinaryType())
+
+
+def _map_column(rows: DataFrame, name: str, function: Callable, new_type: DataType) -> DataFrame:
+    """Replace a column, which the function gets first and as ``value``, and put it last. Others may have any name."""
+    others = [f"`{column.replace('`', '``')}`" for column in rows.drop(name).columns]
+    plain_names = [f"other_{place}" for place in range(len(others))]
+    plain = rows.select(name, *others).toDF("value", *plain_names)
+    mapped = plain.mapInArrow(function, StructType([StructField("value", new_type), *plain.schema[1:]]))
+    return mapped.select(*plain_names, "value").toDF(*rows.drop(name).columns, name)
 
 
 def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:

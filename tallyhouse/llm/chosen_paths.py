@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -50,12 +50,12 @@ class ChosenPaths:
         if not (0 < self.threshold <= 1 and 0 < self.target_recall < 1 and self.max_depth > 0):
             raise ValueError("The threshold must lie in (0, 1], the target recall in (0, 1), and the depth above 0")
 
-    @cached_property
+    @property
     def least_agreement(self) -> int:
         """In how many tokens two sketches must agree to be verified. This spends a tenth of the misses allowed."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.target_recall) / 10))
 
-    @cached_property
+    @property
     def runs(self) -> int:
         """The fewest runs that reach the target recall."""
         return next(runs for runs in count(1) if self.recall(runs) >= self.target_recall)
@@ -120,11 +120,12 @@ def _descend(search: ChosenPaths, splits: int, batches: Iterator[pa.RecordBatch]
 
 
 def _finish_buckets(search: ChosenPaths, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    least_agreement = search.least_agreement
     for batch in with_whole_groups(batches, "path"):
         ids, tokens = batch["id"].to_numpy(), sketch_matrix(batch["sketch"].to_pylist())
         memberships = set()
         for leaf in _leaves(search, tokens, batch["path"].to_numpy().view(np.uint64), depth):
-            for group in _agreeing_groups(tokens, leaf, search.least_agreement):
+            for group in _agreeing_groups(tokens, leaf, least_agreement):
                 members = ids[group].tolist()
                 memberships.update((member, members[0]) for member in members)
         yield pa.record_batch(list(np.array(list(memberships), np.int64).reshape(-1, 2).T), names=["id", "leader"])

@@ -122,13 +122,14 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside the size and target of its source."""
     sizes = word_sizes(read_table(spark, source_dir, "documents"))
     plan = mixing.plan_mix(sizes, source_weights(sizes))
-    # Each document also enters once with nothing taken, so that those left out of the mix are reported too.
+    # Each row also enters once as it is, so that those left out of the mix are reported too.
+    is_copy = F.col("copy").isNotNull()
     taken = (
         mixing.mix(sizes, plan)
-        .select(*sizes.columns, F.col("size").alias("taken"))
-        .unionByName(sizes.withColumn("taken", F.lit(0)))
+        .unionByName(sizes, allowMissingColumns=True)
         .groupBy(*sizes.columns)
-        .agg(F.sum("taken").alias("taken"))
+        .agg(F.count_if(is_copy).alias("copies"), F.count_if(~is_copy).alias("rows"))
+        .selectExpr(*sizes.columns, "size * (copies DIV rows) AS taken", "explode(sequence(1, rows))")
     )
     planned = mixing.with_plan(taken, plan)
     return planned.select("document.doc_id", "document.size", "source_size", "target", "document.taken", "rate")

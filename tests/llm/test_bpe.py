@@ -71,9 +71,9 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, vocabulary, expec
     one_long_word = "".join(random.Random(1).choices("etaoinshrß", k=60_000))
     values = [None, "", " ", "<|endoftext|>", "I'll  go\r\n\x00😀 "]
     values += [" " + "a" * 20_001, one_long_word, "to be " * 200_000]
-    documents = texts(spark, values).withColumns({name: F.lit("old") for name in ("token_ids", "decoded", "other")})
+    documents = texts(spark, values).withColumns({name: F.lit("old") for name in ("token_ids", "decoded", "a.b")})
     result = decode(encode(documents.union(documents), vocabulary), vocabulary)
-    assert result.columns == ["doc_id", "other", "token_ids", "decoded"]
+    assert result.columns == ["doc_id", "a.b", "token_ids", "decoded"]
     expected = [(nr, "old", expected_ids(text or ""), (text or "").encode()) for nr, text in enumerate(values)]
     assert rows(result) == sorted(expected * 2)
     assert rows(decode(encode(texts(spark, []), vocabulary), vocabulary)) == []
