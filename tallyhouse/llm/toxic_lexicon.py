@@ -13,14 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import by_bytes, list_column
 from tallyhouse.llm.toxicity_features import Lexicon, Words
 
-MAX_CANDIDATES = 20_000
-"""Bounds the terms that one lexicon chooses from, and with that the size of the model."""
+MAX_CANDIDATES = 50_000
+"""Bounds the terms that the lexicons choose from, and with that the size of the model."""
 
 _UNSEEN_CLEAN_USES = 2
 _LEAST_WEIGHT = 0.6
@@ -33,9 +33,11 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[dict[str, float]]:
 
     A term weighs as much as the smoothed share of its uses that are in toxic documents.
     """
-    candidates: list[dict[str, float]] = [{} for _ in range(folds + 1)]
-    for left_out, term, weight in _candidates(examples, folds).collect():
-        candidates[left_out][term] = weight
+    best = _candidates(examples, folds).collect()
+    candidates = [
+        {term: weights[left_out] for term, weights in best if weights[left_out] >= _LEAST_WEIGHT}
+        for left_out in range(folds + 1)
+    ]
 
     votes = examples.where("label = 1").mapInArrow(partial(_vote, candidates), "left_out bigint, term string")
     lexicons: list[dict[str, float]] = [{} for _ in range(folds + 1)]
@@ -48,16 +50,15 @@ def _candidates(examples: DataFrame, folds: int) -> DataFrame:
     counted = examples.mapInArrow(partial(_count_uses, folds), "term string, uses array<bigint>")
     uses = counted.groupBy("term").agg(*(F.sum(F.col("uses")[slot]).alias(f"uses_{slot}") for slot in range(2 * folds)))
 
-    def weight(left_out: int):
+    def weight(left_out: int) -> Column:
         clean, toxic = (
             sum(F.col(f"uses_{2 * fold + label}") for fold in range(folds) if fold != left_out) for label in (0, 1)
         )
         return toxic / (toxic + clean + _UNSEEN_CLEAN_USES)
 
-    weights = uses.select("term", F.posexplode(F.array(*map(weight, range(folds + 1)))).alias("left_out", "weight"))
-    place = F.row_number().over(Window.partitionBy("left_out").orderBy(F.desc("weight"), "term"))
-    ranked = weights.where(F.col("weight") >= _LEAST_WEIGHT).withColumn("place", place)
-    return ranked.where(F.col("place") <= MAX_CANDIDATES).select("left_out", "term", "weight")
+    weighted = uses.select("term", F.array(*map(weight, range(folds + 1))).alias("weights"))
+    heaviest = F.array_max("weights")
+    return weighted.where(heaviest >= _LEAST_WEIGHT).orderBy(heaviest.desc(), "term").limit(MAX_CANDIDATES)
 
 
 def _count_uses(folds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
