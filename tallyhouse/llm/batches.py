@@ -13,12 +13,16 @@ SLICE_BYTES = 2 << 20
 
 def by_bytes(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
     """Non-empty slices of at most ``SLICE_BYTES``, or of one row, so that their Python form stays small."""
-    for batch in batches:
-        if batch.nbytes > SLICE_BYTES and len(batch) > 1:
-            half = len(batch) // 2
-            yield from by_bytes([batch.slice(0, half), batch.slice(half)])
-        elif len(batch):
-            yield batch
+    for batch in filter(len, batches):
+        yield from _halved(batch)
+    # A worker outlives its task, and would keep all that its allocator has ever held.
+    pa.default_memory_pool().release_unused()
+
+
+def _halved(batch: pa.RecordBatch | pa.Array) -> list[pa.RecordBatch | pa.Array]:
+    if batch.nbytes <= SLICE_BYTES or len(batch) == 1:
+        return [batch]
+    return _halved(batch.slice(0, len(batch) // 2)) + _halved(batch.slice(len(batch) // 2))
 
 
 def by_rows(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ two alone (see Berglund and van der Merwe, "Formalizing BPE tokenization", 2023)
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 from tallyhouse.llm.batches import by_bytes, list_column
-from tallyhouse.llm.frames import spread, whole_text
+from tallyhouse.llm.frames import for_python, whole_text
 
 # The pattern by which the GPT-2 family of vocabularies cuts a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,7 +89,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids = [encoder.encode(text) for text in batch["value"].to_pylist()]
                 yield batch.set_column(0, "value", list_column(np.concatenate(ids), list(map(len, ids))))
 
-    texts = spread(documents).withColumn("token_ids", whole_text("text")).drop("text")
+    texts = for_python(documents).withColumn("token_ids", whole_text("text")).drop("text")
     return _map_column(texts, "token_ids", encode_all, ArrayType(IntegerType()))
 
 
@@ -149,6 +150,8 @@ class Encoder:
     def __exit__(self, error_type, error, traceback) -> None:
         self._pieces.clear()
         self._windows.clear()
+        # This also empties the interpreter's lists of spare objects, which would keep the freed memory from the system.
+        gc.collect()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
@@ -207,7 +210,7 @@ class Encoder:
             if left_stands and right_stands:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back if left_stands else 2 * back, ahead if right_stands else 2 * ahead
-            window = self._windows[b"".join(left[-back:] + right[:ahead])]
+            window = self.merge(b"".join(left[-back:] + right[:ahead]))
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the two neighbours of lowest rank until none is left."""

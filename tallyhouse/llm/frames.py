@@ -10,6 +10,9 @@ from tallyhouse.operators.skew import estimated_bytes
 MAX_BROADCAST_IDS = 2_000_000
 """The longest list of ids that is broadcast. It takes about 64 MB as a hash table."""
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_TEXT_BATCH_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 256 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
@@ -42,6 +45,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """The texts, spread over all cores. Also sets ``BATCH_SETTING`` to a few megabytes, unless the session has set it.
+
+    Under Spark's default, each task holds several copies of up to 64 MB outside the executor's heap.
+    """
+    if texts.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_SETTING, _TEXT_BATCH_BYTES)
+    return spread(texts)
+
+
 def filter_by_ids(rows: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of wide rows with a stored list of ``id``.
 

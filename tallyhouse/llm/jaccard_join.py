@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import by_bytes
 from tallyhouse.llm.chosen_paths import ChosenPaths, candidate_groups
-from tallyhouse.llm.frames import filter_by_ids, fingerprint, spread, whole_text
+from tallyhouse.llm.frames import filter_by_ids, fingerprint, for_python, whole_text
 from tallyhouse.llm.linking import LinkTally, copy_classes, link_verdicts, members_meet_here, tally_links
 from tallyhouse.llm.shingles import ShingleSets, shingle_hashes, sketch
 from tallyhouse.operators.skew import lookup_join
@@ -50,7 +50,7 @@ def link_similar_texts(
         .withColumn("fingerprint", fingerprint(F.col("text")))
     )
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        sketched = spread(texts).mapInArrow(partial(_sketch_texts, width), _SKETCH_SCHEMA)
+        sketched = for_python(texts).mapInArrow(partial(_sketch_texts, width), _SKETCH_SCHEMA)
         longest = sketched.groupBy("id").agg(F.max(F.struct("shingles", "fingerprint", "sketch")).alias("text"))
         classes = scratch.keep(copy_classes(scratch.keep(longest.select("id", "text.*")), scratch))
         distinct = classes.where("id = class_id AND shingles > 0")

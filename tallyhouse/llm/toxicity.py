@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import by_bytes, list_column
-from tallyhouse.llm.frames import bounded_sample, spread, whole_text
+from tallyhouse.llm.frames import bounded_sample, for_python, whole_text
 from tallyhouse.llm.toxic_lexicon import learn_lexicons
 from tallyhouse.llm.toxicity_features import FEATURES, Lexicon, measure
 from tallyhouse.sinks.scratch import Scratch
@@ -44,7 +44,7 @@ class ToxicityModel:
         A null text scores as an empty one. Rows are scored on their own: repeats repeat, and no rows give none.
         """
         features, raw, score = (f"{name}_{uuid4().hex}" for name in ("features", "raw", "score"))
-        measured = spread(documents).withColumn(features, _features(whole_text("text"), self.lexicon))
+        measured = for_python(documents).withColumn(features, _features(whole_text("text"), self.lexicon))
         if self.trees is None:
             scored = measured.withColumn(score, 1 - F.pow(2 / 3, F.col(features)[FEATURES.index("insults")]))
         else:
@@ -77,7 +77,7 @@ def fit_toxicity(
     fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_FOLDS))
 
     with Scratch(documents.sparkSession, "toxicity") as scratch:
-        examples = spread(scratch.keep(labelled.distinct().withColumn("fold", fold)))
+        examples = for_python(scratch.keep(labelled.distinct().withColumn("fold", fold)))
         *fold_lexicons, lexicon = learn_lexicons(examples, _FOLDS)
         schema = "label int, fold bigint, features array<double>"
         measured = examples.mapInArrow(partial(_measure_examples, fold_lexicons), schema)
