@@ -1,6 +1,6 @@
 """Building many days of a fact in one pass: all that the source holds, or the ``days`` given.
 
-Days already stored are replaced, under the same safeguards as in their daily loads.
+Days already stored are replaced, unless an extract that they need has been purged.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ExtractGoneError
 from tallyhouse.functions.dates import from_date_id, to_date_id
 from tallyhouse.jobs.dimensions import load_dimensions, pending_days
-from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, stage_balances, stage_loans
+from tallyhouse.jobs.facts import BALANCE_LOAD, LOAN_LOAD, PAYMENT_LOAD, stage_balances, stage_loans
 from tallyhouse.plans import facts
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.session import run_concurrently
@@ -73,8 +74,11 @@ def backfill_payments(
     if days is not None:
         payments = payments.where(F.col("transaction_date").isin(list(days)))
     with warehouse.run_log.recording_failure(PAYMENT_BACKFILL):
+        if table.days() and sources["partner_banks"].isEmpty() and table.read().dropna(subset="country_id").head():
+            raise ExtractGoneError("Cannot repeat the payment backfill: all extracts of partner_banks are gone")
         rows = facts.payment_facts_in_ranges(payments, sources["partner_banks"], countries)
         stored = _row_counts(table, table.replace_days(rows, in_ranges=True))
+        PAYMENT_LOAD.sign_for(sources, warehouse, list(stored))
         if not_rewritten := set(map(from_date_id, table.days())) - stored.keys():
             for day in not_rewritten & {day for (day,) in payments.select("transaction_date").distinct().collect()}:
                 table.clear_day(to_date_id(day))

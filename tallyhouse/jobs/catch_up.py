@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -61,14 +61,13 @@ def load_pending_days(
         days = [day for day in pending_days(sources, warehouse.dimensions, dimensions) if day <= through]
         load_dimensions(sources, warehouse, days, dimensions)
 
-    def catch_up_snapshots(load: DailyLoad, fill) -> None:
+    def catch_up_snapshots(load: DailyLoad, fill: Callable) -> None:
         if days := lacking(load, extract_days):
             fill(sources, warehouse, days)
 
     def catch_up_payments() -> None:
         due = sources["payments"].where(facts.belongs_in_fact() & (F.col("transaction_date") <= through))
         if days := lacking(PAYMENT_LOAD, _business_days(due)):
-            PAYMENT_LOAD.sign_for(sources, warehouse, days)
             backfill.backfill_payments(sources, warehouse, days, facts.by_banks_of_the_time)
 
     balances = partial(catch_up_snapshots, BALANCE_LOAD, backfill.backfill_balances)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from tallyhouse.errors import LoadError
 from tallyhouse.jobs.dimensions import load_dimensions
 from tallyhouse.jobs.facts import DAILY_LOADS, PAYMENT_LOAD
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension
@@ -42,7 +43,12 @@ def run_nightly(
 def load_current_state(
     sources: Sources, warehouse: Warehouse, day: date, dimensions: Sequence[Dimension] = ALL_DIMENSIONS
 ) -> None:
-    """Run :func:`run_all_loads` on operational tables that have no ``extract_date``, dating what they hold ``day``."""
+    """Run :func:`run_all_loads` on operational tables that have no ``extract_date``, dating what they hold ``day``.
+
+    Such tables would pass for the extract of any day, so a day that has not yet begun anywhere is refused.
+    """
+    if day > date.today() + timedelta(days=1):
+        raise LoadError(f"Cannot load the current state as that of {day}, which lies ahead")
     run_all_loads(sources.as_state_of(day), warehouse, day, dimensions)
 
 

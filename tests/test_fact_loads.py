@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -273,6 +274,16 @@ def test_payment_backfill_replaces_the_days_that_the_source_covers(sources, make
     assert rows(table.read(), "date_id", "payment_id") == [(20250114, 4), (20250115, 1), (20250115, 2)]
 
 
+def test_backfilled_payments_keep_their_countries_once_the_banks_are_purged(make_sources, warehouse):
+    payments = [payment(1, counterparty_bank_id=7)]
+    banks = [{"bank_id": 7, "country_id": 4, "extract_date": EVE}]
+    table = backfill.backfill_payments(make_sources(payments=payments, partner_banks=banks), warehouse)
+    for rerun in (backfill.backfill_payments, partial(PAYMENT_LOAD.run, day=DAY)):
+        with pytest.raises(LoadError, match="of partner_banks (is|are) gone"):
+            rerun(make_sources(payments=payments), warehouse)
+    assert rows(table.read(), "country_id") == [(4,)]
+
+
 def test_resume_loads_only_missed_days_and_survives_a_failing_one(make_sources, warehouse):
     sources = make_sources(bank_accounts=[account(1, opening_date=DAY, extract_date=day) for day in (EVE, DAY, NEXT)])
     warehouse.run_log.record(

@@ -138,6 +138,11 @@ def test_tables_without_extract_dates_are_loaded_as_they_stand(spark, warehouse,
     assert rows(warehouse.fact(facts.LOANS).read(), "date_id", "loan_id") == [(20250115, 9), (20250210, 9)]
 
 
+def test_the_current_state_cannot_be_dated_ahead(make_sources, warehouse):
+    with pytest.raises(LoadError, match="lies ahead"):
+        load_current_state(make_sources(), warehouse, date(2925, 1, 15))
+
+
 def test_the_mart_rebuilds_just_the_months_that_changed(make_sources, warehouse):
     sources = make_sources(
         bank_accounts=[
