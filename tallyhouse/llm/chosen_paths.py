@@ -18,13 +18,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import by_rows, with_whole_groups
-from tallyhouse.llm.shingles import SKETCH_SIZE, scramble, sketch_matrix
+from tallyhouse.llm.shingles import SKETCH_SIZE, coarse, scramble, sketch_matrix
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sinks.scratch import Scratch
 
 _SPLITS_PER_SHUFFLE = 3
@@ -91,24 +91,35 @@ def candidate_groups(sketches: DataFrame, search: ChosenPaths, scratch: Scratch)
             splits = min(_SPLITS_PER_SHUFFLE, search.max_depth - depth)
             depth += splits
             placed = levels.keep(unsplit.mapInArrow(partial(_descend, search, splits), "id bigint, path bigint"))
-            buckets = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
-            buckets = levels.keep(buckets.where("size > 1"))
-            shared = levels.keep(lookup_join(placed, buckets, ["path"], row_id="id", how="inner"))
+            shared = levels.keep(_with_bucket_sizes(placed).where("size > 1"))
 
             fits = F.col("size") <= search.task_bucket
-            in_order = shared.where(fits).join(sketches, "id").select("path", "id", "sketch").repartition("path")
-            finish = partial(_finish_buckets, search, depth)
-            groups.append(in_order.sortWithinPartitions("path", "id").mapInArrow(finish, "id bigint, leader bigint"))
+            finishing = shared.where(fits).join(sketches.withColumn("sketch", coarse(F.col("sketch"))), "id")
+            in_order = finishing.select("path", "id", "sketch").repartition("path").sortWithinPartitions("path", "id")
+            groups.append(in_order.mapInArrow(partial(_finish_buckets, search, depth), "id bigint, leader bigint"))
 
-            if buckets.where(~fits).isEmpty():
+            oversized = shared.where(~fits)
+            if oversized.count() == 0:
                 break
             if depth == search.max_depth:
-                groups.append(shared.where(~fits).select("id", "leader"))
+                groups.append(oversized.select("id", "leader"))
                 break
-            unsplit = shared.where(~fits).groupBy("id").agg(F.collect_list("path").alias("paths")).join(sketches, "id")
+            unsplit = oversized.groupBy("id").agg(F.collect_list("path").alias("paths")).join(sketches, "id")
         return scratch.keep(union_all(groups).distinct())
 
 
+def _with_bucket_sizes(placed: DataFrame) -> DataFrame:
+    """Add the ``size`` and ``leader`` of each row's bucket: in one shuffle, but for buckets too hot for a window."""
+    measures = {"size": F.count("*"), "leader": F.min("id")}
+    over_bucket = {name: measure.over(Window.partitionBy("path")) for name, measure in measures.items()}
+    hot = HotKeys.find(placed, ["path"], row_id="id")
+    if not hot:
+        return placed.withColumns(over_bucket)
+    crowded, others = hot.split(placed)
+    sizes = crowded.groupBy("path").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return others.withColumns(over_bucket).unionByName(hot.join(crowded, sizes, "inner"))
+
+
 def _descend(search: ChosenPaths, splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_rows(batches, 2048):
         tokens = sketch_matrix(batch["sketch"].to_pylist())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 SKETCH_SIZE = 128
@@ -37,17 +39,23 @@ def shingle_hashes(text: str, width: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """The low bits of the smallest shingle under each of ``SKETCH_SIZE`` permutations."""
+    """Two bytes of the smallest shingle under each of ``SKETCH_SIZE`` permutations, all first bytes first."""
     folded = (shingles >> 32).astype(np.uint32) | 1
     smallest = np.full(SKETCH_SIZE, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(folded), _TILE):
         np.minimum(smallest, (folded[start : start + _TILE, None] * _PERMUTATIONS).min(axis=0), out=smallest)
-    return (smallest >> 1).astype("<u2").tobytes()
+    return np.concatenate([smallest >> 1, smallest >> 9]).astype(np.uint8).tobytes()
+
+
+def coarse(sketches: Column) -> Column:
+    """Sketches with only the first byte of each token, which is enough to tell a few thousand sets apart."""
+    return F.substring(sketches, 1, SKETCH_SIZE)
 
 
 def sketch_matrix(sketches: Sequence[bytes]) -> np.ndarray:
-    """The tokens of sketches, one row each."""
-    return np.frombuffer(b"".join(sketches), "<u2").reshape(-1, SKETCH_SIZE)
+    """The tokens of whole or coarse sketches, one row each."""
+    planes = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1, SKETCH_SIZE)
+    return planes[:, 0] if planes.shape[1] == 1 else planes[:, 0] | planes[:, 1].astype(np.uint16) << 8
 
 
 class ShingleSets:
