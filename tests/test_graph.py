@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.graph import STEPS_PER_PASS, connected_groups, reach
+from tallyhouse.operators.skew import HotKeys
 from tests.support import rows
 
 LINKS = "src bigint, dst bigint"
@@ -65,5 +66,17 @@ def test_reach_follows_a_chain_forwards_only(spark, length):
     assert rows(reach(nodes(spark, [0]), small_frame(spark, steps, LINKS))) == [(nr, nr, 0) for nr in range(length + 1)]
 
 
+def test_reach_expands_each_node_of_a_cycle_once(spark, monkeypatch):
+    join, expanded = HotKeys.join, []
+
+    def noting(hot_keys, steps, frontier, how):
+        expanded.append(rows(frontier, "src"))
+        return join(hot_keys, steps, frontier, how)
+
+    monkeypatch.setattr(HotKeys, "join", noting)
+    reach(nodes(spark, [0]), small_frame(spark, [(0, 1), (1, 0), (1, 2), (2, 0)], LINKS))
+    assert expanded == [[(0,)], [(1,)], [(2,)]]
+
+
 def test_nothing_is_reached_without_origins(spark):
     assert rows(reach(nodes(spark, []), small_frame(spark, [(1, 2)], LINKS))) == []
