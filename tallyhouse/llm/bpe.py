@@ -1,7 +1,7 @@
 """Byte-level BPE as a tree reduction: encode halves on their own, then mend the seam between them.
 
 A text is halved down to short spans, and each piece that the split pattern matches down to a few bytes. At
-both levels, neighbours are joined by encoding a window around their seam anew, which grows until whatever
+both levels, neighbours are joined by redoing a window around their seam, which grows until whatever
 lies outside provably stands. Joining is associative, so the shape of the tree doesn't matter.
 
 For tokens the proof is this: a sequence is the encoding of its bytes exactly if each two neighbours are the
@@ -12,44 +12,34 @@ two alone (see Berglund and van der Merwe, "Formalizing BPE tokenization", 2023)
 from __future__ import annotations
 
 import base64
-import gc
 import heapq
-from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 from tallyhouse.llm.batches import by_bytes, list_column
+from tallyhouse.llm.bpe_leaves import LeafMerger
 from tallyhouse.llm.frames import for_python, whole_text
 
 # The pattern by which the GPT-2 family of vocabularies cuts a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_CHARACTERS = 2048
-_LEAF_BYTES = 4
-_LEAF_TOKENS = 1024
-_MEMO_ENTRIES = 340_000
-_MEMO_KEY_LENGTH = 24
+_LEAF_BYTES = 16
+_LEAF_TOKENS = 2048
 _LOOKAHEAD_PIECES = 2
 
 Tokens = tuple[bytes, ...]
 
 
-class Span(NamedTuple):
-    """An encoded stretch of text: each piece's number of characters, and its ids packed as 32-bit numbers."""
-
-    sizes: list[int]
-    ids: list[bytes]
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Each token's rank, which is both its id and its turn to be merged, and the pattern that cuts pieces.
@@ -84,10 +74,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ranks, pattern = documents.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with Encoder(ranks.value, pattern) as encoder:
-            for batch in by_bytes(batches):
-                ids = [encoder.encode(text) for text in batch["value"].to_pylist()]
-                yield batch.set_column(0, "value", list_column(np.concatenate(ids), list(map(len, ids))))
+        encoder = Encoder(ranks.value, pattern)
+        for batch in by_bytes(batches):
+            yield batch.set_column(0, "value", encoder.encode(batch["value"].to_pylist()))
 
     texts = for_python(documents).withColumn("token_ids", whole_text("text")).drop("text")
     return _map_column(texts, "token_ids", encode_all, ArrayType(IntegerType()))
@@ -98,25 +87,34 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in vocabulary.ranks.items()})
-
-    def decode_one(ids: pa.Array | None) -> bytes | None:
-        if ids is None or ids.null_count:
-            return None
-        try:
-            return _concatenate(ids.to_numpy(), tokens.value)
-        except KeyError:
-            return None
+    ranks = encoded.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _tokens_by_id(ranks.value)
         for batch in by_bytes(batches):
-            decoded = [decode_one(ids.values) for ids in batch["value"]]
+            decoded = [_decode_or_null(ids.values, tokens) for ids in batch["value"]]
             yield batch.set_column(0, "value", pa.array(decoded, pa.binary()))
 
     lists = encoded.withColumn("decoded", F.col("token_ids").cast("array<int>"))
     return _map_column(lists, "decoded", decode_all, BinaryType())
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, in one pass, so that the ids aren't sent to Python again."""
+    ranks, pattern = documents.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = Encoder(ranks.value, pattern), _tokens_by_id(ranks.value)
+        for batch in by_bytes(batches):
+            encoded = encoder.encode(batch["value"].to_pylist())
+            decoded = pa.array([_concatenate(ids.values, tokens) for ids in encoded], pa.binary())
+            yield batch.set_column(0, "value", pa.StructArray.from_arrays([encoded, decoded], ["ids", "bytes"]))
+
+    texts = for_python(documents).withColumn("token_ids", whole_text("text")).drop("text", "decoded")
+    both = _map_column(texts, "token_ids", there_and_back, StructType.fromDDL("ids array<int>, bytes binary"))
+    return both.withColumns({"token_ids": both["token_ids.ids"], "decoded": both["token_ids.bytes"]})
+
+
 def _map_column(rows: DataFrame, name: str, function: Callable, new_type: DataType) -> DataFrame:
     """Replace a column, which the function gets first and as ``value``, and put it last. Others may have any name."""
     others = [f"`{column.replace('`', '``')}`" for column in rows.drop(name).columns]
@@ -126,74 +124,88 @@ def _map_column(rows: DataFrame, name: str, function: Callable, new_type: DataTy
     return mapped.select(*plain_names, "value").toDF(*rows.drop(name).columns, name)
 
 
-def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    token_of = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
+
+
+def _decode_or_null(ids: pa.Array | None, tokens: pa.BinaryArray) -> bytes | None:
+    try:
+        return None if ids is None else _concatenate(ids, tokens)
+    except IndexError:
+        return None
+
+
+def _concatenate(ids: pa.Array, tokens: pa.BinaryArray) -> bytes:
     if len(ids) <= _LEAF_TOKENS:
-        return b"".join(map(tokens.__getitem__, ids.tolist()))
+        return _gather(tokens, ids)[0].tobytes()
     half = len(ids) // 2
     return _concatenate(ids[:half], tokens) + _concatenate(ids[half:], tokens)
 
 
+def _gather(table: pa.BinaryArray, places: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of these entries one after another, and where each entry begins and the last one ends."""
+    taken = table.take(places)
+    if taken.null_count:
+        raise IndexError("No such entry")
+    _, offsets, data = taken.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(taken) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
 class Encoder:
-    """One task's encoder. It remembers a bounded number of short results until its ``with`` block ends."""
+    """One task's encoder."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks = ranks
+        self._ranks, self._tokens = ranks, _tokens_by_id(ranks)
         self._pattern = regex.compile(pattern)
-        self._pieces = _Memo(self._encode_piece)
-        self._windows = _Memo(self.merge)
-        self._tokens = {token: token for token in ranks}
-        self._pair_ranks = {tuple(token): rank for token, rank in ranks.items() if len(token) == 2}
-
-    def __enter__(self) -> Encoder:
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        self._pieces.clear()
-        self._windows.clear()
-        # This also empties the interpreter's lists of spare objects, which would keep the freed memory from the system.
-        gc.collect()
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        return np.frombuffer(b"".join(self._encode_span(text, 0, len(text)).ids), np.int32)
+        self._leaves = LeafMerger(ranks)
 
-    def _encode_span(self, text: str, start: int, end: int) -> Span:
-        if end - start <= _LEAF_CHARACTERS:
-            return self.encode_pieces(text[start:end])
-        seam = (start + end) // 2
-        return self.join_spans(text, seam, self._encode_span(text, start, seam), self._encode_span(text, seam, end))
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of one or more texts. Each of their distinct pieces is encoded once."""
+        pieces = [pa.array(self.split(text), pa.string()) for text in texts]
+        coded = pc.dictionary_encode(pa.concat_arrays(pieces))
+        ids = self._encode_pieces(coded.dictionary.cast(pa.binary())).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
 
-    def encode_pieces(self, text: str) -> Span:
-        """Encode a leaf or a window as if it were a whole text."""
-        return self._as_span(self._pattern.findall(text, concurrent=False))
-
-    def join_spans(self, text: str, seam: int, left: Span, right: Span) -> Span:
-        """The encoding of the two spans that meet at position ``seam`` of the text.
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        # A piece that is a token stays whole, even if no sequence of merges leads to it.
+        known = pc.index_in(pieces, self._tokens)
+        is_token, is_short = np.asarray(known.is_valid()), np.asarray(pc.binary_length(pieces)) <= _LEAF_BYTES
+        tokens, leaves, trees = map(np.flatnonzero, (is_token, ~is_token & is_short, ~is_token & ~is_short))
+
+        data, offsets = _gather(pieces, leaves)
+        reduced = [[self._ranks[token] for token in self.reduce(piece)] for piece in pieces.take(trees).to_pylist()]
+        encoded = [
+            list_column(known.drop_null().to_numpy(), np.ones_like(tokens)),
+            self._leaves.merge(data, np.diff(offsets)),
+            pa.array(reduced, pa.list_(pa.int32())),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([tokens, leaves, trees])))
+
+    def split(self, text: str) -> list[str]:
+        """Cut both halves into pieces and join them."""
+        if len(text) <= _LEAF_CHARACTERS:
+            return self._pattern.findall(text, concurrent=False)
+        return self.join_pieces(self.split(text[: len(text) // 2]), self.split(text[len(text) // 2 :]))
+
+    def join_pieces(self, left: list[str], right: list[str]) -> list[str]:
+        """The pieces of two neighbouring spans that were cut on their own.
 
         Only the last pieces on the left can have looked past the seam. To the right, the window doubles until
         one of its pieces that didn't see its end stops where an old one did: from there, matching repeats itself.
         """
-        start, ahead, settled = seam - sum(left.sizes[-_LOOKAHEAD_PIECES:]), 4, _LOOKAHEAD_PIECES + 1
+        back, ahead, settled = _LOOKAHEAD_PIECES, 4, _LOOKAHEAD_PIECES + 1
         while True:
-            pieces = self._pattern.findall(text[start : seam + sum(right.sizes[:ahead])], concurrent=False)
-            if ahead >= len(right.sizes) or list(map(len, pieces[-settled:])) == right.sizes[ahead - settled : ahead]:
-                parts = zip(left, self._as_span(pieces), right, strict=True)
-                return Span(*(before[:-_LOOKAHEAD_PIECES] + window + after[ahead:] for before, window, after in parts))
+            window = self._pattern.findall("".join(left[-back:] + right[:ahead]), concurrent=False)
+            if ahead >= len(right) or window[-settled:] == right[ahead - settled : ahead]:
+                return [*left[:-back], *window, *right[ahead:]]
             ahead *= 2
 
-    def _as_span(self, pieces: list[str]) -> Span:
-        return Span(list(map(len, pieces)), list(map(self._pieces.__getitem__, pieces)))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A piece that is a token stays whole, even if no sequence of merges leads to it.
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
     def reduce(self, data: bytes) -> Tokens:
         """Encode both halves and join them. Cutting at a power of two keeps long runs of one byte in step."""
         if len(data) <= _LEAF_BYTES:
-            return self._windows[data]
+            return self.merge(data)
         half = 1 << ((len(data) - 1).bit_length() - 1)
         return self.join_tokens(self.reduce(data[:half]), self.reduce(data[half:]))
 
@@ -203,21 +215,21 @@ class Encoder:
         A window around the seam is encoded anew, and doubles on each side whose outermost token changed.
         Once both stand, every two neighbouring tokens come from one encoding, so nothing outside can change.
         """
-        back, ahead, window = 1, 1, self._windows[left[-1] + right[0]]
+        back = ahead = 1
         while True:
+            window = self.merge(b"".join(left[-back:] + right[:ahead]))
             left_stands = back >= len(left) or window[0] == left[-back]
             right_stands = ahead >= len(right) or window[-1] == right[ahead - 1]
             if left_stands and right_stands:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back if left_stands else 2 * back, ahead if right_stands else 2 * ahead
-            window = self.merge(b"".join(left[-back:] + right[:ahead]))
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the two neighbours of lowest rank until none is left."""
         size, rank_of = len(data), self._ranks.get
         # The tokens form a chain: one that starts at i ends at ends[i], and one that ends at j starts at starts[j].
         ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        pairs = enumerate(map(self._pair_ranks.get, zip(data, data[1:], strict=False)))
+        pairs = enumerate(rank_of(data[at : at + 2]) for at in range(size - 1))
         merges = [(rank, at, at + 1, at + 2) for at, rank in pairs if rank is not None]
         heapq.heapify(merges)
         while merges:
@@ -229,21 +241,4 @@ class Encoder:
                 heapq.heappush(merges, (rank, starts[start], start, end))
             if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
                 heapq.heappush(merges, (rank, start, end, ends[end]))
-        return tuple([self._tokens[data[start:end]] for start, end in enumerate(ends) if end])
-
-
-class _Memo(dict):
-    """The results of a function for short keys. When full, it forgets its newest tenth, as common keys come early."""
-
-    def __init__(self, compute: Callable) -> None:
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key: Sequence):
-        value = self._compute(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                for _ in range(_MEMO_ENTRIES // 10):
-                    self.popitem()
-            self[key] = value
-        return value
+        return tuple([data[start:end] for start, end in enumerate(ends) if end])

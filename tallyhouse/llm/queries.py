@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes that they decode to."""
     documents, vocabulary = read_table(spark, source_dir, "documents").select("doc_id", "text"), standard_vocabulary()
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.round_trip(documents, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.bpe import SPLIT_PATTERN, Encoder, Vocabulary, decode, encode
+from tallyhouse.llm.bpe import SPLIT_PATTERN, Encoder, Vocabulary, decode, encode, round_trip
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import texts
 from tests.support import rows
@@ -40,15 +40,19 @@ def encoder(vocabulary):
 @given(text=st.text() | st.text(" \n\t\x1c\x85\xa0'sdlaé1.一", max_size=200))
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 def test_any_text_is_encoded_as_the_library_does(encoder, expected_ids, text):
-    assert encoder.encode(text).tolist() == expected_ids(text)
+    assert encoder.encode([text]).tolist() == [expected_ids(text)]
 
 
 def test_a_text_may_be_cut_anywhere(encoder):
     chance = random.Random(1)
     for text in ("".join(chance.choices("  \n''lsre1.", k=40)) for _ in range(500)):
         for seam in range(len(text) + 1):
-            left, right = encoder.encode_pieces(text[:seam]), encoder.encode_pieces(text[seam:])
-            assert encoder.join_spans(text, seam, left, right) == encoder.encode_pieces(text)
+            assert encoder.join_pieces(encoder.split(text[:seam]), encoder.split(text[seam:])) == encoder.split(text)
+
+
+def test_halving_a_long_piece_gives_what_merging_it_whole_does(encoder):
+    data = "".join(random.Random(2).choices("etaoinshr", k=3000)).encode()
+    assert encoder.reduce(data) == encoder.merge(data)
 
 
 @given(
@@ -57,7 +61,7 @@ def test_a_text_may_be_cut_anywhere(encoder):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_seams_are_mended_under_any_order_of_merges(tokens, text):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    assert Encoder(ranks).encode(text).tolist() == library(ranks).encode_ordinary(text)
+    assert Encoder(ranks).encode([text]).tolist() == [library(ranks).encode_ordinary(text)]
 
 
 def test_a_change_at_the_seam_can_run_to_the_far_end_and_joining_is_associative():
@@ -76,6 +80,7 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, vocabulary, expec
     assert result.columns == ["doc_id", "a.b", "token_ids", "decoded"]
     expected = [(nr, "old", expected_ids(text or ""), (text or "").encode()) for nr, text in enumerate(values)]
     assert rows(result) == sorted(expected * 2)
+    assert rows(round_trip(documents, vocabulary)) == expected
     assert rows(decode(encode(texts(spark, []), vocabulary), vocabulary)) == []
 
 
