@@ -15,6 +15,7 @@ import base64
 import heapq
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,17 @@ from tallyhouse.llm.frames import for_python, whole_text
 # The pattern by which the GPT-2 family of vocabularies cuts a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits added after Unicode 16. To tiktoken they are unassigned, and so symbols.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS) + "]"
+_UNASSIGNED = "\uffff"
+
 _LEAF_CHARACTERS = 2048
 _LEAF_BYTES = 16
 _LEAF_TOKENS = 2048
@@ -76,7 +88,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value, pattern)
         for batch in by_bytes(batches):
-            yield batch.set_column(0, "value", encoder.encode(batch["value"].to_pylist()))
+            yield batch.set_column(0, "value", encoder.encode(batch["value"]))
 
     texts = for_python(documents).withColumn("token_ids", whole_text("text")).drop("text")
     return _map_column(texts, "token_ids", encode_all, ArrayType(IntegerType()))
@@ -106,7 +118,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = Encoder(ranks.value, pattern), _tokens_by_id(ranks.value)
         for batch in by_bytes(batches):
-            encoded = encoder.encode(batch["value"].to_pylist())
+            encoded = encoder.encode(batch["value"])
             decoded = pa.array([_concatenate(ids.values, tokens) for ids in encoded], pa.binary())
             yield batch.set_column(0, "value", pa.StructArray.from_arrays([encoded, decoded], ["ids", "bytes"]))
 
@@ -161,9 +173,14 @@ class Encoder:
         self._pattern = regex.compile(pattern)
         self._leaves = LeafMerger(ranks)
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+    def encode(self, texts: pa.StringArray | Sequence[str]) -> pa.ListArray:
         """The ids of one or more texts. Each of their distinct pieces is encoded once."""
-        pieces = [pa.array(self.split(text), pa.string()) for text in texts]
+        texts = pa.array(texts)
+        has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        pieces = [
+            pa.array(self._split_masked(text) if is_masked else self.split(text), pa.string())
+            for text, is_masked in zip(texts.to_pylist(), has_recent, strict=True)
+        ]
         coded = pc.dictionary_encode(pa.concat_arrays(pieces))
         ids = self._encode_pieces(coded.dictionary.cast(pa.binary())).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
@@ -189,6 +206,11 @@ class Encoder:
             return self._pattern.findall(text, concurrent=False)
         return self.join_pieces(self.split(text[: len(text) // 2]), self.split(text[len(text) // 2 :]))
 
+    def _split_masked(self, text: str) -> list[str]:
+        """Cut a text as if its recent characters were unassigned, although the pattern's engine knows them."""
+        masked = self.split(regex.sub(_RECENT_CHARACTER, _UNASSIGNED, text))
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, masked), initial=0))]
+
     def join_pieces(self, left: list[str], right: list[str]) -> list[str]:
         """The pieces of two neighbouring spans that were cut on their own.
 

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import sys
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,15 @@ def test_any_text_is_encoded_as_the_library_does(encoder, expected_ids, text):
     assert encoder.encode([text]).tolist() == [expected_ids(text)]
 
 
+@pytest.mark.parametrize(("neighbour", "kind"), [("a", r"\p{L}"), ("1", r"\p{N}")])
+def test_letters_and_digits_are_those_that_the_library_knows(neighbour, kind):
+    """The neighbour merges with whatever byte follows it in its piece, so the ids show where the text was cut."""
+    ranks = BYTES | {neighbour.encode() + byte: 256 + value for byte, value in BYTES.items()}
+    characters = regex.findall(kind, "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "\n".join(neighbour + character for character in characters)
+    assert Encoder(ranks).encode([text]).tolist() == [library(ranks).encode_ordinary(text)]
+
+
 def test_a_text_may_be_cut_anywhere(encoder):
     chance = random.Random(1)
     for text in ("".join(chance.choices("  \n''lsre1.", k=40)) for _ in range(500)):
