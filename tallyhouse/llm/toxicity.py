@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import by_bytes, list_column
 from tallyhouse.llm.frames import bounded_sample, for_python, whole_text
 from tallyhouse.llm.toxic_lexicon import learn_lexicons
 from tallyhouse.llm.toxicity_features import FEATURES, Lexicon, measure
+from tallyhouse.sinks import files
 from tallyhouse.sinks.scratch import Scratch
 
 THRESHOLD = 0.5
@@ -28,6 +30,7 @@ _FOLDS = 4
 _CALIBRATION_FOLD = 0
 _LEAF_EXAMPLES = 20
 _PRIOR_POINTS = 10
+_MODEL, _DESCRIPTION = "model", "description.json"
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,31 @@ class ToxicityModel:
             scored = self.calibration.transform(_with_raw_score(self.trees, measured, features, raw), names)
         return scored.withColumn("score", F.col(score)).drop(features, raw, score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model whole or not at all, so that later deliveries are scored alike. None is ever replaced."""
+        staged = files.OwnFolder(spark, folder, f"_{_MODEL}")
+        try:
+            if self.trees is not None:
+                self.trees.save(f"{staged.path}/trees")
+                self.calibration.save(f"{staged.path}/calibration")
+            description = {"features": FEATURES, "has_trees": self.trees is not None, "lexicon": dict(self.lexicon)}
+            files.create_whole(spark, staged.path, _DESCRIPTION, json.dumps(description))
+            files.rename(spark, staged.path, f"{folder}/{_MODEL}")
+        finally:
+            staged.discard()
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model saved in the folder. One that was fitted on other features than the present ones is refused."""
+        stored = f"{folder}/{_MODEL}"
+        description = json.loads(files.read_text(spark, f"{stored}/{_DESCRIPTION}"))
+        if tuple(description["features"]) != FEATURES:
+            raise ValueError(f"The model in {folder} was fitted on other features: {description['features']}")
+        if not description["has_trees"]:
+            return cls(description["lexicon"])
+        trees = GBTClassificationModel.load(f"{stored}/trees")
+        return cls(description["lexicon"], trees, IsotonicRegressionModel.load(f"{stored}/calibration"))
+
 
 def fit_toxicity(
     documents: DataFrame,

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.toxicity import fit_toxicity
+from tallyhouse.llm import queries, toxicity
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tallyhouse.llm.toxicity_features import FEATURES, Lexicon, measure
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import prose, texts
@@ -102,6 +102,24 @@ def test_the_model_does_not_depend_on_partitioning(spark, examples, model):
     assert rows(fitted(spark, examples, 5).score(probes)) == rows(model.score(probes))
 
 
+def test_a_saved_model_scores_as_before(spark, examples, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    probes = texts(spark, [text for text, _ in examples])
+    assert rows(ToxicityModel.load(spark, str(tmp_path)).score(probes)) == rows(model.score(probes))
+
+
+def test_a_saved_model_is_neither_replaced_nor_used_with_other_features(spark, tmp_path, monkeypatch):
+    ToxicityModel({"grök": 0.75}).save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        ToxicityModel({}).save(spark, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["model"]
+    assert ToxicityModel.load(spark, str(tmp_path)) == ToxicityModel({"grök": 0.75})
+
+    monkeypatch.setattr(toxicity, "FEATURES", FEATURES[::-1])
+    with pytest.raises(ValueError, match="other features"):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_examples_of_both_kinds_the_listed_insults_decide(spark, labels):
     documents = texts(spark, ["a fine day", "take out the trash", "you stupid idiot"])
