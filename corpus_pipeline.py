@@ -1,15 +1,20 @@
 """From raw documents to token ids: drop toxic texts and near copies, redact secrets, mix the sources, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder. All but the
-last return the columns that they were given.
+last return the columns that they were given. As a script, it stores every stage and can be restarted.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, jaccard_join, mixing, queries, secret_scan, toxicity
+from tallyhouse.llm.staged_build import build_in_stages
+from tallyhouse.session import build_session
 from tallyhouse.sinks.scratch import Scratch, scratch_scope
 
 
@@ -72,3 +77,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus into a folder, or finish the build begun there, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, result in build_in_stages(spark, STAGES, args.source, args.output, ["labels"]).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

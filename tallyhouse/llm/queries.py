@@ -32,9 +32,14 @@ NEIGHBOURS = 20
 QUERY_STRIDE = 20
 
 
+def table_path(source_dir: str, name: str) -> str:
+    """Where a source folder keeps a table's Parquet file or folder."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:

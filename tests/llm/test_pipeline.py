@@ -78,5 +78,13 @@ def test_tokens_decode_to_the_mixed_texts(stages):
     assert rows(decoded) == rows(stages["mixing"].fillna("", "text"), "doc_id", "text")
 
 
+def test_the_script_stores_every_stage_and_tells_what_each_left(spark, tmp_path, capsys):
+    values = ["you stupid idiot", "a fine day", "a fine day"]
+    source_dir = write_corpus(spark, tmp_path, [(nr, text, "en", "a", len(text)) for nr, text in enumerate(values)], [])
+    corpus_pipeline.main(["--source", source_dir, "--output", f"{tmp_path}/built"])
+    assert capsys.readouterr().out.splitlines()[:2] == ["toxicity: 2 rows", "near_duplicates: 1 rows"]
+    assert ids_in(spark.read.parquet(f"{tmp_path}/built/5-bpe")) == [1]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
