@@ -109,7 +109,7 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """erase for good the personal details of the customers whom the latest extract lacks"""
     sources, warehouse = _ends(spark, args)
-    erasure.erase_customers(warehouse, erasure.departed_customers(sources["crm_customers"]))
+    erasure.erase_departed(warehouse, sources["crm_customers"], args.max_shrinkage)
 
 
 def _infer_members(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -202,7 +202,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill).add_argument("fact", choices=BACKFILLS)
     command("resume", _resume)
-    command("erase", _erase)
+    command("erase", _erase).add_argument(
+        "--max-shrinkage",
+        type=float,
+        default=erasure.MAX_SHRINKAGE,
+        metavar="SHARE",
+        help="refuse if the latest extract falls short of the largest by more than this (default %(default)s)",
+    )
     command("infer-members", _infer_members, source=False)
     command("mart", _mart, source=False)
     command("ingest", _ingest)

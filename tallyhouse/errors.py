@@ -21,6 +21,10 @@ class ExtractGoneError(LoadError):
     """A day is loaded again, but an extract that went into it can no longer be read."""
 
 
+class ShortExtractError(LoadError):
+    """An extract lacks so many keys that it was more likely cut short than that they were all deleted."""
+
+
 class ConcurrentLoadError(LoadError):
     """Another load published the same tables while this one was running."""
 

@@ -38,14 +38,13 @@ def backfill_balances(sources: Sources, warehouse: Warehouse, days: Sequence[dat
         refused = BALANCE_LOAD.sign_for(sources, warehouse, days)
         staged = stage_balances(sources.on_days([day for day in days if day not in refused]))
         stored = _row_counts(table, table.replace_days(staged))
-    warehouse.run_log.record(
-        *(
+        entries = (
             BALANCE_LOAD.success(day, stored[day])
             if day in stored
             else BALANCE_LOAD.failure(day, 0, str(refused.get(day, BALANCE_LOAD.empty_day_error.format(day=day))))
             for day in days
         )
-    )
+        warehouse.run_log.record(*entries)
     return table
 
 
@@ -55,7 +54,7 @@ def backfill_loans(sources: Sources, warehouse: Warehouse, days: Sequence[date]
     with warehouse.run_log.recording_failure(LOAN_LOAD.process_name):
         days = sources.extract_days(["loans"]) if days is None else days
         stored = _row_counts(table, table.replace_days(stage_loans(sources.on_days(days))))
-    warehouse.run_log.record(*(LOAN_LOAD.success(day, stored.get(day, 0)) for day in days))
+        warehouse.run_log.record(*(LOAN_LOAD.success(day, stored.get(day, 0)) for day in days))
     return table
 
 
@@ -83,8 +82,8 @@ def backfill_payments(
             for day in not_rewritten & {day for (day,) in payments.select("transaction_date").distinct().collect()}:
                 table.clear_day(to_date_id(day))
                 stored[day] = 0
-    entries = (LogEntry(PAYMENT_BACKFILL, SUCCESS, rows, f"Backfilled {day}") for day, rows in sorted(stored.items()))
-    warehouse.run_log.record(*entries)
+        entries = (LogEntry(PAYMENT_BACKFILL, SUCCESS, stored[day], f"Backfilled {day}") for day in sorted(stored))
+        warehouse.run_log.record(*entries)
     return table
 
 

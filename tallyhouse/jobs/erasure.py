@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ShortExtractError
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans import dimensions, facts
@@ -18,6 +19,9 @@ from tallyhouse.sinks.scratch import Scratch
 
 PROCESS_NAME = "customer_erasure"
 
+MAX_SHRINKAGE = 0.1
+"""The share by which the latest extract may fall short of the largest and still be believed."""
+
 
 @dataclass(frozen=True)
 class PersonalData:
@@ -78,6 +82,19 @@ def personal_values(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def erase_departed(warehouse: Warehouse, customers: DataFrame, max_shrinkage: float = MAX_SHRINKAGE) -> dict[str, int]:
+    """Run :func:`erase_customers` on those whom the latest extract of ``customers`` lacks.
+
+    Erasing can't be undone, and a half-delivered or misdated extract looks like a mass departure. So if the
+    latest one is smaller than the largest by more than ``max_shrinkage``, FAILED is logged and nothing erased.
+    """
+    with warehouse.run_log.recording_failure(PROCESS_NAME):
+        sizes = dict(customers.groupBy("extract_date").agg(F.count_distinct("customer_id")).collect())
+        if sizes and sizes[latest := max(sizes)] < (1 - max_shrinkage) * (most := max(sizes.values())):
+            raise ShortExtractError(f"Nothing erased: the extract of {latest} has {sizes[latest]} of {most} customers")
+    return erase_customers(warehouse, departed_customers(customers))
+
+
 def erase_customers(warehouse: Warehouse, departed: DataFrame) -> dict[str, int]:
     """Erase the details of each ``customer_id`` in ``departed``. Logs and returns the rows changed per table.
 

@@ -10,9 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tallyhouse.errors import LoadError
-from tallyhouse.jobs.dimensions import load_dimensions
-from tallyhouse.jobs.facts import DAILY_LOADS, PAYMENT_LOAD
+from tallyhouse.errors import LoadError, OutOfOrderLoadError
+from tallyhouse.functions.dates import from_date_id
+from tallyhouse.jobs.dimensions import days_loaded_by, load_dimensions
+from tallyhouse.jobs.facts import BALANCE_LOAD, DAILY_LOADS, LOAN_LOAD, PAYMENT_LOAD
 from tallyhouse.plans.dimensions import ALL_DIMENSIONS, Dimension
 from tallyhouse.session import run_concurrently
 from tallyhouse.sinks import Warehouse
@@ -46,9 +47,12 @@ def load_current_state(
     """Run :func:`run_all_loads` on operational tables that have no ``extract_date``, dating what they hold ``day``.
 
     Such tables would pass for the extract of any day, so a day that has not yet begun anywhere is refused.
+    So is one that the warehouse has left behind, whose snapshots would be replaced by a later state.
     """
     if day > date.today() + timedelta(days=1):
         raise LoadError(f"Cannot load the current state as that of {day}, which lies ahead")
+    if day < (reached := _latest_state_stored(warehouse)):
+        raise OutOfOrderLoadError(f"Cannot load the current state as that of {day}: that of {reached} is stored")
     run_all_loads(sources.as_state_of(day), warehouse, day, dimensions)
 
 
@@ -64,6 +68,11 @@ def run_all_loads(
     run_concurrently(sources.spark, [partial(load_dimensions, sources, warehouse, [day], dimensions), *fact_loads])
 
 
+def _latest_state_stored(warehouse: Warehouse) -> date:
+    snapshots = warehouse.fact(BALANCE_LOAD.fact).days() | warehouse.fact(LOAN_LOAD.fact).days()
+    return max([*days_loaded_by(warehouse.dimensions.latest()), *map(from_date_id, snapshots)], default=date.min)
+
+
 def _may_have_extracts(sources: Sources, day: date) -> bool:
     try:
         return bool(sources.deliveries(EXTRACTED_TABLES, day, day))

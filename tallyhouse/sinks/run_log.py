@@ -72,11 +72,14 @@ class RunLog:
 
     @contextmanager
     def recording_failure(self, process_name: str) -> Iterator[None]:
-        """Log FAILED, with the error's text, if the block raises, and let the error pass."""
+        """Log FAILED, with the error's text, if the block raises. The error passes even if the log takes nothing."""
         try:
             yield
         except Exception as error:
-            self.record(LogEntry(process_name, FAILED, error_message=describe(error)))
+            try:
+                self.record(LogEntry(process_name, FAILED, error_message=describe(error)))
+            except Exception as log_error:
+                error.add_note(f"The failure could not be logged: {describe(log_error)}")
             raise
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:

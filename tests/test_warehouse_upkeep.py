@@ -14,11 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main, named_queries
-from tallyhouse.errors import LoadError
+from tallyhouse.errors import LoadError, OutOfOrderLoadError
 from tallyhouse.functions.dates import OPEN_END as OPEN
 from tallyhouse.jobs import backfill, catch_up, erasure, monthly_mart, summaries
 from tallyhouse.jobs import sql as job_sql
 from tallyhouse.jobs.dimensions import load_dimensions
+from tallyhouse.jobs.drills import WarehouseWithFailingLog
 from tallyhouse.jobs.facts import DAILY_LOADS, PAYMENT_RELOAD
 from tallyhouse.jobs.inferred_members import infer_members, stored_placeholders
 from tallyhouse.jobs.nightly import load_current_state, run_all_loads
@@ -29,6 +30,7 @@ from tallyhouse.reports import loans
 from tallyhouse.reports.stored import STORED_REPORTS, StarSchema
 from tallyhouse.sinks import Warehouse
 from tallyhouse.sinks.day_table import DayTable
+from tallyhouse.sinks.run_log import RunLog
 from tallyhouse.sources.tables import EXTRACTED_TABLES, Sources
 from tests.support import assert_equals_sql, files_in, rows, write_sources
 
@@ -133,6 +135,11 @@ def test_tables_without_extract_dates_are_loaded_as_they_stand(spark, warehouse,
             pq.write_table(pq.read_table(path).drop_columns("extract_date"), path)
         load_current_state(Sources(spark, str(tmp_path)), warehouse, day, [ACCOUNT])
 
+    before = table_files(warehouse)
+    with pytest.raises(OutOfOrderLoadError):
+        load_current_state(Sources(spark, str(tmp_path)), warehouse, JAN, [ACCOUNT])
+    assert table_files(warehouse) == before
+
     versions = rows(warehouse.dimension(ACCOUNT.name), "valid_from", "valid_until", "account_iban")
     assert versions == [(JAN, date(2025, 2, 9), "old"), (FEB, OPEN, "new")]
     assert rows(warehouse.fact(facts.LOANS).read(), "date_id", "loan_id") == [(20250115, 9), (20250210, 9)]
@@ -143,6 +150,22 @@ def test_the_current_state_cannot_be_dated_ahead(make_sources, warehouse):
         load_current_state(make_sources(), warehouse, date(2925, 1, 15))
 
 
+@pytest.mark.parametrize("job", [*backfill.FACT_BACKFILLS, catch_up.merge_missing_payments])
+def test_a_job_whose_success_cannot_be_logged_logs_its_failure(one_night, warehouse, job):
+    with pytest.raises(OSError):
+        job(one_night[0], WarehouseWithFailingLog(warehouse.spark, warehouse.root))
+    assert rows(warehouse.run_log.read(), "status") == [("FAILED",)]
+
+
+def test_a_log_that_takes_nothing_does_not_hide_why_a_job_failed(warehouse, monkeypatch):
+    def refuse(*arguments):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(RunLog, "append", refuse)
+    with pytest.raises(LoadError, match="no extract\n.*disk full"), warehouse.run_log.recording_failure("job"):
+        raise LoadError("no extract")
+
+
 def test_the_mart_rebuilds_just_the_months_that_changed(make_sources, warehouse):
     sources = make_sources(
         bank_accounts=[
@@ -206,6 +229,22 @@ def test_a_placeholder_stands_in_until_its_key_is_delivered(make_sources, wareho
     ]
 
 
+def test_an_extract_that_was_cut_short_erases_nobody_unless_it_is_vouched_for(make_sources, warehouse):
+    sources = make_sources(
+        crm_customers=[*(customer(JAN, number) for number in range(4)), *[customer(FEB, 0)] * 4],
+        payments=[payment(1, JAN, customer_id=1, counterparty_name="Grocer")],
+    )
+    load_dimensions(sources, warehouse, [JAN], (CUSTOMER, ADDRESS))
+    table = backfill.backfill_payments(sources, warehouse)
+    command, before = ["erase", "--source", sources.root, "--warehouse", warehouse.root], table_files(warehouse)
+    assert main(command) == 1 and table_files(warehouse) == before
+    assert rows(warehouse.run_log.read().where("status = 'FAILED'"), "error_message") == [
+        ("Nothing erased: the extract of 2025-02-10 has 1 of 4 customers",)
+    ]
+    assert main([*command, "--max-shrinkage", "0.8"]) == 0
+    assert rows(table.read(), "counterprty_name") == [(None,)]
+
+
 def test_a_stopped_erasure_is_finished_and_leaves_no_copy(make_sources, warehouse, monkeypatch):
     def crash(*arguments):
         raise OSError("power cut")
