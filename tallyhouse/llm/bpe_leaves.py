@@ -1,4 +1,8 @@
-"""Plain BPE on many short byte strings at once: in each step, every one of them makes its next merge."""
+"""Plain BPE on many short byte strings at once.
+
+Strings with equally many tokens are the columns of one matrix and make their next merge together. That leaves
+them one token shorter, where the strings of that many bytes join them, so nothing is ever padded.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +13,19 @@ import pyarrow as pa
 
 from tallyhouse.llm.batches import list_column
 
-NEVER = 1 << 29
-"""The rank of two neighbours that don't merge."""
+NEVER = 1 << 25
+"""The rank of two neighbours that don't merge. It leaves room for a place in the same 32 bits."""
+
+_PLACE_BITS = 5
+_FILTER_SLOTS = 1_000_003
 
 
 class LeafMerger:
     """The merges of a vocabulary, as a sorted table from two ids to the id of their concatenation."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        if max(ranks.values()) >= NEVER:
+            raise ValueError(f"Ranks must lie below {NEVER}")
         merges = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -25,34 +34,47 @@ class LeafMerger:
         ]
         table = np.array([*merges, (NEVER << 32 | NEVER, NEVER)])
         self._pairs, self._merged = table[table[:, 0].argsort()].T.copy()
-        # Entry 256 stands for the padding after a string's end.
-        self._byte_ids = np.array([*(ranks[bytes([value])] for value in range(256)), NEVER], np.int32)
-        self._byte_pairs = self._ranks_of(self._byte_ids[:, None], self._byte_ids).astype(np.int32)
+        # Most neighbours don't merge, which this filter shows without a search.
+        self._may_merge = np.zeros(_FILTER_SLOTS, bool)
+        self._may_merge[self._pairs % _FILTER_SLOTS] = True
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self._byte_pairs = self._ranks_of(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)).reshape(256, 256)
 
     def merge(self, data: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-        """The ids of each string, given all their bytes one after another."""
-        columns = np.arange(lengths.max(initial=0) + 1)
-        padded = np.full((len(lengths), len(columns)), 256, np.int16)
-        padded[columns < lengths[:, None]] = data
-        ids, ranks = self._byte_ids[padded], self._byte_pairs[padded, np.roll(padded, -1, axis=1)]
-
-        finished, rows = np.empty_like(ids), np.arange(len(lengths))
-        while len(rows):
-            at = ranks.argmin(axis=1)
-            merged = ranks[np.arange(len(rows)), at]
-            goes_on = merged != NEVER
-            finished[rows[~goes_on]] = ids[~goes_on]
-            rows, ids, ranks, at, merged = (values[goes_on] for values in (rows, ids, ranks, at, merged))
-
-            each, moves_up = np.arange(len(rows)), columns[:-1] > at[:, None]
-            for values in (ids, ranks):
-                np.copyto(values[:, :-1], values[:, 1:], where=moves_up)
-            ids[each, at] = merged
-            ranks[each, at] = self._ranks_of(merged, ids[each, at + 1])
-            ranks[each, at - 1] = self._ranks_of(ids[each, at - 1], merged)
-        return list_column(finished[finished != NEVER], (finished != NEVER).sum(axis=1))
+        """The ids of each string of up to 32 bytes, given all their bytes one after another."""
+        starts, longest = np.cumsum(lengths) - lengths, int(lengths.max(initial=0))
+        # A finished string's ids take the places of its first bytes.
+        finished, counts = np.full(len(data), NEVER, np.int32), np.zeros_like(lengths)
+        strings = np.zeros(0, np.int64)
+        ids = ranks = np.zeros((longest, 0), np.int32)
+        for size in range(longest, 0, -1):
+            places, joining = np.arange(size, dtype=np.int32)[:, None], np.flatnonzero(lengths == size)
+            fresh = data[starts[joining] + places]
+            strings, ids = np.hstack([strings, joining]), np.hstack([ids, self._byte_ids[fresh]])
+            ranks = np.hstack([ranks, self._byte_pairs[fresh, np.roll(fresh, -1, axis=0)]])
+            ranks[-1] = NEVER
+
+            merged, at = np.divmod((ranks << _PLACE_BITS | places).min(axis=0), 1 << _PLACE_BITS)
+            done, going = np.flatnonzero(merged == NEVER), np.flatnonzero(merged != NEVER)
+            finished[starts[strings[done]] + places], counts[strings[done]] = ids.take(done, axis=1), size
+            strings, *state = (values.take(going, axis=-1) for values in (strings, ids, ranks, at, merged))
+            ids, ranks = self._merge_once(*state)
+        return list_column(finished[finished != NEVER], counts)
+
+    def _merge_once(
+        self, ids: np.ndarray, ranks: np.ndarray, at: np.ndarray, merged: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Replace two tokens of each column by one. Neighbours wrap around, so the last row of ranks means nothing."""
+        each, stays = np.arange(len(at)), np.arange(len(ids) - 1, dtype=np.int32)[:, None] < at
+        ids, ranks = (np.where(stays, values[:-1], values[1:]) for values in (ids, ranks))
+        ids[at, each] = merged
+        ranks[at, each] = self._ranks_of(merged, ids[at + 1 - len(ids), each])
+        ranks[at - 1, each] = self._ranks_of(ids[at - 1, each], merged)
+        return ids, ranks
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._merged[places], NEVER)
+        pairs, ranks = left.astype(np.int64) << 32 | right, np.full(len(left), NEVER, np.int32)
+        possible = np.flatnonzero(self._may_merge[pairs % _FILTER_SLOTS])
+        places = np.searchsorted(self._pairs, pairs[possible])
+        ranks[possible] = np.where(self._pairs[places] == pairs[possible], self._merged[places], NEVER)
+        return ranks

@@ -75,6 +75,12 @@ def test_seams_are_mended_under_any_order_of_merges(tokens, text):
     assert Encoder(ranks).encode([text]).tolist() == [library(ranks).encode_ordinary(text)]
 
 
+def test_short_pieces_of_every_length_are_merged_together(encoder, expected_ids):
+    chance = random.Random(3)
+    words = ["".join(chance.choices("aaeetnsßя", k=chance.randint(0, 16))) for _ in range(5000)]
+    assert encoder.encode(words).tolist() == list(map(expected_ids, words))
+
+
 def test_a_change_at_the_seam_can_run_to_the_far_end_and_joining_is_associative():
     join = Encoder(BYTES | {b"aa": 256}).join_tokens
     one, many = (b"a",), (b"aa",) * 40
