@@ -106,7 +106,10 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document, the number of secrets of each known shape, a digest of their spans, and all spans found."""
+    """Per document, the number of secrets of each known shape, a digest of their spans, and all spans found.
+
+    A known shape's span is its whole match, so that of an assignment runs from its key to the end of its value.
+    """
     kinds = [shape.kind for shape in secret_scan.SHAPES]
 
     def of_kind(*wanted: str) -> Column:
@@ -115,7 +118,7 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.scan_secrets(spread(read_table(spark, source_dir, "documents"))).select(
+    return secret_scan.scan_secrets(spread(read_table(spark, source_dir, "documents")), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

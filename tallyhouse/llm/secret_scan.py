@@ -71,6 +71,7 @@ def scan_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
@@ -78,11 +79,14 @@ def scan_secrets(
     without overlaps, and its spans always stay. Entropy adds the runs in which no pattern of the
     ``allow_list`` is found and that no other span covers. A null or empty text has no secrets. Rows are
     scanned independently, so repeated rows repeat and no rows give none.
+
+    A shape's span is its group, the part to redact. With ``whole_matches`` it is all that the pattern
+    matched, so an assignment starts at its key. Either way, it is the group that must be long enough.
     """
     kinds = F.array(*(F.lit(rule.kind) for rule in (*shapes, *classes)))
 
     def secrets_in(text: Column) -> Column:
-        known = [_shape_spans(text, shape, rank) for rank, shape in enumerate(shapes)]
+        known = [_shape_spans(text, shape, rank, whole_matches) for rank, shape in enumerate(shapes)]
         spans = F.concat(*known, _entropy_spans(text, classes, allow_list, len(shapes)))
         return F.transform(
             F.sort_array(_without_covered(spans, len(shapes))),
@@ -142,8 +146,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     )
 
 
-def _shape_spans(text: Column, shape: Shape, rank: int) -> Column:
-    return _spans(text, shape.pattern, shape.group, rank, lambda found: F.length(found) >= shape.least_length)
+def _shape_spans(text: Column, shape: Shape, rank: int, whole: bool) -> Column:
+    return _spans(text, shape.pattern, shape.group, rank, lambda found: F.length(found) >= shape.least_length, whole)
 
 
 def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], first: int) -> Column:
@@ -174,18 +178,27 @@ def _run_of(alphabet: str, least_length: int) -> str:
     return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{least_length},}}"
 
 
-def _spans(text: Column, pattern: str, group: int, rank: int, accept: Callable[[Column], Column]) -> Column:
-    """Where the accepted ``group`` of each match lies. Matches end where the lengths of gaps and matches add up to."""
+def _spans(
+    text: Column, pattern: str, group: int, rank: int, accept: Callable[[Column], Column], whole: bool = False
+) -> Column:
+    """Where the accepted ``group`` of each match lies, or the ``whole`` match that it ends.
+
+    Matches end where the lengths of gaps and matches add up to.
+    """
+
+    def accepted_length(match: Column, found: Column) -> Column:
+        return F.when(accept(found), F.length(match if whole else found))
 
-    def span(found: Column, end: Column) -> Column:
-        start = end - F.length(found)
-        return F.when(accept(found), F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
+    def span(length: Column, end: Column) -> Column:
+        start = end - length
+        return F.when(length.isNotNull(), F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _add)
         groups = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(groups, ends, span))).otherwise(F.expr(_NO_SPANS))
+        spans = F.zip_with(F.zip_with(matches, groups, accepted_length), ends, span)
+        return F.when(F.size(matches) > 0, F.array_compact(spans)).otherwise(F.expr(_NO_SPANS))
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 

@@ -28,7 +28,7 @@ def run(spark, tmp_path_factory):
 
 def test_a_query_is_stored(spark, run, tmp_path):
     run("query", "secret_findings", output=tmp_path / "found")
-    assert rows(spark.read.parquet(f"{tmp_path}/found"), "doc_id", "spans") == [(0, ""), (1, "assign:9:17")]
+    assert rows(spark.read.parquet(f"{tmp_path}/found"), "doc_id", "spans") == [(0, ""), (1, "assign:0:17")]
 
 
 def test_pages_are_archived(spark, run, tmp_path):
